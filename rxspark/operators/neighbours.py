@@ -79,8 +79,8 @@ def _cut_into_blocks(
 def _hyperplanes(sample: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
     """Draw hyperplanes in perpendicular sets: the first set through the middle, the rest through sample points."""
     dimensions = sample.shape[1]
-    rotations = (np.linalg.qr(random.normal(size=(dimensions, dimensions))).Q for _ in range(0, HYPERPLANES, dimensions))
-    normals = np.hstack(list(rotations))[:, :HYPERPLANES]
+    rotations = np.linalg.qr(random.normal(size=(math.ceil(HYPERPLANES / dimensions), dimensions, dimensions))).Q
+    normals = np.hstack(rotations)[:, :HYPERPLANES]
     heights = sample @ normals
     offsets = heights[random.integers(len(sample), size=HYPERPLANES), np.arange(HYPERPLANES)]
     offsets[:dimensions] = heights[:, :dimensions].mean(axis=0)

@@ -24,7 +24,8 @@ def fit_non_negative(rows: DataFrame, features: Sequence[str], target: str) -> n
 
     numbers = rows.selectExpr(*(f"coalesce(double({name}), 0) AS {name}" for name in (*features, target)))
     sums = np.zeros((width, width))
-    for cell, total in numbers.mapInPandas(products, "cell int, product double").groupBy("cell").sum("product").collect():
+    partial_sums = numbers.mapInPandas(products, "cell int, product double")
+    for cell, total in partial_sums.groupBy("cell").sum("product").collect():
         sums.flat[cell] = total
     return _solve(sums[:-1, :-1], sums[:-1, -1])
 

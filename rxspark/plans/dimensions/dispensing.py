@@ -34,7 +34,11 @@ def match_entries(entries: DataFrame, practices: DataFrame) -> DataFrame:
     return (
         listed.unionByName(known, allowMissingColumns=True)
         .groupBy(*_KEY)
-        .agg(F.min("row_id").alias("row_id"), F.max("gp_count").alias("gp_count"), F.count("practice").alias("practices"))
+        .agg(
+            F.min("row_id").alias("row_id"),
+            F.max("gp_count").alias("gp_count"),
+            F.count("practice").alias("practices"),
+        )
         .where("row_id IS NOT NULL")
     )
 

@@ -1,6 +1,6 @@
 """Linking dispensing list entries to practices despite typing errors, shortened names and old addresses.
 
-Entries and practices each derive a few dozen *match keys*, such as "this name less one letter, at
+Entries and practices each derive about two dozen *match keys*, such as "this name less one letter, at
 this postcode". Practices are first reduced to one row per key, so a join gives an entry at most
 one candidate per key, however many practices share a name or a building. A key that several
 practices share names nobody, but can still show that an entry is ambiguous.
@@ -13,7 +13,7 @@ from rxspark.functions import text
 from rxspark.operators.newest import newest
 from rxspark.plans.dimensions.dispensing import current_list
 from rxspark.plans.dimensions.practices import practice_records
-from rxspark.runtime import checkpoint
+from rxspark.runtime import broadcast_if_small, checkpoint
 from rxspark.sources.tables import load
 
 # Words that say what kind of place it is, which lists add, drop and shorten freely.
@@ -29,49 +29,85 @@ UNACCENTED = "aaaaaaceeeeiiiinooooouuuuwyyy"
 WEIGHTS = {"name": 0.5, "address": 0.3, "postcode": 0.2}
 MIN_SCORE = 0.8
 
+# Each key is the hash of some parts of a row, and is left out if one of them is missing.
+_BUILDING = "'building|' || parts.address || '|' || parts.postcode"
+_PLAIN_KEYS = f"""transform(
+    array_compact(array(
+        'all|' || parts.full_name || '|' || parts.address || '|' || parts.postcode,
+        'full name|' || parts.full_name || '|' || parts.postcode,
+        'name|' || parts.name,
+        {_BUILDING},
+        'start|' || left(parts.name, 4) || '|' || parts.postcode,
+        'start|' || left(parts.name, 4) || '|' || parts.address,
+        'end|' || right(parts.name, 4) || '|' || parts.postcode,
+        'end|' || right(parts.name, 4) || '|' || parts.address,
+        'words|' || array_join(sort_array(split(parts.name, ' ')), ' ') || '|' || parts.postcode)),
+    key -> xxhash64(key))"""
+
+# The name itself and the name less each letter, at the postcode. Two names that differ by one
+# wrong, missing, extra or swapped letter have one of these in common.
+_TYPO_KEYS = """if(
+    parts.name IS NULL OR parts.postcode IS NULL,
+    array(),
+    transform(
+        sequence(0, length(parts.name)),
+        at -> xxhash64(left(parts.name, at) || substr(parts.name, at + 2), parts.postcode)))"""
+
 
 def link_entries(entries: DataFrame, org_records: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """Give each entry the `practice` that fits it best under any name and address that the practice ever had.
 
-    `status` is 'exact' if name and postcode agree but for case and spacing, 'fuzzy' for any other
-    link, 'ambiguous' if several current practices fit equally well, and 'unmatched' if none scores
-    `min_score`. The last two get no practice. Of equal fits, such as the old and the new code of
-    one surgery, the one listed most recently wins.
+    `status` is 'exact' if name and postcode agree but for case and spacing, and 'fuzzy' for any other
+    link that scores `min_score`. 'address_only' is a weaker link for someone to confirm: the name
+    is unknown, but only that practice is in the building. An entry gets no practice if it is
+    'ambiguous', where several fit equally well, or 'unmatched'. Of equal fits, such as the old and
+    the new code of one surgery, the one listed most recently wins.
     """
     identities = (
         practice_records(org_records)
         .groupBy("practice", "name", "address", "postcode")
         .agg(F.max("folder").alias("last_seen"))
     )
+    asked = checkpoint(_with_match_keys(entries).select("key", "row_id", "parts"))
+    known = _with_match_keys(identities).select("key", "practice", "last_seen", F.col("parts").alias("known"))
     holders = newest(
-        _with_match_keys(identities).select("key", "practice", "last_seen", F.col("parts").alias("known")),
+        known.join(broadcast_if_small(asked.select("key").distinct()), "key", "left_semi"),
         ["key"],
         ["last_seen", "practice", "known"],
         shared=_is_shared(),
     )
-    offers = _with_match_keys(entries).join(checkpoint(holders), "key").drop("key").distinct()
-    scored = offers.withColumn("score", _score(F.col("parts"), F.col("known"))).where(F.col("score") >= min_score)
+    sole_occupant = F.expr(f"key = xxhash64({_BUILDING}) AND NOT shared")
+    offers = asked.join(holders, "key").withColumn("sole_occupant", sole_occupant)
+    scored = offers.drop("key").distinct().withColumn("score", _score(F.col("parts"), F.col("known")))
+    is_exact = F.expr("parts.full_name = known.full_name AND parts.postcode = known.postcode")
+    fits = is_exact | (F.col("score") >= min_score)
     best = newest(
-        scored.select("row_id", "practice", "score", "last_seen", "shared", "parts", "known"),
+        scored.where(fits | F.col("sole_occupant")),
         ["row_id"],
         ["score", "last_seen", ~F.col("shared"), "practice", "known"],
     )
-    is_exact = F.expr("parts.full_name = known.full_name AND parts.postcode = known.postcode")
-    status = F.when(F.isnull("score"), "unmatched").when(F.col("shared"), "ambiguous").when(is_exact, "exact")
+    status = (
+        F.when(F.isnull("score"), "unmatched")
+        .when(F.col("shared"), "ambiguous")
+        .when(is_exact, "exact")
+        .when(fits, "fuzzy")
+        .otherwise("address_only")
+    )
     return entries.join(best, "row_id", "left").select(
         *entries.columns,
         F.expr("if(shared, NULL, practice)").alias("practice"),
         F.col("known.full_name").alias("matched_name"),
         F.col("known.postcode").alias("matched_postcode"),
         "score",
-        status.otherwise("fuzzy").alias("status"),
+        status.alias("status"),
     )
 
 
 def _is_shared() -> Column:
     """Tell whether a key's most recent holders are more than one practice."""
     latest, practice = F.col("last_seen"), F.xxhash64("practice")
-    return F.max_by(practice, F.struct(latest, practice)) != F.max_by(practice, F.struct(latest, F.bitwise_not(practice)))
+    highest, lowest = (F.max_by(practice, F.struct(latest, order)) for order in (practice, F.bitwise_not(practice)))
+    return highest != lowest
 
 
 def _words(value: str, fillers: list[str]) -> Column:
@@ -83,35 +119,20 @@ def _words(value: str, fillers: list[str]) -> Column:
 
 
 def _with_match_keys(rows: DataFrame) -> DataFrame:
-    """Add the cleaned `parts` of each row, and repeat the row for every `key` that they give."""
+    """Add the cleaned `parts` of each row, and repeat the row for every `key` that they give.
+
+    Rows multiply here, so they are dealt out to all cores however few they were.
+    """
     parts = F.struct(
         _words("name", NAME_FILLERS).alias("name"),
         _words("address", ADDRESS_FILLERS).alias("address"),
         text.postcode_key("postcode").alias("postcode"),
         text.name_key("name").alias("full_name"),
     )
-    # Two names that differ by one wrong, missing, extra or swapped letter have a variant in common.
-    variants = (
-        "transform(sequence(0, length(parts.name)), at -> left(parts.name, at) || substr(parts.name, at + 2))"
-    )
-    keys = """concat(
-        array(
-            'all|' || parts.full_name || '|' || parts.address || '|' || parts.postcode,
-            'full name|' || parts.full_name || '|' || parts.postcode,
-            'name|' || parts.name,
-            'building|' || parts.address || '|' || parts.postcode,
-            'start|' || left(parts.name, 4) || '|' || parts.postcode,
-            'start|' || left(parts.name, 4) || '|' || parts.address,
-            'end|' || right(parts.name, 4) || '|' || parts.postcode,
-            'words|' || array_join(array_sort(split(parts.name, ' ')), ' ') || '|' || parts.postcode),
-        transform(variants, variant -> 'typo|' || variant || '|' || parts.postcode),
-        transform(variants, variant -> 'typo|' || variant || '|' || parts.address))"""
     return (
-        rows.withColumn("parts", parts)
-        .withColumn("variants", F.coalesce(F.expr(variants), F.array()))
-        .withColumn("key", F.explode(F.array_distinct(F.array_compact(F.expr(keys)))))
-        .withColumn("key", F.xxhash64("key"))
-        .drop("variants")
+        rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+        .withColumn("parts", parts)
+        .withColumn("key", F.explode(F.array_distinct(F.concat(F.expr(_PLAIN_KEYS), F.expr(_TYPO_KEYS)))))
     )
 
 
@@ -126,9 +147,11 @@ def _similarity(one: Column, other: Column) -> Column:
 def _score(entry: Column, known: Column) -> Column:
     """Average the similarity of the parts that both sides have. A missing name counts as unlike."""
     likeness = {part: _similarity(entry[part], known[part]) for part in WEIGHTS}
+    # A mistyped filler word is not set aside, so the edits are also counted on the names in full.
+    edits = F.levenshtein(entry["full_name"], known["full_name"])
+    name = F.greatest(likeness["name"], 1 - edits / F.least(F.length(entry["name"]), F.length(known["name"])))
     # The words that were set aside only decide between names that are otherwise the same.
-    same_in_full = (entry["full_name"] == known["full_name"]).cast("int")
-    likeness["name"] = F.coalesce(0.98 * likeness["name"] + 0.02 * same_in_full, F.lit(0.0))
+    likeness["name"] = F.coalesce(0.98 * name + 0.02 * (edits == 0).cast("int"), F.lit(0.0))
     earned = sum(F.coalesce(likeness[part] * weight, F.lit(0.0)) for part, weight in WEIGHTS.items())
     possible = sum(likeness[part].isNotNull().cast("int") * weight for part, weight in WEIGHTS.items())
     return F.round(earned / possible, 6)

@@ -1,7 +1,8 @@
 -- Every code of every edition of the drug classification, with its newest name and parent.
 WITH wide AS (
     SELECT folder, row_id, [chapter, section, para, subpara, chemical, product, presentation] AS names,
-           [chapter_code, section_code, para_code, subpara_code, chemical_code, product_code, presentation_code] AS codes
+           [chapter_code, section_code, para_code, subpara_code, chemical_code, product_code, presentation_code]
+               AS codes
     FROM bnf_codes
 ), offers AS (
     SELECT ['chapter', 'section', 'para', 'subpara', 'chemical', 'product', 'presentation'][depth] AS level,

@@ -20,5 +20,7 @@ LEFT JOIN (
     SELECT DISTINCT ON (product_code) product_code, product FROM bnf_codes ORDER BY folder DESC, row_id DESC
 ) ON product_code = left(bnf_code, 11)
 LEFT JOIN (
-    SELECT DISTINCT ON (presentation_code) presentation_code, presentation FROM bnf_codes ORDER BY folder DESC, row_id DESC
+    SELECT DISTINCT ON (presentation_code) presentation_code, presentation
+    FROM bnf_codes
+    ORDER BY folder DESC, row_id DESC
 ) ON presentation_code = bnf_code

@@ -11,7 +11,8 @@ WITH monthly AS (
             - row_number() OVER (PARTITION BY practice, name, address, postcode_key ORDER BY month) AS run
     FROM monthly
 )
-SELECT practice, min(month) AS valid_from, lead(min(month)) OVER (PARTITION BY practice ORDER BY min(month)) AS valid_to,
+SELECT practice, min(month) AS valid_from,
+       lead(min(month)) OVER (PARTITION BY practice ORDER BY min(month)) AS valid_to,
        max(month) AS last_seen, name, address, postcode_key
 FROM runs
 GROUP BY practice, name, address, postcode_key, run

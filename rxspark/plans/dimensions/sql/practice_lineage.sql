@@ -18,5 +18,7 @@ WITH RECURSIVE records AS (
 SELECT code AS practice, lineage, codes, current_code
 FROM members
 JOIN (
-    SELECT lineage, last(code ORDER BY folder, row_id) AS current_code FROM members JOIN records USING (code) GROUP BY ALL
+    SELECT lineage, last(code ORDER BY folder, row_id) AS current_code
+    FROM members JOIN records USING (code)
+    GROUP BY ALL
 ) USING (lineage)

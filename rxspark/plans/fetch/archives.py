@@ -24,9 +24,9 @@ def snapshot_outcomes(downloads: DataFrame) -> DataFrame:
     """
     opened = of_kind(downloads, "org_zip").withColumn("found", zips.members(if_fetched("payload"), _snapshot_member()))
     problem = F.when(~was_fetched(), "failed").when(F.isnull("found"), "corrupt").when(F.size("found") == 0, "missing")
-    member = F.try_element_at("found", F.lit(-1))
+    opened = opened.withColumn("member", F.try_element_at("found", F.lit(-1)))
     described = checkpoint(
-        opened.select("url", *FETCH_ORDER, problem.alias("outcome"), *(member[n].alias(n) for n in ("size_bytes", "sha256")))
+        opened.select("url", *FETCH_ORDER, problem.alias("outcome"), "member.size_bytes", "member.sha256")
     )
     compared = with_previous(described.where("outcome IS NULL"), ["url"], FETCH_ORDER, "sha256")
     usable = compared.withColumn("outcome", F.expr("if(sha256 = previous, 'unchanged', 'changed')")).drop("previous")

@@ -37,7 +37,8 @@ def list_size_links(downloads: DataFrame, catalogue_url: str = CATALOGUE_URL) ->
         scrape("body", ["href"], _list_size_file)["href"].alias("file"),
         *FETCH_ORDER,
     )
-    target = F.concat(F.lit(f"{paths.LANDING_ROOT}{LIST_SIZES}/"), months.to_folder("month"), F.lit(f"/{LIST_SIZE_FILE}"))
+    source_folder = f"{paths.LANDING_ROOT}{LIST_SIZES}/"
+    target = F.concat(F.lit(source_folder), months.to_folder("month"), F.lit(f"/{LIST_SIZE_FILE}"))
     return (
         results.withColumn("product_id", paths.query_parameter("href", "productid"))
         .join(newest(products, ["product_id"], FETCH_ORDER).drop(*FETCH_ORDER), "product_id", "left")

@@ -63,7 +63,8 @@ def restore_choices(stored_files: DataFrame) -> DataFrame:
     landed = stored_files.where("store = 'landing'").selectExpr("path AS local_path", "false AS needed")
     # Both broadcasts hold one row per importer at most.
     local = landed.join(F.broadcast(chosen), "local_path", "left_semi")
-    return chosen.join(F.broadcast(local), "local_path", "left").select(*chosen.columns, "needed").fillna(True, "needed")
+    marked = chosen.join(F.broadcast(local), "local_path", "left")
+    return marked.select(*chosen.columns, "needed").fillna(True, "needed")
 
 
 def file_inventory(

@@ -70,7 +70,8 @@ def load_feeds(spark: SparkSession, data_dir: str) -> list[Feed]:
         feeds.append(Feed(importer, rows, path))
     for importer in map(IMPORTERS.get, LINE_FEEDS):
         lines = read_lines(spark, landing_in(spark, data_dir), importer.source_id, importer.matches("path"))
-        feeds.append(Feed(importer, lines.where(is_data_line()).withColumn("folder", paths.folder("path")), F.col("path")))
+        rows = lines.where(is_data_line()).withColumn("folder", paths.folder("path"))
+        feeds.append(Feed(importer, rows, F.col("path")))
     return feeds
 
 
@@ -85,7 +86,8 @@ def delivered_files(feeds: Sequence[Feed], log: DataFrame) -> DataFrame:
         )
         for feed in feeds
     )
-    files = reduce(DataFrame.union, labelled).groupBy("source_id", "pattern", "folder", "imported_file").agg(row_count())
+    all_rows = reduce(DataFrame.union, labelled)
+    files = all_rows.groupBy(*all_rows.columns).agg(row_count())
     return (
         files.join(faulty_sources(log).withColumn("faulty", F.lit("log_error")), "source_id", "left")
         .join(finished_folders(log).withColumn("finished", F.lit("skipped")), ["pattern", "folder"], "left")

@@ -85,6 +85,19 @@ def convert_extracts(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     return files.read_csv(warehouse.spark, target, formatted.schema).select(*formatted.columns)
 
 
+def monthly_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed extracts and chemical files, each with its month and its number of data lines."""
+    return scan_folders(spark, landing_in(spark, data_dir))
+
+
+def csv_typed_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Load all landed extracts into a typed table, setting bad lines aside or, if `strict`, failing on them."""
+    lines = read_lines(spark, landing_in(spark, data_dir), PRESCRIBING)
+    return load_extracts(lines, Warehouse(spark, output_dir), strict)
+
+
 def schema_violations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, schema: Schema = EXTRACT_SCHEMA
 ) -> DataFrame:

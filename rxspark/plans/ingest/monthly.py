@@ -1,20 +1,21 @@
 """The monthly update, from landed files to published figures."""
 
-from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxspark.plans.dimensions import ccgs, dispensing, drugs, geography, practices
 from rxspark.plans.ingest.archive import archive_sync
 from rxspark.plans.ingest.deliveries import Steps, run_importers
 from rxspark.plans.ingest.ledger import last_loaded_month, log_table
 from rxspark.plans.ingest.prescribing import adopt_tables, import_prescribing, prescribing_table
 from rxspark.plans.measures.definitions import load_measures
-from rxspark.plans.measures.population import load_weighted_sizes
+from rxspark.plans.measures.population import load_weighted_sizes, weighted_list_size
 from rxspark.plans.measures.values import fractions, national, with_value, write_values
 from rxspark.plans.quality.smoke import write_expectations
 from rxspark.plans.spending.series import CHECK_SERIES, named_series
-from rxspark.plans.spending.summaries import write_summaries
+from rxspark.plans.spending.summaries import hierarchy_totals, summaries_table
 from rxspark.runtime import checkpoint, concurrently
 from rxspark.sources.landing import landing_in
 from rxspark.sources.storage import Warehouse
@@ -22,41 +23,65 @@ from rxspark.sources.tables import empty, load
 
 _HEADLINE_SCHEMA = "kind string, name string, month date, value double"
 
+# The jobs that keep the dimension tables current, under the source whose imports they follow.
+DIMENSION_JOBS = {
+    "bnf_codes": [drugs.bnf_codes_import],
+    "adqs": [drugs.adq_usage],
+    "ccg_details": [geography.ccg_boundaries, ccgs.ccg_dimension],
+    "nhs_postcode_file": [geography.geocode_practices],
+    "prescribing_metadata": [drugs.chemical_dimension, practices.practice_history],
+    "dispensing_practices": [dispensing.dispensing_status],
+    "patient_list_size": [weighted_list_size],
+}
+
 
 def monthly_update(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, steps: Mapping[str, Steps] | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, dimensions: bool = False
 ) -> DataFrame:
     """Archive and import what has landed, rebuild what is published from it, and return the headline figures.
 
     A refused folder or a source with a faulty log is reported under `reports/`, and the rest goes
-    on. Every stage can be repeated, so after a stop the update is simply run again.
+    on. Every stage can be repeated, so after a stop the update is simply run again. Of the
+    summaries, only the months that changed are recomputed. With `dimensions`, the drug, CCG and
+    practice tables are brought up to date as well.
 
     The result has a row per `kind`, `name` and `month`: the total cost ('summary'), each national
     measure ('measure') and the cost of each check series ('series').
     """
     warehouse = Warehouse(spark, output_dir)
-    concurrently(spark, lambda: archive_sync(spark, data_dir, warehouse.root), lambda: adopt_tables(data_dir, warehouse))
-    run_importers(spark, data_dir, warehouse.root, steps)
+    concurrently(
+        spark, lambda: archive_sync(spark, data_dir, warehouse.root), lambda: adopt_tables(data_dir, warehouse)
+    )
+    run_importers(spark, data_dir, warehouse.root, _dimension_steps(data_dir, warehouse) if dimensions else None)
     import_prescribing(landing_in(spark, data_dir), warehouse)
 
     prescribing = prescribing_table(warehouse).read()
     summary, measures, series = concurrently(
         spark,
-        lambda: _publish_summaries(prescribing, warehouse),
+        lambda: _publish_summaries(warehouse),
         lambda: _publish_measures(prescribing, data_dir, warehouse),
         lambda: _publish_check_series(prescribing, warehouse),
     )
     return summary.unionByName(measures).unionByName(series)
 
 
+def _dimension_steps(data_dir: str, warehouse: Warehouse) -> dict[str, Steps]:
+    return {
+        source_id: Steps(after=[partial(job, warehouse.spark, data_dir, warehouse.root) for job in jobs])
+        for source_id, jobs in DIMENSION_JOBS.items()
+    }
+
+
 def _headline(rows: DataFrame, kind: str, name: str, value: str) -> DataFrame:
     return rows.select(
         F.lit(kind).alias("kind"), F.col(name).alias("name"), "month", F.col(value).cast("double").alias("value")
     )
 
 
-def _publish_summaries(prescribing: DataFrame, warehouse: Warehouse) -> DataFrame:
-    totals = write_summaries(prescribing, warehouse).where("code_level = 'all' AND org_level = 'all'")
+def _publish_summaries(warehouse: Warehouse) -> DataFrame:
+    summaries = summaries_table(warehouse)
+    summaries.refresh(prescribing_table(warehouse), hierarchy_totals)
+    totals = summaries.read().where("code_level = 'all' AND org_level = 'all'")
     return _headline(totals, "summary", name="code_level", value="actual_cost")
 
 

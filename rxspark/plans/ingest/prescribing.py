@@ -6,7 +6,7 @@ same rows with the same ids.
 """
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -21,7 +21,7 @@ from rxspark.runtime import checkpoint, collect_bounded, concurrently
 from rxspark.sources.extracts import ROW_COLUMNS, belongs_in_folder, parse_extracts, rejects
 from rxspark.sources.importers import IMPORTERS, MAX_FOLDERS, PRESCRIBING
 from rxspark.sources.landing import landing_in, read_lines
-from rxspark.sources.storage import StoredTable, Warehouse
+from rxspark.sources.storage import MonthlyTable, Warehouse
 from rxspark.sources.tables import SCHEMAS
 
 logger = logging.getLogger(__name__)
@@ -36,9 +36,9 @@ class ImportOutcome:
     faulty_log: bool = False
 
 
-def prescribing_table(warehouse: Warehouse) -> StoredTable:
+def prescribing_table(warehouse: Warehouse) -> MonthlyTable:
     """Return the fact table. Months are partitions, and rows are sorted so that a drug filter skips most of each."""
-    return warehouse.table("prescribing", SCHEMAS["prescribing"], ["month"], sort_by=["bnf_code", "practice"])
+    return warehouse.monthly_table("prescribing", SCHEMAS["prescribing"], sort_by=["bnf_code", "practice"])
 
 
 def adopt_tables(data_dir: str, warehouse: Warehouse) -> None:
@@ -63,7 +63,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     return checkpoint(parsed.withColumn("line", F.expr("if(accepted, NULL, line)")))
 
 
-def replace_months(table: StoredTable, accepted: DataFrame, replaced: Collection[date]) -> None:
+def replace_months(table: MonthlyTable, accepted: DataFrame, replaced: Collection[date]) -> None:
     """Make parsed lines the whole content of the `replaced` months, with ids after those of all other months."""
     last_id = table.read().where(~F.col("month").isin(list(replaced))).agg(F.max("id")).first()[0] or 0
     rows = with_position(accepted.select(*ROW_COLUMNS, "path", "line_no"), [], ["month", "path", "line_no"])
@@ -80,15 +80,12 @@ def log_entries(lines: DataFrame) -> DataFrame:
     return with_position(names, [], ["folder", "imported_file"])
 
 
-def import_prescribing(
-    landing: str, warehouse: Warehouse, after_load: Callable[[Collection[date]], None] | None = None
-) -> ImportOutcome:
+def import_prescribing(landing: str, warehouse: Warehouse) -> ImportOutcome:
     """Load the pending month folders of a landing zone into the warehouse's prescribing table, and log them.
 
     Folders load in ascending order, all or nothing. The first one with an invalid line or a line
     of another month stops the run, so that the table has no hole before its last month; its bad
-    lines go to the report `refused_lines`. `after_load` is called with the loaded months before
-    they are logged, so whatever it refreshes is repeated too if the run stops.
+    lines go to the report `refused_lines`.
     """
     spark, log = warehouse.spark, log_table(warehouse)
     records = log.read()
@@ -107,8 +104,6 @@ def import_prescribing(
     def load_months() -> None:
         if loaded:
             replace_months(prescribing_table(warehouse), checked.where(folder.isin(list(sound))), loaded)
-            if after_load:
-                after_load(loaded)
 
     entries, *_ = concurrently(
         spark,

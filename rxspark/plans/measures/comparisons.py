@@ -35,6 +35,21 @@ def deciles(values: DataFrame) -> DataFrame:
     )
 
 
+def against_the_nation(by_practice: DataFrame, practice: str) -> DataFrame:
+    """Give one practice's values with the `national_value` of the same measure and month, from one aggregation."""
+    is_own = F.col("practice") == practice
+    both = by_practice.groupBy("measure_id", F.lit(practice).alias("practice"), "month").agg(
+        *(F.sum(F.when(is_own, F.col(side))).alias(side) for side in ("numerator", "denominator")),
+        percent(F.sum("numerator"), F.sum("denominator")).alias("national_value"),
+    )
+    return with_value(both.where("numerator IS NOT NULL")).select(*by_practice.columns, "calc_value", "national_value")
+
+
+def measure_by_practice(spark: SparkSession, data_dir: str, practice: str = "A81015") -> DataFrame:
+    """One practice's monthly series of every measure, beside the national value."""
+    return against_the_nation(load_fractions(spark, data_dir), practice)
+
+
 def measure_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every practice's percentile on each measure and month."""
     return percentiles(with_value(load_fractions(spark, data_dir)))

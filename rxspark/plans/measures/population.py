@@ -8,21 +8,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxspark.functions import months
 from rxspark.functions.amounts import ratio, sums
-from rxspark.functions.rows import fan_out
 from rxspark.operators.newest import ARRIVAL, newest
 from rxspark.runtime import collect_bounded
 from rxspark.sources.storage import Warehouse
 from rxspark.sources.tables import AGE_SEX_BANDS, empty, load
 
-# The months that a file covers, counted from its folder: the quarter that ends there. Use
-# (0, 1, 2) for a source whose folders are named after the first month instead.
-QUARTER_ENDING = (-2, -1, 0)
-
 # The weighting that corrects overall cost for age and sex.
 COST_SCHEME = "astro_pu"
 
@@ -40,10 +35,9 @@ class Weighting:
     scheme: str
     weights: dict[str, Decimal]
 
-    def apply(self) -> Column:
-        """Return a list's weighted size. It is summed in whole hundredths, which is exact and quick."""
-        terms = (f"coalesce({band}, 0) * {int(weight * 100)}L" for band, weight in self.weights.items())
-        return F.expr(f"CAST(({' + '.join(terms)}) * 0.01 AS decimal(28,2))")
+    def hundredths(self) -> str:
+        """Return SQL for a list's weighted size in whole hundredths, which is exact and quicker than decimals."""
+        return " + ".join(f"coalesce({band}, 0) * {int(weight * 100)}L" for band, weight in self.weights.items())
 
 
 def load_weightings(list_weights: DataFrame) -> list[Weighting]:
@@ -67,35 +61,43 @@ def total_patients() -> Column:
     return F.expr(" + ".join(f"coalesce({band}, 0L)" for band in AGE_SEX_BANDS))
 
 
-def monthly_lists(list_sizes: DataFrame, covers: Sequence[int] = QUARTER_ENDING) -> DataFrame:
-    """Pick each practice's list for each `month`: from the nearest folder that covers it, the last row to arrive."""
-    covered = (
-        list_sizes.withColumn("offset", F.explode(F.lit(list(covers))))
-        .withColumn("month", F.add_months(months.from_folder("folder"), F.col("offset")))
-        .dropna(subset=["practice", "month"])
+def monthly_lists(list_sizes: DataFrame, folder_shift: int = 0) -> DataFrame:
+    """Pick each practice's list for each `month`: the last row to arrive in the earliest folder that covers it.
+
+    A `folder_shift` of 2 suits a source whose folders are named after the first of their three months.
+    """
+    dated = list_sizes.withColumn("last_month", F.add_months(months.from_folder("folder"), folder_shift))
+    lists = newest(dated.where("practice IS NOT NULL"), ["last_month", "practice"], ["row_id"])
+    covered_until = F.lag("last_month").over(Window.partitionBy("practice").orderBy("last_month"))
+    return (
+        lists.withColumn("covered_until", covered_until)
+        .selectExpr("*", "explode(array(add_months(last_month, -2), add_months(last_month, -1), last_month)) AS month")
+        .where("month IS NOT NULL AND (covered_until IS NULL OR month > covered_until)")
+        .drop("last_month", "covered_until")
     )
-    return newest(covered, ["practice", "month"], [-F.abs("offset"), "row_id"]).drop("offset")
 
 
-def patients_by_band(list_sizes: DataFrame, covers: Sequence[int] = QUARTER_ENDING) -> DataFrame:
+def patients_by_band(list_sizes: DataFrame, folder_shift: int = 0) -> DataFrame:
     """Turn wide quarterly lists into one row per practice, month, sex and age band."""
     bands = ", ".join(f"'{sex}', {age}, bigint({band})" for band, (sex, age) in AGE_SEX_BANDS.items())
-    return monthly_lists(list_sizes, covers).selectExpr(
+    return monthly_lists(list_sizes, folder_shift).selectExpr(
         "practice", "month", f"stack({len(AGE_SEX_BANDS)}, {bands}) AS (sex, age_from, patients)", "folder", "pct"
     )
 
 
-def weighted_sizes(
-    list_sizes: DataFrame, weightings: Sequence[Weighting], covers: Sequence[int] = QUARTER_ENDING
-) -> DataFrame:
+def weighted_sizes(list_sizes: DataFrame, weightings: Sequence[Weighting], folder_shift: int = 0) -> DataFrame:
     """Give each practice's `patients` and `weighted_size` for every month and scheme."""
     if not weightings:
         return empty(list_sizes.sparkSession, WEIGHTED_SIZE_SCHEMA)
-    sizes = F.array(*(weighting.apply() for weighting in weightings)).alias("sizes")
+    sizes = F.expr(f"array({', '.join(weighting.hundredths() for weighting in weightings)}) AS sizes")
     lists = list_sizes.select("practice", "pct", *ARRIVAL, total_patients().alias("patients"), sizes)
-    schemes = fan_out({"scheme": w.scheme, "weighted_size": F.get("sizes", n)} for n, w in enumerate(weightings))
-    by_scheme = monthly_lists(lists, covers).select("*", schemes)
-    return by_scheme.select("practice", "month", "scheme", "pct", "patients", "weighted_size")
+    return (
+        monthly_lists(lists, folder_shift)
+        .selectExpr("*", "posexplode(sizes) AS (scheme, hundredths)")
+        .withColumn("scheme", F.get(F.lit([weighting.scheme for weighting in weightings]), "scheme"))
+        .withColumn("weighted_size", F.expr("CAST(hundredths * 0.01 AS decimal(28,2))"))
+        .select("practice", "month", "scheme", "pct", "patients", "weighted_size")
+    )
 
 
 def load_weighted_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

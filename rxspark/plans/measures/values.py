@@ -94,7 +94,9 @@ def _fraction(measure: Measure) -> Column:
     else:
         denominator = _drug_total(measure.metric, measure.denominator_prefixes)
     numerator = _drug_total(measure.metric, measure.numerator_prefixes)
-    return F.struct(F.lit(measure.measure_id), F.lit(is_rate), numerator.cast(MONEY_TOTAL), denominator.cast(MONEY_TOTAL))
+    # Left to itself, the array of all measures would settle on the fewest decimals of any of them.
+    sides = (side.cast(MONEY_TOTAL) for side in (numerator, denominator))
+    return F.struct(F.lit(measure.measure_id), F.lit(is_rate), *sides)
 
 
 def measure_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

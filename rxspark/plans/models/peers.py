@@ -18,7 +18,7 @@ _MEANS_SCHEMA = "peer_group int, practices bigint, mean array<double>"
 def patient_profiles(list_sizes: DataFrame) -> DataFrame:
     """Give each practice that has patients on its newest list their number, and their shares by band as `vector`."""
     counts = F.array(*AGE_SEX_BANDS).alias("counts")
-    lists = list_sizes.dropna(subset="practice").select("practice", *ARRIVAL, total_patients().alias("patients"), counts)
+    lists = list_sizes.select("practice", *ARRIVAL, total_patients().alias("patients"), counts).dropna()
     shares = "transform(counts, count -> coalesce(count, 0) / patients) AS vector"
     return newest(lists, ["practice"]).where("patients > 0").selectExpr("practice", "patients", shares)
 

@@ -1,6 +1,7 @@
 -- A least-squares fit of one slope and twelve seasonal levels per series, by regression within seasons.
 WITH monthly AS (
-    SELECT pct, left(bnf_code, 2) AS chapter, date_diff('month', DATE '2014-03-01', month) AS t, sum(actual_cost) AS cost
+    SELECT pct, left(bnf_code, 2) AS chapter, date_diff('month', DATE '2014-03-01', month) AS t,
+           sum(actual_cost) AS cost
     FROM prescribing
     WHERE t BETWEEN 0 AND 35
     GROUP BY ALL
@@ -12,7 +13,8 @@ WITH monthly AS (
     FROM (SELECT *, unnest(range(36)) AS t FROM series) LEFT JOIN monthly USING (pct, chapter, t)
     WINDOW season AS (PARTITION BY pct, chapter, t % 12)
 ), fitted AS (
-    SELECT *, mean_y + (t + 12 - mean_t) * regr_slope(y - mean_y, t - mean_t) OVER (PARTITION BY pct, chapter) AS next_year
+    SELECT *, regr_slope(y - mean_y, t - mean_t) OVER (PARTITION BY pct, chapter) AS slope,
+           mean_y + (t + 12 - mean_t) * slope AS next_year
     FROM centred
 )
 SELECT pct, chapter, (DATE '2015-03-01' + to_months(t::INT))::DATE AS month, months_observed,

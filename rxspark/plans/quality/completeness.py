@@ -113,7 +113,8 @@ def unknown_codes(prescribing: DataFrame, org_records: DataFrame, bnf_codes: Dat
     )
     source = F.col("source_id")
     field = F.when(source.isin(PRACTICE_REGISTER, ADDRESS_FILES), "practice").when(source == CCG_REGISTER, "pct")
-    known = org_records.select(field.alias("field"), "code").union(bnf_codes.selectExpr("'bnf_code'", "presentation_code"))
+    drugs = bnf_codes.selectExpr("'bnf_code' AS field", "presentation_code AS code")
+    known = org_records.select(field.alias("field"), "code").unionByName(drugs)
     return used.join(checkpoint(known.distinct()), ["field", "code"], "left_anti")
 
 

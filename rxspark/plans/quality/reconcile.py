@@ -61,7 +61,9 @@ def compare_with_table(lines: DataFrame, prescribing: DataFrame) -> DataFrame:
     )
 
 
-def quarter_fractions(prescribing: DataFrame, measures: Sequence[Measure], sizes: DataFrame, quarter: date) -> DataFrame:
+def quarter_fractions(
+    prescribing: DataFrame, measures: Sequence[Measure], sizes: DataFrame, quarter: date
+) -> DataFrame:
     """Compute each practice's measures for one quarter, reading only its three months."""
     in_quarter = F.col("month").between(quarter, months.shift(quarter, 2))
     return quarterly(fractions(prescribing.where(in_quarter), measures, sizes.where(in_quarter)))

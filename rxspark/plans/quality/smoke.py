@@ -35,7 +35,7 @@ def expectations(series: DataFrame, anchor: date, names: Iterable[str] = CHECK_S
 
 def write_expectations(series: DataFrame, anchor: date, path: str) -> None:
     """Replace the expectation files: a folder for each test, with one JSON document."""
-    clustered_writer(expectations(series, anchor)).partitionBy("test_name").json(path)
+    clustered_writer(expectations(series, anchor), ["test_name"], rebalance=False).json(path)
 
 
 def read_expectations(spark: SparkSession, path: str) -> DataFrame:
@@ -102,11 +102,6 @@ def verdicts(served: DataFrame, expected: DataFrame) -> DataFrame:
     )
 
 
-def check_served_files(spark: SparkSession, served_path: str, expectations_path: str) -> DataFrame:
-    """Run the smoke tests on saved responses and expectation files."""
-    return verdicts(read_served(spark, served_path), read_expectations(spark, expectations_path))
-
-
 def _in_month_order(series: DataFrame, name: str) -> DataFrame:
     """Gather each series, which has one row per month, into the array `points`."""
     point = F.when(F.isnotnull("month"), F.struct("month", *SPENDING))
@@ -126,3 +121,9 @@ def update_smoke_expectations(
     path = Warehouse(spark, output_dir).path("expectations")
     write_expectations(named_series(load(spark, data_dir, "prescribing"), CHECK_SERIES, anchor), anchor, path)
     return read_expectations(spark, path)
+
+
+def run_smoke_tests(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Judge the responses saved under `<data_dir>/served` by the expectation files in the warehouse."""
+    expected = read_expectations(spark, Warehouse(spark, output_dir).path("expectations"))
+    return verdicts(read_served(spark, f"{data_dir}/served"), expected)

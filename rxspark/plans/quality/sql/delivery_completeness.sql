@@ -1,6 +1,7 @@
 -- The landed files of each kind for every month.
 WITH landed AS (
-    SELECT split(path, '/')[-2] AS folder, regexp_replace(replace(split(path, '/')[-1], ' ', '+'), 'csv$', 'CSV') AS name
+    SELECT split(path, '/')[-2] AS folder,
+           regexp_replace(replace(split(path, '/')[-1], ' ', '+'), 'csv$', 'CSV') AS name
     FROM stored_files
     WHERE store = 'landing' AND regexp_full_match(path, '/data/prescribing(_metadata)?/[^/]+/[^/]+')
 ), expected AS (

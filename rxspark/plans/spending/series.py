@@ -141,8 +141,8 @@ def export_series(prescribing: DataFrame, codes: Sequence[str], path: str, ancho
     rows = prescribing.where(drug_codes.starts_with_any(codes) & months.in_window(anchor))
     organisations = [{"org_type": "ccg", "org": F.col("pct")}, {"org_type": "practice", "org": F.col("practice")}]
     series = _printed_totals(rows.select("month", *SPENDING, fan_out(organisations)), "org_type", "org", "month")
-    ordered = series.repartition("org_type", "org").sortWithinPartitions("org_type", "org", "month")
-    clustered_writer(ordered.withColumnRenamed("month", "date")).partitionBy("org_type").csv(path, **files.CSV_OPTIONS)
+    gathered = series.withColumnRenamed("month", "date").repartition("org_type", "org")
+    clustered_writer(gathered, ["org_type"], ["org", "date"], rebalance=False).csv(path, **files.CSV_OPTIONS)
 
 
 def read_exported_series(spark: SparkSession, path: str) -> DataFrame:

@@ -6,6 +6,7 @@ WITH register AS (
     ORDER BY folder DESC, row_id DESC
 )
 SELECT ccg, month, count(DISTINCT practice) AS practices, sum(items)::BIGINT AS items,
-       sum(actual_cost)::DECIMAL(28, 5) AS actual_cost, sum(if(pct != ccg, actual_cost, 0))::DECIMAL(28, 5) AS moved_cost
+       sum(actual_cost)::DECIMAL(28, 5) AS actual_cost,
+       sum(if(pct != ccg, actual_cost, 0))::DECIMAL(28, 5) AS moved_cost
 FROM (SELECT *, coalesce(member_of, 'unassigned') AS ccg FROM prescribing LEFT JOIN register ON code = practice)
 GROUP BY ALL

@@ -1,9 +1,5 @@
 """Stored summaries of the prescribing table, so that reports need not scan it."""
 
-from collections.abc import Collection, Sequence
-from datetime import date
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,39 +8,46 @@ from rxspark.functions.amounts import SPENDING, row_count, sums
 from rxspark.functions.rows import fan_out
 from rxspark.plans.ingest.prescribing import adopt_tables, import_prescribing, prescribing_table
 from rxspark.sources.landing import landing_in
-from rxspark.sources.storage import StoredTable, Warehouse
+from rxspark.sources.storage import MonthlyTable, Warehouse
 from rxspark.sources.tables import load
 
 CODE_LEVELS = ("all", "chapter", "section", "chemical", "presentation")
 
-SECTION_TOTALS_SCHEMA = (
-    "month date, pct string, section string, row_count bigint, items bigint, actual_cost decimal(28,5), quantity bigint"
-)
+AMOUNTS_SCHEMA = "row_count bigint, items bigint, actual_cost decimal(28,5), quantity bigint"
+SECTION_TOTALS_SCHEMA = f"month date, pct string, section string, {AMOUNTS_SCHEMA}"
+_SUMMARIES_SCHEMA = f"month date, code_level string, code string, org_level string, org string, {AMOUNTS_SCHEMA}"
+
+_AMOUNTS = ("row_count", *SPENDING)
 
 
 def hierarchy_totals(prescribing: DataFrame) -> DataFrame:
     """Total each month at every pair of a drug level and an organisation level.
 
-    Presentation by practice is left out, being as large as the table itself. Each organisation
-    level is aggregated once at its finest drug level, and its coarser levels come from that
-    result instead of from fourteen copies of every row.
+    Presentation by practice is left out, being as large as the table itself.
+
+    Each organisation level is first aggregated at its finest drug level, which bounds an
+    organisation's month by the number of drugs. One range shuffle of those totals then serves both
+    the roll-up to coarser levels and the writing: it splits a busy month over several tasks, and
+    gives each task only a few months' folders to write.
     """
-    by_ccg = prescribing.groupBy("month", F.col("pct").alias("org"), "bnf_code").agg(row_count(), *sums(*SPENDING))
-    national = by_ccg.groupBy("month", F.lit("").alias("org"), "bnf_code").agg(*sums("row_count", *SPENDING))
-    by_practice = prescribing.groupBy(
-        "month", F.col("practice").alias("org"), drug_codes.at_level("chemical").alias("bnf_code")
-    ).agg(row_count(), *sums(*SPENDING))
+    by_ccg = prescribing.groupBy("month", F.lit("ccg"), "pct", "bnf_code").agg(row_count(), *sums(*SPENDING))
+    national = by_ccg.groupBy("month", F.lit("all"), F.lit(""), "bnf_code").agg(*sums(*_AMOUNTS))
+    by_practice = prescribing.groupBy("month", F.lit("practice"), "practice", drug_codes.at_level("chemical")).agg(
+        row_count(), *sums(*SPENDING)
+    )
+    finest = national.union(by_ccg).union(by_practice).toDF("month", "org_level", "org", "bnf_code", *_AMOUNTS)
     return (
-        _roll_up(national, "all", CODE_LEVELS)
-        .unionByName(_roll_up(by_ccg, "ccg", CODE_LEVELS))
-        .unionByName(_roll_up(by_practice, "practice", CODE_LEVELS[:-1]))
+        finest.repartitionByRange("month", "org_level", "org")
+        .select("*", fan_out({"code_level": level, "code": _code(level)} for level in CODE_LEVELS))
+        .where("NOT (code_level = 'presentation' AND org_level = 'practice')")
+        .groupBy("month", "code_level", "code", "org_level", "org")
+        .agg(*sums(*_AMOUNTS))
     )
 
 
-def write_summaries(prescribing: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace the stored summaries, with a folder for each month and pair of levels."""
-    layout = ["month", "code_level", "org_level"]
-    return warehouse.publish("summaries", hierarchy_totals(prescribing), layout, sort_by=["code", "org"])
+def summaries_table(warehouse: Warehouse) -> MonthlyTable:
+    """Return the stored `hierarchy_totals`. Each month and pair of levels is a folder, and can be read alone."""
+    return warehouse.monthly_table("summaries", _SUMMARIES_SCHEMA, ["code_level", "org_level"], rebalance=False)
 
 
 def section_totals(prescribing: DataFrame) -> DataFrame:
@@ -53,48 +56,28 @@ def section_totals(prescribing: DataFrame) -> DataFrame:
     return prescribing.groupBy("month", "pct", section).agg(row_count(), *sums(*SPENDING))
 
 
-def section_summary_table(warehouse: Warehouse) -> StoredTable:
+def section_summary_table(warehouse: Warehouse) -> MonthlyTable:
     """Return the stored `section_totals`; `refreshed` marks months that were recomputed after the first build."""
-    return warehouse.table("section_summary", f"{SECTION_TOTALS_SCHEMA}, refreshed boolean", ["month"])
-
-
-def refresh_section_summary(warehouse: Warehouse, changed: Collection[date]) -> None:
-    """Recompute the `changed` months from the warehouse's prescribing table, and touch no others."""
-    rows = prescribing_table(warehouse).read().where(F.col("month").isin(list(changed)))
-    section_summary_table(warehouse).replace_months(section_totals(rows).withColumn("refreshed", F.lit(True)), changed)
+    return warehouse.monthly_table("section_summary", f"{SECTION_TOTALS_SCHEMA}, refreshed boolean")
 
 
 def _code(level: str) -> Column:
     return F.lit("") if level == "all" else drug_codes.at_level(level)
 
 
-def _roll_up(finest: DataFrame, org_level: str, levels: Sequence[str]) -> DataFrame:
-    """Label totals that are at the last of `levels`, and add the totals of the levels above it."""
-    amounts = ("row_count", *SPENDING)
-    above = (
-        finest.select("month", "org", *amounts, fan_out({"code_level": at, "code": _code(at)} for at in levels[:-1]))
-        .groupBy("month", "code_level", "code", "org")
-        .agg(*sums(*amounts))
-    )
-    labelled = finest.withColumnRenamed("bnf_code", "code").withColumn("code_level", F.lit(levels[-1]))
-    return above.unionByName(labelled).select(
-        "month", "code_level", "code", F.lit(org_level).alias("org_level"), "org", *amounts
-    )
-
-
 def summary_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store monthly totals at each level of the drug and organisation hierarchies."""
-    return write_summaries(load(spark, data_dir, "prescribing"), Warehouse(spark, output_dir))
+    """Rebuild the stored monthly totals at each level of the drug and organisation hierarchies."""
+    table = summaries_table(Warehouse(spark, output_dir))
+    table.replace(hierarchy_totals(load(spark, data_dir, "prescribing")))
+    return table.read()
 
 
 def summary_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Import the pending months and bring a stored summary up to date by recomputing only those.
-
-    The months are logged after the refresh, so a run that stops in between repeats both.
-    """
+    """Import the pending months, and bring the stored section summary up to date by recomputing only those."""
     warehouse = Warehouse(spark, output_dir)
-    summary = section_summary_table(warehouse)
+    prescribing, summary = prescribing_table(warehouse), section_summary_table(warehouse)
     adopt_tables(data_dir, warehouse)
-    summary.create(section_totals(prescribing_table(warehouse).read()).withColumn("refreshed", F.lit(False)))
-    import_prescribing(landing_in(spark, data_dir), warehouse, after_load=partial(refresh_section_summary, warehouse))
+    summary.create(section_totals(prescribing.read()).withColumn("refreshed", F.lit(False)))
+    import_prescribing(landing_in(spark, data_dir), warehouse)
+    summary.refresh(prescribing, lambda rows: section_totals(rows).withColumn("refreshed", F.lit(True)))
     return summary.read()

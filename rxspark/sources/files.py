@@ -1,6 +1,7 @@
 """File-system calls and listings that work wherever Spark can read: local disk, HDFS or an object store."""
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ STORE_ROOTS = {"landing": LANDING_ROOT, "archive": ARCHIVE_ROOT}
 
 def _resolve(spark: SparkSession, path: str):
     """Return the Hadoop file system and path, for which PySpark has no interface of its own."""
-    resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
+    resolved = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
 
 
@@ -37,12 +38,26 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(resolved).toString()
 
 
-def children(spark: SparkSession, folder: str) -> set[str]:
-    """Return the names in a folder; none if it does not exist."""
+def walk(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Yield the data files at any depth in a folder, if it exists. Like Spark, this skips hidden names."""
     file_system, resolved = _resolve(spark, folder)
-    if not file_system.exists(resolved):
-        return set()
-    return {status.getPath().getName() for status in file_system.listStatus(resolved)}
+    pending = [(folder, resolved)] if file_system.exists(resolved) else []
+    while pending:
+        parent, resolved = pending.pop()
+        for status in file_system.listStatus(resolved):
+            name = status.getPath().getName()
+            if name.startswith((".", "_")):
+                continue
+            if status.isDirectory():
+                pending.append((f"{parent}/{name}", status.getPath()))
+            else:
+                yield f"{parent}/{name}"
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder unless it exists."""
+    file_system, resolved = _resolve(spark, folder)
+    file_system.mkdirs(resolved)
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
@@ -65,15 +80,18 @@ def read_csv(spark: SparkSession, path: str, schema: str | StructType, mode: str
     return spark.read.csv(literal_path(path), schema, mode=mode, multiLine=True, **CSV_OPTIONS)
 
 
-def relative_path(spark: SparkSession, root: str) -> Column:
-    """Return the path below `root` of the file that a scanned row came from.
+def relative_path(spark: SparkSession, root: str, uri: str = "_metadata.file_path") -> Column:
+    """Return the path below `root` of a scanned file, whose percent-encoded address is in the column `uri`.
 
-    Spark reports the path percent-encoded; spaces and plus signs come back as they are on disk.
+    Spaces and plus signs come back as they are on disk.
     """
     file_system, resolved = _resolve(spark, root)
-    prefix = file_system.makeQualified(resolved).toUri().getPath().rstrip("/") + "/"
-    encoded = F.regexp_replace("_metadata.file_path", r"^[^/]*:(//[^/]*)?", "")
-    return F.substr(F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))), F.lit(len(prefix) + 1))
+    address = file_system.makeQualified(resolved).toUri()
+    prefix = address.getRawPath().rstrip("/") + "/"
+    host = f"{address.getScheme()}://{address.getRawAuthority()}" if address.getRawAuthority() else ""
+    encoded = F.substr(uri, F.locate(prefix, uri, len(host) + 1) + len(prefix))
+    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.when(F.col(uri).contains("%"), decoded).otherwise(encoded)
 
 
 def list_store(spark: SparkSession, root: str, store: str) -> DataFrame:

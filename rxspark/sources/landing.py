@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxspark.functions.paths import LANDING_ROOT
-from rxspark.runtime import checkpoint, spread
+from rxspark.runtime import broadcast_if_small, checkpoint, spread
 from rxspark.sources import files, tables
 
 # Only a line feed ends a line, so that a stray carriage return cannot split a record.
@@ -40,13 +40,16 @@ def read_lines(
     if not files.exists(spark, folder):
         return tables.empty(spark, tables.SCHEMAS["landed_lines"])
     scan = spark.read.options(**_TEXT_OPTIONS).text(files.literal_path(folder))
-    return number_lines(_located(scan, landing).where(wanted))
+    return number_lines(_by_split(scan, landing, wanted), landing)
 
 
-def stream_lines(spark: SparkSession, landing: str, source_id: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the lines of a source's files as they land in a tree. Pass each batch to `number_lines`."""
+def stream_lines(
+    spark: SparkSession, landing: str, source_id: str, where: Column, files_per_batch: int | None = None
+) -> DataFrame:
+    """Stream the text of a source's files as they land in a tree. Pass each batch to `number_lines`."""
+    files.make_folder(spark, f"{landing}/{source_id}")
     reader = spark.readStream.options(**_TEXT_OPTIONS, **stream_options(files_per_batch))
-    return _located(reader.text(f"{landing}/{source_id}"), landing)
+    return _by_split(reader.text(f"{landing}/{source_id}"), landing, where)
 
 
 def stream_options(files_per_batch: int | None) -> dict[str, str]:
@@ -54,20 +57,30 @@ def stream_options(files_per_batch: int | None) -> dict[str, str]:
     return {"maxFileAge": "36500d", **({"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {})}
 
 
-def number_lines(scanned: DataFrame) -> DataFrame:
-    """Number the lines of each scanned file from 1, although its splits were read by different tasks."""
-    split = ["path", "part", "split_start"]
-    scanned = checkpoint(scanned.withColumn("_row", F.monotonically_increasing_id()))
-    in_file = Window.partitionBy("path").orderBy("part", "split_start")
+def number_lines(scanned: DataFrame, landing: str) -> DataFrame:
+    """Number the lines of each scanned file from 1, although its splits were read by different tasks.
+
+    The text is checkpointed, so that validating and loading see the same lines even if a file changes meanwhile.
+    """
+    scanned = checkpoint(scanned.withColumn("row", F.monotonically_increasing_id()))
+    in_file = Window.partitionBy("path").orderBy("uri", "split_start")
     repeats_header = (F.col("split_start") == 0) & (F.row_number().over(in_file) > 1)
     splits = (
-        scanned.groupBy(*split)
-        .agg(F.min("_row").alias("_first"), F.max("_row").alias("_last"))
-        .withColumn("_first", F.col("_first") + repeats_header.cast("int"))
-        .withColumn("_last_line", F.sum(F.expr("_last - _first + 1")).over(in_file))
+        scanned.groupBy("uri", "split_start")
+        .agg(F.min("row").alias("first_row"), F.max("row").alias("last_row"))
+        .withColumn("path", _path(scanned.sparkSession, landing))
+        .withColumn("first_row", F.col("first_row") + repeats_header.cast("int"))
+        .withColumn("last_line", F.sum(F.expr("last_row - first_row + 1")).over(in_file))
+    )
+    return (
+        scanned.join(broadcast_if_small(splits), ["uri", "split_start"])
+        .where("row >= first_row")
+        .selectExpr(
+            "path",
+            "last_line - (last_row - row) AS line_no",
+            "if(endswith(value, chr(13)), left(value, length(value) - 1), value) AS line",
+        )
     )
-    numbered = scanned.join(splits, split).where("_row >= _first")
-    return numbered.select("path", F.expr("_last_line - (_last - _row)").alias("line_no"), "line")
 
 
 def is_data_line() -> Column:
@@ -75,12 +88,14 @@ def is_data_line() -> Column:
     return F.expr("line_no > 1 AND line != ''")
 
 
-def _located(scan: DataFrame, landing: str) -> DataFrame:
-    """Label scanned text with the file, part and split that it came from."""
-    file = F.regexp_replace(files.relative_path(scan.sparkSession, landing), r"(?i)(?<=\.csv)/part-[^/]*\z", "")
-    return scan.select(
-        F.concat(F.lit(LANDING_ROOT), file).alias("path"),
-        F.col("_metadata.file_name").alias("part"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.expr("if(endswith(value, chr(13)), left(value, length(value) - 1), value)").alias("line"),
-    )
+def _by_split(scan: DataFrame, landing: str, where: Column) -> DataFrame:
+    """Keep the text of the wanted files, labelled with the physical file and the split that it came from."""
+    text = scan.selectExpr("_metadata.file_path AS uri", "_metadata.file_block_start AS split_start", "value")
+    return text.withColumn("path", _path(scan.sparkSession, landing)).where(where).drop("path")
+
+
+def _path(spark: SparkSession, landing: str) -> Column:
+    """Return the name by which the file at `uri` is known. The parts of a folder share the folder's."""
+    path = F.concat(F.lit(LANDING_ROOT), files.relative_path(spark, landing, "uri"))
+    is_part = F.expr("contains(uri, '.csv/part-') OR contains(uri, '.CSV/part-')")
+    return F.when(is_part, F.substring_index(path, "/part-", 1)).otherwise(path)

@@ -4,6 +4,7 @@ Spark's XPath functions accept only well-formed XML, which web pages are not. Pa
 read with Python's HTML tokeniser, in Arrow batches, into trees that `ElementTree` can search.
 """
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 from html.parser import HTMLParser
 from xml.etree.ElementTree import Element, TreeBuilder
@@ -65,7 +66,9 @@ class _PageReader(HTMLParser):
 def parse_html(html: str) -> Element:
     """Read a page: entities are decoded, comments dropped, and tag and attribute names lower-cased."""
     reader = _PageReader()
-    reader.feed(html)
+    # The tokeniser raises on two things that browsers take in their stride: an unknown marked
+    # section, which to them is a comment, and an absurdly long character number.
+    reader.feed(re.sub(r"&#\d{100,};?", "\N{REPLACEMENT CHARACTER}", html.replace("<![", "<! [")))
     reader.close()
     reader.handle_endtag("page")
     return reader.root

@@ -21,12 +21,15 @@ from rxspark.sources.tables import as_struct, empty, load_or_empty
 HASH_BUCKETS = 16
 
 
-def clustered_writer(rows: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> DataFrameWriter:
+def clustered_writer(
+    rows: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = (), rebalance: bool = True
+) -> DataFrameWriter:
     """Return a writer that replaces its whole target with few, sorted files per partition.
 
-    Rebalancing gathers each partition's rows but splits a large partition over many tasks.
+    Rebalancing gathers each partition's rows but splits a large partition over many tasks. Turn it
+    off for rows that are gathered already.
     """
-    if partition_by:
+    if partition_by and rebalance:
         rows = rows.hint("rebalance", *partition_by)
     if sort_by:
         rows = rows.sortWithinPartitions(*partition_by, *sort_by)
@@ -43,6 +46,7 @@ class StoredTable:
     schema: StructType
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
+    rebalance: bool = True
 
     def exists(self) -> bool:
         """Tell whether the table has ever been written."""
@@ -80,18 +84,50 @@ class StoredTable:
         """
         self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return clustered_writer(rows.to(self.schema), self.partition_by, self.sort_by, self.rebalance)
+
+
+class MonthlyTable(StoredTable):
+    """A stored table that is partitioned by `month` first, so that months can be replaced one by one."""
+
+    def read_months(self, months: Collection[date]) -> DataFrame:
+        """Read only these months."""
+        return self.read().where(F.col("month").isin(list(months)))
+
     def replace_months(self, rows: DataFrame, months: Collection[date]) -> None:
-        """Replace exactly these months of a table partitioned by month, also those for which there are no rows."""
-        folders = [f"{self.path}/month={month}" for month in months]
-        before = [files.children(self.spark, folder) for folder in folders]
+        """Make `rows` the whole content of these months, even of a month in which none of them fall."""
+        old_files = self._files(months)
         self.replace_partitions(rows)
-        for folder, old_files in zip(folders, before):
-            # Every write names its files anew, so the same names mean that the month got no rows.
-            if old_files and files.children(self.spark, folder) == old_files:
-                clustered_writer(empty(self.spark, self.schema).drop("month")).parquet(folder)
+        # Every write names its files anew, so an old name marks a partition that got no rows.
+        left_over = old_files and old_files & self._files(months)
+        for folder in {file.rpartition("/")[0] for file in left_over}:
+            clustered_writer(empty(self.spark, self.schema).drop(*self.partition_by)).parquet(folder)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return clustered_writer(rows.to(self.schema), self.partition_by, self.sort_by)
+    def refresh(self, source: "MonthlyTable", derive: Callable[[DataFrame], DataFrame]) -> list[date]:
+        """Recompute, as `derive(source rows)`, the months that were written in `source` later than here.
+
+        Going by what is stored, and not by what the caller believes has changed, means that a
+        refresh which was stopped or forgotten is made up for by the next. Returns the months.
+        """
+        own = self._month_times()
+        stale = sorted(month for month, time in source._month_times().items() if month not in own or time > own[month])
+        if stale:
+            self.replace_months(derive(source.read_months(stale)), stale)
+        return stale
+
+    def _files(self, months: Collection[date]) -> set[str]:
+        return {file for month in months for file in files.walk(self.spark, f"{self.path}/month={month}")}
+
+    def _month_times(self) -> dict[date, int]:
+        """Return when the oldest file of each month was written, from a listing alone."""
+        if not self.exists():
+            return {}
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        month = F.regexp_extract("path", r".*/month=([\d-]+)/", 1).cast("date")
+        written = F.unix_millis("modificationTime")
+        oldest = listing.load(files.literal_path(self.path)).groupBy(month).agg(F.min(written))
+        return dict(oldest.collect())
 
 
 @dataclass(frozen=True)
@@ -149,6 +185,12 @@ class Warehouse:
         """Return a table of the warehouse, which need not exist yet."""
         return StoredTable(self.spark, self.path(name), as_struct(schema).toNullable(), partition_by, sort_by)
 
+    def monthly_table(
+        self, name: str, schema: str, then_by: Sequence[str] = (), sort_by: Sequence[str] = (), rebalance: bool = True
+    ) -> MonthlyTable:
+        """Return a table that is partitioned by `month` and, below that, by the columns `then_by`."""
+        return MonthlyTable(self.spark, self.path(name), as_struct(schema), ["month", *then_by], sort_by, rebalance)
+
     def keyed_table(self, name: str, schema: str, key: Sequence[str], bucket: Column | None = None) -> KeyedTable:
         """Return a table for upserts. `bucket` maps a key to a small integer, by default through a hash."""
         if bucket is None:

@@ -7,12 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rxspark.sources.landing import stream_options
 from rxspark.sources.storage import KeyedTable, Warehouse
-from rxspark.sources.tables import SCHEMAS
+from rxspark.sources.tables import SCHEMAS, location
 
 
-def stream_table(spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files that arrive in the folder `inbox`, under the schema of an input table."""
-    return spark.readStream.schema(SCHEMAS[table]).options(**stream_options(files_per_batch)).parquet(inbox)
+def stream_table(spark: SparkSession, table: str, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream an input table that is a folder to which Parquet files are added."""
+    reader = spark.readStream.schema(SCHEMAS[table]).options(**stream_options(files_per_batch))
+    return reader.parquet(location(data_dir, table))
 
 
 def start(

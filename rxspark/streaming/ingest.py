@@ -7,32 +7,32 @@ these writes replaces what a stopped attempt at the same batch left behind.
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rxspark.functions.amounts import SPENDING, row_count, sums
 from rxspark.plans.ingest.ledger import append_to_log, log_table
 from rxspark.plans.ingest.prescribing import (
+    adopt_tables,
     check_lines,
     is_pending_extract,
     log_entries,
     prescribing_table,
     replace_months,
 )
+from rxspark.plans.spending.summaries import AMOUNTS_SCHEMA
 from rxspark.runtime import concurrently
 from rxspark.sources.extracts import ROW_COLUMNS, rejects
 from rxspark.sources.importers import PRESCRIBING
 from rxspark.sources.landing import number_lines, stream_lines
-from rxspark.sources.storage import StoredTable, Warehouse
+from rxspark.sources.storage import MonthlyTable, Warehouse
 from rxspark.streaming.arrivals import start
 
-_SUMMARY_SCHEMA = "month date, pct string, row_count bigint, items bigint, actual_cost decimal(28,5), quantity bigint"
 
-
-def ccg_summary_table(warehouse: Warehouse) -> StoredTable:
+def ccg_summary_table(warehouse: Warehouse) -> MonthlyTable:
     """Return the totals by month and CCG that the stream keeps in step with the prescribing table."""
-    return warehouse.table("ccg_summary", _SUMMARY_SCHEMA, ["month"])
+    return warehouse.monthly_table("ccg_summary", f"month date, pct string, {AMOUNTS_SCHEMA}")
 
 
 def ingest_extracts(
@@ -50,17 +50,17 @@ def ingest_extracts(
         lambda: log_at_start.create(log.read().where(F.col("source_id") == PRESCRIBING)),
         lambda: ccg_summary_table(warehouse).create(_ccg_totals(prescribing_table(warehouse).read())),
     )
-    lines = stream_lines(warehouse.spark, landing, PRESCRIBING, files_per_batch)
-    pending = lines.where(is_pending_extract(log_at_start.read()))
-    return start(pending, partial(_load_batch, warehouse), warehouse, "extracts", every)
+    is_pending = is_pending_extract(log_at_start.read())
+    pending = stream_lines(warehouse.spark, landing, PRESCRIBING, is_pending, files_per_batch)
+    return start(pending, partial(_load_batch, landing, warehouse), warehouse, "extracts", every)
 
 
 def _ccg_totals(prescribing: DataFrame) -> DataFrame:
     return prescribing.groupBy("month", "pct").agg(row_count(), *sums(*SPENDING))
 
 
-def _load_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    lines = number_lines(batch)
+def _load_batch(landing: str, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    lines = number_lines(batch, landing)
     checked = check_lines(lines)
     accepted = checked.where("accepted").select(*ROW_COLUMNS, "path", "line_no", F.lit(batch_id).alias("batch"))
     bad = rejects(checked.where("NOT accepted")).withColumn("batch", F.lit(batch_id))
@@ -80,3 +80,17 @@ def _load_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
             lambda: ccg_summary_table(warehouse).replace_partitions(_ccg_totals(whole_months)),
         )
         append_to_log(log_table(warehouse), entries)
+
+
+def stream_monthly_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Load the extracts that have landed in the tree `<data_dir>/landing`, and return the totals by month and CCG."""
+    warehouse = Warehouse(spark, output_dir)
+    adopt_tables(data_dir, warehouse)
+    ingest_extracts(f"{data_dir}/landing", warehouse, files_per_batch, every).awaitTermination()
+    return ccg_summary_table(warehouse).read()

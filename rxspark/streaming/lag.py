@@ -1,12 +1,12 @@
 """How long landed files wait to be imported, and which never are."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rxspark.plans.ingest.ledger import is_nameless
 from rxspark.sources.storage import KeyedTable, Warehouse
-from rxspark.streaming.arrivals import keep_current
+from rxspark.streaming.arrivals import keep_current, stream_table
 
 _SCHEMA = "path string, imports bigint, first_imported_at timestamp, wait_seconds bigint"
 
@@ -43,3 +43,17 @@ def track_import_lag(
 ) -> StreamingQuery:
     """Keep the import status of every landed file current from streams of the listing and the log."""
     return keep_current(import_status_table(warehouse), import_waits(stored_files, log), warehouse, "import_lag", every)
+
+
+def stream_import_lag(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Match newly listed files and newly logged imports, to show how long each file waited."""
+    warehouse = Warehouse(spark, output_dir)
+    listing, log = (stream_table(spark, name, data_dir, files_per_batch) for name in ("stored_files", "import_log"))
+    track_import_lag(listing, log, warehouse, every).awaitTermination()
+    return import_status_table(warehouse).read()

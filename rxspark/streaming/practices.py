@@ -1,11 +1,11 @@
 """The practice table, kept current as register and address rows arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from rxspark.plans.dimensions.practices import import_practices
+from rxspark.plans.dimensions.practices import import_practices, practice_table
 from rxspark.sources.storage import Warehouse
-from rxspark.streaming.arrivals import start
+from rxspark.streaming.arrivals import start, stream_table
 
 
 def track_practices(org_records: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -15,3 +15,17 @@ def track_practices(org_records: DataFrame, warehouse: Warehouse, every: str | N
     loses to them, and the stream needs no state of its own.
     """
     return start(org_records, lambda batch, _: import_practices(batch, warehouse), warehouse, "practices", every)
+
+
+def stream_practice_upsert(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Upsert newly arrived register and address rows into the practice table."""
+    warehouse = Warehouse(spark, output_dir)
+    track_practices(stream_table(spark, "org_records", data_dir, files_per_batch), warehouse, every).awaitTermination()
+    practices = practice_table(warehouse).read()
+    return practices.select("practice", "name", "postcode", "ccg", "source_id", "folder", "first_folder", "last_folder")

@@ -6,17 +6,20 @@ changed, and not increments, so a batch that is replayed after a stop counts onc
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rxspark.plans.measures.definitions import Measure
+from rxspark.plans.measures.definitions import Measure, load_measures
 from rxspark.plans.measures.values import fractions, with_value
 from rxspark.plans.spending.summaries import SECTION_TOTALS_SCHEMA, section_totals
 from rxspark.sources.storage import KeyedTable, Warehouse
-from rxspark.streaming.arrivals import keep_current
+from rxspark.sources.tables import load
+from rxspark.streaming.arrivals import keep_current, stream_table
 
-_MEASURES_SCHEMA = "measure_id string, practice string, month date, numerator double, denominator double, calc_value double"
+_MEASURES_SCHEMA = (
+    "measure_id string, practice string, month date, numerator double, denominator double, calc_value double"
+)
 
 
 def live_spending_table(warehouse: Warehouse) -> KeyedTable:
@@ -26,7 +29,8 @@ def live_spending_table(warehouse: Warehouse) -> KeyedTable:
 
 def live_measures_table(warehouse: Warehouse) -> KeyedTable:
     """Return the streamed measure values, in buckets by year."""
-    return warehouse.keyed_table("live/measures", _MEASURES_SCHEMA, ["measure_id", "month", "practice"], F.year("month"))
+    key = ["measure_id", "month", "practice"]
+    return warehouse.keyed_table("live/measures", _MEASURES_SCHEMA, key, F.year("month"))
 
 
 def track_spending(prescribing: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -44,3 +48,30 @@ def track_measures(
     """
     values = with_value(fractions(prescribing, [measure for measure in measures if measure.scheme is None]))
     return keep_current(live_measures_table(warehouse), values, warehouse, "measures", every)
+
+
+def stream_spending_totals(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Add newly arrived prescribing rows to the running totals by month, CCG and drug section."""
+    warehouse = Warehouse(spark, output_dir)
+    track_spending(stream_table(spark, "prescribing", data_dir, files_per_batch), warehouse, every).awaitTermination()
+    return live_spending_table(warehouse).read()
+
+
+def stream_measure_values(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Add newly arrived prescribing rows to every practice's drug-ratio measures."""
+    warehouse = Warehouse(spark, output_dir)
+    arrivals = stream_table(spark, "prescribing", data_dir, files_per_batch)
+    track_measures(arrivals, load_measures(load(spark, data_dir, "measure_defs")), warehouse, every).awaitTermination()
+    return live_measures_table(warehouse).read()

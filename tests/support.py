@@ -1,14 +1,146 @@
 """Helpers for comparing Spark results with plain SQL, and for building small inputs."""
 
+import io
 import math
 import os
+import pkgutil
+import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, date, datetime, timedelta
+from decimal import Decimal
+from fractions import Fraction
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from rxspark.sources.tables import SCHEMAS
+from rxspark.sources.tables import SCHEMAS, as_struct
+
+NOON = datetime(2017, 5, 1, 12, tzinfo=UTC)
+HEADER = "SHA,PCT,PRACTICE,BNF_CODE,BNF_NAME,ITEMS,NET_COST,ACTUAL_COST,QUANTITY,PERIOD,"
+DETAILED = "Detailed_Prescribing_Information.csv"
+FORMATTED = "Detailed_Prescribing_Information_formatted.CSV"
+
+# Values for the columns that are never null, so that a test names only what matters to it.
+_DEFAULTS = {
+    "prescribing": {
+        "sha": "Q1",
+        "pct": "10Q",
+        "practice": "A1",
+        "bnf_code": "0101010A0AAAAAA",
+        "bnf_name": "Drug",
+        "items": 1,
+        "net_cost": "1",
+        "actual_cost": "1",
+        "quantity": 1,
+        "month": date(2017, 1, 1),
+    },
+    "org_records": {"source_id": "practice_details"},
+    "list_weights": {"scheme": "astro_pu", "sex": "male", "age_from": 0},
+    "measure_defs": {"metric": "items", "numerator_prefixes": [], "places": 2},
+    "stored_files": {"store": "landing", "size_bytes": 1, "created_at": NOON},
+    "import_log": {"source_id": "prescribing", "imported_at": NOON},
+    "downloads": {"url": "https://site.example/", "fetched_at": NOON, "status": 200},
+}
+
+
+def later(seconds: float) -> datetime:
+    """Return a time that many seconds after `NOON`."""
+    return NOON + timedelta(seconds=seconds)
+
+
+def arrow_table(name: str, records: list[dict], first_id: int = 1) -> pa.Table:
+    """Build an input table from partial rows. Ids are filled in, and decimals may be given as text."""
+    schema = to_arrow_schema(as_struct(SCHEMAS[name]))
+    decimals = [field.name for field in schema if pa.types.is_decimal(field.type)]
+    filled = []
+    for number, record in enumerate(records, start=first_id):
+        row = {schema.names[0]: number, "folder": "2017_01", **_DEFAULTS.get(name, {}), **record}
+        filled.append(row | {column: Decimal(row[column]) for column in decimals if row.get(column) is not None})
+    return pa.Table.from_pylist(filled, schema)
+
+
+def table(spark: SparkSession, name: str, *records: dict) -> DataFrame:
+    """Build an input DataFrame from partial rows."""
+    return spark.createDataFrame(arrow_table(name, list(records)))
+
+
+def write_tables(folder: Path, **records: list[dict]) -> str:
+    """Write a data folder with these rows, in which all other tables are empty."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name in SCHEMAS:
+        pq.write_table(arrow_table(name, records.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def extract_line(period: str, practice: str = "A1", items: object = 1, cost: str = "1.00", pct: str = "10Q") -> str:
+    """Return a data line of an extract."""
+    return f"Q1,{pct},{practice},0101010A0AAAAAA,Drug,{items},{cost},{cost},10,{period},"
+
+
+def land(root: Path, path: str, *lines: str, header: str = HEADER) -> None:
+    """Write a CSV file with a header into a landing tree."""
+    file = root / path
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_bytes("".join(f"{line}\r\n" for line in (header, *lines)).encode())
+
+
+def zipped(members: dict[str, bytes]) -> bytes:
+    """Return a zip archive of these members."""
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as archive:
+        for name, content in members.items():
+            archive.writestr(name, content)
+    return buffer.getvalue()
+
+
+def rows(result: DataFrame, *columns: str) -> list:
+    """Collect columns as sorted tuples, or one column as sorted values. Nulls come first."""
+    collected = map(tuple, result.select(*columns or "*").collect())
+    ordered = sorted(collected, key=lambda row: [(value is not None, value) for value in row])
+    return [row[0] for row in ordered] if len(columns) == 1 else ordered
+
+
+def data_files(folder: str | Path) -> set[str]:
+    """Return the data files below a folder, as relative paths. A file that is written again gets a new name."""
+    return {str(file.relative_to(folder)) for file in Path(folder).rglob("part-*")}
+
+
+@contextmanager
+def stopped_at(target: str, after: bool = False) -> Iterator[None]:
+    """Make the block die on reaching the function named `target`, or just `after` that has run."""
+    original = pkgutil.resolve_name(target)
+
+    def stop(*arguments: object) -> None:
+        if after:
+            original(*arguments)
+        raise RuntimeError("stopped by the test")
+
+    with mock.patch(target, stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
+def contains(polygon: list, point: tuple[int, int]) -> bool:
+    """Tell whether an outer ring less its holes contains a point. All coordinates are whole numbers."""
+    outer, *holes = polygon
+    return _ring_side(point, outer) != "out" and all(_ring_side(point, hole) != "in" for hole in holes)
+
+
+def _ring_side(point: tuple[int, int], ring: list) -> str:
+    """Return 'on', 'in' or 'out', in exact arithmetic."""
+    (x, y), inside = point, False
+    for (x1, y1), (x2, y2) in zip(ring, ring[1:] + ring[:1]):
+        if (x2 - x1) * (y - y1) == (y2 - y1) * (x - x1) and (x - x1) * (x - x2) + (y - y1) * (y - y2) <= 0:
+            return "on"
+        if (y1 > y) != (y2 > y) and x < x1 + Fraction((y - y1) * (x2 - x1), y2 - y1):
+            inside = not inside
+    return "in" if inside else "out"
 
 
 def data_folder(scale: str) -> str:
