@@ -1,4 +1,4 @@
-"""Positions, ranks and predecessors within groups of any size.
+"""Positions, ranks, running totals and predecessors within groups of any size.
 
 A window sorts each group in one task. These operators cut the sorted table into slices of about
 equal size instead, so a group that holds most of the rows is still shared by all executors.
@@ -6,10 +6,12 @@ equal size instead, so a group that holds most of the rows is still shared by al
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxspark.runtime import checkpoint
+from rxspark.runtime import broadcast_if_small, checkpoint
+
+_SLICE = ["_group", "_slice"]
 
 
 def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -18,31 +20,17 @@ def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -
     With an empty `group` the whole table is one group. `order` should tell a group's rows apart,
     because rows that tie stay in one slice and are numbered arbitrarily.
     """
-    sort_key = [*group, *order]
-    sliced = rows.repartitionByRange(*sort_key).sortWithinPartitions(*sort_key)
-    # Slice boundaries come from a sample, so both uses below must read the same stored copy.
-    sliced = checkpoint(
-        sliced.select(
-            "*",
-            F.struct(*group or [F.lit(0)]).alias("_group"),
-            F.spark_partition_id().alias("_slice"),
-            F.monotonically_increasing_id().alias("_row"),
-        )
-    )
-    slices = Window.partitionBy("_group")
-    rows_before = F.sum("_size").over(slices.orderBy("_slice")) - F.col("_size")
-    offsets = (
-        sliced.groupBy("_group", "_slice")
-        .agg(F.count("*").alias("_size"), F.min("_row").alias("_first"))
-        .select(
-            "_group",
-            "_slice",
-            (rows_before - F.col("_first") + 1).alias("_offset"),
-            F.sum("_size").over(slices).alias("group_size"),
-        )
-    )
-    position = (F.col("_row") + F.col("_offset")).alias("position")
-    return sliced.join(offsets, ["_group", "_slice"]).select(*rows.columns, position, "group_size")
+    sliced = _slice(rows, group, order)
+    position = F.expr("_before + _row - _first + 1").alias("position")
+    return sliced.join(_offsets(sliced, F.lit(1), group), _SLICE).select(*rows.columns, position, "group_size")
+
+
+def with_total_before(rows: DataFrame, order: Sequence[str], amount: str) -> DataFrame:
+    """Add `total_before`, the sum of `amount` over all earlier rows."""
+    sliced = _slice(rows, [], order)
+    in_slice = F.sum(amount).over(Window.partitionBy(*_SLICE).orderBy("_row"))
+    total_before = (F.col("_before") + in_slice - F.col(amount)).alias("total_before")
+    return sliced.join(_offsets(sliced, F.col(amount), []), _SLICE).select(*rows.columns, total_before)
 
 
 def with_rank(rows: DataFrame, group: Sequence[str], value: str, tie_breaker: str) -> DataFrame:
@@ -61,3 +49,30 @@ def with_previous(rows: DataFrame, group: Sequence[str], order: Sequence[str], v
     placed = with_position(rows, group, order)
     earlier = placed.select(*group, (F.col("position") + 1).alias("position"), F.col(value).alias("previous"))
     return placed.join(earlier, [*group, "position"], "left").select(*rows.columns, "previous")
+
+
+def _slice(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Sort rows into slices, and number them consecutively within each as `_row`.
+
+    Slice boundaries come from a sample, so every later use must read the same stored copy.
+    """
+    ordered = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    labels = {
+        "_group": F.struct(*group or [F.lit(0)]),
+        "_slice": F.spark_partition_id(),
+        "_row": F.monotonically_increasing_id(),
+    }
+    return checkpoint(ordered.withColumns(labels))
+
+
+def _offsets(sliced: DataFrame, amount: Column, group: Sequence[str]) -> DataFrame:
+    """Sum `amount` over the earlier slices of each slice's group. The windows see one row per slice."""
+    slices = Window.partitionBy("_group")
+    offsets = (
+        sliced.groupBy(*_SLICE)
+        .agg(F.sum(amount).alias("_size"), F.min("_row").alias("_first"))
+        .withColumn("_before", F.sum("_size").over(slices.orderBy("_slice")) - F.col("_size"))
+        .withColumn("group_size", F.sum("_size").over(slices))
+    )
+    # Without groups there is exactly one row per partition.
+    return broadcast_if_small(offsets) if group else F.broadcast(offsets)

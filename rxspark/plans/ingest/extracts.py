@@ -1,5 +1,6 @@
 """Scanning, validating, loading and converting raw extract files."""
 
+import operator
 from collections.abc import Mapping
 from functools import reduce
 
@@ -28,15 +29,16 @@ class InvalidLinesError(ValueError):
 
 def scan_folders(spark: SparkSession, landing: str, patterns: Mapping[str, str] = MONTHLY_FILES) -> DataFrame:
     """List the files in each source's month folders that match its pattern, dated by their path and in path order."""
-    scans = (
-        read_lines(spark, landing, source, F.col("path").rlike(pattern)).withColumn("source_id", F.lit(source))
+    matches = (
+        F.col("path").startswith(f"{paths.LANDING_ROOT}{source}/") & F.col("path").rlike(pattern)
         for source, pattern in patterns.items()
     )
     found = (
-        reduce(DataFrame.unionByName, scans)
-        .groupBy("source_id", "path")
+        read_lines(spark, landing, where=reduce(operator.or_, matches))
+        .groupBy("path")
         .agg(F.count_if(is_data_line()).alias("data_lines"))
-        .where(paths.landed_source("path").isNotNull())
+        .withColumn("source_id", paths.landed_source("path"))
+        .dropna(subset="source_id")
     )
     return with_position(found, ["source_id"], ["path"]).select(
         "source_id",

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from rxspark.functions import months, paths
 from rxspark.functions.amounts import row_count, sums
-from rxspark.operators.ranking import with_position
+from rxspark.operators.ranking import with_position, with_total_before
 from rxspark.plans.ingest.ledger import append_to_log, is_nameless, log_table
-from rxspark.runtime import checkpoint, collect_bounded, concurrently
-from rxspark.sources.extracts import ROW_COLUMNS, belongs_in_folder, parse_extracts, rejects
+from rxspark.runtime import broadcast_if_small, checkpoint, collect_bounded, concurrently
+from rxspark.sources.extracts import belongs_in_folder, parse_extracts, rejects
 from rxspark.sources.importers import IMPORTERS, MAX_FOLDERS, PRESCRIBING
 from rxspark.sources.landing import landing_in, read_lines
 from rxspark.sources.storage import MonthlyTable, Warehouse
@@ -64,10 +64,19 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
 
 def replace_months(table: MonthlyTable, accepted: DataFrame, replaced: Collection[date]) -> None:
-    """Make parsed lines the whole content of the `replaced` months, with ids after those of all other months."""
-    last_id = table.read().where(~F.col("month").isin(list(replaced))).agg(F.max("id")).first()[0] or 0
-    rows = with_position(accepted.select(*ROW_COLUMNS, "path", "line_no"), [], ["month", "path", "line_no"])
-    table.replace_months(rows.withColumn("id", F.col("position") + last_id), replaced)
+    """Make parsed lines the whole content of the `replaced` months.
+
+    Each file gets a range of ids after those of all other months, and a line takes its place in
+    that range, so the rows need no sorting to be numbered.
+    """
+    sizes = accepted.groupBy("month", "path").agg((F.max("line_no") - 1).alias("lines"))
+    last_id, ranges = concurrently(
+        table.spark,
+        lambda: table.read().where(~F.col("month").isin(list(replaced))).agg(F.max("id")).first()[0] or 0,
+        lambda: broadcast_if_small(with_total_before(sizes, ["month", "path"], "lines")),
+    )
+    rows = accepted.join(ranges, ["month", "path"]).withColumn("id", F.expr("total_before + line_no - 1") + last_id)
+    table.replace_months(rows, replaced)
 
 
 def log_entries(lines: DataFrame) -> DataFrame:

@@ -112,7 +112,9 @@ class MonthlyTable(StoredTable):
         """
         own = self._month_times()
         stale = sorted(month for month, time in source._month_times().items() if month not in own or time > own[month])
-        if stale:
+        if not self.exists():
+            self.create(derive(source.read()))
+        elif stale:
             self.replace_months(derive(source.read_months(stale)), stale)
         return stale
 

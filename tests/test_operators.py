@@ -14,7 +14,7 @@ from rxspark.operators.components import link_by_shared_key
 from rxspark.operators.neighbours import nearest_neighbours
 from rxspark.operators.newest import newest
 from rxspark.operators.polygons import points_in_polygons
-from rxspark.operators.ranking import with_position, with_previous, with_rank
+from rxspark.operators.ranking import with_position, with_previous, with_rank, with_total_before
 from rxspark.operators.regression import fit_non_negative
 from rxspark.sources.tables import literal_table
 from tests.support import contains, rows
@@ -57,6 +57,11 @@ def test_positions_without_a_group_or_with_a_null_one(skewed):
     assert rows(with_position(nameless, ["group"], ["id"]), "id", "position") == expected
 
 
+def test_running_totals_run_on_across_slices(skewed):
+    totals = itertools.accumulate((value for _, value, _ in SKEWED[:-1]), initial=0)
+    assert rows(with_total_before(skewed, ["id"], "value"), "id", "total_before") == list(enumerate(totals))
+
+
 def test_a_tie_that_spans_slices_shares_one_rank(skewed):
     expected = [(n, 1 + sum(g == group and v < value for g, v, _ in SKEWED)) for group, value, n in SKEWED]
     assert rows(with_rank(skewed, ["group"], "value", "id"), "id", "rank") == expected
