@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rxspark.functions import paths
 from rxspark.functions.amounts import row_count, sums
 from rxspark.operators.ranking import with_position
-from rxspark.plans.ingest.ledger import append_to_log, faulty_sources, finished_folders, integrity, log_table
+from rxspark.plans.ingest.ledger import adopt_log, append_to_log, faulty_sources, finished_folders, integrity, log_table
 from rxspark.plans.measures.population import weighted_list_size
 from rxspark.runtime import checkpoint, collect_bounded, concurrently
 from rxspark.sources.importers import IMPORTERS, LIST_SIZES, MAX_FOLDERS, Importer
@@ -134,7 +134,7 @@ def run_importers(
 ) -> DataFrame:
     """Import all sources' new folders. Without other `steps`, the practice statistics follow the list sizes."""
     warehouse = Warehouse(spark, output_dir)
-    log_table(warehouse).adopt(data_dir)
+    adopt_log(data_dir, warehouse)
     if steps is None:
         steps = {LIST_SIZES: Steps(after=[partial(weighted_list_size, spark, data_dir, warehouse.root)])}
     return import_feeds(load_feeds(spark, data_dir), warehouse, steps)

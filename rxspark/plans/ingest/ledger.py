@@ -15,7 +15,7 @@ from rxspark.operators.newest import newest
 from rxspark.operators.ranking import with_position
 from rxspark.sources.importers import IMPORTERS, PRESCRIBING, by_importer
 from rxspark.sources.storage import StoredTable, Warehouse
-from rxspark.sources.tables import SCHEMAS, load
+from rxspark.sources.tables import SCHEMAS, load, load_or_empty
 
 # Records of the same second keep the order in which they were appended.
 IMPORT_ORDER = ("imported_at", "log_id")
@@ -25,7 +25,14 @@ DEFAULT_MARK_TIME = datetime(2017, 8, 1, tzinfo=UTC)
 
 def log_table(warehouse: Warehouse) -> StoredTable:
     """Return the warehouse's append-only import log. A missing log is an empty one."""
-    return warehouse.table("import_log", SCHEMAS["import_log"])
+    return warehouse.table("import_log.parquet", SCHEMAS["import_log"])
+
+
+def adopt_log(data_dir: str, warehouse: Warehouse) -> StoredTable:
+    """Return the warehouse's log, which starts as a copy of the data folder's if the warehouse has none yet."""
+    log = log_table(warehouse)
+    log.create(load_or_empty(warehouse.spark, data_dir, "import_log"))
+    return log
 
 
 def append_to_log(log: StoredTable, imported: DataFrame, at: datetime | None = None) -> int:
@@ -130,7 +137,7 @@ def last_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed files that each importer still has to import."""
-    return pending(load(spark, data_dir, "stored_files"), load(spark, data_dir, "import_log"))
+    return pending(load(spark, data_dir, "stored_files"), load_or_empty(spark, data_dir, "import_log"))
 
 
 def mark_imported(
@@ -138,10 +145,10 @@ def mark_imported(
 ) -> DataFrame:
     """Log all pending files as imported without loading them, after a manual import or to skip them for good.
 
-    Returns the whole log, in which only the earlier records have an `old_log_id`.
+    The records are stamped `run_time`, or the present if that is None. Returns the whole log, in
+    which only the earlier records have an `old_log_id`.
     """
-    log = log_table(Warehouse(spark, output_dir))
-    log.adopt(data_dir)
+    log = adopt_log(data_dir, Warehouse(spark, output_dir))
     files = pending(load(spark, data_dir, "stored_files"), log.read()).selectExpr("source_id", "path AS imported_file")
     last_old_id = append_to_log(log, with_position(files.distinct(), [], ["imported_file"]), run_time)
     old_log_id = F.when(F.col("log_id") <= last_old_id, F.col("log_id")).alias("old_log_id")

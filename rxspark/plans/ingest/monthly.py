@@ -28,6 +28,7 @@ DIMENSION_JOBS = {
     "bnf_codes": [drugs.bnf_codes_import],
     "adqs": [drugs.adq_usage],
     "ccg_details": [geography.ccg_boundaries, ccgs.ccg_dimension],
+    "practice_details": [practices.practice_dimension],
     "nhs_postcode_file": [geography.geocode_practices],
     "prescribing_metadata": [drugs.chemical_dimension, practices.practice_history],
     "dispensing_practices": [dispensing.dispensing_status],

@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from rxspark.functions import months, paths
 from rxspark.functions.amounts import row_count, sums
 from rxspark.operators.ranking import with_position, with_total_before
-from rxspark.plans.ingest.ledger import append_to_log, is_nameless, log_table
+from rxspark.plans.ingest.ledger import adopt_log, append_to_log, is_nameless, log_table
 from rxspark.runtime import broadcast_if_small, checkpoint, collect_bounded, concurrently
 from rxspark.sources.extracts import belongs_in_folder, parse_extracts, rejects
 from rxspark.sources.importers import IMPORTERS, MAX_FOLDERS, PRESCRIBING
 from rxspark.sources.landing import landing_in, read_lines
 from rxspark.sources.storage import MonthlyTable, Warehouse
-from rxspark.sources.tables import SCHEMAS
+from rxspark.sources.tables import SCHEMAS, load_or_empty
 
 logger = logging.getLogger(__name__)
 
@@ -38,15 +38,15 @@ class ImportOutcome:
 
 def prescribing_table(warehouse: Warehouse) -> MonthlyTable:
     """Return the fact table. Months are partitions, and rows are sorted so that a drug filter skips most of each."""
-    return warehouse.monthly_table("prescribing", SCHEMAS["prescribing"], sort_by=["bnf_code", "practice"])
+    return warehouse.monthly_table("prescribing.parquet", SCHEMAS["prescribing"], sort_by=["bnf_code", "practice"])
 
 
 def adopt_tables(data_dir: str, warehouse: Warehouse) -> None:
     """Start a new warehouse from the data folder's prescribing table and log. An established one is left alone."""
     concurrently(
         warehouse.spark,
-        lambda: prescribing_table(warehouse).adopt(data_dir),
-        lambda: log_table(warehouse).adopt(data_dir),
+        lambda: prescribing_table(warehouse).create(load_or_empty(warehouse.spark, data_dir, "prescribing")),
+        lambda: adopt_log(data_dir, warehouse),
     )
 
 
@@ -67,7 +67,7 @@ def replace_months(table: MonthlyTable, accepted: DataFrame, replaced: Collectio
     """Make parsed lines the whole content of the `replaced` months.
 
     Each file gets a range of ids after those of all other months, and a line takes its place in
-    that range, so the rows need no sorting to be numbered.
+    that range, so the rows need no sorting to be numbered. An empty line leaves a gap.
     """
     sizes = accepted.groupBy("month", "path").agg((F.max("line_no") - 1).alias("lines"))
     last_id, ranges = concurrently(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rxspark.functions import months, paths
 from rxspark.plans.ingest.ledger import importable_files, last_imports, pending
 from rxspark.sources.importers import IMPORTERS
-from rxspark.sources.tables import literal_table, load
+from rxspark.sources.tables import literal_table, load, load_or_empty
 
 # How many months lie between a source's editions (None if irregular), and whether someone has to
 # download it by hand.
@@ -69,7 +69,7 @@ def needing_upper_suffix(stored_files: DataFrame) -> DataFrame:
 
 def source_checklist(spark: SparkSession, data_dir: str, anchor: date = months.DEFAULT_ANCHOR) -> DataFrame:
     """Where each importer stands, which sources are due, and which of those must be fetched by hand."""
-    return checklist(load(spark, data_dir, "stored_files"), load(spark, data_dir, "import_log"), anchor)
+    return checklist(load(spark, data_dir, "stored_files"), load_or_empty(spark, data_dir, "import_log"), anchor)
 
 
 def misnamed_files(spark: SparkSession, data_dir: str) -> DataFrame:

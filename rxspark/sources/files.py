@@ -95,7 +95,10 @@ def relative_path(spark: SparkSession, root: str, uri: str = "_metadata.file_pat
 
 
 def list_store(spark: SparkSession, root: str, store: str) -> DataFrame:
-    """List the 'landing' or 'archive' store at `root` in the layout of `stored_files`, opening no file."""
+    """List the 'landing' or 'archive' store at `root` in the layout of `stored_files`, opening no file.
+
+    Spark leaves out empty files, and those whose name starts with a dot or an underscore.
+    """
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal_path(root))
     return listing.select(
         F.concat(F.lit(STORE_ROOTS[store]), relative_path(spark, root)).alias("path"),

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from rxspark.runtime import checkpoint, scratch_dir
 from rxspark.sources import files
-from rxspark.sources.tables import as_struct, empty, load_or_empty
+from rxspark.sources.tables import as_struct, empty
 
 # Keyed tables are spread over this many folders. Changing it means rebuilding those tables.
 HASH_BUCKETS = 16
@@ -65,10 +65,6 @@ class StoredTable:
             self._writer(rows).parquet(draft)
             files.rename(self.spark, draft, self.path)
 
-    def adopt(self, data_dir: str) -> None:
-        """Start the table, unless it exists, as a copy of the input table of its name, if there is one."""
-        self.create(load_or_empty(self.spark, data_dir, self.path.rpartition("/")[2]))
-
     def replace(self, rows: DataFrame) -> None:
         """Replace everything that the table holds."""
         self._writer(rows).parquet(self.path)
@@ -97,6 +93,9 @@ class MonthlyTable(StoredTable):
 
     def replace_months(self, rows: DataFrame, months: Collection[date]) -> None:
         """Make `rows` the whole content of these months, even of a month in which none of them fall."""
+        some_file = next(files.walk(self.spark, self.path), None)
+        if some_file and not some_file.startswith(f"{self.path}/month="):
+            raise ValueError(f"{self.path} is not partitioned by month; start a new warehouse from it")
         old_files = self._files(months)
         self.replace_partitions(rows)
         # Every write names its files anew, so an old name marks a partition that got no rows.
@@ -110,8 +109,8 @@ class MonthlyTable(StoredTable):
         Going by what is stored, and not by what the caller believes has changed, means that a
         refresh which was stopped or forgotten is made up for by the next. Returns the months.
         """
-        own = self._month_times()
-        stale = sorted(month for month, time in source._month_times().items() if month not in own or time > own[month])
+        changed, computed = source._write_times(F.max), self._write_times(F.min)
+        stale = sorted(month for month in changed if month not in computed or changed[month] > computed[month])
         if not self.exists():
             self.create(derive(source.read()))
         elif stale:
@@ -121,15 +120,14 @@ class MonthlyTable(StoredTable):
     def _files(self, months: Collection[date]) -> set[str]:
         return {file for month in months for file in files.walk(self.spark, f"{self.path}/month={month}")}
 
-    def _month_times(self) -> dict[date, int]:
-        """Return when the oldest file of each month was written, from a listing alone."""
+    def _write_times(self, pick: Callable[[Column], Column]) -> dict[date, int]:
+        """Pick for each month one of the times at which its files were written, from a listing alone."""
         if not self.exists():
             return {}
         listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         month = F.regexp_extract("path", r".*/month=([\d-]+)/", 1).cast("date")
         written = F.unix_millis("modificationTime")
-        oldest = listing.load(files.literal_path(self.path)).groupBy(month).agg(F.min(written))
-        return dict(oldest.collect())
+        return dict(listing.load(files.literal_path(self.path)).groupBy(month).agg(pick(written)).collect())
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,7 @@
 """The input tables, each a Parquet file or folder named `<table>.parquet` in one data folder."""
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -56,7 +57,13 @@ def location(data_dir: str, table: str) -> str:
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read an input table under its declared schema."""
+    """Read an input table under its declared schema.
+
+    Without a table `stored_files`, the data folder's trees `landing` and `archive` are listed in its place.
+    """
+    if table == "stored_files" and not files.exists(spark, location(data_dir, table)):
+        if trees := [store for store in files.STORE_ROOTS if files.exists(spark, f"{data_dir}/{store}")]:
+            return reduce(DataFrame.union, (files.list_store(spark, f"{data_dir}/{store}", store) for store in trees))
     return spark.read.schema(SCHEMAS[table]).parquet(location(data_dir, table))
 
 

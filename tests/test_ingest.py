@@ -9,7 +9,7 @@ import pytest
 from rxspark.plans.dimensions.practices import practice_table
 from rxspark.plans.ingest import archive, deliveries, extracts, ledger, monthly, samples, uploads
 from rxspark.plans.ingest.deliveries import Steps
-from rxspark.plans.ingest.prescribing import ImportOutcome, import_prescribing, prescribing_table
+from rxspark.plans.ingest.prescribing import ImportOutcome, import_prescribing, prescribing_import, prescribing_table
 from rxspark.sources.jdbc import Database
 from rxspark.sources.landing import read_lines
 from rxspark.sources.tables import literal_table, load
@@ -50,7 +50,8 @@ def test_months_load_in_order_until_the_first_bad_folder(spark, tmp_path, wareho
     land(tmp_path, f"prescribing/2017_04/{DETAILED}", extract_line("201704"))
 
     assert import_prescribing(str(tmp_path), warehouse) == ImportOutcome((date(2016, 5, 1), FEBRUARY), "2017_03")
-    assert rows(fact.read(), "id", "practice") == [(1, "KEPT"), (2, "LATE"), (3, "A"), (4, "A")]
+    # Ids follow line numbers, so the empty line leaves id 4 unused.
+    assert rows(fact.read(), "id", "practice") == [(1, "KEPT"), (2, "LATE"), (3, "A"), (5, "A")]
     assert data_files(f"{fact.path}/month={JANUARY}") == january
     starts = ("/data/prescribing/2016_05/", "/data/prescribing/2017_02/a_")
     new_names = [start + name for start in starts for name in (DETAILED, FORMATTED)]
@@ -70,6 +71,24 @@ def test_a_stop_between_table_and_log_loads_nothing_twice(spark, tmp_path, wareh
     assert rows(prescribing_table(warehouse).read()) == after_stop and len(logged(warehouse)) == 2
 
 
+def test_one_folder_can_be_both_data_folder_and_warehouse(spark, tmp_path):
+    home = str(tmp_path)
+    for period in ("201701", "201702"):
+        path = f"prescribing/{period[:4]}_{period[4:]}/{DETAILED}"
+        land(tmp_path / "landing", path, extract_line(period))
+        assert rows(ledger.pending_files(spark, home), "path") == [f"/data/{path}"]
+        prescribing_import(spark, home, home)
+    assert rows(load(spark, home, "prescribing"), "id", "month") == [(1, JANUARY), (2, FEBRUARY)]
+
+
+def test_months_are_not_mixed_into_an_unpartitioned_table(spark, tmp_path):
+    table(spark, "prescribing", {}).write.parquet(str(tmp_path / "prescribing.parquet"))
+    land(tmp_path, f"landing/prescribing/2017_01/{DETAILED}", extract_line("201701"))
+    with pytest.raises(ValueError, match="not partitioned by month"):
+        prescribing_import(spark, str(tmp_path), str(tmp_path))
+    assert load(spark, str(tmp_path), "import_log").isEmpty()
+
+
 def test_a_faulty_log_loads_no_prescribing(spark, tmp_path, warehouse):
     land(tmp_path, f"prescribing/2017_01/{DETAILED}", extract_line("201701"))
     ledger.log_table(warehouse).create(table(spark, "import_log", {"imported_file": ""}))
@@ -135,7 +154,7 @@ def test_marking_leaves_only_list_sizes_pending_and_needs_no_log(spark, tmp_path
     log = ledger.mark_imported(spark, str(tmp_path), warehouse.root, run_time=None)
     assert rows(log, "old_log_id", "imported_file") == [(None, path) for path in paths]
     assert rows(ledger.pending(stored_files, ledger.log_table(warehouse).read()), "path") == paths[1:]
-    assert [folder.name for folder in Path(warehouse.root).iterdir()] == ["import_log"]
+    assert [folder.name for folder in Path(warehouse.root).iterdir()] == ["import_log.parquet"]
 
 
 def test_a_second_archive_sync_finds_nothing(spark, warehouse):

@@ -45,6 +45,7 @@ def test_a_quarter_is_a_ratio_of_sums(spark):
     assert rows(quarter) == [("share", "A1", date(2017, 1, 1), 2, 2.0, 100.0, 2.0)]
 
 
+# Published quarterly figures of one practice on five measures.
 @pytest.mark.parametrize(
     "numerator, denominator, published",
     [

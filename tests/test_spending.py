@@ -8,7 +8,18 @@ import pytest
 
 from rxspark.plans.spending import estimates, generics, series, summaries, trends
 from rxspark.plans.spending.series import Selection, spending
-from tests.support import DETAILED, data_files, data_folder, extract_line, land, rows, run_sql, table, write_tables
+from tests.support import (
+    DETAILED,
+    data_files,
+    data_folder,
+    extract_line,
+    land,
+    rows,
+    run_sql,
+    stopped_at,
+    table,
+    write_tables,
+)
 
 JANUARY = date(2017, 1, 1)
 
@@ -63,12 +74,11 @@ def test_a_brand_cheaper_than_its_generic_saves_nothing(spark):
     assert rows(generics.brands_at_generic_prices(prescribing)) == [("A1", JANUARY, 2, 12, 7.0)]
 
 
-def test_summary_refresh_rewrites_only_loaded_months_even_after_a_stop(spark, tmp_path, monkeypatch):
+def test_summary_refresh_rewrites_only_loaded_months_even_after_a_stop(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", prescribing=[{"month": date(2016, 12, 1)}, {"pct": "GONE"}])
     land(Path(data_dir), f"landing/prescribing/2017_01/{DETAILED}", extract_line("201701", items=7))
     output = str(tmp_path / "out")
-    with monkeypatch.context() as patch, pytest.raises(AttributeError):
-        patch.delattr("rxspark.sources.storage.MonthlyTable.refresh")
+    with stopped_at("rxspark.sources.storage.MonthlyTable.refresh"):
         summaries.summary_refresh(spark, data_dir, output)
     december = data_files(f"{output}/section_summary/month=2016-12-01")
     for _ in range(2):
