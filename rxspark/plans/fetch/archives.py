@@ -83,7 +83,7 @@ def org_snapshot_fetch(spark: SparkSession, data_dir: str, output_dir: str | Non
 def monthly_archive_unpack(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Unpack the monthly archives that hold exactly three files, with uniform file names, and report the rest."""
     warehouse = Warehouse(spark, output_dir)
-    checked = check_monthly_archives(load(spark, data_dir, "downloads"))
+    checked = checkpoint(check_monthly_archives(load(spark, data_dir, "downloads")))
     refused = checked.where("problem IS NOT NULL").select("download_id", "url", "problem", "members")
     lines, _ = concurrently(
         spark,

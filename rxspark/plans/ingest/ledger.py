@@ -49,6 +49,19 @@ def append_to_log(log: StoredTable, imported: DataFrame, at: datetime | None = N
     return last_id
 
 
+def read_json_log(spark: SparkSession, path: str) -> DataFrame:
+    """Convert a log that was kept as one JSON object, of source to list of records, into rows of `import_log`.
+
+    Times without a zone are taken to be in the session's. An empty file is an empty log.
+    """
+    by_source = "map<string,array<struct<imported_file:string,imported_at:timestamp>>>"
+    documents = spark.read.text(path, wholetext=True)
+    sources = documents.select(F.explode(F.from_json("value", by_source, {"mode": "FAILFAST"})))
+    records = sources.selectExpr("key AS source_id", "posexplode(value) AS (place, record)")
+    numbered = with_position(records, [], ["source_id", "place"])
+    return numbered.selectExpr("position AS log_id", "source_id", "record.*")
+
+
 def is_nameless() -> Column:
     """Tell whether a record lacks its file name."""
     return F.expr("coalesce(imported_file, '') = ''")

@@ -6,7 +6,7 @@ same rows with the same ids.
 """
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -63,25 +63,29 @@ def check_lines(lines: DataFrame) -> DataFrame:
     return checkpoint(parsed.withColumn("line", F.expr("if(accepted, NULL, line)")))
 
 
-def replace_months(table: MonthlyTable, accepted: DataFrame, replaced: Collection[date]) -> None:
-    """Make parsed lines the whole content of the `replaced` months.
+def replace_months(
+    table: MonthlyTable, accepted: DataFrame, replaced: Collection[date], file: Sequence[str] = ("path",)
+) -> None:
+    """Make parsed lines, which are numbered within the columns `file`, the whole content of the `replaced` months.
 
     Each file gets a range of ids after those of all other months, and a line takes its place in
     that range, so the rows need no sorting to be numbered. An empty line leaves a gap.
     """
-    sizes = accepted.groupBy("month", "path").agg((F.max("line_no") - 1).alias("lines"))
+    key = ["month", *file]
+    sizes = accepted.groupBy(*key).agg((F.max("line_no") - 1).alias("lines"))
     last_id, ranges = concurrently(
         table.spark,
-        lambda: table.read().where(~F.col("month").isin(list(replaced))).agg(F.max("id")).first()[0] or 0,
-        lambda: broadcast_if_small(with_total_before(sizes, ["month", "path"], "lines")),
+        lambda: _last_id_outside(table, replaced),
+        lambda: broadcast_if_small(with_total_before(sizes, key, "lines")),
     )
-    rows = accepted.join(ranges, ["month", "path"]).withColumn("id", F.expr("total_before + line_no - 1") + last_id)
+    rows = accepted.join(ranges, key).withColumn("id", F.expr("total_before + line_no - 1") + last_id)
     table.replace_months(rows, replaced)
 
 
 def log_entries(lines: DataFrame) -> DataFrame:
     """Name the raw and the formatted file of each extract in `lines`, in folder order, for `append_to_log`."""
-    names = lines.select("path").distinct().select(
+    extracts = lines.select("path").distinct()
+    names = extracts.select(
         F.lit(PRESCRIBING).alias("source_id"),
         paths.folder("path").alias("folder"),
         F.explode(F.array("path", paths.formatted("path"))).alias("imported_file"),
@@ -105,7 +109,8 @@ def import_prescribing(landing: str, warehouse: Warehouse) -> ImportOutcome:
     folder = paths.folder("path")
     lines = read_lines(spark, landing, PRESCRIBING, is_pending_extract(records))
     checked = check_lines(lines)
-    sound, refused = _folders_until_refusal(lines, checked)
+    extracts = _judge_files(lines, checked)
+    sound, refused = _folders_until_refusal(extracts)
     loaded = tuple(month for month in sound.values() if month is not None)
     if refused is not None:
         logger.warning("Folder %s and later ones were not loaded; see the report refused_lines", refused)
@@ -116,7 +121,7 @@ def import_prescribing(landing: str, warehouse: Warehouse) -> ImportOutcome:
 
     entries, *_ = concurrently(
         spark,
-        lambda: log_entries(lines.where(folder.isin(list(sound)))),
+        lambda: log_entries(extracts.where(folder.isin(list(sound)))),
         lambda: warehouse.report("refused_lines", rejects(checked.where(~F.col("accepted") & (folder == refused)))),
         load_months,
     )
@@ -125,14 +130,30 @@ def import_prescribing(landing: str, warehouse: Warehouse) -> ImportOutcome:
     return ImportOutcome(loaded, refused)
 
 
-def _folders_until_refusal(lines: DataFrame, checked: DataFrame) -> tuple[dict[str, date | None], str | None]:
-    """Return the folders before the first that has a bad line, with their months, and that folder."""
-    verdicts = lines.select("path", F.lit(True).alias("accepted")).unionByName(checked.select("path", "accepted"))
-    folders = verdicts.groupBy(paths.folder("path").alias("folder")).agg(F.bool_and("accepted").alias("accepted"))
+def _last_id_outside(table: MonthlyTable, replaced: Collection[date]) -> int:
+    """Return the greatest id in the months that stay, without reading the whole history.
+
+    The month before the new ones nearly always holds it. Asking the rest only for greater ids lets
+    Parquet answer from its statistics.
+    """
+    kept = table.read().where(~F.col("month").isin(list(replaced)))
+    month_before = max({months.shift(month, -1) for month in replaced} - set(replaced))
+    likely = kept.where(F.col("month") == month_before).agg(F.max("id")).first()[0] or 0
+    return kept.where(F.col("id") > likely).agg(F.max("id")).first()[0] or likely
+
+
+def _judge_files(lines: DataFrame, checked: DataFrame) -> DataFrame:
+    """Say of each `path` whether all its data lines are `accepted`, as they are if it has only a header."""
+    verdicts = lines.selectExpr("path", "true AS accepted").union(checked.select("path", "accepted"))
+    return checkpoint(verdicts.groupBy("path").agg(F.bool_and("accepted").alias("accepted")))
+
+
+def _folders_until_refusal(extracts: DataFrame) -> tuple[dict[str, date | None], str | None]:
+    """Return the folders before the first that has a bad file, with their months, and that folder."""
+    folders = extracts.groupBy(paths.folder("path").alias("folder")).agg(F.bool_and("accepted").alias("accepted"))
+    verdicts = collect_bounded(folders.withColumn("month", months.from_folder("folder")), MAX_FOLDERS, "folders")
     sound = {}
-    for folder, accepted, month in sorted(
-        collect_bounded(folders.withColumn("month", months.from_folder("folder")), MAX_FOLDERS, "folders")
-    ):
+    for folder, accepted, month in sorted(verdicts):
         if not accepted:
             return sound, folder
         sound[folder] = month

@@ -10,10 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxspark.functions import months
+from rxspark.functions import months, paths
 from rxspark.functions.amounts import MONEY
 from rxspark.functions.rows import fan_out
 from rxspark.functions.text import csv_fields
+from rxspark.operators.ranking import with_position
 from rxspark.sources.landing import is_data_line
 
 
@@ -72,6 +73,17 @@ def parse_lines(lines: DataFrame, schema: Schema) -> DataFrame:
     return typed.withColumn("valid", F.expr(" AND ".join(["valid", *filled])))
 
 
+def landed_rows(lines: DataFrame, schema: Schema) -> DataFrame:
+    """Turn the valid lines of a source's files into an input table such as `bnf_codes`, with `row_id` and `folder`.
+
+    The schema names the file's fields in their order, so it also maps a publisher's layout to our columns.
+    """
+    rows = with_position(parse_lines(lines, schema).where("valid").drop("line"), [], ["path", "line_no"])
+    return rows.select(
+        F.col("position").alias("row_id"), paths.folder("path").alias("folder"), *(field.name for field in schema)
+    )
+
+
 def violations(lines: DataFrame, schema: Schema) -> DataFrame:
     """List what is wrong with each data line: `path`, `line_no`, `field` and `problem`.
 

@@ -76,7 +76,7 @@ def _load_batch(landing: str, warehouse: Warehouse, batch: DataFrame, batch_id:
         whole_months = filed.read().where(F.col("month").isin(touched))
         concurrently(
             warehouse.spark,
-            lambda: replace_months(prescribing_table(warehouse), whole_months, touched),
+            lambda: replace_months(prescribing_table(warehouse), whole_months, touched, file=["batch", "path"]),
             lambda: ccg_summary_table(warehouse).replace_partitions(_ccg_totals(whole_months)),
         )
         append_to_log(log_table(warehouse), entries)

@@ -1,5 +1,6 @@
 """Imports from real trees of CSV files, including runs that are stopped and started again."""
 
+import json
 import math
 from datetime import date
 from pathlib import Path
@@ -157,6 +158,17 @@ def test_marking_leaves_only_list_sizes_pending_and_needs_no_log(spark, tmp_path
     assert [folder.name for folder in Path(warehouse.root).iterdir()] == ["import_log.parquet"]
 
 
+def test_a_json_log_keeps_the_order_of_records_of_the_same_second(spark, tmp_path):
+    names = [f"/d/2017_02/{FORMATTED}", f"/d/2017_01/{FORMATTED}"]
+    records = [{"imported_file": name, "imported_at": "2017-05-01T12:00:00"} for name in names]
+    (tmp_path / "full.json").write_text(json.dumps({"prescribing": records, "adqs": []}, indent=2))
+    (tmp_path / "empty.json").touch()
+    log = ledger.read_json_log(spark, str(tmp_path / "full.json"))
+    assert rows(log, "log_id", "imported_file") == list(enumerate(names, start=1))
+    assert ledger.last_loaded_month(log) == JANUARY
+    assert ledger.read_json_log(spark, str(tmp_path / "empty.json")).isEmpty()
+
+
 def test_a_second_archive_sync_finds_nothing(spark, warehouse):
     assert not archive.archive_sync(spark, data_folder("sf0.001"), warehouse.root).isEmpty()
     assert archive.missing_from_archive(spark.read.parquet(warehouse.path("stored_files"))).isEmpty()

@@ -11,7 +11,7 @@ from rxspark import runtime
 from rxspark.sources import files, zips
 from rxspark.sources.landing import read_lines
 from rxspark.sources.pages import parse_html
-from rxspark.sources.schema import Field, declare, parse_lines, violations
+from rxspark.sources.schema import Field, declare, landed_rows, parse_lines, violations
 from rxspark.sources.tables import SCHEMAS, literal_table
 from tests.support import HEADER, data_files, land, rows, zipped
 
@@ -61,6 +61,17 @@ def test_a_declared_schema_types_and_checks_lines(spark):
     ]
 
 
+def test_landed_files_become_rows_dated_by_their_folder(spark, tmp_path):
+    land(tmp_path, "adqs/2017_01/adqs_b.csv", "02,0.5", "02,bad", "01,", header="code,rate")
+    land(tmp_path, "adqs/2016_01/adqs_a.csv", "01,2", header="code,rate")
+    schema = [Field("bnf_code", mode="required"), Field("adq_per_quantity", "decimal")]
+    assert rows(landed_rows(read_lines(spark, str(tmp_path), "adqs"), schema)) == [
+        (1, "2016_01", "01", 2),
+        (2, "2017_01", "02", Decimal("0.5")),
+        (3, "2017_01", "01", None),
+    ]
+
+
 @pytest.mark.parametrize("kind, mode", [("blob", "required"), ("string", "repeated")])
 def test_unknown_types_and_modes_are_refused(kind, mode):
     with pytest.raises(ValueError):

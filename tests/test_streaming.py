@@ -108,3 +108,11 @@ def test_a_month_stays_whole_when_its_files_come_apart_and_the_stream_stops(spar
     assert data_files(Path(ingest.ccg_summary_table(warehouse).path, "month=2017-01-01")) == january
     quarantine = spark.read.parquet(warehouse.path("quarantine/streamed_lines"))
     assert rows(quarantine, "folder", "reason") == [("2017_02", "wrong_period"), ("2017_03", "invalid")]
+
+
+def test_parts_of_one_file_may_come_in_different_batches(spark, tmp_path, warehouse):
+    for part, practice in enumerate("AB"):
+        land(tmp_path, f"landing/prescribing/2017_01/{DETAILED}/part-{part}", extract_line("201701", practice))
+    summary = ingest.stream_monthly_ingest(spark, str(tmp_path), warehouse.root, files_per_batch=1)
+    assert rows(summary, "row_count") == [2]
+    assert rows(prescribing_table(warehouse).read(), "id") == [1, 2]
