@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxspark.runtime import checkpoint
+from rxspark.runtime import checkpoint, write_through
 
 
 def link_by_shared_key(rows: DataFrame, node: str, key: Sequence[str]) -> DataFrame:
@@ -23,9 +23,9 @@ def link_by_shared_key(rows: DataFrame, node: str, key: Sequence[str]) -> DataFr
         rows.dropna(subset=list(key)).select(F.col(node).alias("child"), F.struct(*key).alias("key")).distinct()
     )
     edges = members.join(_smallest(members, by="key", value="child"), "key").where("child != smallest")
-    edges = checkpoint(edges.select("child", F.col("smallest").alias("parent")).distinct())
+    edges = write_through(edges.select("child", F.col("smallest").alias("parent")).distinct())
     while not _only_stars(edges):
-        edges = checkpoint(_small_star(_large_star(edges)))
+        edges = write_through(_small_star(_large_star(edges)))
     return edges.toDF(node, "component")
 
 

@@ -24,7 +24,7 @@ logger = logging.getLogger(__name__)
 
 PROBES = 256
 HYPERPLANES = 54
-MAX_ORDERINGS = 512
+MAX_EXTRA_PASSES = 32
 
 
 def nearest_neighbours(
@@ -45,10 +45,11 @@ def nearest_neighbours(
     probes = points.orderBy(F.xxhash64(F.lit(seed), "id")).limit(PROBES).collect()
     reach = _true_reach(points, probes, k)
     random, sample = np.random.default_rng(seed), np.array([probe.vector for probe in probes])
-    per_pass = 2 * math.ceil(math.log2(blocks)) + 2
+    # The orderings that are needed grow about with the logarithm of the number of blocks.
+    step = math.ceil(math.log2(blocks)) + 1
     found = None
-    for _ in range(0, MAX_ORDERINGS, per_pass):
-        candidates = _search_blocks(_cut_into_blocks(points, sample, per_pass, blocks, random), k)
+    for orderings in [5 * step // 2, *[step] * MAX_EXTRA_PASSES]:
+        candidates = _search_blocks(_cut_into_blocks(points, sample, orderings, blocks, random), k)
         found = checkpoint(_closest(candidates if found is None else found.drop("position").union(candidates), k))
         if (measured := _measure_recall(found, reach)) >= recall:
             return found

@@ -42,6 +42,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_through(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as a table in the shared folder. Use this for a loop that joins its own result.
+
+    A checkpoint inherits the estimated size of its plan, and a join multiplies estimates. After a
+    dozen passes the number has millions of digits and planning stalls; a table has its true size.
+    """
+    path = scratch_dir(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def measure_bytes(rows: DataFrame) -> int:
     """Return the size of `rows` as JSON, which is about what a broadcast table of them takes."""
     return rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0

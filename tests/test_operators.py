@@ -98,6 +98,11 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     assert rows(found) == sorted((node, min(group)) for group in groups for node in group if node != min(group))
 
 
+def test_a_chain_that_needs_many_passes_does_not_stall_planning(spark):
+    chain = spark.range(30_000).selectExpr("id AS node", "explode(array(id, id + 1)) AS key")
+    assert rows(link_by_shared_key(chain, "node", ["key"]).groupBy("component").count()) == [(0, 29_999)]
+
+
 def test_points_in_polygons_with_holes_spikes_and_edges(spark):
     draw = random.Random(2)
 
