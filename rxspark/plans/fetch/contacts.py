@@ -16,7 +16,7 @@ from rxspark.sources.storage import Warehouse, clustered_writer
 from rxspark.sources.tables import load
 
 # Where the directory's pages keep things, and the labels of the details.
-CONTACT_BLOCK = ".//*[@id='ctl00_ctl00_ctl00_PlaceHolderMain_contentColumn1']/div[1]/div/div/div"
+MAIN_COLUMN = ".//*[@id='ctl00_ctl00_ctl00_PlaceHolderMain_contentColumn1']"
 HIDDEN_NOTICE = ".//*[@id='aliasbox']/h1[.='Profile Hidden']"
 PRACTICE_NAME = ".//*[@id='org-title']"
 LABELS = {"tel": "Tel", "fax": "Fax", "address": "Address", "email": "Email", "website": "Website"}
@@ -53,7 +53,9 @@ def _scraped(downloads: DataFrame, fields: Sequence[str], pick: Callable[[Elemen
 
 
 def _read_status(page: Element) -> dict[str, str]:
-    if page.find(CONTACT_BLOCK) is not None:
+    """A usable profile has its contact block three `div` deep in the main column's first `div`."""
+    first_rows = (column.find("div") for column in page.iterfind(MAIN_COLUMN))
+    if any(row is not None and row.find("div/div/div") is not None for row in first_rows):
         return {"page_status": "ok"}
     return {"page_status": "error" if page.find(HIDDEN_NOTICE) is None else "hidden"}
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rxspark.functions import months, paths
 from rxspark.operators.newest import newest
 from rxspark.operators.ranking import with_position
+from rxspark.runtime import broadcast_if_small
 from rxspark.sources.importers import IMPORTERS, PRESCRIBING, by_importer
 from rxspark.sources.storage import StoredTable, Warehouse
 from rxspark.sources.tables import SCHEMAS, load, load_or_empty
@@ -89,10 +90,10 @@ def importer_records(log: DataFrame) -> DataFrame:
 
 
 def finished_folders(log: DataFrame) -> DataFrame:
-    """List each importer's `pattern` with every `folder` that it need not import again."""
+    """List each importer's `pattern` with every `folder` that it need not import again, ready to be joined."""
     repeated = [importer.pattern for importer in IMPORTERS.values() if importer.always]
     records = by_importer(log, "imported_file").where(~F.col("pattern").isin(repeated))
-    return records.select("pattern", paths.folder("imported_file").alias("folder")).distinct()
+    return broadcast_if_small(records.select("pattern", paths.folder("imported_file").alias("folder")).distinct())
 
 
 def history(log: DataFrame) -> DataFrame:

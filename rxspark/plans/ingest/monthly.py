@@ -9,9 +9,9 @@ from rxspark.plans.dimensions import ccgs, dispensing, drugs, geography, practic
 from rxspark.plans.ingest.archive import archive_sync
 from rxspark.plans.ingest.deliveries import Steps, run_importers
 from rxspark.plans.ingest.ledger import last_loaded_month, log_table
-from rxspark.plans.ingest.prescribing import adopt_tables, import_prescribing, prescribing_table
+from rxspark.plans.ingest.prescribing import adopt_prescribing, import_prescribing, prescribing_table
 from rxspark.plans.measures.definitions import load_measures
-from rxspark.plans.measures.population import load_weighted_sizes, weighted_list_size
+from rxspark.plans.measures.population import weighted_list_size
 from rxspark.plans.measures.values import fractions, national, with_value, write_values
 from rxspark.plans.quality.smoke import write_expectations
 from rxspark.plans.spending.series import CHECK_SERIES, named_series
@@ -32,7 +32,6 @@ DIMENSION_JOBS = {
     "nhs_postcode_file": [geography.geocode_practices],
     "prescribing_metadata": [drugs.chemical_dimension, practices.practice_history],
     "dispensing_practices": [dispensing.dispensing_status],
-    "patient_list_size": [weighted_list_size],
 }
 
 
@@ -50,10 +49,12 @@ def monthly_update(
     measure ('measure') and the cost of each check series ('series').
     """
     warehouse = Warehouse(spark, output_dir)
-    concurrently(
-        spark, lambda: archive_sync(spark, data_dir, warehouse.root), lambda: adopt_tables(data_dir, warehouse)
-    )
-    run_importers(spark, data_dir, warehouse.root, _dimension_steps(data_dir, warehouse) if dimensions else None)
+
+    def archive_then_import() -> None:
+        archive_sync(spark, data_dir, warehouse.root)
+        run_importers(spark, data_dir, warehouse.root, _dimension_steps(data_dir, warehouse) if dimensions else {})
+
+    concurrently(spark, archive_then_import, lambda: adopt_prescribing(data_dir, warehouse))
     import_prescribing(landing_in(spark, data_dir), warehouse)
 
     prescribing = prescribing_table(warehouse).read()
@@ -89,7 +90,8 @@ def _publish_summaries(warehouse: Warehouse) -> DataFrame:
 def _publish_measures(prescribing: DataFrame, data_dir: str, warehouse: Warehouse) -> DataFrame:
     spark = warehouse.spark
     measures = load_measures(load(spark, data_dir, "measure_defs"))
-    by_practice = checkpoint(fractions(prescribing, measures, load_weighted_sizes(spark, data_dir)))
+    practice_statistics = weighted_list_size(spark, data_dir, warehouse.root)
+    by_practice = checkpoint(fractions(prescribing, measures, practice_statistics))
     write_values(by_practice, warehouse)
     return _headline(with_value(national(by_practice)), "measure", name="measure_id", value="calc_value")
 

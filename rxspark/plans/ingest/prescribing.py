@@ -9,6 +9,7 @@ import logging
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,13 +42,14 @@ def prescribing_table(warehouse: Warehouse) -> MonthlyTable:
     return warehouse.monthly_table("prescribing.parquet", SCHEMAS["prescribing"], sort_by=["bnf_code", "practice"])
 
 
+def adopt_prescribing(data_dir: str, warehouse: Warehouse) -> None:
+    """Start the warehouse's fact table as a copy of the data folder's, unless it has one."""
+    prescribing_table(warehouse).create(load_or_empty(warehouse.spark, data_dir, "prescribing"))
+
+
 def adopt_tables(data_dir: str, warehouse: Warehouse) -> None:
     """Start a new warehouse from the data folder's prescribing table and log. An established one is left alone."""
-    concurrently(
-        warehouse.spark,
-        lambda: prescribing_table(warehouse).create(load_or_empty(warehouse.spark, data_dir, "prescribing")),
-        lambda: adopt_log(data_dir, warehouse),
-    )
+    concurrently(warehouse.spark, *(partial(adopt, data_dir, warehouse) for adopt in (adopt_prescribing, adopt_log)))
 
 
 def is_pending_extract(log: DataFrame) -> Column:

@@ -67,6 +67,7 @@ def score_mixes(shares: DataFrame, members: DataFrame, alarm_score: float = ALAR
     beyond_chance = F.percentile_approx(gap_each / (1 - root_variance) ** 3 - chance, 0.5)
     spreads = distances.groupBy("peer_group").agg(F.greatest(beyond_chance, F.lit(0.0)).alias("spread"))
     score = (F.cbrt(gap_each / (chance + F.col("spread"))) - 1 + root_variance) / F.sqrt(root_variance)
+    # The broadcast has one row per peer group.
     return distances.join(F.broadcast(spreads), "peer_group").select(
         "practice",
         "peer_group",

@@ -5,7 +5,8 @@ read with Python's HTML tokeniser, in Arrow batches, into trees that `ElementTre
 """
 
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping, Sequence
 from html.parser import HTMLParser
 from xml.etree.ElementTree import Element, TreeBuilder
 
@@ -31,6 +32,7 @@ class _PageReader(HTMLParser):
         self.tree = TreeBuilder()
         self.root = self.tree.start("page", {})
         self.open_tags: list[str] = []
+        self.times_open: Counter[str] = Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -39,6 +41,7 @@ class _PageReader(HTMLParser):
             self._close(tag, within={"ul", "ol"})
         self.tree.start(tag, {name: value or "" for name, value in reversed(attrs)})
         self.open_tags.append(tag)
+        self.times_open[tag] += 1
         if tag in _VOID:
             self._close(tag)
 
@@ -51,16 +54,18 @@ class _PageReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         self.tree.data(data)
 
-    def _close(self, tag: str, within: frozenset[str] | set[str] = frozenset()) -> bool:
+    def _close(self, tag: str, within: Collection[str] = ()) -> bool:
         """Close the innermost open `tag`, looking no further out than the nearest element of `within`."""
-        for depth in reversed(range(len(self.open_tags))):
-            if self.open_tags[depth] == tag:
-                while len(self.open_tags) > depth:
-                    self.tree.end(self.open_tags.pop())
-                return True
-            if self.open_tags[depth] in within:
-                break
-        return False
+        if not self.times_open[tag]:
+            return False
+        if next(name for name in reversed(self.open_tags) if name == tag or name in within) != tag:
+            return False
+        closed = None
+        while closed != tag:
+            closed = self.open_tags.pop()
+            self.times_open[closed] -= 1
+            self.tree.end(closed)
+        return True
 
 
 def parse_html(html: str) -> Element:
@@ -70,6 +75,7 @@ def parse_html(html: str) -> Element:
     # section, which to them is a comment, and an absurdly long character number.
     reader.feed(re.sub(r"&#\d{100,};?", "\N{REPLACEMENT CHARACTER}", html.replace("<![", "<! [")))
     reader.close()
+    # Text is attached to the tree only when a tag follows it.
     reader.handle_endtag("page")
     return reader.root
 
