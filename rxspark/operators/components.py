@@ -9,7 +9,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxspark.runtime import checkpoint, write_through
+from rxspark.runtime import Scratch, checkpoint
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Find the components of a graph, given as a table whose two columns are the ends of its edges.
+
+    Returns `node` and `component`, the smallest node that it is connected to. The smallest nodes
+    themselves are left out.
+    """
+    edges = edges.toDF("one", "other").selectExpr("greatest(one, other) AS child", "least(one, other) AS parent")
+    with Scratch(edges.sparkSession) as scratch:
+        edges = scratch.table(edges.where("child != parent").distinct())
+        while not _only_stars(edges):
+            edges = scratch.table(_small_star(_large_star(edges)))
+        return scratch.keep(edges.toDF("node", "component"))
 
 
 def link_by_shared_key(rows: DataFrame, node: str, key: Sequence[str]) -> DataFrame:
@@ -22,11 +36,8 @@ def link_by_shared_key(rows: DataFrame, node: str, key: Sequence[str]) -> DataFr
     members = checkpoint(
         rows.dropna(subset=list(key)).select(F.col(node).alias("child"), F.struct(*key).alias("key")).distinct()
     )
-    edges = members.join(_smallest(members, by="key", value="child"), "key").where("child != smallest")
-    edges = write_through(edges.select("child", F.col("smallest").alias("parent")).distinct())
-    while not _only_stars(edges):
-        edges = write_through(_small_star(_large_star(edges)))
-    return edges.toDF(node, "component")
+    edges = members.join(_smallest(members, by="key", value="child"), "key").select("child", "smallest")
+    return connected_components(edges).toDF(node, "component")
 
 
 def _smallest(rows: DataFrame, by: str, value: str) -> DataFrame:

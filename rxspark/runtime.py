@@ -3,9 +3,10 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from contextlib import contextmanager
+from typing import Any, Self
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -14,6 +15,12 @@ from pyspark.sql import functions as F
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
+# For a step whose result is stored: split hot join keys, and free the shuffle files as soon as it ends.
+_STEP_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 
 def shared_dir(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by `spark.checkpoint.dir`.
@@ -42,15 +49,59 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_through(rows: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as a table in the shared folder. Use this for a loop that joins its own result.
+class Scratch:
+    """The intermediate tables of a job with many steps, in a new folder that goes when the `with` block ends.
 
-    A checkpoint inherits the estimated size of its plan, and a join multiplies estimates. After a
-    dozen passes the number has millions of digits and planning stalls; a table has its true size.
+    Tables suit a job that joins its own results. A checkpoint inherits the estimated size of its
+    plan, and a join multiplies estimates until planning stalls; a table has its true size.
     """
-    path = scratch_dir(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder = scratch_dir(spark)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        file_system, folder = hadoop_path(self._spark, self._folder)
+        file_system.delete(folder, True)
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` once, into a table that can be read until the block ends."""
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        with session_settings(self._spark, _STEP_SETTINGS):
+            rows.write.parquet(path, compression="zstd")
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` once, into a checkpoint that outlives the block."""
+        with session_settings(self._spark, _STEP_SETTINGS):
+            return checkpoint(rows)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Run a block under other session settings."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Return the Hadoop file system and path, for which PySpark has no interface of its own."""
+    resolved = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Return the number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def measure_bytes(rows: DataFrame) -> int:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rxspark.functions.paths import ARCHIVE_ROOT, LANDING_ROOT
+from rxspark.runtime import hadoop_path
 
 # CSV as other tools expect it: inner quotes are doubled and spaces are data.
 CSV_OPTIONS = {
@@ -20,27 +21,21 @@ CSV_OPTIONS = {
 STORE_ROOTS = {"landing": LANDING_ROOT, "archive": ARCHIVE_ROOT}
 
 
-def _resolve(spark: SparkSession, path: str):
-    """Return the Hadoop file system and path, for which PySpark has no interface of its own."""
-    resolved = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder exists."""
-    file_system, resolved = _resolve(spark, path)
+    file_system, resolved = hadoop_path(spark, path)
     return file_system.exists(resolved)
 
 
 def absolute(spark: SparkSession, path: str) -> str:
     """Return a path with its file system and without relative parts."""
-    file_system, resolved = _resolve(spark, path)
+    file_system, resolved = hadoop_path(spark, path)
     return file_system.makeQualified(resolved).toString()
 
 
 def walk(spark: SparkSession, folder: str) -> Iterator[str]:
     """Yield the data files at any depth in a folder, if it exists. Like Spark, this skips hidden names."""
-    file_system, resolved = _resolve(spark, folder)
+    file_system, resolved = hadoop_path(spark, folder)
     pending = [(folder, resolved)] if file_system.exists(resolved) else []
     while pending:
         parent, resolved = pending.pop()
@@ -56,17 +51,17 @@ def walk(spark: SparkSession, folder: str) -> Iterator[str]:
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder unless it exists."""
-    file_system, resolved = _resolve(spark, folder)
+    file_system, resolved = hadoop_path(spark, folder)
     file_system.mkdirs(resolved)
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is not in use yet."""
-    file_system, new = _resolve(spark, target)
+    file_system, new = hadoop_path(spark, target)
     if file_system.exists(new):
         raise FileExistsError(target)
     file_system.mkdirs(new.getParent())
-    if not file_system.rename(_resolve(spark, source)[1], new):
+    if not file_system.rename(hadoop_path(spark, source)[1], new):
         raise OSError(f"could not rename {source} to {target}")
 
 
@@ -85,7 +80,7 @@ def relative_path(spark: SparkSession, root: str, uri: str = "_metadata.file_pat
 
     Spaces and plus signs come back as they are on disk.
     """
-    file_system, resolved = _resolve(spark, root)
+    file_system, resolved = hadoop_path(spark, root)
     address = file_system.makeQualified(resolved).toUri()
     prefix = address.getRawPath().rstrip("/") + "/"
     host = f"{address.getScheme()}://{address.getRawAuthority()}" if address.getRawAuthority() else ""
