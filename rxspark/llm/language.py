@@ -25,7 +25,7 @@ MAX_LANGUAGES = 256
 
 _QUICK_LEVEL, _THOROUGH_LEVEL = 3, 16
 _CLEAR_MARGIN, _CLEAR_BYTES = 0.08, 16
-_CHUNK_BYTES = 4096
+_CHUNK_BYTES = 1024
 
 # Zstandard stores a block as it is unless that saves several bytes, which would make all short texts tie.
 _PADDING = bytes(64)
