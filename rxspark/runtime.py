@@ -5,7 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import Any, Self
 
 from pyspark import inheritable_thread_target
@@ -13,13 +13,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 # For a step whose result is stored: split hot join keys, and free the shuffle files as soon as it ends.
-_STEP_SETTINGS = {
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-}
+_STEP_SETTINGS = {SPLIT_HOT_KEYS: "true", "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -43,6 +41,18 @@ def scratch_dir(spark: SparkSession) -> str:
     return f"{shared_dir(spark)}/rxspark-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder in `parent`, hidden from Spark's readers, and remove it again when the block ends."""
+    folder = f"{parent}/.rxspark-{uuid.uuid4().hex}"
+    file_system, made = hadoop_path(spark, folder)
+    file_system.mkdirs(made)
+    try:
+        yield folder
+    finally:
+        file_system.delete(made, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and keep them in the shared folder, where they outlive any executor."""
     shared_dir(rows.sparkSession)
@@ -57,15 +67,14 @@ class Scratch:
     """
 
     def __init__(self, spark: SparkSession) -> None:
-        self._spark = spark
-        self._folder = scratch_dir(spark)
+        self._spark, self._cleanup = spark, ExitStack()
 
     def __enter__(self) -> Self:
+        self._folder = self._cleanup.enter_context(temporary_folder(self._spark, shared_dir(self._spark)))
         return self
 
     def __exit__(self, *_: object) -> None:
-        file_system, folder = hadoop_path(self._spark, self._folder)
-        file_system.delete(folder, True)
+        self._cleanup.close()
 
     def table(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once, into a table that can be read until the block ends."""
@@ -93,6 +102,12 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(key, value)
 
 
+def expect_hot_keys(spark: SparkSession) -> None:
+    """Have adaptive execution split a hot join key even where that costs a shuffle, unless the caller has chosen."""
+    if spark.conf.get(SPLIT_HOT_KEYS, None) is None:
+        spark.conf.set(SPLIT_HOT_KEYS, "true")
+
+
 def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """Return the Hadoop file system and path, for which PySpark has no interface of its own."""
     resolved = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

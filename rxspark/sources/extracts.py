@@ -29,14 +29,15 @@ ROW_COLUMNS = (*(field.name for field in EXTRACT_SCHEMA[:9]), "month")
 PUBLISHED_PATTERN = r"T\d{6}PDPI"
 
 
-def parse_extracts(lines: DataFrame) -> DataFrame:
+def parse_extracts(lines: DataFrame, all_lines: bool = False) -> DataFrame:
     """Type the data lines of extracts. Each keeps its `path`, `line_no` and `line`, and says if it is `valid`."""
-    return parse_lines(lines, EXTRACT_SCHEMA).withColumnRenamed("period", "month").drop("dummy")
+    return parse_lines(lines, EXTRACT_SCHEMA, all_lines).withColumnRenamed("period", "month").drop("dummy")
 
 
 def belongs_in_folder() -> Column:
-    """Tell whether a parsed line is valid and of the month that its folder stands for."""
-    return F.col("valid") & F.col("month").eqNullSafe(months.from_folder(paths.folder("path")))
+    """Tell whether a parsed line is valid and of the month that its folder stands for; null if it is no data."""
+    in_its_month = F.col("month").eqNullSafe(months.from_folder(paths.folder("path")))
+    return F.when(F.col("valid"), in_its_month).otherwise(F.col("valid"))
 
 
 def rejects(parsed: DataFrame) -> DataFrame:
@@ -47,4 +48,4 @@ def rejects(parsed: DataFrame) -> DataFrame:
 
 def read_published_lines(spark: SparkSession, landing: str) -> DataFrame:
     """Read the lines of the published extracts, against which the loaded table is checked."""
-    return read_lines(spark, landing, where=F.col("path").rlike(PUBLISHED_PATTERN))
+    return read_lines(spark, landing, where=F.col("path").rlike(PUBLISHED_PATTERN), numbered=False)

@@ -1,14 +1,21 @@
-"""File-system calls and listings that work wherever Spark can read: local disk, HDFS or an object store."""
+"""File-system calls for local disks, HDFS and object stores.
+
+Those that take a session go through Hadoop, and work wherever Spark can read. Tasks go through Arrow.
+"""
 
 import re
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rxspark.functions.paths import ARCHIVE_ROOT, LANDING_ROOT
-from rxspark.runtime import hadoop_path
+from rxspark.runtime import hadoop_path, temporary_folder
 
 # CSV as other tools expect it: inner quotes are doubled and spaces are data.
 CSV_OPTIONS = {
@@ -18,7 +25,8 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-STORE_ROOTS = {"landing": LANDING_ROOT, "archive": ARCHIVE_ROOT}
+# Where what has been replaced is kept, beside what took its place. Spark's readers do not look there.
+REPLACED = ".replaced"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -27,26 +35,42 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(resolved)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Tell whether a path, which must exist, is a folder."""
+    file_system, resolved = hadoop_path(spark, path)
+    return file_system.getFileStatus(resolved).isDirectory()
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """Return a path with its file system and without relative parts."""
     file_system, resolved = hadoop_path(spark, path)
     return file_system.makeQualified(resolved).toString()
 
 
-def walk(spark: SparkSession, folder: str) -> Iterator[str]:
-    """Yield the data files at any depth in a folder, if it exists. Like Spark, this skips hidden names."""
+def children(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Yield the names in a folder, if it exists, but for those that start with a dot or an underscore."""
+    file_system, resolved = hadoop_path(spark, folder)
+    for status in file_system.listStatus(resolved) if file_system.exists(resolved) else ():
+        if not (name := status.getPath().getName()).startswith((".", "_")):
+            yield name
+
+
+def walk(spark: SparkSession, folder: str, below: str = "") -> Iterator[tuple[str, int, int]]:
+    """Yield the relative path, size and time in milliseconds of every file in a tree, one by one in this process."""
+    file_system, resolved = hadoop_path(spark, f"{folder}/{below}")
+    for status in file_system.listStatus(resolved):
+        name = below + status.getPath().getName()
+        if status.isDirectory():
+            yield from walk(spark, folder, f"{name}/")
+        else:
+            yield name, status.getLen(), status.getModificationTime()
+
+
+def measure(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """Return the number of files in a tree, and their bytes."""
     file_system, resolved = hadoop_path(spark, folder)
-    pending = [(folder, resolved)] if file_system.exists(resolved) else []
-    while pending:
-        parent, resolved = pending.pop()
-        for status in file_system.listStatus(resolved):
-            name = status.getPath().getName()
-            if name.startswith((".", "_")):
-                continue
-            if status.isDirectory():
-                pending.append((f"{parent}/{name}", status.getPath()))
-            else:
-                yield f"{parent}/{name}"
+    summary = file_system.getContentSummary(resolved)
+    return summary.getFileCount(), summary.getLength()
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -65,18 +89,71 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def set_aside(spark: SparkSession, path: str) -> str:
+    """Move a file or folder into `REPLACED`, from where it can be brought back, and return its new name."""
+    parent, _, name = absolute(spark, path).rpartition("/")
+    kept = f"{parent}/{REPLACED}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}-{name}"
+    rename(spark, path, kept)
+    return kept
+
+
+def swap_in(spark: SparkSession, draft: str, path: str) -> None:
+    """Put a finished draft at `path`, setting aside what is there."""
+    kept = set_aside(spark, path) if exists(spark, path) else None
+    try:
+        rename(spark, draft, path)
+    except Exception:
+        if kept:
+            rename(spark, kept, path)
+        raise
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield the name of a draft to write, which takes the place of `path` only if the block succeeds."""
+    with temporary_folder(spark, absolute(spark, path).rpartition("/")[0]) as folder:
+        yield f"{folder}/draft"
+        swap_in(spark, f"{folder}/draft", path)
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """Read a short text file. One that is missing is empty."""
+    file_system, resolved = hadoop_path(spark, path)
+    if not file_system.exists(resolved):
+        return ""
+    stream = file_system.open(resolved)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text file."""
+    file_system, resolved = hadoop_path(spark, path)
+    stream = file_system.create(resolved)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
 def literal_path(path: str) -> str:
     """Escape the characters that Spark's readers would take for a glob."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | StructType, mode: str = "FAILFAST") -> DataFrame:
-    """Read a CSV file or folder with a header under a declared schema. Empty fields are null."""
-    return spark.read.csv(literal_path(path), schema, mode=mode, multiLine=True, **CSV_OPTIONS)
+def read_csv(spark: SparkSession, path: str, schema: str | StructType, multi_line: bool = False) -> DataFrame:
+    """Read a CSV file or folder with a header under a declared schema. Empty fields are null.
+
+    `multi_line` allows line feeds in quoted fields, at the price that a file cannot be split between tasks.
+    """
+    layout = {"multiLine": True} if multi_line else {"lineSep": "\n"}
+    return spark.read.csv(literal_path(path), schema, mode="FAILFAST", **layout, **CSV_OPTIONS)
 
 
-def relative_path(spark: SparkSession, root: str, uri: str = "_metadata.file_path") -> Column:
-    """Return the path below `root` of a scanned file, whose percent-encoded address is in the column `uri`.
+def relative_path(spark: SparkSession, root: str) -> Column:
+    """Return the path below `root` of the file whose percent-encoded address is in `uri`; null if it lies elsewhere.
 
     Spaces and plus signs come back as they are on disk.
     """
@@ -84,20 +161,34 @@ def relative_path(spark: SparkSession, root: str, uri: str = "_metadata.file_pat
     address = file_system.makeQualified(resolved).toUri()
     prefix = address.getRawPath().rstrip("/") + "/"
     host = f"{address.getScheme()}://{address.getRawAuthority()}" if address.getRawAuthority() else ""
-    encoded = F.substr(uri, F.locate(prefix, uri, len(host) + 1) + len(prefix))
+    start = F.locate(prefix, "uri", len(host) + 1)
+    encoded = F.substr("uri", F.when(start > 0, start + len(prefix)))
     decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.when(F.col(uri).contains("%"), decoded).otherwise(encoded)
-
-
-def list_store(spark: SparkSession, root: str, store: str) -> DataFrame:
-    """List the 'landing' or 'archive' store at `root` in the layout of `stored_files`, opening no file.
-
-    Spark leaves out empty files, and those whose name starts with a dot or an underscore.
-    """
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal_path(root))
-    return listing.select(
-        F.concat(F.lit(STORE_ROOTS[store]), relative_path(spark, root)).alias("path"),
-        F.lit(store).alias("store"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("created_at"),
-    )
+    return F.when(F.col("uri").contains("%"), decoded).otherwise(encoded)
+
+
+def arrow_path(address: str) -> tuple[FileSystem, str]:
+    """Return Arrow's file system and path for an `absolute` address."""
+    if address.startswith(("file:", "/")):
+        return LocalFileSystem(), address.removeprefix("file:")
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", address))
+
+
+def tasks_can_open(address: str) -> bool:
+    """Tell whether Arrow supports the file system of an `absolute` address."""
+    try:
+        arrow_path(address)
+    except (pa.ArrowException, OSError):
+        return False
+    return True
+
+
+@contextmanager
+def new_file(file_system: FileSystem, path: str) -> Iterator[pa.NativeFile]:
+    """Write a file from a task. It gets its name only when complete, so the task can be lost or repeated."""
+    folder = path.rpartition("/")[0]
+    unfinished = f"{folder}/{uuid.uuid4().hex}._COPYING_"
+    file_system.create_dir(folder)
+    with file_system.open_output_stream(unfinished, compression=None, buffer_size=1 << 20) as stream:
+        yield stream
+    file_system.move(unfinished, path)

@@ -2,18 +2,24 @@
 
 A landing zone is either a tree of `<source>/<YYYY_MM>/<file>` or a Parquet table, with a name that
 ends in `.parquet`, of the lines of such files. In a tree, a large file may be a folder of
-`part-*` files as Spark writes them, each with the header.
+`part-*` files as Spark writes them, each with the header. A file must not change while a job reads it.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxspark.functions.paths import LANDING_ROOT
-from rxspark.runtime import broadcast_if_small, checkpoint, spread
+from rxspark.runtime import broadcast_if_small, spread
 from rxspark.sources import files, tables
+from rxspark.sources.literals import empty
+from rxspark.sources.trees import Tree
 
 # Only a line feed ends a line, so that a stray carriage return cannot split a record.
 _TEXT_OPTIONS = {"recursiveFileLookup": True, "lineSep": "\n"}
+_LINE = "if(endswith(value, chr(13)), left(value, length(value) - 1), value) AS line"
+
+# `monotonically_increasing_id` counts a task's rows in this many low bits.
+_ROW_BITS = 33
 
 
 def landing_in(spark: SparkSession, data_dir: str) -> str:
@@ -22,34 +28,46 @@ def landing_in(spark: SparkSession, data_dir: str) -> str:
     return tree if files.exists(spark, tree) else tables.location(data_dir, "landed_lines")
 
 
+def source_tree(spark: SparkSession, landing: str, source_id: str | None, copies: str | None = None) -> Tree:
+    """Return the part of a landing tree that holds one source, or all of it."""
+    if source_id is None:
+        return Tree(spark, landing, LANDING_ROOT, levels=2, copies=copies)
+    return Tree(spark, f"{landing}/{source_id}", f"{LANDING_ROOT}{source_id}/", copies=copies)
+
+
 def read_lines(
-    spark: SparkSession, landing: str, source_id: str | None = None, where: Column | None = None
+    spark: SparkSession, landing: str, source_id: str | None = None, where: Column | None = None, numbered: bool = True
 ) -> DataFrame:
-    """Read the lines of one source's files, or of all sources', at any depth.
+    """Read the lines of one source's files, or of all sources', at any depth. An empty file has one empty line.
 
-    `where` is a condition on `path`. Files in a tree that fail it are not opened.
+    `where` is a condition on `path`. Files in a tree that fail it are not opened, and no text is stored.
+    Numbering their lines takes a pass that counts them; unless `numbered`, `line_no` only tells
+    headers, which have 1, from other lines.
     """
-    below = f"{source_id}/" if source_id else ""
-    wanted = F.col("path").startswith(LANDING_ROOT + below) if source_id else F.lit(True)
+    wanted = F.col("path").startswith(f"{LANDING_ROOT}{source_id}/") if source_id else F.lit(True)
     if where is not None:
         wanted &= where
     if landing.rstrip("/").endswith(".parquet"):
         lines = spark.read.schema(tables.SCHEMAS["landed_lines"]).parquet(landing)
         return spread(lines.select("path", "line_no", "line").where(wanted))
-    folder = f"{landing}/{below}"
-    if not files.exists(spark, folder):
-        return tables.empty(spark, tables.SCHEMAS["landed_lines"])
-    scan = spark.read.options(**_TEXT_OPTIONS).text(files.literal_path(folder))
-    return number_lines(_by_split(scan, landing, wanted), landing)
-
-
-def stream_lines(
-    spark: SparkSession, landing: str, source_id: str, where: Column, files_per_batch: int | None = None
-) -> DataFrame:
-    """Stream the text of a source's files as they land in a tree. Pass each batch to `number_lines`."""
-    files.make_folder(spark, f"{landing}/{source_id}")
-    reader = spark.readStream.options(**_TEXT_OPTIONS, **stream_options(files_per_batch))
-    return _by_split(reader.text(f"{landing}/{source_id}"), landing, where)
+    tree = source_tree(spark, landing, source_id)
+    if not tree.exists():
+        return empty(spark, tables.SCHEMAS["landed_lines"])
+    empty_files = tree.reveal(wanted).selectExpr("path", "1L AS line_no", "'' AS line")
+    scanned = tree.scan(_with_a_task_per_split(spark).read.options(**_TEXT_OPTIONS).text, wanted)
+    # A union belongs to the session of its first part, so only the scan keeps the other session's settings.
+    scanned = empty(spark, "value string, uri string, split_start bigint").union(scanned)
+    if numbered:
+        return number_lines(scanned, tree).union(empty_files)
+    line_no = f"monotonically_increasing_id() % {1 << _ROW_BITS} + if(split_start = 0, 1, 2) AS line_no"
+    return scanned.withColumn("path", tree.path_of_uri()).selectExpr("path", line_no, _LINE).union(empty_files)
+
+
+def stream_lines(tree: Tree, where: Column, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the text of files as they land in a tree, or are revealed in it. Pass each batch to `number_lines`."""
+    for folder in (tree.root, tree.copies):
+        files.make_folder(tree.spark, folder)
+    return tree.scan(tree.spark.readStream.options(**_TEXT_OPTIONS, **stream_options(files_per_batch)).text, where)
 
 
 def stream_options(files_per_batch: int | None) -> dict[str, str]:
@@ -57,29 +75,26 @@ def stream_options(files_per_batch: int | None) -> dict[str, str]:
     return {"maxFileAge": "36500d", **({"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {})}
 
 
-def number_lines(scanned: DataFrame, landing: str) -> DataFrame:
-    """Number the lines of each scanned file from 1, although its splits were read by different tasks.
+def number_lines(scanned: DataFrame, tree: Tree) -> DataFrame:
+    """Number the lines of each scanned file from 1, although its splits are read by different tasks.
 
-    The text is checkpointed, so that validating and loading see the same lines even if a file changes meanwhile.
+    A first pass counts the lines of each split, and only those counts are kept. So `scanned` must deal
+    its splits to tasks in the same way every time, as a stream's batch and the scan of `read_lines` do.
     """
-    scanned = checkpoint(scanned.withColumn("row", F.monotonically_increasing_id()))
+    scanned = scanned.withColumn("row", F.monotonically_increasing_id())
     in_file = Window.partitionBy("path").orderBy("uri", "split_start")
     repeats_header = (F.col("split_start") == 0) & (F.row_number().over(in_file) > 1)
     splits = (
         scanned.groupBy("uri", "split_start")
         .agg(F.min("row").alias("first_row"), F.max("row").alias("last_row"))
-        .withColumn("path", _path(scanned.sparkSession, landing))
+        .withColumn("path", tree.path_of_uri())
         .withColumn("first_row", F.col("first_row") + repeats_header.cast("int"))
         .withColumn("last_line", F.sum(F.expr("last_row - first_row + 1")).over(in_file))
     )
     return (
         scanned.join(broadcast_if_small(splits), ["uri", "split_start"])
         .where("row >= first_row")
-        .selectExpr(
-            "path",
-            "last_line - (last_row - row) AS line_no",
-            "if(endswith(value, chr(13)), left(value, length(value) - 1), value) AS line",
-        )
+        .selectExpr("path", "last_line - (last_row - row) AS line_no", _LINE)
     )
 
 
@@ -88,14 +103,11 @@ def is_data_line() -> Column:
     return F.expr("line_no > 1 AND line != ''")
 
 
-def _by_split(scan: DataFrame, landing: str, where: Column) -> DataFrame:
-    """Keep the text of the wanted files, labelled with the physical file and the split that it came from."""
-    text = scan.selectExpr("_metadata.file_path AS uri", "_metadata.file_block_start AS split_start", "value")
-    return text.withColumn("path", _path(scan.sparkSession, landing)).where(where).drop("path")
-
-
-def _path(spark: SparkSession, landing: str) -> Column:
-    """Return the name by which the file at `uri` is known. The parts of a folder share the folder's."""
-    path = F.concat(F.lit(LANDING_ROOT), files.relative_path(spark, landing, "uri"))
-    is_part = F.expr("contains(uri, '.csv/part-') OR contains(uri, '.CSV/part-')")
-    return F.when(is_part, F.substring_index(path, "/part-", 1)).otherwise(path)
+def _with_a_task_per_split(spark: SparkSession) -> SparkSession:
+    """Return a session like this one whose scans have splits of a fixed size, and never two in one task."""
+    reader = spark.newSession()
+    for key, value in spark.conf.getAll.items() - reader.conf.getAll.items():
+        reader.conf.set(key, value)
+    reader.conf.set("spark.sql.files.openCostInBytes", spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    reader.conf.unset("spark.sql.files.maxPartitionNum")
+    return reader

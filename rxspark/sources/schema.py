@@ -10,11 +10,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxspark.functions import months, paths
+from rxspark.functions import months
 from rxspark.functions.amounts import MONEY
 from rxspark.functions.rows import fan_out
 from rxspark.functions.text import csv_fields
-from rxspark.operators.ranking import with_position
 from rxspark.sources.landing import is_data_line
 
 
@@ -59,9 +58,12 @@ def declare(columns: Iterable[Mapping[str, str]]) -> Schema:
     return tuple(Field(c["name"], c["type"].lower(), c.get("mode", "nullable").lower()) for c in columns)
 
 
-def parse_lines(lines: DataFrame, schema: Schema) -> DataFrame:
-    """Return the data lines with one trimmed, typed column per field, and whether each is `valid`."""
-    split = lines.where(is_data_line()).withColumn("_fields", csv_fields("line"))
+def parse_lines(lines: DataFrame, schema: Schema, all_lines: bool = False) -> DataFrame:
+    """Return the data lines with one trimmed, typed column per field, and whether each is `valid`.
+
+    With `all_lines`, headers and empty lines stay, with a null `valid`, so that files without data are seen too.
+    """
+    split = (lines if all_lines else lines.where(is_data_line())).withColumn("_fields", csv_fields("line"))
     values = {field.name: _READERS[field.type](_text(at)) for at, field in enumerate(schema)}
     well_formed = F.size("_fields") == len(schema)
     for at, field in enumerate(schema):
@@ -70,18 +72,7 @@ def parse_lines(lines: DataFrame, schema: Schema) -> DataFrame:
     # Filters are not pushed through a generator, so no later filter parses the line again.
     typed = split.select(*lines.columns, fan_out([{**values, "valid": well_formed}]))
     filled = [f"`{field.name}` IS NOT NULL" for field in schema if field.mode == "required"]
-    return typed.withColumn("valid", F.expr(" AND ".join(["valid", *filled])))
-
-
-def landed_rows(lines: DataFrame, schema: Schema) -> DataFrame:
-    """Turn the valid lines of a source's files into an input table such as `bnf_codes`, with `row_id` and `folder`.
-
-    The schema names the file's fields in their order, so it also maps a publisher's layout to our columns.
-    """
-    rows = with_position(parse_lines(lines, schema).where("valid").drop("line"), [], ["path", "line_no"])
-    return rows.select(
-        F.col("position").alias("row_id"), paths.folder("path").alias("folder"), *(field.name for field in schema)
-    )
+    return typed.withColumn("valid", F.when(is_data_line(), F.expr(" AND ".join(["valid", *filled]))))
 
 
 def violations(lines: DataFrame, schema: Schema) -> DataFrame:

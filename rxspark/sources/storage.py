@@ -1,13 +1,16 @@
 """Stored Parquet tables, and the warehouse folder that holds them.
 
-Every write but `append` can be repeated without harm, which is what lets a stopped job simply be
-run again. Plain Parquet has no locks, so a table must have one writer at a time.
+Every write but `append` can be repeated without harm, which is what lets a stopped job simply be run
+again, and none touches what is stored before all its tasks have succeeded. Plain Parquet has no locks,
+so a table must have one writer at a time.
 """
 
+import json
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -15,16 +18,24 @@ from pyspark.sql.types import StructType
 
 from rxspark.runtime import checkpoint, scratch_dir
 from rxspark.sources import files
-from rxspark.sources.tables import as_struct, empty
+from rxspark.sources.literals import as_struct, empty
 
-# Keyed tables are spread over this many folders. Changing it means rebuilding those tables.
+# Keyed tables without months are spread over this many folders. Changing it means rebuilding those tables.
 HASH_BUCKETS = 16
 
+# A table's pending changes are folded in once they are this share of its bytes, or this many files.
+MAX_PENDING_SHARE = 0.25
+MAX_PENDING_FILES = 1000
+
+_PENDING_BUCKET = -1
+
+Change = Callable[[DataFrame], DataFrame]
+
 
 def clustered_writer(
     rows: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = (), rebalance: bool = True
 ) -> DataFrameWriter:
-    """Return a writer that replaces its whole target with few, sorted files per partition.
+    """Return a writer of few, sorted files per partition.
 
     Rebalancing gathers each partition's rows but splits a large partition over many tasks. Turn it
     off for rows that are gathered already.
@@ -33,8 +44,12 @@ def clustered_writer(
         rows = rows.hint("rebalance", *partition_by)
     if sort_by:
         rows = rows.sortWithinPartitions(*partition_by, *sort_by)
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    return writer.partitionBy(*partition_by) if partition_by else writer
+    return rows.write.partitionBy(*partition_by) if partition_by else rows.write
+
+
+def replacing_partitions(writer: DataFrameWriter) -> DataFrameWriter:
+    """Make a writer replace the partitions in which its rows fall, once all its tasks have succeeded."""
+    return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
 @dataclass(frozen=True)
@@ -61,31 +76,72 @@ class StoredTable:
     def create(self, rows: DataFrame) -> None:
         """Fill the table unless it exists. It appears only when complete."""
         if not self.exists():
-            draft = f"{self.path}.{uuid.uuid4().hex}.draft"
-            self._writer(rows).parquet(draft)
-            files.rename(self.spark, draft, self.path)
+            self.replace(rows)
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace everything that the table holds."""
-        self._writer(rows).parquet(self.path)
+        """Replace everything that the table holds by `rows`, which may be derived from it."""
+        with files.replacing(self.spark, self.path) as draft:
+            self._writer(rows).parquet(draft)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, keeping duplicates."""
         self._writer(rows).mode("append").parquet(self.path)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions in which `rows` fall and leave the files of the others alone.
+    def append_once(self, rows: Callable[[], DataFrame], staging: str, replacing: Collection = ()) -> None:
+        """Add rows exactly once, however often this is called or stopped with the same `staging` folder.
 
-        Nothing is replaced until all tasks have succeeded, so `rows` may be derived from the table.
+        They are written there whole and then moved over, and the emptied folder stays as the record.
+        In the partitions whose values are in `replacing`, they take the place of the stored rows.
         """
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        stored = self.partitions() if self.partition_by else {}
+        if not files.exists(self.spark, staging):
+            with files.replacing(self.spark, staging) as draft:
+                self._writer(rows()).parquet(draft)
+        kept = {folder for value, folder in stored.items() if value not in set(map(str, replacing))}
+        for name in list(files.children(self.spark, staging)):
+            if (target := f"{self.path}/{name}") not in kept:
+                files.swap_in(self.spark, f"{staging}/{name}", target)
+                continue
+            for file in list(files.children(self.spark, f"{staging}/{name}")):
+                files.rename(self.spark, f"{staging}/{name}/{file}", f"{target}/{file}")
+
+    def replace_partitions(self, rows: DataFrame, values: Collection = ()) -> None:
+        """Replace the partitions in which `rows` fall, and those with these `values` even if none does.
+
+        The files of other partitions are left alone, and `rows` may be derived from the table.
+        """
+        stored = self.partitions()
+        folders = [stored[value] for value in map(str, values) if value in stored]
+        witnesses = {folder: next(files.children(self.spark, folder), None) for folder in folders}
+        replacing_partitions(self._writer(rows)).parquet(self.path)
+        # Every write names its files anew, so an old name marks a partition that got no rows.
+        for folder, name in witnesses.items():
+            if name and files.exists(self.spark, f"{folder}/{name}"):
+                files.set_aside(self.spark, folder)
+
+    def partitions(self) -> dict[str, str]:
+        """Return the folder for each value, as text, of the first partition column."""
+        start, names = f"{self.partition_by[0]}=", list(files.children(self.spark, self.path))
+        if not all(name.startswith(start) for name in names):
+            raise ValueError(f"{self.path} is not partitioned by {self.partition_by[0]}; start a new warehouse from it")
+        return {unquote(name.removeprefix(start)): f"{self.path}/{name}" for name in names}
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return clustered_writer(rows.to(self.schema), self.partition_by, self.sort_by, self.rebalance)
 
 
 class MonthlyTable(StoredTable):
-    """A stored table that is partitioned by `month` first, so that months can be replaced one by one."""
+    """A stored table that is partitioned by `month`, so that months can be replaced and recomputed one by one.
+
+    Each month has a *version* that changes whenever the month is written, and a derived table notes
+    the versions that it was built from. The notes lie in the table's folder, so they survive copying
+    and go when the table is replaced. They are withdrawn before a write, so a stop can only make a
+    month look stale.
+    """
+
+    def months(self) -> list[date]:
+        """Return the months that are stored."""
+        return sorted(map(date.fromisoformat, self.partitions()))
 
     def read_months(self, months: Collection[date]) -> DataFrame:
         """Read only these months."""
@@ -93,41 +149,81 @@ class MonthlyTable(StoredTable):
 
     def replace_months(self, rows: DataFrame, months: Collection[date]) -> None:
         """Make `rows` the whole content of these months, even of a month in which none of them fall."""
-        some_file = next(files.walk(self.spark, self.path), None)
-        if some_file and not some_file.startswith(f"{self.path}/month="):
-            raise ValueError(f"{self.path} is not partitioned by month; start a new warehouse from it")
-        old_files = self._files(months)
-        self.replace_partitions(rows)
-        # Every write names its files anew, so an old name marks a partition that got no rows.
-        left_over = old_files and old_files & self._files(months)
-        for folder in {file.rpartition("/")[0] for file in left_over}:
-            clustered_writer(empty(self.spark, self.schema).drop(*self.partition_by)).parquet(folder)
+        self._withdraw(months)
+        super().replace_partitions(rows, months)
 
-    def refresh(self, source: "MonthlyTable", derive: Callable[[DataFrame], DataFrame]) -> list[date]:
-        """Recompute, as `derive(source rows)`, the months that were written in `source` later than here.
+    def add_to_months(
+        self, rows: Callable[[], DataFrame], staging: str, months: Collection[date], replacing: Collection[date]
+    ) -> None:
+        """Like `append_once`, for rows that fall in `months`."""
+        self._withdraw(months)
+        self.append_once(rows, staging, replacing)
 
-        Going by what is stored, and not by what the caller believes has changed, means that a
-        refresh which was stopped or forgotten is made up for by the next. Returns the months.
+    def append(self, rows: DataFrame) -> None:
+        """Add rows to any months, all of which get a new version."""
+        self._withdraw(self.months())
+        super().append(rows)
+
+    def replace_partitions(self, rows: DataFrame, values: Collection = ()) -> None:
+        """Replace any months, all of which get a new version."""
+        self._withdraw(self.months())
+        super().replace_partitions(rows, values)
+
+    def versions(self) -> dict[str, str]:
+        """Return the version of each stored month, by its ISO date."""
+        noted = self._notes().get("versions", {})
+        versions = {month: noted.get(month) or uuid.uuid4().hex for month in self.partitions()}
+        if versions != noted:
+            self._note(versions=versions)
+        return versions
+
+    def build(self, source: "MonthlyTable", derive: Change) -> None:
+        """Fill the table with `derive(source rows)` unless it has been built or refreshed before."""
+        if "built_from" not in self._notes():
+            inputs = source.versions()
+            self.replace(derive(source.read()))
+            self._note(built_from=inputs)
+
+    def refresh(
+        self, source: "MonthlyTable", derive: Change, other_inputs: Mapping[date, str] | None = None, recipe: str = ""
+    ) -> list[date]:
+        """Recompute, as `derive(source rows)`, the months that were not built from their inputs' present versions.
+
+        `other_inputs` has a version by month of whatever else `derive` reads, and `recipe` one for all
+        months. Going by what is stored, and not by what the caller believes has changed, means that
+        a refresh which was stopped or forgotten is made up for by the next. Returns the months.
         """
-        changed, computed = source._write_times(F.max), self._write_times(F.min)
-        stale = sorted(month for month in changed if month not in computed or changed[month] > computed[month])
-        if not self.exists():
-            self.create(derive(source.read()))
-        elif stale:
-            self.replace_months(derive(source.read_months(stale)), stale)
-        return stale
-
-    def _files(self, months: Collection[date]) -> set[str]:
-        return {file for month in months for file in files.walk(self.spark, f"{self.path}/month={month}")}
-
-    def _write_times(self, pick: Callable[[Column], Column]) -> dict[date, int]:
-        """Pick for each month one of the times at which its files were written, from a listing alone."""
-        if not self.exists():
+        loads, others = source.versions(), {str(month): version for month, version in (other_inputs or {}).items()}
+        inputs = {month: loads.get(month, "") + others.get(month, "") + recipe for month in loads | others}
+        built = self._notes().get("built_from")
+        if built is None:
+            stale = sorted(inputs)
+            self.replace(derive(source.read()))
+        else:
+            stale = sorted(m for m in inputs | built | self.partitions() if m not in built or built[m] != inputs.get(m))
+            if not (months := list(map(date.fromisoformat, stale))):
+                return []
+            self.replace_months(derive(source.read_months(months)).where(F.col("month").isin(months)), months)
+        self._note(built_from=inputs, refreshed=stale)
+        return list(map(date.fromisoformat, stale))
+
+    def last_refreshed(self) -> list[date]:
+        """Return the months of the latest refresh that had any to recompute."""
+        return list(map(date.fromisoformat, self._notes().get("refreshed", [])))
+
+    def _withdraw(self, months: Collection[date]) -> None:
+        if notes := self._notes():
+            gone, by_month = set(map(str, months)), notes.keys() & {"versions", "built_from"}
+            self._note(**{kind: {m: v for m, v in notes[kind].items() if m not in gone} for kind in by_month})
+
+    def _notes(self) -> dict:
+        try:
+            return json.loads(files.read_note(self.spark, f"{self.path}/_months.json"))
+        except json.JSONDecodeError:
             return {}
-        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        month = F.regexp_extract("path", r".*/month=([\d-]+)/", 1).cast("date")
-        written = F.unix_millis("modificationTime")
-        return dict(listing.load(files.literal_path(self.path)).groupBy(month).agg(pick(written)).collect())
+
+    def _note(self, **facts: object) -> None:
+        files.write_note(self.spark, f"{self.path}/_months.json", json.dumps(self._notes() | facts, sort_keys=True))
 
 
 @dataclass(frozen=True)
@@ -141,11 +237,11 @@ class KeyedTable:
     @property
     def columns(self) -> list[str]:
         """The names of the table's columns."""
-        return [name for name in self.stored.schema.names if name != "bucket"]
+        return [name for name in self.stored.schema.names if name not in self.stored.partition_by]
 
     def read(self) -> DataFrame:
         """Read the table as it is now."""
-        return self.stored.read().drop("bucket")
+        return self.stored.read().select(self.columns)
 
     def merge(self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the touched buckets with `combine(their rows, incoming)`."""
@@ -153,16 +249,61 @@ class KeyedTable:
         if self.stored.exists():
             incoming = checkpoint(incoming)
             touched = [row[0] for row in incoming.select(self.bucket).distinct().collect()]
-            current = current.where(F.col("bucket").isin(touched))
-        self.stored.replace_partitions(combine(current.drop("bucket"), incoming).withColumn("bucket", self.bucket))
+            current = current.where(F.col(self.stored.partition_by[0]).isin(touched))
+        self.stored.replace_partitions(self._in_buckets(combine(current.select(self.columns), incoming)))
 
     def upsert(self, incoming: DataFrame) -> None:
         """Insert rows with new keys and replace the others whole. `incoming` has one row per key."""
         self.merge(incoming, lambda old, new: old.join(new, list(self.key), "left_anti").unionByName(new))
 
-    def update(self, change: Callable[[DataFrame], DataFrame]) -> None:
+    def update(self, change: Change) -> None:
+        """Rewrite every row as `change` gives it. The change must keep all keys."""
+        self.stored.replace_partitions(self._in_buckets(change(self.read())), [_PENDING_BUCKET])
+
+    def _in_buckets(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self.stored.partition_by[0], self.bucket)
+
+
+@dataclass(frozen=True)
+class AccruingTable:
+    """A keyed table for changes that are few but scattered over all buckets.
+
+    They are only appended, and take effect when the table is read. `settle` reduces the rows of each
+    key to one, and must give the same whatever their order and however often a row is repeated.
+    """
+
+    table: KeyedTable
+    settle: Change
+
+    def read(self) -> DataFrame:
+        """Read the table with all changes applied."""
+        return self._settled(self.table.read())
+
+    def add(self, rows: DataFrame) -> None:
+        """Store changes, one row per key, and fold in all that are pending if they have become many."""
+        stored = self.table.stored
+        if not stored.exists():
+            self.table.upsert(rows)
+            return
+        stored.append(rows.withColumn("bucket", F.lit(_PENDING_BUCKET)))
+        if pending := self._pending_folder():
+            n_files, size = files.measure(stored.spark, pending)
+            if n_files > MAX_PENDING_FILES or size > MAX_PENDING_SHARE * self._stored_bytes():
+                self.table.update(self.settle)
+
+    def update(self, change: Change) -> None:
         """Rewrite every row as `change` gives it. The change must keep all keys."""
-        self.stored.replace_partitions(change(self.read()).withColumn("bucket", self.bucket))
+        self.table.update(lambda rows: change(self._settled(rows)))
+
+    def _settled(self, rows: DataFrame) -> DataFrame:
+        return self.settle(rows).select(rows.columns) if self._pending_folder() else rows
+
+    def _pending_folder(self) -> str | None:
+        return self.table.stored.partitions().get(str(_PENDING_BUCKET))
+
+    def _stored_bytes(self) -> int:
+        stored = self.table.stored
+        return sum(files.measure(stored.spark, folder)[1] for folder in stored.partitions().values())
 
 
 class Warehouse:
@@ -186,16 +327,18 @@ class Warehouse:
         return StoredTable(self.spark, self.path(name), as_struct(schema).toNullable(), partition_by, sort_by)
 
     def monthly_table(
-        self, name: str, schema: str, then_by: Sequence[str] = (), sort_by: Sequence[str] = (), rebalance: bool = True
+        self, name: str, schema: str, sort_by: Sequence[str] = (), rebalance: bool = True
     ) -> MonthlyTable:
-        """Return a table that is partitioned by `month` and, below that, by the columns `then_by`."""
-        return MonthlyTable(self.spark, self.path(name), as_struct(schema), ["month", *then_by], sort_by, rebalance)
-
-    def keyed_table(self, name: str, schema: str, key: Sequence[str], bucket: Column | None = None) -> KeyedTable:
-        """Return a table for upserts. `bucket` maps a key to a small integer, by default through a hash."""
-        if bucket is None:
-            bucket = F.pmod(F.hash(*key), F.lit(HASH_BUCKETS))
-        return KeyedTable(self.table(name, f"{schema}, bucket int", ["bucket"], key), key, bucket)
+        """Return a table that is partitioned by `month`."""
+        return MonthlyTable(self.spark, self.path(name), as_struct(schema), ["month"], sort_by, rebalance)
+
+    def keyed_table(self, name: str, schema: str, key: Sequence[str], month: Column | None = None) -> KeyedTable:
+        """Return a table for upserts, in buckets by the `month` that a key belongs to or else by a hash of the key."""
+        if month is None:
+            column, bucket = "bucket", F.pmod(F.hash(*key), F.lit(HASH_BUCKETS))
+        else:
+            column, bucket = "period", F.coalesce(F.year(month) * 100 + F.month(month), F.lit(0))
+        return KeyedTable(self.table(name, f"{schema}, {column} int", [column], key), key, bucket)
 
     def publish(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()

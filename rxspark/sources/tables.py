@@ -1,15 +1,15 @@
 """The input tables, each a Parquet file or folder named `<table>.parquet` in one data folder."""
 
-from collections.abc import Iterable, Sequence
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
 from rxspark.functions.drug_codes import LEVELS
+from rxspark.runtime import expect_hot_keys
 from rxspark.sources import files
+from rxspark.sources.literals import empty
+from rxspark.sources.trees import STORE_ROOTS, list_store
 
 # The patient counts of a list-size file: column name -> (sex, lowest age of the band).
 AGE_SEX_BANDS = {
@@ -59,32 +59,21 @@ def location(data_dir: str, table: str) -> str:
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read an input table under its declared schema.
 
-    Without a table `stored_files`, the data folder's trees `landing` and `archive` are listed in its place.
+    Where the data folder has a tree `landing` or `archive`, its listing takes the place of that
+    store's rows of `stored_files`, and the table itself may be missing.
     """
-    if table == "stored_files" and not files.exists(spark, location(data_dir, table)):
-        if trees := [store for store in files.STORE_ROOTS if files.exists(spark, f"{data_dir}/{store}")]:
-            return reduce(DataFrame.union, (files.list_store(spark, f"{data_dir}/{store}", store) for store in trees))
-    return spark.read.schema(SCHEMAS[table]).parquet(location(data_dir, table))
+    expect_hot_keys(spark)
+    reader, path = spark.read.schema(SCHEMAS[table]), location(data_dir, table)
+    trees = [store for store in STORE_ROOTS if table == "stored_files" and files.exists(spark, f"{data_dir}/{store}")]
+    if not trees:
+        return reader.parquet(path)
+    listings = [list_store(spark, f"{data_dir}/{store}", store) for store in trees]
+    if files.exists(spark, path):
+        listings.append(reader.parquet(path).where(~F.col("store").isin(trees)))
+    return reduce(DataFrame.unionByName, listings)
 
 
 def load_or_empty(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read an input table that a new installation does not have yet."""
     is_there = files.exists(spark, location(data_dir, table))
     return load(spark, data_dir, table) if is_there else empty(spark, SCHEMAS[table])
-
-
-def as_struct(schema: str | StructType) -> StructType:
-    """Return a schema that may be given as DDL."""
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
-
-
-def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
-    """Make a table of a few constant rows. Sent as Arrow, they become part of the plan and need no Python task."""
-    schema = as_struct(schema)
-    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
-    return spark.createDataFrame(table, schema)
-
-
-def empty(spark: SparkSession, schema: str | StructType) -> DataFrame:
-    """Return a table without rows, which the optimiser can drop from any plan."""
-    return literal_table(spark, [], schema)

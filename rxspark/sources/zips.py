@@ -22,15 +22,15 @@ BLOCK_BYTES = 4 * 1024 * 1024
 _UNREADABLE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
 
 
-def members(payload: ColumnOrName, only: Column | None = None) -> Column:
-    """Describe an archive's members, or the one named by `only`, by `name`, `size_bytes` and `sha256`.
+def members(payload: ColumnOrName, only: Column | None = None, digests: bool = True) -> Column:
+    """Describe an archive's members, or the one named by `only`, by `name`, `size_bytes` and, if wanted, `sha256`.
 
     The result is null unless the archive and each described member can be read to the end.
     """
 
     @F.pandas_udf("array<struct<name:string,size_bytes:bigint,sha256:string>>")
     def describe_members(payloads: pd.Series, names: pd.Series) -> pd.Series:
-        return pd.Series([_describe(*archive) for archive in zip(payloads, names)], dtype=object)
+        return pd.Series([_describe(*archive, digests) for archive in zip(payloads, names)], dtype=object)
 
     # Stops the optimiser from unpacking each archive a second time for a filter on the result.
     return describe_members.asNondeterministic()(payload, F.lit(None).cast("string") if only is None else only)
@@ -65,14 +65,16 @@ def unpack_lines(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFra
     return lines.select(*carried.names, "member", F.expr("first_line + offset").alias("line_no"), "line")
 
 
-def _describe(payload: bytes | None, only: str | None) -> list[dict] | None:
+def _describe(payload: bytes | None, only: str | None, digests: bool) -> list[dict] | None:
     try:
         with zipfile.ZipFile(io.BytesIO(payload or b"")) as archive:
             described = []
             for name in archive.namelist():
                 if only in (None, name):
                     with archive.open(name) as member:
-                        digest = hashlib.file_digest(member, "sha256").hexdigest()
+                        digest = hashlib.file_digest(member, "sha256").hexdigest() if digests else None
+                        while member.read(BLOCK_BYTES):
+                            pass
                         described.append({"name": name, "size_bytes": member.tell(), "sha256": digest})
             return described
     except _UNREADABLE:

@@ -20,7 +20,9 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from rxspark.sources.tables import SCHEMAS, as_struct
+from rxspark.sources.files import REPLACED
+from rxspark.sources.literals import as_struct
+from rxspark.sources.tables import SCHEMAS
 
 NOON = datetime(2017, 5, 1, 12, tzinfo=UTC)
 HEADER = "SHA,PCT,PRACTICE,BNF_CODE,BNF_NAME,ITEMS,NET_COST,ACTUAL_COST,QUANTITY,PERIOD,"
@@ -109,7 +111,8 @@ def rows(result: DataFrame, *columns: str) -> list:
 
 def data_files(folder: str | Path) -> set[str]:
     """Return the data files below a folder, as relative paths. A file that is written again gets a new name."""
-    return {str(file.relative_to(folder)) for file in Path(folder).rglob("part-*")}
+    found = (file.relative_to(folder) for file in Path(folder).rglob("part-*"))
+    return {str(file) for file in found if REPLACED not in file.parts}
 
 
 @contextmanager
@@ -145,6 +148,8 @@ def _ring_side(point: tuple[int, int], ring: list) -> str:
 
 def data_folder(scale: str) -> str:
     """Return one of the folders of test tables, such as 'sf0.01'."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

@@ -1,4 +1,5 @@
 import hashlib
+import os
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -8,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from rxspark import runtime
-from rxspark.sources import files, zips
-from rxspark.sources.landing import read_lines
+from rxspark.sources import files, trees, zips
+from rxspark.sources.landing import is_data_line, read_lines
+from rxspark.sources.literals import literal_table
 from rxspark.sources.pages import parse_html
-from rxspark.sources.schema import Field, declare, landed_rows, parse_lines, violations
-from rxspark.sources.tables import SCHEMAS, literal_table
-from tests.support import HEADER, data_files, land, rows, zipped
+from rxspark.sources.schema import Field, declare, parse_lines, violations
+from rxspark.sources.tables import SCHEMAS
+from tests.support import HEADER, data_files, land, rows, stopped_at, zipped
 
 JANUARY, FEBRUARY, MARCH = (date(2017, month, 1) for month in (1, 2, 3))
 
@@ -41,11 +43,56 @@ def test_unwanted_files_are_not_opened(spark, tmp_path):
     assert read_lines(spark, str(tmp_path), "absent").count() == 0
 
 
-def test_a_store_is_listed_like_stored_files(spark, tmp_path):
-    land(tmp_path, "s/2017_01/a b+c.csv", header="abc")
-    listing = files.list_store(spark, str(tmp_path), "archive")
+def land_awkward_names(root):
+    names = ["2017_01/a_x.csv", "2017_01/_b_x.csv", "2017_01/.c x+%.csv", "_old/x.csv", "2017_01/_d=1.csv"]
+    for name in [*names, "2017_01/_big.csv/part-0", "2017_01/_big.csv/part-1"]:
+        land(root, f"s/{name}", "line", header="h")
+    for leftover in ("empty.csv", "_SUCCESS", "_big.csv/_SUCCESS", ".gone.csv.crc", "half.csv._COPYING_"):
+        (root / "s/2017_01" / leftover).touch()
+    return [f"/data/s/{name}" for name in names]
+
+
+@pytest.mark.parametrize("numbered", [True, False])
+def test_files_that_spark_would_hide_are_read(spark, tmp_path, numbered):
+    expected = {path: 1 for path in land_awkward_names(tmp_path)}
+    expected |= {"/data/s/2017_01/_big.csv": 2, "/data/s/2017_01/empty.csv": 0}
+    lines = read_lines(spark, str(tmp_path), "s", numbered=numbered)
+    assert dict(rows(lines.groupBy("path").agg(F.count_if(is_data_line())))) == expected
+
+
+@pytest.mark.parametrize("tasks_can_open", [True, False])
+def test_a_store_is_listed_whole(spark, tmp_path, monkeypatch, tasks_can_open):
+    monkeypatch.setattr(files, "tasks_can_open", lambda address: tasks_can_open)
+    expected = {path: 9 for path in land_awkward_names(tmp_path)}
+    expected |= {"/data/s/2017_01/_big.csv": 18, "/data/s/2017_01/empty.csv": 0}
+    listing = trees.list_store(spark, str(tmp_path), "landing")
     assert listing.columns == ["path", "store", "size_bytes", "created_at"]
-    assert rows(listing, "path", "size_bytes") == [("raw/s/2017_01/a b+c.csv", 5)]
+    assert dict(rows(listing, "path", "size_bytes")) == expected
+
+
+def test_a_hidden_file_that_cannot_be_read_is_an_error(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "tasks_can_open", lambda address: False)
+    land(tmp_path, "s/2017_01/_b.csv", "line")
+    with pytest.raises(OSError, match="2017_01/_b.csv"):
+        read_lines(spark, str(tmp_path), "s")
+
+
+def test_headers_are_found_without_numbering_and_no_text_is_stored(spark, tmp_path, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", "20000")
+    set_conf("spark.sql.files.openCostInBytes", "0")
+    lines = [hashlib.sha256(bytes(n)).hexdigest() for n in range(3000)]
+    land(tmp_path, "s/2017_01/long.csv", *lines, HEADER)
+    for number in range(20):
+        land(tmp_path, f"s/2017_01/{number}.csv", "short")
+
+    def stored_bytes():
+        return sum(file.stat().st_size for file in set(Path(runtime.shared_dir(spark)).rglob("*part-*")) - before)
+
+    before = set(Path(runtime.shared_dir(spark)).rglob("*part-*"))
+    for numbered in (False, True):
+        found = read_lines(spark, str(tmp_path), "s", numbered=numbered).where(is_data_line())
+        assert rows(found, "line") == sorted([*lines, HEADER, *["short"] * 20])
+        assert stored_bytes() < 20_000
 
 
 def test_a_declared_schema_types_and_checks_lines(spark):
@@ -61,17 +108,6 @@ def test_a_declared_schema_types_and_checks_lines(spark):
     ]
 
 
-def test_landed_files_become_rows_dated_by_their_folder(spark, tmp_path):
-    land(tmp_path, "adqs/2017_01/adqs_b.csv", "02,0.5", "02,bad", "01,", header="code,rate")
-    land(tmp_path, "adqs/2016_01/adqs_a.csv", "01,2", header="code,rate")
-    schema = [Field("bnf_code", mode="required"), Field("adq_per_quantity", "decimal")]
-    assert rows(landed_rows(read_lines(spark, str(tmp_path), "adqs"), schema)) == [
-        (1, "2016_01", "01", 2),
-        (2, "2017_01", "02", Decimal("0.5")),
-        (3, "2017_01", "01", None),
-    ]
-
-
 @pytest.mark.parametrize("kind, mode", [("blob", "required"), ("string", "repeated")])
 def test_unknown_types_and_modes_are_refused(kind, mode):
     with pytest.raises(ValueError):
@@ -106,6 +142,32 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     assert rows(table.read(), "value") == list(range(50))
 
 
+def test_a_failed_replace_leaves_the_last_good_table_and_no_draft(spark, warehouse):
+    warehouse.publish("t", spark.range(5))
+    with pytest.raises(Exception, match="on purpose"):
+        warehouse.publish("t", spark.range(9).selectExpr("if(id = 8, raise_error('on purpose'), id) AS id"))
+    assert [entry.name for entry in Path(warehouse.root).iterdir()] == ["t"]
+    doubled = warehouse.publish("t", spark.read.parquet(warehouse.path("t")).selectExpr("id * 2 AS id"))
+    assert rows(doubled, "id") == [0, 2, 4, 6, 8]
+    (earlier,) = Path(warehouse.path(files.REPLACED)).iterdir()
+    assert rows(spark.read.parquet(str(earlier)), "id") == [0, 1, 2, 3, 4]
+
+
+def test_a_staged_append_happens_once_wherever_it_stops(spark, tmp_path, warehouse):
+    table = warehouse.table("t", "code string, n int", partition_by=["code"])
+    table.create(literal_table(spark, [("a", 0), ("b", 0)], table.schema))
+
+    def add():
+        new = literal_table(spark, [("a", 1), ("b", 1), ("c", 1)], table.schema)
+        table.append_once(lambda: new, str(tmp_path / "staging"), replacing=["a"])
+
+    with stopped_at("rxspark.sources.files.set_aside", after=True):
+        add()
+    for _ in range(2):
+        add()
+        assert rows(table.read()) == [("a", 1), ("b", 0), ("b", 1), ("c", 1)]
+
+
 def test_refresh_follows_what_was_written_in_the_source(spark, warehouse):
     schema = "month date, kind string, n bigint"
     source, derived = warehouse.monthly_table("source", schema), warehouse.monthly_table("derived", schema, ["kind"])
@@ -118,6 +180,8 @@ def test_refresh_follows_what_was_written_in_the_source(spark, warehouse):
     january = data_files(f"{derived.path}/month={JANUARY}")
     source.replace_months(literal_table(spark, [(FEBRUARY, "a", 9)], schema), [FEBRUARY, MARCH])
     assert refresh() == [FEBRUARY, MARCH]
+    for file in Path(source.path).rglob("*"):
+        os.utime(file, (4e9, 4e9))
     assert refresh() == []
     assert rows(derived.read()) == [(JANUARY, "a", 2), (JANUARY, "b", 1), (FEBRUARY, "a", 9)]
     assert data_files(f"{derived.path}/month={JANUARY}") == january
