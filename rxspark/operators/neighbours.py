@@ -7,7 +7,6 @@ the work per ordering is linear. Orderings are added until a sample of points, w
 neighbours are found by one scan, shows that enough of them have been found.
 """
 
-import logging
 import math
 from collections.abc import Iterator
 
@@ -20,41 +19,46 @@ from rxspark.operators.ranking import with_position
 from rxspark.operators.vectors import squared_distances
 from rxspark.runtime import checkpoint
 
-logger = logging.getLogger(__name__)
-
 PROBES = 256
 HYPERPLANES = 54
-MAX_EXTRA_PASSES = 32
+
+# A search that finds no further true neighbour in this many passes is given up.
+MAX_FRUITLESS_PASSES = 8
+
+
+class RecallError(RuntimeError):
+    """The neighbour search could not reach the recall that was asked for."""
 
 
 def nearest_neighbours(
-    points: DataFrame, k: int, seed: int = 0, recall: float = 0.96, block_size: int = 512
+    points: DataFrame, k: int, seed: int = 0, recall: float = 0.96, block_size: int = 256
 ) -> DataFrame:
     """Give each point of `id` (a string) and `vector` its `k` nearest others, or all others if they are fewer.
 
     Returns `id`, `position` from 1, `peer` and their true Euclidean `distance`. A block holds from
-    `block_size` to twice as many points; input that fits in one is searched exactly.
+    `block_size` to twice as many points, or all if they are fewer. The search goes on until it has
+    measured `recall`, and raises `RecallError` if it stops gaining before that.
     """
     if block_size <= k:
         raise ValueError("a block must hold more than k points")
     points = checkpoint(points.select("id", "vector"))
     blocks = max(1, points.count() // block_size)
-    if blocks == 1:
-        return _closest(_search_blocks(points.withColumns({"ordering": F.lit(0), "block": F.lit(0)}), k), k)
-
     probes = points.orderBy(F.xxhash64(F.lit(seed), "id")).limit(PROBES).collect()
+    if not probes:
+        return _closest(points.selectExpr("id", "id AS peer", "0D AS distance"), k)
     reach = _true_reach(points, probes, k)
     random, sample = np.random.default_rng(seed), np.array([probe.vector for probe in probes])
     # The orderings that are needed grow about with the logarithm of the number of blocks.
     step = math.ceil(math.log2(blocks)) + 1
-    found = None
-    for orderings in [5 * step // 2, *[step] * MAX_EXTRA_PASSES]:
+    found, orderings, recalls = None, 5 * step // 2, []
+    while len(recalls) <= MAX_FRUITLESS_PASSES or recalls[-1] > recalls[-1 - MAX_FRUITLESS_PASSES]:
         candidates = _search_blocks(_cut_into_blocks(points, sample, orderings, blocks, random), k)
         found = checkpoint(_closest(candidates if found is None else found.drop("position").union(candidates), k))
-        if (measured := _measure_recall(found, reach)) >= recall:
+        recalls.append(_measure_recall(found, reach))
+        if recalls[-1] >= recall:
             return found
-    logger.warning("The neighbour search stopped at a recall of %.2f", measured)
-    return found
+        orderings = step
+    raise RecallError(f"recall stays at {recalls[-1]:.2f}, short of {recall}; try larger blocks")
 
 
 def _cut_into_blocks(
@@ -130,4 +134,4 @@ def _true_reach(points: DataFrame, probes: list[Row], k: int) -> dict[str, float
 def _measure_recall(found: DataFrame, reach: dict[str, float]) -> float:
     """Return the share of the probes' neighbours that are no farther than their true last one."""
     neighbours = found.where(F.col("id").isin(list(reach))).collect()
-    return float(np.mean([row.distance <= reach[row.id] * (1 + 1e-9) for row in neighbours]))
+    return float(np.mean([row.distance <= reach[row.id] * (1 + 1e-9) for row in neighbours] or [True]))

@@ -1,6 +1,8 @@
 """The table of CCGs, the groups that practices belong to."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxspark.functions import months, text
@@ -11,11 +13,14 @@ from rxspark.sources.tables import load
 
 _TEXTS = ("name", "address", "postcode")
 _DATES = ("open_date", "close_date")
-_SCHEMA = "ccg string, name string, address string, postcode string, open_date date, close_date date, outcome string"
+_SCHEMA = (
+    "ccg string, name string, address string, postcode string, open_date date, close_date date, outcome string, "
+    "folder string, row_id bigint"
+)
 
 
 def ccg_table(warehouse: Warehouse) -> KeyedTable:
-    """Return the stored CCGs. `outcome` says what the last merge did to each."""
+    """Return the stored CCGs with the rows that they came from. `outcome` says what the last merge did to each."""
     return warehouse.keyed_table("ccgs", _SCHEMA, ["ccg"])
 
 
@@ -23,32 +28,37 @@ def merge_ccgs(records: DataFrame, table: KeyedTable) -> None:
     """Merge rows of the CCG register into the table by code.
 
     An incoming row replaces the stored one whole, and is 'inserted', 'updated' or 'unchanged'. A CCG
-    that the file lacks is 'kept', because past prescribing still names it.
+    that the file lacks is 'kept', because past prescribing still names it, and so is one for which a
+    newer row is stored.
     """
     latest = newest(records.select("code", *_TEXTS, *_DATES, *ARRIVAL).dropna(subset="code"), ["code"])
     cleaned = [text.trim_to_null(name).alias(name) for name in _TEXTS]
     cleaned += [months.compact_date(name).alias(name) for name in _DATES]
-    incoming = latest.select(F.col("code").alias("ccg"), F.struct(*cleaned).alias("new"))
+    incoming = latest.select(F.col("code").alias("ccg"), F.struct(*cleaned, *ARRIVAL).alias("new"))
+
+    def parts(side: str, names: Sequence[str]) -> Column:
+        return F.struct(*(f"{side}.{name}" for name in names))
+
     outcome = (
         F.when(F.isnull("old"), "inserted")
-        .when(F.isnull("new"), "kept")
-        .when(F.col("old") == F.col("new"), "unchanged")
+        .when(F.isnull("new") | (parts("new", ARRIVAL) < parts("old", ARRIVAL)), "kept")
+        .when(parts("old", _TEXTS + _DATES) == parts("new", _TEXTS + _DATES), "unchanged")
         .otherwise("updated")
     )
 
     def merged(stored: DataFrame) -> DataFrame:
-        both = stored.select("ccg", F.struct(*_TEXTS, *_DATES).alias("old")).join(incoming, "ccg", "full")
-        return both.withColumn("row", F.coalesce("new", "old")).select("ccg", "row.*", outcome.alias("outcome"))
+        both = stored.select("ccg", F.struct(*_TEXTS, *_DATES, *ARRIVAL).alias("old")).join(incoming, "ccg", "full")
+        decided = both.withColumn("outcome", outcome).withColumn("row", F.expr("if(outcome = 'kept', old, new)"))
+        return decided.select("ccg", "row.*", "outcome")
 
     table.update(merged)
 
 
 def ccg_dimension(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the latest CCG file into the CCG table, which a first run builds from the earlier files."""
+    """Merge the latest CCG file into the CCG table, after whatever the earlier files have that the table lacks."""
     register = load(spark, data_dir, "org_records").where(F.col("source_id") == CCG_REGISTER).dropna(subset="code")
     is_latest = F.col("folder") == register.agg(F.max("folder")).first()[0]
     table = ccg_table(Warehouse(spark, output_dir))
-    if not table.stored.exists():
-        merge_ccgs(register.where(~is_latest), table)
+    merge_ccgs(register.where(~is_latest), table)
     merge_ccgs(register.where(is_latest), table)
-    return table.read()
+    return table.read().drop(*ARRIVAL)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rxspark.functions import text
 from rxspark.functions.amounts import ratio, sums
 from rxspark.operators.ranking import with_position
-from rxspark.plans.dimensions.practices import current_practices, import_practices
+from rxspark.plans.dimensions.practices import DISPENSING_FLAGS, current_practices, import_practices
 from rxspark.plans.measures.population import cost_per_patient
 from rxspark.runtime import checkpoint, concurrently
 from rxspark.sources.importers import DISPENSING_LIST
@@ -14,7 +14,6 @@ from rxspark.sources.storage import Warehouse
 from rxspark.sources.tables import load
 
 _KEY = ["_name", "_postcode"]
-_FLAGS = ("dispensing", "gp_count", "ambiguous")
 
 
 def current_list(org_records: DataFrame) -> DataFrame:
@@ -45,7 +44,7 @@ def match_entries(entries: DataFrame, practices: DataFrame) -> DataFrame:
 
 def flag_practices(practices: DataFrame, matches: DataFrame) -> DataFrame:
     """Set `dispensing` and `gp_count` from `match_entries`; an entry that fits several marks them all `ambiguous`."""
-    matched = _keyed(practices.drop(*_FLAGS)).join(matches.drop("row_id"), _KEY, "left")
+    matched = _keyed(practices.drop(*DISPENSING_FLAGS)).join(matches.drop("row_id"), _KEY, "left")
     flags = {"dispensing": F.isnotnull("practices"), "ambiguous": F.expr("coalesce(practices > 1, false)")}
     return matched.withColumns(flags).drop(*_KEY, "practices")
 
@@ -83,7 +82,7 @@ def dispensing_status(spark: SparkSession, data_dir: str, output_dir: str | None
         lambda: table.update(lambda practices: flag_practices(practices, matches)),
         lambda: warehouse.report("doubtful_dispensing_entries", doubtful),
     )
-    return table.read().select("practice", *_FLAGS)
+    return table.read().select("practice", *DISPENSING_FLAGS)
 
 
 def dispensing_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

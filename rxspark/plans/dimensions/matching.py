@@ -1,9 +1,9 @@
 """Linking dispensing list entries to practices despite typing errors, shortened names and old addresses.
 
 Entries and practices each derive about two dozen *match keys*, such as "this name less one letter, at
-this postcode". Practices are first reduced to one row per key, so a join gives an entry at most
-one candidate per key, however many practices share a name or a building. A key that several
-practices share names nobody, but can still show that an entry is ambiguous.
+this postcode". An entry is scored against every description of a practice that shares a key with it.
+A key that too many descriptions hold is split by postcode and by address. If it stays crowded, the
+right practice may be among those not scored, so the entry is ambiguous unless it fits one exactly.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +29,9 @@ UNACCENTED = "aaaaaaceeeeiiiinooooouuuuwyyy"
 WEIGHTS = {"name": 0.5, "address": 0.3, "postcode": 0.2}
 MIN_SCORE = 0.8
 
+# A key that more descriptions than this hold is crowded.
+MAX_HOLDERS = 50
+
 # Each key is the hash of some parts of a row, and is left out if one of them is missing.
 _BUILDING = "'building|' || parts.address || '|' || parts.postcode"
 _PLAIN_KEYS = f"""transform(
@@ -54,48 +57,50 @@ _TYPO_KEYS = """if(
         at -> xxhash64(left(parts.name, at) || substr(parts.name, at + 2), parts.postcode)))"""
 
 
-def link_entries(entries: DataFrame, org_records: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+def link_entries(
+    entries: DataFrame, org_records: DataFrame, min_score: float = MIN_SCORE, max_holders: int = MAX_HOLDERS
+) -> DataFrame:
     """Give each entry the `practice` that fits it best under any name and address that the practice ever had.
 
     `status` is 'exact' if name and postcode agree but for case and spacing, and 'fuzzy' for any other
     link that scores `min_score`. 'address_only' is a weaker link for someone to confirm: the name
     is unknown, but only that practice is in the building. An entry gets no practice if it is
-    'ambiguous', where several fit equally well, or 'unmatched'. Of equal fits, such as the old and
-    the new code of one surgery, the one listed most recently wins.
+    'ambiguous', where several fit equally well or too many are alike, or 'unmatched'. Of equal fits,
+    such as the old and the new code of one surgery, the one listed most recently wins.
     """
     identities = (
         practice_records(org_records)
         .groupBy("practice", "name", "address", "postcode")
         .agg(F.max("folder").alias("last_seen"))
     )
-    asked = checkpoint(_with_match_keys(entries).select("key", "row_id", "parts"))
-    known = _with_match_keys(identities).select("key", "practice", "last_seen", F.col("parts").alias("known"))
-    holders = newest(
-        known.join(broadcast_if_small(asked.select("key").distinct()), "key", "left_semi"),
-        ["key"],
-        ["last_seen", "practice", "known"],
-        shared=_is_shared(),
-    )
-    sole_occupant = F.expr(f"key = xxhash64({_BUILDING}) AND NOT shared")
-    offers = asked.join(holders, "key").withColumn("sole_occupant", sole_occupant)
-    scored = offers.drop("key").distinct().withColumn("score", _score(F.col("parts"), F.col("known")))
-    is_exact = F.expr("parts.full_name = known.full_name AND parts.postcode = known.postcode")
-    fits = is_exact | (F.col("score") >= min_score)
+    # Practices that are described alike score alike, so the most recent of them stands for all.
+    described = identities.select(_parts().alias("parts"), "practice", "last_seen", F.lit(False).alias("shared"))
+    described = newest(described, ["parts"], ["last_seen", "practice"], shared=_is_shared("last_seen"))
+    asked = checkpoint(_with_match_keys(entries.select("row_id", _parts().alias("parts"))))
+    known = _with_match_keys(described).withColumnRenamed("parts", "known")
+    known = checkpoint(known.join(broadcast_if_small(asked.select("key").distinct()), "key", "left_semi"))
+    offers, crowded = _offers(asked, known, max_holders)
+
+    is_exact = F.expr("coalesce(parts.full_name = known.full_name AND parts.postcode = known.postcode, false)")
+    scored = offers.withColumn("score", _score(F.col("parts"), F.col("known")))
+    merit = ["fits", "score", "last_seen"]
     best = newest(
-        scored.where(fits | F.col("sole_occupant")),
+        scored.withColumn("fits", is_exact | (F.col("score") >= min_score)).where("fits OR sole_occupant"),
         ["row_id"],
-        ["score", "last_seen", ~F.col("shared"), "practice", "known"],
+        [*merit, "practice", "known"],
+        shared=_is_shared(*merit),
     )
     status = (
-        F.when(F.isnull("score"), "unmatched")
-        .when(F.col("shared"), "ambiguous")
+        F.when(F.col("shared") | (F.col("crowded") & ~is_exact), "ambiguous")
+        .when(F.isnull("score"), "unmatched")
         .when(is_exact, "exact")
-        .when(fits, "fuzzy")
+        .when(F.col("fits"), "fuzzy")
         .otherwise("address_only")
     )
-    return entries.join(best, "row_id", "left").select(
+    judged = entries.join(best, "row_id", "left").join(crowded.withColumn("crowded", F.lit(True)), "row_id", "left")
+    return judged.select(
         *entries.columns,
-        F.expr("if(shared, NULL, practice)").alias("practice"),
+        F.when(status != "ambiguous", F.col("practice")).alias("practice"),
         F.col("known.full_name").alias("matched_name"),
         F.col("known.postcode").alias("matched_postcode"),
         "score",
@@ -103,11 +108,37 @@ def link_entries(entries: DataFrame, org_records: DataFrame, min_score: float =
     )
 
 
-def _is_shared() -> Column:
-    """Tell whether a key's most recent holders are more than one practice."""
-    latest, practice = F.col("last_seen"), F.xxhash64("practice")
-    highest, lowest = (F.max_by(practice, F.struct(latest, order)) for order in (practice, F.bitwise_not(practice)))
-    return highest != lowest
+def _offers(asked: DataFrame, known: DataFrame, max_holders: int) -> tuple[DataFrame, DataFrame]:
+    """Pair entries with the holders of their keys. Also returns the entries with a key that no place could split."""
+    is_crowded = (F.count("*") > max_holders).alias("crowded")
+    alone_in = F.when(~_is_shared("last_seen"), F.max("last_seen")).alias("alone_in")
+    keys = checkpoint(known.groupBy("key").agg(is_crowded, alone_in))
+    sole_occupant = F.expr(f"key = xxhash64({_BUILDING}) AND last_seen <=> alone_in")
+    plain = asked.join(known.join(keys.where("NOT crowded"), "key"), "key").withColumn("sole_occupant", sole_occupant)
+
+    def by_place(rows: DataFrame, parts: str) -> DataFrame:
+        places = F.expr(f"array_compact(array('postcode|' || {parts}.postcode, 'address|' || {parts}.address))")
+        return rows.join(keys.where("crowded"), "key", "left_semi").withColumn("place", F.explode_outer(places))
+
+    split, asked_at, known_at = ["key", "place"], by_place(asked, "parts"), by_place(known, "known")
+    still_crowded = checkpoint(known_at.groupBy(*split).agg(is_crowded).where("crowded"))
+    narrowed = asked_at.join(known_at.join(still_crowded, split, "left_anti"), split)
+    unsplit = (
+        asked_at.join(still_crowded, split, "left")
+        .groupBy("row_id", "key")
+        .agg(F.expr("every(crowded IS NOT NULL OR place IS NULL) AS stays_crowded"))
+        .where("stays_crowded")
+    )
+    columns = ["row_id", "parts", "known", "practice", "last_seen", "shared", "sole_occupant"]
+    offers = plain.select(columns).union(narrowed.withColumn("sole_occupant", F.lit(False)).select(columns))
+    return offers.distinct(), unsplit.select("row_id").distinct()
+
+
+def _is_shared(*merit: str) -> Column:
+    """Tell whether the rows of a group that are greatest by `merit` stand for more than one practice."""
+    practice = F.xxhash64("practice")
+    highest, lowest = (F.max_by(practice, F.struct(*merit, order)) for order in (practice, F.bitwise_not(practice)))
+    return (highest != lowest) | F.max_by("shared", F.struct(*merit, "shared"))
 
 
 def _words(value: str, fillers: list[str]) -> Column:
@@ -118,22 +149,23 @@ def _words(value: str, fillers: list[str]) -> Column:
     return F.coalesce(text.trim_to_null(distinctive), text.trim_to_null(F.array_join(words, " ")))
 
 
-def _with_match_keys(rows: DataFrame) -> DataFrame:
-    """Add the cleaned `parts` of each row, and repeat the row for every `key` that they give.
-
-    Rows multiply here, so they are dealt out to all cores however few they were.
-    """
-    parts = F.struct(
+def _parts() -> Column:
+    """Return the cleaned name, address and postcode of a row."""
+    return F.struct(
         _words("name", NAME_FILLERS).alias("name"),
         _words("address", ADDRESS_FILLERS).alias("address"),
         text.postcode_key("postcode").alias("postcode"),
         text.name_key("name").alias("full_name"),
     )
-    return (
-        rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-        .withColumn("parts", parts)
-        .withColumn("key", F.explode(F.array_distinct(F.concat(F.expr(_PLAIN_KEYS), F.expr(_TYPO_KEYS)))))
-    )
+
+
+def _with_match_keys(rows: DataFrame) -> DataFrame:
+    """Repeat each row for every `key` that its `parts` give.
+
+    Rows multiply here, so they are dealt out to all cores however few they were.
+    """
+    keys = F.array_distinct(F.concat(F.expr(_PLAIN_KEYS), F.expr(_TYPO_KEYS)))
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism).withColumn("key", F.explode(keys))
 
 
 def _similarity(one: Column, other: Column) -> Column:

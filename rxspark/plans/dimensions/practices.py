@@ -4,16 +4,19 @@ The register is authoritative but lists only recent practices. The monthly addre
 to the start and fill in the rest.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxspark.functions import months, text
 from rxspark.operators.newest import ARRIVAL, newest
 from rxspark.sources.importers import ADDRESS_FILES, PRACTICE_REGISTER
-from rxspark.sources.storage import KeyedTable, Warehouse
+from rxspark.sources.literals import empty
+from rxspark.sources.storage import AccruingTable, Warehouse
 from rxspark.sources.tables import load
 
 DETAILS = ("name", "address", "postcode", "ccg", "setting", "open_date", "close_date")
+LOCATION = ("postcode_key", "lon", "lat")
+DISPENSING_FLAGS = ("dispensing", "gp_count", "ambiguous")
 
 # The details, the row that they came from, and what geocoding and the dispensing list add later.
 _SCHEMA = (
@@ -23,9 +26,9 @@ _SCHEMA = (
 )
 
 
-def practice_table(warehouse: Warehouse) -> KeyedTable:
+def practice_table(warehouse: Warehouse) -> AccruingTable:
     """Return the stored table with one row per practice code ever seen."""
-    return warehouse.keyed_table("practices", _SCHEMA, ["practice"])
+    return AccruingTable(warehouse.keyed_table("practices", _SCHEMA, ["practice"]), _settle)
 
 
 def practice_records(org_records: DataFrame) -> DataFrame:
@@ -42,19 +45,14 @@ def current_practices(org_records: DataFrame) -> DataFrame:
     return _best_rows(seen).withColumns(cleaned)
 
 
-def import_practices(org_records: DataFrame, warehouse: Warehouse) -> KeyedTable:
+def import_practices(org_records: DataFrame, warehouse: Warehouse) -> AccruingTable:
     """Upsert register and address rows into the practice table.
 
     Stored and incoming rows compete by the same rule, so neither the order of imports nor a repeat
-    matters, and an address file never overwrites the register. Locations and flags are kept.
+    matters, and an address file never overwrites the register. Only the incoming practices are written.
     """
-    table = practice_table(warehouse)
-
-    def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        added_later = [name for name in stored.columns if name not in incoming.columns]
-        return _best_rows(stored.unionByName(incoming, allowMissingColumns=True), keep=added_later)
-
-    table.merge(current_practices(org_records), combine)
+    table, blank = practice_table(warehouse), empty(org_records.sparkSession, _SCHEMA)
+    table.add(blank.unionByName(current_practices(org_records), allowMissingColumns=True))
     return table
 
 
@@ -90,18 +88,34 @@ def address_history(org_records: DataFrame) -> DataFrame:
     )
 
 
-def _best_rows(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Prefer the register at any age, then the newest row. Columns in `keep` are set on one row at most."""
+def _best_rows(rows: DataFrame, **aggregates: Column) -> DataFrame:
+    """Prefer the register at any age, then the newest row."""
     return newest(
         rows,
         ["practice"],
         [F.col("source_id") == PRACTICE_REGISTER, *ARRIVAL],
         first_folder=F.min("first_folder"),
         last_folder=F.max("last_folder"),
-        **{name: F.max(name) for name in keep or ()},
+        **aggregates,
     )
 
 
+def _settle(rows: DataFrame) -> DataFrame:
+    """Reduce a practice's stored and incoming rows to one.
+
+    Its location stays while its postcode does, and its dispensing flags while its name does too.
+    Otherwise they are unknown until their jobs run again.
+    """
+    place, name = text.postcode_key("postcode"), text.name_key("name")
+    derived = F.struct(place.alias("place"), name.alias("name"), *LOCATION, *DISPENSING_FLAGS)
+    best = _best_rows(rows, was=F.max(F.when(F.expr("postcode_key IS NOT NULL OR dispensing IS NOT NULL"), derived)))
+    unmoved = place.eqNullSafe(F.col("was.place"))
+    unchanged = unmoved & name.eqNullSafe(F.col("was.name"))
+    still_holds = dict.fromkeys(LOCATION, unmoved) | dict.fromkeys(DISPENSING_FLAGS, unchanged)
+    kept = {column: F.when(holds, F.col(f"was.{column}")) for column, holds in still_holds.items()}
+    return best.withColumns(kept).drop("was")
+
+
 def practice_dimension(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the practice table from the register, falling back on the monthly address files."""
     table = import_practices(load(spark, data_dir, "org_records"), Warehouse(spark, output_dir))

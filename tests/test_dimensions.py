@@ -87,6 +87,37 @@ def test_locations_and_dispensing_flags_share_the_practice_table(spark, tmp_path
     assert rows(doubtful, "name", "problem") == [("elsewhere", "unmatched"), ("twin surgery", "ambiguous")]
 
 
+def test_what_was_derived_from_a_postcode_or_a_name_goes_when_that_changes(spark, tmp_path, warehouse):
+    listed = [{"code": code, "name": code, "postcode": "AA1"} for code in ("moves", "renames", "stays")]
+    postcodes = [{"postcode": "AA1", "lon": 1.0, "lat": 2.0}]
+    before = write_tables(tmp_path / "1", org_records=listed + [row | ENTRY for row in listed], postcodes=postcodes)
+    for job in (geography.geocode_practices, dispensing.dispensing_status):
+        job(spark, before, warehouse.root)
+    changes = ({"postcode": "BB2"}, {"name": "New"}, {"postcode": "aa 1"})
+    changed = [row | change | {"folder": "2017_02"} for row, change in zip(listed, changes)]
+    practices.practice_dimension(spark, write_tables(tmp_path / "2", org_records=changed), warehouse.root)
+    assert rows(practices.practice_table(warehouse).read(), "practice", "postcode_key", "lon", "dispensing") == [
+        ("moves", None, None, None),
+        ("renames", "AA1", 1.0, None),
+        ("stays", "AA1", 1.0, True),
+    ]
+
+
+def test_every_new_ccg_file_is_merged_and_a_late_old_one_loses(spark, tmp_path, warehouse):
+    def merge(run, *listed):
+        records = [{"source_id": "ccg_details", "folder": f, "code": code, "name": f} for f, code in listed]
+        data_dir = write_tables(tmp_path / run, org_records=records)
+        return rows(ccgs.ccg_dimension(spark, data_dir, warehouse.root), "ccg", "name", "outcome")
+
+    merge("1", ("2016_06", "A"))
+    assert merge("2", ("2016_07", "B"), ("2016_08", "C"), ("2015_01", "A")) == [
+        ("A", "2016_06", "kept"),
+        ("B", "2016_07", "kept"),
+        ("C", "2016_08", "inserted"),
+    ]
+    assert merge("3", ("2015_02", "C"))[2] == ("C", "2016_08", "kept")
+
+
 def test_merging_a_ccg_file_twice_changes_no_value(spark, warehouse):
     stored = ccgs.ccg_table(warehouse)
     ccgs.merge_ccgs(table(spark, "org_records", *({"code": code, "name": "Old"} for code in "ABC")), stored)
@@ -213,6 +244,28 @@ def test_fuzzy_matching_tells_links_from_lookalikes(spark):
     assert [row[1:] for row in found] == [case[1:] for case in cases]
 
 
+def test_every_holder_of_a_key_is_scored_and_a_crowd_makes_no_false_link(spark):
+    building = {"address": "1 High Street", "postcode": "QA1 1AA"}
+    records = table(
+        spark,
+        "org_records",
+        {"code": "NORTH", "name": "Oakfield North Road Surgery", "folder": "2016_12", **building},
+        {"code": "SOUTH", "name": "Oakfield South Road Surgery", **building},
+        *({"code": f"V{n}", "name": "Village Surgery", "postcode": f"QV{n} {n}VV"} for n in range(5)),
+    )
+    listed = [
+        {"name": "Oakfeild Nrth Road Surgery", **building},
+        {"name": "Oakfield North Road Surgery", **building},
+        {"name": "The Village Practice", "postcode": "QV3 3VV"},
+        {"name": "The Village Practice"},
+    ]
+    entries = dispensing.current_list(table(spark, "org_records", *({**ENTRY, **entry} for entry in listed)))
+    others = [(2, "NORTH", "exact"), (3, "V3", "fuzzy"), (4, None, "ambiguous")]
+    for max_holders, first in ((50, (1, "NORTH", "fuzzy")), (1, (1, None, "ambiguous"))):
+        found = matching.link_entries(entries, records, max_holders=max_holders)
+        assert rows(found, "row_id", "practice", "status") == [first, *others]
+
+
 def test_fuzzy_matching_recovers_damaged_entries_and_leaves_held_out_ones_alone(spark):
     data_dir, draw = data_folder("sf0.1"), random.Random(0)
     known = run_sql(

@@ -18,9 +18,13 @@ def profiles_of(data_dir):
     return counts.div(counts.sum(axis=1), axis=0)
 
 
-def test_similar_practices_are_the_true_nearest(spark):
-    profiles = profiles_of(data_folder("sf0.1"))
-    found = peers.similar_practices(spark, data_folder("sf0.1")).toPandas().sort_values(["practice", "position"])
+@pytest.mark.parametrize("made_up", [0, 1500])
+def test_similar_practices_are_the_true_nearest(spark, tmp_path, made_up):
+    counts = np.random.default_rng(2).integers(20, 400, size=(made_up, len(AGE_SEX_BANDS))).tolist()
+    lists = [{"practice": f"P{n:04}", **dict(zip(AGE_SEX_BANDS, own))} for n, own in enumerate(counts)]
+    data_dir = write_tables(tmp_path, list_sizes=lists) if made_up else data_folder("sf0.1")
+    profiles = profiles_of(data_dir)
+    found = peers.similar_practices(spark, data_dir).toPandas().sort_values(["practice", "position"])
     gaps = np.linalg.norm(profiles.to_numpy()[:, None] - profiles.to_numpy(), axis=2)
     own, other = (profiles.index.get_indexer(found[side]) for side in ("practice", "peer"))
     assert found.practice.tolist() == profiles.index.repeat(10).tolist() and (own != other).all()
@@ -89,3 +93,38 @@ def test_a_mix_is_unusual_only_against_similar_patients_and_beyond_chance(spark,
     found = outliers.unusual_prescribing(spark, data_dir, groups=2)
     assert found.count() == len(kinds)
     assert rows(found.where("unusual"), "practice", "chapter") == [("planted 1", "01"), ("planted 2", "03")]
+
+
+def test_most_shifted_mixes_are_flagged_and_few_ordinary_ones(spark, tmp_path):
+    draw, list_sizes, prescribing = np.random.default_rng(1), [], []
+    usual_mixes = draw.dirichlet([5] * 10, size=2)
+    for number in range(1100):
+        group, is_shifted = number % 2, number >= 1040
+        counts = [300 if (lowest < 40) == group else 60 for _, lowest in AGE_SEX_BANDS.values()]
+        practice = f"{'shifted' if is_shifted else 'ordinary'} {number}"
+        list_sizes.append({"practice": practice, **dict(zip(AGE_SEX_BANDS, draw.poisson(counts).tolist()))})
+        mix = draw.dirichlet(usual_mixes[group] * 1000)
+        mix = 0.8 * mix + 0.2 * np.eye(10)[draw.integers(10)] if is_shifted else mix
+        rows_each = draw.multinomial(500 if is_shifted else draw.integers(150, 1500), mix)
+        prescribing += [{"practice": practice, "bnf_code": f"0{n}", "quantity": r} for n, r in enumerate(rows_each)]
+    table(spark, "list_sizes", *list_sizes).write.parquet(str(tmp_path / "list_sizes.parquet"))
+    repeated = table(spark, "prescribing", *prescribing).selectExpr("*", "explode(array_repeat(0, int(quantity)))")
+    repeated.write.parquet(str(tmp_path / "prescribing.parquet"))
+    found = outliers.unusual_prescribing(spark, str(tmp_path), groups=2).toPandas()
+    rates = found.unusual.groupby(found.practice.str.split().str[0]).mean()
+    assert rates["shifted"] > 0.9 and rates["ordinary"] < 0.01
+
+
+def test_a_practice_that_cannot_be_scored_says_why(spark, tmp_path):
+    patients = {"scored": 1, "idle": 1, "empty": 0, "refunds": 1}
+    items = {"scored": 1, "empty": 1, "unlisted": 1, "refunds": -1}
+    list_sizes = [{"practice": code, "male_0_4": count} for code, count in patients.items()]
+    prescribing = [{"practice": code, "items": count} for code, count in items.items()]
+    found = outliers.unusual_prescribing(spark, write_tables(tmp_path, list_sizes=list_sizes, prescribing=prescribing))
+    assert dict(rows(found, "practice", "unscored")) == {
+        "scored": None,
+        "idle": "no_items",
+        "refunds": "no_items",
+        "empty": "no_patients",
+        "unlisted": "no_patients",
+    }

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from rxspark.operators.asof import asof_join
 from rxspark.operators.clustering import k_means
 from rxspark.operators.components import link_by_shared_key
-from rxspark.operators.neighbours import nearest_neighbours
+from rxspark.operators.neighbours import RecallError, nearest_neighbours
 from rxspark.operators.newest import newest
 from rxspark.operators.polygons import points_in_polygons
 from rxspark.operators.ranking import with_position, with_previous, with_rank, with_total_before
 from rxspark.operators.regression import fit_non_negative
-from rxspark.sources.tables import literal_table
+from rxspark.operators.skew import salted_join
+from rxspark.sources.literals import literal_table
 from tests.support import contains, rows
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -151,6 +152,20 @@ def test_neighbours_reach_their_recall_among_clusters_and_copies(spark):
     assert np.mean(found.distance <= tenth[ids] + 1e-12) >= 0.93
 
 
+def test_a_recall_that_cannot_be_reached_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr("rxspark.operators.neighbours.MAX_FRUITLESS_PASSES", 1)
+    with pytest.raises(RecallError):
+        nearest_neighbours(points_table(spark, [[0.0], [1.0]]), k=1, recall=1.5)
+
+
+def test_a_salted_join_deals_a_hot_key_out_to_several_tasks(spark, like_a_cluster):
+    facts = spark.range(9000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    joined = salted_join(facts, facts.where("key != 1").groupBy("key").count(), "key", "count", "left")
+    placed = joined.withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(placed.id) == list(range(9000)) and placed["count"].isna().sum() == 1
+    assert (placed[placed.key == 0]["count"] == 3000).all() and placed[placed.key == 0].task.nunique() > 1
+
+
 @pytest.mark.parametrize("size", [0, 1, 3])
 def test_few_points_are_all_each_others_neighbours(spark, size):
     found = nearest_neighbours(points_table(spark, [[float(n), 0.0] for n in range(size)]), k=10)
