@@ -16,6 +16,11 @@ def stream_table(spark: SparkSession, table: str, data_dir: str, files_per_batch
     return reader.parquet(location(data_dir, table))
 
 
+def state_folder(name: str) -> str:
+    """Return where in its warehouse a stream keeps all that it needs to go on after a stop."""
+    return f"checkpoints/{name}"
+
+
 def start(
     changes: DataFrame,
     apply: Callable[[DataFrame, int], object],
@@ -31,7 +36,7 @@ def start(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         changes.writeStream.outputMode("update")
-        .option("checkpointLocation", warehouse.path(f"checkpoints/{name}"))
+        .option("checkpointLocation", warehouse.path(state_folder(name)))
         .trigger(**trigger)
         .foreachBatch(apply)
         .start()

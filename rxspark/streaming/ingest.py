@@ -1,38 +1,46 @@
 """Loading monthly extracts as they land.
 
-A month's files may come in different batches. So each batch first files its accepted lines under
-its own id, and then rebuilds the months that it touched from all lines filed so far. Each of
-these writes replaces what a stopped attempt at the same batch left behind.
+A month's files may come in different batches. The first batch with lines of a month replaces that
+month, and later ones add to it, so a batch writes only its own rows. Its rows and its log records are
+staged under the batch's id and then moved in, so a batch that is replayed after a stop counts once.
 """
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rxspark.functions.amounts import SPENDING, row_count, sums
-from rxspark.plans.ingest.ledger import append_to_log, log_table
+from rxspark.plans.ingest.ledger import log_table, next_records
 from rxspark.plans.ingest.prescribing import (
     adopt_tables,
     check_lines,
     is_pending_extract,
     log_entries,
     prescribing_table,
-    replace_months,
+    with_ids,
 )
 from rxspark.plans.spending.summaries import AMOUNTS_SCHEMA
 from rxspark.runtime import concurrently
-from rxspark.sources.extracts import ROW_COLUMNS, rejects
+from rxspark.sources.extracts import rejects
 from rxspark.sources.importers import PRESCRIBING
-from rxspark.sources.landing import number_lines, stream_lines
+from rxspark.sources.landing import number_lines, source_tree, stream_lines
 from rxspark.sources.storage import MonthlyTable, Warehouse
-from rxspark.streaming.arrivals import start
+from rxspark.sources.trees import Tree
+from rxspark.streaming.arrivals import start, state_folder
+
+# How often a stream that keeps running looks for files with names that Spark hides.
+REVEAL_SECONDS = 600
+
+_NAME = "extracts"
+_STATE = state_folder(_NAME)
+_SUMMARY_SCHEMA = f"month date, pct string, {AMOUNTS_SCHEMA}"
 
 
 def ccg_summary_table(warehouse: Warehouse) -> MonthlyTable:
     """Return the totals by month and CCG that the stream keeps in step with the prescribing table."""
-    return warehouse.monthly_table("ccg_summary", f"month date, pct string, {AMOUNTS_SCHEMA}")
+    return warehouse.monthly_table("ccg_summary", _SUMMARY_SCHEMA)
 
 
 def ingest_extracts(
@@ -43,43 +51,59 @@ def ingest_extracts(
     Folders that were loaded before the stream's very first start are ignored. Unlike the batch
     import, a bad line does not hold its month back: it goes to `quarantine/streamed_lines`.
     """
-    log = log_table(warehouse)
-    log_at_start = warehouse.table("stream_ingest/log_at_start", log.schema)
-    concurrently(
+    (tree, is_pending), _ = concurrently(
         warehouse.spark,
-        lambda: log_at_start.create(log.read().where(F.col("source_id") == PRESCRIBING)),
-        lambda: ccg_summary_table(warehouse).create(_ccg_totals(prescribing_table(warehouse).read())),
+        lambda: reveal_extracts(landing, warehouse),
+        lambda: ccg_summary_table(warehouse).refresh(prescribing_table(warehouse), _ccg_totals),
     )
+    pending = stream_lines(tree, is_pending, files_per_batch)
+    return start(pending, partial(_load_batch, tree, warehouse), warehouse, _NAME, every)
+
+
+def reveal_extracts(landing: str, warehouse: Warehouse) -> tuple[Tree, Column]:
+    """Show the stream the extracts that have landed under hidden names. Returns its tree and which paths it takes."""
+    log = log_table(warehouse)
+    log_at_start = warehouse.table(f"{_STATE}/log_at_start", log.schema)
+    log_at_start.create(log.read().where(F.col("source_id") == PRESCRIBING))
     is_pending = is_pending_extract(log_at_start.read())
-    pending = stream_lines(warehouse.spark, landing, PRESCRIBING, is_pending, files_per_batch)
-    return start(pending, partial(_load_batch, landing, warehouse), warehouse, "extracts", every)
+    tree = source_tree(warehouse.spark, landing, PRESCRIBING, copies=warehouse.path(f"{_STATE}/revealed"))
+    tree.reveal(is_pending)
+    return tree, is_pending
 
 
 def _ccg_totals(prescribing: DataFrame) -> DataFrame:
     return prescribing.groupBy("month", "pct").agg(row_count(), *sums(*SPENDING))
 
 
-def _load_batch(landing: str, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    lines = number_lines(batch, landing)
-    checked = check_lines(lines)
-    accepted = checked.where("accepted").select(*ROW_COLUMNS, "path", "line_no", F.lit(batch_id).alias("batch"))
-    bad = rejects(checked.where("NOT accepted")).withColumn("batch", F.lit(batch_id))
-    filed = warehouse.table("stream_ingest/accepted_lines", accepted.schema, ["month", "batch"])
-    touched, entries, *_ = concurrently(
+def _load_batch(tree: Tree, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    checked, this_batch = check_lines(number_lines(batch, tree)), {"batch": F.lit(batch_id).cast("long")}
+    accepted, bad = checked.where("accepted"), rejects(checked.where("NOT accepted")).withColumns(this_batch)
+    by_batch = warehouse.table(f"{_STATE}/totals", f"{_SUMMARY_SCHEMA}, batch bigint", ["batch"])
+    concurrently(
         warehouse.spark,
-        lambda: [row.month for row in accepted.select("month").distinct().collect()],
-        lambda: log_entries(accepted),
-        lambda: filed.replace_partitions(accepted),
+        lambda: by_batch.replace_partitions(_ccg_totals(accepted).withColumns(this_batch)),
         lambda: warehouse.table("quarantine/streamed_lines", bad.schema, ["batch"]).replace_partitions(bad),
     )
-    if touched:
-        whole_months = filed.read().where(F.col("month").isin(touched))
-        concurrently(
-            warehouse.spark,
-            lambda: replace_months(prescribing_table(warehouse), whole_months, touched, file=["batch", "path"]),
-            lambda: ccg_summary_table(warehouse).replace_partitions(_ccg_totals(whole_months)),
-        )
-        append_to_log(log_table(warehouse), entries)
+    shares = by_batch.read()
+    batches = shares.groupBy("month").agg(F.min("batch").alias("first"), F.max("batch").alias("last"))
+    first_batches = {row.month: row.first for row in batches.where(F.col("last") == batch_id).collect()}
+    if not first_batches:
+        return
+    touched, new = list(first_batches), [month for month, first in first_batches.items() if first == batch_id]
+    table, staging = prescribing_table(warehouse), warehouse.path(f"{_STATE}/staged/{batch_id}")
+    totals = shares.where(F.col("month").isin(touched)).groupBy("month", "pct").agg(*sums("row_count", *SPENDING))
+    entries, *_ = concurrently(
+        warehouse.spark,
+        lambda: log_entries(accepted),
+        lambda: table.add_to_months(partial(with_ids, table, accepted, touched, new), f"{staging}/rows", touched, new),
+        lambda: ccg_summary_table(warehouse).replace_months(totals, touched),
+    )
+    _log_once(warehouse, entries, f"{staging}/log")
+
+
+def _log_once(warehouse: Warehouse, entries: DataFrame, staging: str) -> None:
+    log = log_table(warehouse)
+    log.append_once(partial(next_records, log, entries), staging)
 
 
 def stream_monthly_ingest(
@@ -92,5 +116,7 @@ def stream_monthly_ingest(
     """Load the extracts that have landed in the tree `<data_dir>/landing`, and return the totals by month and CCG."""
     warehouse = Warehouse(spark, output_dir)
     adopt_tables(data_dir, warehouse)
-    ingest_extracts(f"{data_dir}/landing", warehouse, files_per_batch, every).awaitTermination()
+    stream = ingest_extracts(f"{data_dir}/landing", warehouse, files_per_batch, every)
+    while not stream.awaitTermination(REVEAL_SECONDS):
+        reveal_extracts(f"{data_dir}/landing", warehouse)
     return ccg_summary_table(warehouse).read()

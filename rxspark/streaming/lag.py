@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rxspark.functions import months
 from rxspark.plans.ingest.ledger import is_nameless
 from rxspark.sources.storage import KeyedTable, Warehouse
 from rxspark.streaming.arrivals import keep_current, stream_table
@@ -34,8 +35,8 @@ def import_waits(stored_files: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def import_status_table(warehouse: Warehouse) -> KeyedTable:
-    """Return the stored `import_waits`."""
-    return warehouse.keyed_table("live/import_status", _SCHEMA, ["path"])
+    """Return the stored `import_waits`, kept by month folder, since files land and are imported a folder at a time."""
+    return warehouse.keyed_table("live/import_status", _SCHEMA, ["path"], months.from_path("path"))
 
 
 def track_import_lag(

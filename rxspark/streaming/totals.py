@@ -11,26 +11,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rxspark.plans.measures.definitions import Measure, load_measures
-from rxspark.plans.measures.values import fractions, with_value
+from rxspark.plans.measures.values import VALUES_SCHEMA, fractions, with_value
 from rxspark.plans.spending.summaries import SECTION_TOTALS_SCHEMA, section_totals
 from rxspark.sources.storage import KeyedTable, Warehouse
 from rxspark.sources.tables import load
 from rxspark.streaming.arrivals import keep_current, stream_table
 
-_MEASURES_SCHEMA = (
-    "measure_id string, practice string, month date, numerator double, denominator double, calc_value double"
-)
-
 
 def live_spending_table(warehouse: Warehouse) -> KeyedTable:
-    """Return the streamed totals. Buckets are years, so a new month leaves the older years' files alone."""
-    return warehouse.keyed_table("live/spending", SECTION_TOTALS_SCHEMA, ["month", "pct", "section"], F.year("month"))
+    """Return the streamed totals. A batch rewrites only the months in which it has rows."""
+    return warehouse.keyed_table("live/spending", SECTION_TOTALS_SCHEMA, ["month", "pct", "section"], F.col("month"))
 
 
 def live_measures_table(warehouse: Warehouse) -> KeyedTable:
-    """Return the streamed measure values, in buckets by year."""
-    key = ["measure_id", "month", "practice"]
-    return warehouse.keyed_table("live/measures", _MEASURES_SCHEMA, key, F.year("month"))
+    """Return the streamed measure values, which are likewise kept by month."""
+    return warehouse.keyed_table("live/measures", VALUES_SCHEMA, ["measure_id", "month", "practice"], F.col("month"))
 
 
 def track_spending(prescribing: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:

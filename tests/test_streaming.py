@@ -31,19 +31,20 @@ from tests.support import (
 )
 
 MERGE = "rxspark.sources.storage.KeyedTable.merge"
+ADD = "rxspark.sources.storage.AccruingTable.add"
 
 
 @pytest.fixture
 def replay(spark, tmp_path):
     """Deliver a table in two scrambled halves. The second batch is stored, stopped before its commit, and replayed."""
 
-    def run(name, start):
+    def run(name, start, store=MERGE):
         whole, inbox = load(spark, data_folder("sf0.001"), name), str(tmp_path / f"{name}.parquet")
         first = F.hash(whole.columns[0]) > 0
         whole.where(first).write.parquet(inbox)
         start(stream_table(spark, name, str(tmp_path))).awaitTermination()
         whole.where(~first).write.mode("append").parquet(inbox)
-        with stopped_at(MERGE, after=True):
+        with stopped_at(store, after=True):
             start(stream_table(spark, name, str(tmp_path))).awaitTermination()
         start(stream_table(spark, name, str(tmp_path))).awaitTermination()
         return whole
@@ -66,11 +67,47 @@ def test_streamed_measures_equal_the_batch_ratios(spark, replay, warehouse):
 
 
 def test_streamed_practices_equal_the_batch_table(replay, warehouse):
-    replay("org_records", lambda stream: practices.track_practices(stream, warehouse))
+    replay("org_records", lambda stream: practices.track_practices(stream, warehouse), store=ADD)
     stored = practice_table(warehouse).read().select("practice", *DETAILS, "source_id", "folder")
     assert_same_rows(stored, run_sql(plain_sql("practice_dimension"), data_folder("sf0.001")))
 
 
+@pytest.mark.parametrize(
+    "job, stored",
+    [
+        (totals.stream_spending_totals, "spending"),
+        (totals.stream_measure_values, "measures"),
+        (lag.stream_import_lag, "import_status"),
+    ],
+)
+def test_a_batch_of_one_month_leaves_the_files_of_other_months_alone(spark, tmp_path, warehouse, job, stored):
+    for name, record in (("measure_defs", {"measure_id": "m", "numerator_prefixes": ["01"]}), ("import_log", {})):
+        table(spark, name, record).write.parquet(str(tmp_path / f"{name}.parquet"))
+
+    def arrive(*months):
+        records = [{"month": date(2017, month, 1), "path": f"/data/s/2017_0{month}/{months}"} for month in months]
+        for name in ("prescribing", "stored_files"):
+            table(spark, name, *records).write.mode("append").parquet(str(tmp_path / f"{name}.parquet"))
+        job(spark, str(tmp_path), warehouse.root)
+        return data_files(warehouse.path(f"live/{stored}"))
+
+    assert {Path(file).parent.name for file in arrive(1, 2, 3) ^ arrive(2)} == {"period=201702"}
+
+
+def test_a_small_batch_does_not_rewrite_the_practice_table(spark, tmp_path, warehouse):
+    def arrive(count, folder):
+        records = ({"code": f"P{n}", "name": f"{hash((n, count))}", "folder": folder} for n in range(count))
+        table(spark, "org_records", *records).write.mode("append").parquet(str(tmp_path / "org_records.parquet"))
+        current = practices.stream_practice_upsert(spark, str(tmp_path), warehouse.root)
+        assert (current.count(), current.where(current.folder == folder).count()) == (5000, count)
+        return data_files(warehouse.path("practices"))
+
+    whole = arrive(5000, "2017_01")
+    assert whole < arrive(100, "2017_02")
+    compacted = arrive(4000, "2017_03")
+    assert len(compacted) == len(whole) and not compacted & whole
+
+
 def test_a_record_may_arrive_before_its_file(spark, tmp_path, warehouse):
     def arrive(**records):
         for name, listed in records.items():
@@ -94,11 +131,14 @@ def test_a_month_stays_whole_when_its_files_come_apart_and_the_stream_stops(spar
     ingest.ingest_extracts(str(landing), warehouse).awaitTermination()
     january = data_files(Path(ingest.ccg_summary_table(warehouse).path, "month=2017-01-01"))
 
-    land(landing, f"prescribing/2017_02/b_{DETAILED}", *[extract_line("201702", "B", pct="00U")] * 2)
-    with stopped_at("rxspark.streaming.ingest.append_to_log"):
-        ingest.ingest_extracts(str(landing), warehouse).awaitTermination()
-    assert log.read().count() == 4
+    land(landing, f"prescribing/2017_02/_b_{DETAILED}", *[extract_line("201702", "B", pct="00U")] * 2)
+    first_batch = data_files(fact.path)
+    for after, records in ((False, 4), (True, 6)):
+        with stopped_at("rxspark.streaming.ingest._log_once", after):
+            ingest.ingest_extracts(str(landing), warehouse).awaitTermination()
+        assert log.read().count() == records
     ingest.ingest_extracts(str(landing), warehouse).awaitTermination()
+    assert first_batch < data_files(fact.path)
 
     assert [practice for _, practice in rows(fact.read(), "month", "practice")] == ["OLD", "A", "B", "B", "OLD"]
     assert len(set(rows(fact.read(), "id"))) == 5 and log.read().count() == 6
