@@ -1,6 +1,8 @@
 """Runs the command line. This is also the file to hand to `spark-submit`."""
 
+import sys
+
 from rxspark.cli import main
 
 if __name__ == "__main__":
-    main()
+    sys.exit(main())

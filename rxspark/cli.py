@@ -1,7 +1,8 @@
 """The command line: `python -m rxspark <job> --data-dir <folder> [options]`.
 
 Every entry point of `rxspark.plans` and `rxspark.streaming` is a job, and its plain parameters are
-the job's options.
+the job's options. `@file` reads more options from a file, one per line, which keeps passwords out
+of the process list. The command exits with 1 if the job refused any input or one of its checks failed.
 """
 
 import argparse
@@ -9,7 +10,7 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
 from types import NoneType, UnionType
 from typing import get_args
@@ -17,11 +18,45 @@ from typing import get_args
 from pyspark.sql import DataFrame
 
 from rxspark import plans, streaming
+from rxspark.runtime import checkpoint
 from rxspark.session import get_session
 
 Job = Callable[..., DataFrame]
 
-_LEADING_PARAMETERS = {("spark", "data_dir"), ("spark", "jdbc_url")}
+_LEADING_PARAMETERS = {("spark", "data_dir"), ("spark", "jdbc_url"), ("spark", "json_log")}
+
+# The rows of a check's result that are failures.
+FAILURES = {
+    "delivery_completeness": "missing",
+    "ledger_integrity": "NOT ok",
+    "measure_freshness": "NOT fresh",
+    "monthly_release": "status = 'failed'",
+    "raw_vs_loaded": "NOT agrees",
+    "reconcile_measures": "status != 'match'",
+    "run_smoke_tests": "NOT passed",
+    "schema_violations": "true",
+    "series_completeness": "NOT complete",
+}
+
+
+class _Pairs(argparse.Action):
+    """Gathers `KEY=VALUE` arguments into a mapping."""
+
+    def __call__(self, parser, namespace, values, option_string=None) -> None:
+        if not all("=" in pair for pair in values):
+            parser.error(f"{option_string} takes KEY=VALUE")
+        setattr(namespace, self.dest, dict(pair.split("=", 1) for pair in values))
+
+
+class _Refusals(logging.Handler):
+    """Counts the errors that a job logs when it refuses some input and goes on with the rest."""
+
+    def __init__(self) -> None:
+        super().__init__(logging.ERROR)
+        self.count = 0
+
+    def emit(self, record: logging.LogRecord) -> None:
+        self.count += 1
 
 
 def month(text: str) -> date:
@@ -43,6 +78,7 @@ _OPTION_TYPES = {
     date: {"type": month, "metavar": "YYYY-MM"},
     datetime: {"type": instant},
     Sequence[str]: {"nargs": "*"},
+    Mapping[str, str]: {"nargs": "*", "action": _Pairs, "metavar": "KEY=VALUE"},
 }
 
 
@@ -60,7 +96,9 @@ def jobs() -> dict[str, Job]:
 
 def build_parser() -> argparse.ArgumentParser:
     """Return a parser with a subcommand for each job."""
-    parser = argparse.ArgumentParser(prog="rxspark", description="Load, summarise and check monthly prescribing data.")
+    parser = argparse.ArgumentParser(
+        prog="rxspark", description="Load, summarise and check monthly prescribing data.", fromfile_prefix_chars="@"
+    )
     commands = parser.add_subparsers(metavar="job", required=True)
     for name, job in jobs().items():
         purpose = inspect.getdoc(job)
@@ -83,13 +121,23 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and save its result or show the first rows."""
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one job, save its result or show the first rows, and return the exit code."""
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     options = vars(build_parser().parse_args(arguments))
     job, target = options.pop("job"), options.pop("save")
-    result = job(get_session(f"rxspark {job.__name__}"), **options)
+    logger, refusals = logging.getLogger("rxspark"), _Refusals()
+    logger.addHandler(refusals)
+    try:
+        result = job(get_session(f"rxspark {job.__name__}"), **options)
+        if is_failure := FAILURES.get(job.__name__):
+            result = checkpoint(result)
+            if failures := result.where(is_failure).count():
+                logger.error("%s has %d rows that fail", job.__name__, failures)
+    finally:
+        logger.removeHandler(refusals)
     if target:
         result.write.parquet(target)
     else:
         result.show(truncate=False)
+    return int(refusals.count > 0)

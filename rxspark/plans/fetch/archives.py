@@ -45,19 +45,21 @@ def changed_snapshot_lines(downloads: DataFrame, outcomes: DataFrame) -> DataFra
 
 
 def check_monthly_archives(downloads: DataFrame) -> DataFrame:
-    """Give each monthly zip its `members` and, unless it is sound, a `problem`."""
-    names = zips.members(if_fetched("payload"))["name"]
+    """Give each monthly zip its `members` and, unless it is sound, a `problem`. The payloads stay behind."""
+    names = zips.members(if_fetched("payload"), digests=False)["name"]
     problem = (
         F.when(~was_fetched(), "failed")
         .when(F.isnull("members"), "unreadable")
         .when(F.size("members") != MONTHLY_MEMBERS, "member_count")
     )
-    return spread(of_kind(downloads, "monthly_zip")).withColumn("members", names).withColumn("problem", problem)
+    opened = spread(of_kind(downloads, "monthly_zip")).withColumn("members", names)
+    return opened.select("download_id", "url", problem.alias("problem"), "members")
 
 
-def monthly_lines(checked: DataFrame) -> DataFrame:
+def monthly_lines(downloads: DataFrame, checked: DataFrame) -> DataFrame:
     """Unpack the sound archives into the lines of files in the month folder of their url."""
-    sound = checked.where("problem IS NULL")
+    members = broadcast_if_small(checked.where("problem IS NULL").select("download_id", "members"))
+    sound = spread(of_kind(downloads, "monthly_zip")).join(members, "download_id")
     lines = zips.unpack_lines(sound.select("download_id", paths.folder("url").alias("folder"), "payload", "members"))
     path = F.format_string(f"{paths.LANDING_ROOT}{PRESCRIBING}/%s/%s", "folder", paths.with_upper_suffix("member"))
     return lines.select("download_id", "folder", path.alias("path"), "line_no", "line")
@@ -83,11 +85,11 @@ def org_snapshot_fetch(spark: SparkSession, data_dir: str, output_dir: str | Non
 def monthly_archive_unpack(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Unpack the monthly archives that hold exactly three files, with uniform file names, and report the rest."""
     warehouse = Warehouse(spark, output_dir)
-    checked = checkpoint(check_monthly_archives(load(spark, data_dir, "downloads")))
-    refused = checked.where("problem IS NOT NULL").select("download_id", "url", "problem", "members")
+    downloads = load(spark, data_dir, "downloads")
+    checked = checkpoint(check_monthly_archives(downloads))
     lines, _ = concurrently(
         spark,
-        lambda: warehouse.publish("unpacked_lines", monthly_lines(checked), ["folder"]),
-        lambda: warehouse.report("refused_archives", refused),
+        lambda: warehouse.publish("unpacked_lines", monthly_lines(downloads, checked), ["folder"]),
+        lambda: warehouse.report("refused_archives", checked.where("problem IS NOT NULL")),
     )
     return lines.drop("folder")

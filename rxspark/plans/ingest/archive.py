@@ -13,8 +13,9 @@ from rxspark.operators.ranking import with_position
 from rxspark.plans.ingest.ledger import importable_files
 from rxspark.runtime import checkpoint, concurrently
 from rxspark.sources.importers import IMPORTERS, by_importer
+from rxspark.sources.literals import literal_table
 from rxspark.sources.storage import Warehouse
-from rxspark.sources.tables import literal_table, load
+from rxspark.sources.tables import load
 
 # In the archive an object is as new as its upload, whichever month it holds.
 UPLOAD_ORDER = ("created_at", "path")
@@ -80,12 +81,15 @@ def latest_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_sync(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the list of files to upload, and the listing as it will be once they are uploaded."""
+    """Write the list of files to upload, and the listing as it will be once they are uploaded.
+
+    The listing is the warehouse's `stored_files`, so a run with the warehouse as its data folder finds nothing more.
+    """
     warehouse = Warehouse(spark, output_dir)
     stored_files = load(spark, data_dir, "stored_files")
     uploads = warehouse.publish("upload_list", missing_from_archive(stored_files))
     added = uploads.selectExpr("object_name AS path", "'archive' AS store", "size_bytes", "now() AS created_at")
-    warehouse.publish("stored_files", stored_files.unionByName(added))
+    warehouse.publish("stored_files.parquet", stored_files.unionByName(added))
     return uploads
 
 

@@ -4,6 +4,7 @@ A *delivery* is one importer's rows in one folder. It replaces that folder in th
 table and is logged afterwards, so a run can stop anywhere without losing or doubling rows.
 """
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -20,8 +21,10 @@ from rxspark.plans.measures.population import weighted_list_size
 from rxspark.runtime import checkpoint, collect_bounded, concurrently
 from rxspark.sources.importers import IMPORTERS, LIST_SIZES, MAX_FOLDERS, Importer
 from rxspark.sources.landing import is_data_line, landing_in, read_lines
-from rxspark.sources.storage import Warehouse
-from rxspark.sources.tables import load
+from rxspark.sources.storage import StoredTable, Warehouse
+from rxspark.sources.tables import load_or_empty
+
+logger = logging.getLogger(__name__)
 
 # Importers whose files arrive as rows of an input table: that table, and the file name to log,
 # in which %s stands for the month.
@@ -63,7 +66,7 @@ def load_feeds(spark: SparkSession, data_dir: str) -> list[Feed]:
     feeds = []
     period = F.expr("coalesce(nullif(regexp_replace(folder, '[^0-9]', ''), ''), '000000')")
     for name, (table, file_name) in TABLE_FEEDS.items():
-        importer, rows = IMPORTERS[name], load(spark, data_dir, table)
+        importer, rows = IMPORTERS[name], load_or_empty(spark, data_dir, table)
         if "source_id" in rows.columns:
             rows = rows.where(F.col("source_id") == importer.source_id)
         path = F.format_string(f"{paths.LANDING_ROOT}{importer.source_id}/%s/{file_name}", "folder", period)
@@ -75,6 +78,11 @@ def load_feeds(spark: SparkSession, data_dir: str) -> list[Feed]:
     return feeds
 
 
+def raw_table(feed: Feed, warehouse: Warehouse) -> StoredTable:
+    """Return the table that holds a feed's imported deliveries unchanged."""
+    return warehouse.table(f"raw/{feed.importer.name}", feed.rows.schema, ["folder"])
+
+
 def delivered_files(feeds: Sequence[Feed], log: DataFrame) -> DataFrame:
     """Count the rows of each delivered file and decide its `status`: 'imported', 'skipped' or 'log_error'."""
     labelled = (
@@ -114,6 +122,7 @@ def import_feeds(feeds: Sequence[Feed], warehouse: Warehouse, steps: Mapping[str
     in_order = sorted(feeds, key=lambda feed: (feed.importer.layer, feed.importer.source_id))
     for source_id, source_feeds in groupby(in_order, key=lambda feed: feed.importer.source_id):
         if source_id in faulty:
+            logger.error("Nothing of %s was imported: its import log has a record without a file name", source_id)
             continue
         around = (steps or {}).get(source_id, Steps())
         for step in around.before:
@@ -121,8 +130,7 @@ def import_feeds(feeds: Sequence[Feed], warehouse: Warehouse, steps: Mapping[str
         for feed in source_feeds:
             pattern = feed.importer.pattern
             if folders := [row.folder for row in decided if row.pattern == pattern and row.status == "imported"]:
-                raw = warehouse.table(f"raw/{feed.importer.name}", feed.rows.schema, ["folder"])
-                raw.replace_partitions(feed.rows.where(F.col("folder").isin(folders)))
+                raw_table(feed, warehouse).replace_partitions(feed.rows.where(F.col("folder").isin(folders)))
                 append_to_log(log, files.where((F.col("pattern") == pattern) & (F.col("status") == "imported")))
         for step in around.after:
             step()

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from rxspark.functions import months, paths
 from rxspark.operators.ranking import with_position
-from rxspark.runtime import concurrently
+from rxspark.runtime import temporary_folder
 from rxspark.sources import files
-from rxspark.sources.extracts import EXTRACT_SCHEMA, PUBLISHED_PATTERN, ROW_COLUMNS, parse_extracts, rejects
+from rxspark.sources.extracts import EXTRACT_SCHEMA, PUBLISHED_PATTERN, ROW_COLUMNS, parse_extracts
 from rxspark.sources.importers import ADDRESS_FILES, IMPORTERS, PRESCRIBING
 from rxspark.sources.landing import is_data_line, landing_in, read_lines
+from rxspark.sources.literals import empty
 from rxspark.sources.schema import Schema, violations
-from rxspark.sources.storage import Warehouse, clustered_writer
+from rxspark.sources.storage import StoredTable, Warehouse, clustered_writer
 
 # The monthly data files, by source.
 MONTHLY_FILES = {PRESCRIBING: f"{PUBLISHED_PATTERN}|Detailed", ADDRESS_FILES: IMPORTERS["chemicals"].pattern}
@@ -34,7 +35,7 @@ def scan_folders(spark: SparkSession, landing: str, patterns: Mapping[str, str]
         for source, pattern in patterns.items()
     )
     found = (
-        read_lines(spark, landing, where=reduce(operator.or_, matches))
+        read_lines(spark, landing, where=reduce(operator.or_, matches), numbered=False)
         .groupBy("path")
         .agg(F.count_if(is_data_line()).alias("data_lines"))
         .withColumn("source_id", paths.landed_source("path"))
@@ -53,28 +54,37 @@ def scan_folders(spark: SparkSession, landing: str, patterns: Mapping[str, str]
 def load_extracts(lines: DataFrame, warehouse: Warehouse, strict: bool = False) -> DataFrame:
     """Replace the table `extract_rows` with the valid lines of extracts, and quarantine the others.
 
-    In `strict` mode any invalid line raises `InvalidLinesError` before the table is touched.
+    One pass writes both tables, which therefore have the same columns: each row has its `line_no`, and
+    a quarantined one its `line`. In `strict` mode any invalid line raises `InvalidLinesError` before
+    the table is touched.
     """
-    parsed = parse_extracts(lines)
-
-    def quarantine() -> DataFrame:
-        return warehouse.publish("quarantine/extract_rows", rejects(parsed.where("NOT valid")))
+    spark = warehouse.spark
+    parsed = parse_extracts(lines).selectExpr("path", *ROW_COLUMNS, "line_no", "if(valid, NULL, line) AS line", "valid")
+    table, quarantine = (
+        warehouse.table(name, parsed.drop("valid").schema) for name in ("extract_rows", "quarantine/extract_rows")
+    )
+    with temporary_folder(spark, warehouse.root) as folder:
+        parsed.write.partitionBy("valid").parquet(f"{folder}/lines")
 
-    def store() -> DataFrame:
-        return warehouse.publish("extract_rows", parsed.where("valid").select("path", *ROW_COLUMNS))
+        def put_in_place(valid: str, target: StoredTable) -> None:
+            if files.exists(spark, draft := f"{folder}/lines/valid={valid}"):
+                files.swap_in(spark, draft, target.path)
+            else:
+                target.replace(empty(spark, target.schema))
 
-    if not strict:
-        return concurrently(warehouse.spark, store, quarantine)[0]
-    if invalid := quarantine().count():
-        raise InvalidLinesError(f"{invalid} invalid lines; see {warehouse.path('quarantine/extract_rows')}")
-    return store()
+        put_in_place("false", quarantine)
+        if strict and (invalid := quarantine.read().count()):
+            raise InvalidLinesError(f"{invalid} invalid lines; see {quarantine.path}")
+        put_in_place("true", table)
+    return table.read().select("path", *ROW_COLUMNS)
 
 
 def convert_extracts(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Write a clean CSV copy of each extract and return the copies as read back.
 
     Each copy is a folder named by its `formatted_path`. A file with any invalid line is refused
-    whole and reported, since a partly converted month would look complete.
+    whole and reported, since a partly converted month would look complete. Files are therefore judged
+    in one pass and converted in a second, which saves storing all their rows in between.
     """
     parsed = parse_extracts(lines)
     faults = [F.count("*").alias("invalid_lines"), F.min("line_no").alias("first_invalid_line")]
@@ -83,7 +93,8 @@ def convert_extracts(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
         paths.formatted("path").alias("formatted_path"), *ROW_COLUMNS
     )
     target = warehouse.path("formatted_extracts")
-    clustered_writer(formatted, ["formatted_path"]).csv(target, **files.CSV_OPTIONS)
+    with files.replacing(warehouse.spark, target) as draft:
+        clustered_writer(formatted, ["formatted_path"]).csv(draft, **files.CSV_OPTIONS)
     return files.read_csv(warehouse.spark, target, formatted.schema).select(*formatted.columns)
 
 

@@ -36,31 +36,26 @@ def adopt_log(data_dir: str, warehouse: Warehouse) -> StoredTable:
     return log
 
 
-def append_to_log(log: StoredTable, imported: DataFrame, at: datetime | None = None) -> int:
-    """Append rows of `source_id` and `imported_file` in the order of their `position`; return the last earlier id.
+def next_records(log: StoredTable, imported: DataFrame, at: datetime | None = None) -> DataFrame:
+    """Turn rows of `source_id` and `imported_file` into the log's next records, in the order of their `position`.
 
     Unless `at` is given, they are stamped now, but never before the log's latest record: the last
     import must stay last even if clocks disagree.
     """
     last_id, last_second = log.read().agg(F.max("log_id"), F.max(F.unix_seconds("imported_at"))).first()
-    last_id = last_id or 0
     second = at.timestamp() if at else max(time.time(), last_second or 0)
-    stamps = {"log_id": F.col("position") + last_id, "imported_at": F.timestamp_seconds(F.lit(int(second)))}
-    log.append(imported.withColumns(stamps))
-    return last_id
+    stamps = {"log_id": F.col("position") + (last_id or 0), "imported_at": F.timestamp_seconds(F.lit(int(second)))}
+    return imported.withColumns(stamps)
 
 
-def read_json_log(spark: SparkSession, path: str) -> DataFrame:
-    """Convert a log that was kept as one JSON object, of source to list of records, into rows of `import_log`.
+def append_to_log(log: StoredTable, imported: DataFrame, at: datetime | None = None) -> None:
+    """Append the `next_records`."""
+    log.append(next_records(log, imported, at))
 
-    Times without a zone are taken to be in the session's. An empty file is an empty log.
-    """
-    by_source = "map<string,array<struct<imported_file:string,imported_at:timestamp>>>"
-    documents = spark.read.text(path, wholetext=True)
-    sources = documents.select(F.explode(F.from_json("value", by_source, {"mode": "FAILFAST"})))
-    records = sources.selectExpr("key AS source_id", "posexplode(value) AS (place, record)")
-    numbered = with_position(records, [], ["source_id", "place"])
-    return numbered.selectExpr("position AS log_id", "source_id", "record.*")
+
+def last_log_id(log: StoredTable) -> int:
+    """Return the id of the record that was appended last, or 0."""
+    return log.read().agg(F.max("log_id")).first()[0] or 0
 
 
 def is_nameless() -> Column:
@@ -164,6 +159,7 @@ def mark_imported(
     """
     log = adopt_log(data_dir, Warehouse(spark, output_dir))
     files = pending(load(spark, data_dir, "stored_files"), log.read()).selectExpr("source_id", "path AS imported_file")
-    last_old_id = append_to_log(log, with_position(files.distinct(), [], ["imported_file"]), run_time)
+    last_old_id = last_log_id(log)
+    append_to_log(log, with_position(files.distinct(), [], ["imported_file"]), run_time)
     old_log_id = F.when(F.col("log_id") <= last_old_id, F.col("log_id")).alias("old_log_id")
     return log.read().select(old_log_id, "source_id", "imported_file", "imported_at")

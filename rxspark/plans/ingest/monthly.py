@@ -9,17 +9,18 @@ from rxspark.plans.dimensions import ccgs, dispensing, drugs, geography, practic
 from rxspark.plans.ingest.archive import archive_sync
 from rxspark.plans.ingest.deliveries import Steps, run_importers
 from rxspark.plans.ingest.ledger import last_loaded_month, log_table
-from rxspark.plans.ingest.prescribing import adopt_prescribing, import_prescribing, prescribing_table
+from rxspark.plans.ingest.prescribing import ImportOutcome, adopt_prescribing, import_prescribing, prescribing_table
 from rxspark.plans.measures.definitions import load_measures
 from rxspark.plans.measures.population import weighted_list_size
-from rxspark.plans.measures.values import fractions, national, with_value, write_values
+from rxspark.plans.measures.values import national, refresh_values, with_value
 from rxspark.plans.quality.smoke import write_expectations
 from rxspark.plans.spending.series import CHECK_SERIES, named_series
 from rxspark.plans.spending.summaries import hierarchy_totals, summaries_table
 from rxspark.runtime import checkpoint, concurrently
 from rxspark.sources.landing import landing_in
+from rxspark.sources.literals import empty
 from rxspark.sources.storage import Warehouse
-from rxspark.sources.tables import empty, load
+from rxspark.sources.tables import load
 
 _HEADLINE_SCHEMA = "kind string, name string, month date, value double"
 
@@ -42,27 +43,37 @@ def monthly_update(
 
     A refused folder or a source with a faulty log is reported under `reports/`, and the rest goes
     on. Every stage can be repeated, so after a stop the update is simply run again. Of the
-    summaries, only the months that changed are recomputed. With `dimensions`, the drug, CCG and
-    practice tables are brought up to date as well.
+    summaries and measures, only the months whose inputs changed are recomputed. With `dimensions`,
+    the drug, CCG and practice tables are brought up to date as well.
 
     The result has a row per `kind`, `name` and `month`: the total cost ('summary'), each national
     measure ('measure') and the cost of each check series ('series').
     """
     warehouse = Warehouse(spark, output_dir)
+    import_landed(data_dir, warehouse, dimensions)
+    return publish_figures(data_dir, warehouse)
 
-    def archive_then_import() -> None:
+
+def import_landed(data_dir: str, warehouse: Warehouse, dimensions: bool = False) -> tuple[DataFrame, ImportOutcome]:
+    """Do the first half of the update. Returns the importers' deliveries, and what became of the prescribing."""
+    spark = warehouse.spark
+
+    def archive_then_import() -> DataFrame:
         archive_sync(spark, data_dir, warehouse.root)
-        run_importers(spark, data_dir, warehouse.root, _dimension_steps(data_dir, warehouse) if dimensions else {})
+        steps = _dimension_steps(data_dir, warehouse) if dimensions else {}
+        return run_importers(spark, data_dir, warehouse.root, steps)
+
+    deliveries, _ = concurrently(spark, archive_then_import, lambda: adopt_prescribing(data_dir, warehouse))
+    return deliveries, import_prescribing(landing_in(spark, data_dir), warehouse)
 
-    concurrently(spark, archive_then_import, lambda: adopt_prescribing(data_dir, warehouse))
-    import_prescribing(landing_in(spark, data_dir), warehouse)
 
-    prescribing = prescribing_table(warehouse).read()
+def publish_figures(data_dir: str, warehouse: Warehouse) -> DataFrame:
+    """Do the second half of the update, and return the headline figures."""
     summary, measures, series = concurrently(
-        spark,
+        warehouse.spark,
         lambda: _publish_summaries(warehouse),
-        lambda: _publish_measures(prescribing, data_dir, warehouse),
-        lambda: _publish_check_series(prescribing, warehouse),
+        lambda: _publish_measures(data_dir, warehouse),
+        lambda: _publish_check_series(warehouse),
     )
     return summary.unionByName(measures).unionByName(series)
 
@@ -87,19 +98,18 @@ def _publish_summaries(warehouse: Warehouse) -> DataFrame:
     return _headline(totals, "summary", name="code_level", value="actual_cost")
 
 
-def _publish_measures(prescribing: DataFrame, data_dir: str, warehouse: Warehouse) -> DataFrame:
+def _publish_measures(data_dir: str, warehouse: Warehouse) -> DataFrame:
     spark = warehouse.spark
     measures = load_measures(load(spark, data_dir, "measure_defs"))
     practice_statistics = weighted_list_size(spark, data_dir, warehouse.root)
-    by_practice = checkpoint(fractions(prescribing, measures, practice_statistics))
-    write_values(by_practice, warehouse)
+    by_practice = refresh_values(prescribing_table(warehouse), measures, practice_statistics, warehouse)
     return _headline(with_value(national(by_practice)), "measure", name="measure_id", value="calc_value")
 
 
-def _publish_check_series(prescribing: DataFrame, warehouse: Warehouse) -> DataFrame:
+def _publish_check_series(warehouse: Warehouse) -> DataFrame:
     anchor = last_loaded_month(log_table(warehouse).read())
     if anchor is None:
         return empty(warehouse.spark, _HEADLINE_SCHEMA)
-    series = checkpoint(named_series(prescribing, CHECK_SERIES, anchor))
+    series = checkpoint(named_series(prescribing_table(warehouse).read(), CHECK_SERIES, anchor))
     write_expectations(series, anchor, warehouse.path("expectations"))
     return _headline(series, "series", name="series", value="actual_cost")

@@ -6,10 +6,11 @@ same rows with the same ids.
 """
 
 import logging
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,11 +31,15 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ImportOutcome:
-    """What an import did: the months that it `loaded`, and what kept it from loading more."""
+    """What an import did: the months that it `loaded`, and what kept it from loading more.
+
+    `folders` has the number of rows loaded from each folder that was pending, or None if it was not loaded.
+    """
 
     loaded: tuple[date, ...] = ()
     refused_folder: str | None = None
     faulty_log: bool = False
+    folders: Mapping[str, int | None] = field(default_factory=dict, compare=False)
 
 
 def prescribing_table(warehouse: Warehouse) -> MonthlyTable:
@@ -60,28 +65,31 @@ def is_pending_extract(log: DataFrame) -> Column:
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
-    """Parse extracts once for all later steps, marking as `accepted` the valid lines of their folder's month."""
-    parsed = parse_extracts(lines).withColumn("accepted", belongs_in_folder())
+    """Parse extracts once for all later steps, marking as `accepted` the valid lines of their folder's month.
+
+    The mark is null on headers and empty lines. This is the only copy that an import stores on the
+    way, so what is loaded is what was validated.
+    """
+    parsed = parse_extracts(lines, all_lines=True).withColumn("accepted", belongs_in_folder())
     return checkpoint(parsed.withColumn("line", F.expr("if(accepted, NULL, line)")))
 
 
-def replace_months(
-    table: MonthlyTable, accepted: DataFrame, replaced: Collection[date], file: Sequence[str] = ("path",)
-) -> None:
-    """Make parsed lines, which are numbered within the columns `file`, the whole content of the `replaced` months.
+def with_ids(
+    table: MonthlyTable, accepted: DataFrame, touched: Collection[date], replaced: Collection[date]
+) -> DataFrame:
+    """Give an `id` to parsed lines that fall in the `touched` months and are all that the `replaced` ones will hold.
 
-    Each file gets a range of ids after those of all other months, and a line takes its place in
+    Each file gets a range of ids after those of all rows that stay, and a line takes its place in
     that range, so the rows need no sorting to be numbered. An empty line leaves a gap.
     """
-    key = ["month", *file]
+    key = ["month", "path"]
     sizes = accepted.groupBy(*key).agg((F.max("line_no") - 1).alias("lines"))
     last_id, ranges = concurrently(
         table.spark,
-        lambda: _last_id_outside(table, replaced),
+        lambda: _last_id_kept(table, touched, replaced),
         lambda: broadcast_if_small(with_total_before(sizes, key, "lines")),
     )
-    rows = accepted.join(ranges, key).withColumn("id", F.expr("total_before + line_no - 1") + last_id)
-    table.replace_months(rows, replaced)
+    return accepted.join(ranges, key).withColumn("id", F.expr("total_before + line_no - 1") + last_id)
 
 
 def log_entries(lines: DataFrame) -> DataFrame:
@@ -104,64 +112,52 @@ def import_prescribing(landing: str, warehouse: Warehouse) -> ImportOutcome:
     """
     spark, log = warehouse.spark, log_table(warehouse)
     records = log.read()
-    if not records.where((F.col("source_id") == PRESCRIBING) & is_nameless()).isEmpty():
-        logger.warning("No prescribing was loaded: its import log has a record without a file name")
-        return ImportOutcome(faulty_log=True)
-
     folder = paths.folder("path")
     lines = read_lines(spark, landing, PRESCRIBING, is_pending_extract(records))
+    if not records.where((F.col("source_id") == PRESCRIBING) & is_nameless()).isEmpty():
+        logger.error("No prescribing was loaded: its import log has a record without a file name")
+        waiting = collect_bounded(lines.select(folder).distinct(), MAX_FOLDERS, "folders")
+        return ImportOutcome(faulty_log=True, folders=dict.fromkeys(sorted(row[0] for row in waiting)))
+
     checked = check_lines(lines)
-    extracts = _judge_files(lines, checked)
-    sound, refused = _folders_until_refusal(extracts)
-    loaded = tuple(month for month in sound.values() if month is not None)
+    counts = F.count("accepted").alias("lines"), F.count_if(~F.col("accepted")).alias("bad_lines")
+    verdicts = checked.groupBy(folder.alias("folder")).agg(*counts).withColumn("month", months.from_folder("folder"))
+    verdicts = sorted(collect_bounded(verdicts, MAX_FOLDERS, "folders"))
+    sound = list(takewhile(lambda verdict: not verdict.bad_lines, verdicts))
+    refused = verdicts[len(sound)].folder if len(sound) < len(verdicts) else None
+    loaded = tuple(verdict.month for verdict in sound if verdict.month is not None)
+    loadable, table = checked.where(folder.isin([verdict.folder for verdict in sound])), prescribing_table(warehouse)
     if refused is not None:
-        logger.warning("Folder %s and later ones were not loaded; see the report refused_lines", refused)
+        logger.error("Folder %s and later ones were not loaded; see the report refused_lines", refused)
 
     def load_months() -> None:
         if loaded:
-            replace_months(prescribing_table(warehouse), checked.where(folder.isin(list(sound))), loaded)
+            table.replace_months(with_ids(table, loadable.where("accepted"), loaded, loaded), loaded)
 
     entries, *_ = concurrently(
         spark,
-        lambda: log_entries(extracts.where(folder.isin(list(sound)))),
+        lambda: log_entries(loadable),
         lambda: warehouse.report("refused_lines", rejects(checked.where(~F.col("accepted") & (folder == refused)))),
         load_months,
     )
     if sound:
         append_to_log(log, entries)
-    return ImportOutcome(loaded, refused)
+    folders = dict.fromkeys(verdict.folder for verdict in verdicts) | {one.folder: one.lines for one in sound}
+    return ImportOutcome(loaded, refused, folders=folders)
 
 
-def _last_id_outside(table: MonthlyTable, replaced: Collection[date]) -> int:
+def _last_id_kept(table: MonthlyTable, touched: Collection[date], replaced: Collection[date]) -> int:
     """Return the greatest id in the months that stay, without reading the whole history.
 
-    The month before the new ones nearly always holds it. Asking the rest only for greater ids lets
-    Parquet answer from its statistics.
+    A touched month or the one before nearly always holds it. Asking the rest only for greater ids
+    lets Parquet answer from its statistics.
     """
     kept = table.read().where(~F.col("month").isin(list(replaced)))
-    month_before = max({months.shift(month, -1) for month in replaced} - set(replaced))
-    likely = kept.where(F.col("month") == month_before).agg(F.max("id")).first()[0] or 0
+    recent = [*touched, *(months.shift(month, -1) for month in touched)]
+    likely = kept.where(F.col("month").isin(recent)).agg(F.max("id")).first()[0] or 0
     return kept.where(F.col("id") > likely).agg(F.max("id")).first()[0] or likely
 
 
-def _judge_files(lines: DataFrame, checked: DataFrame) -> DataFrame:
-    """Say of each `path` whether all its data lines are `accepted`, as they are if it has only a header."""
-    verdicts = lines.selectExpr("path", "true AS accepted").union(checked.select("path", "accepted"))
-    return checkpoint(verdicts.groupBy("path").agg(F.bool_and("accepted").alias("accepted")))
-
-
-def _folders_until_refusal(extracts: DataFrame) -> tuple[dict[str, date | None], str | None]:
-    """Return the folders before the first that has a bad file, with their months, and that folder."""
-    folders = extracts.groupBy(paths.folder("path").alias("folder")).agg(F.bool_and("accepted").alias("accepted"))
-    verdicts = collect_bounded(folders.withColumn("month", months.from_folder("folder")), MAX_FOLDERS, "folders")
-    sound = {}
-    for folder, accepted, month in sorted(verdicts):
-        if not accepted:
-            return sound, folder
-        sound[folder] = month
-    return sound, None
-
-
 def prescribing_import(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load newly landed months, and return the whole table's totals by month and practice."""
     warehouse = Warehouse(spark, output_dir)

@@ -18,8 +18,10 @@ WITH landed AS (
     ('dispensing_practices', 6, 3, true),
     ('patient_list_size', 6, 3, false)
 )
-SELECT source_id, pattern, layer, by_hand, landed_month, month AS imported_month, coalesce(files, 0) AS pending_files,
-       landed_month IS NULL OR every IS NOT NULL AND date_diff('month', landed_month, DATE '2017-02-01') >= every AS due
+SELECT source_id, pattern, layer, by_hand, landed_month, month AS imported_month,
+       if(source_id IN ${faulty_sources}, NULL, coalesce(files, 0)) AS pending_files,
+       landed_month IS NULL OR every IS NOT NULL AND date_diff('month', landed_month, DATE '2017-02-01') >= every AS due,
+       source_id IN ${faulty_sources} AS log_error
 FROM ${importer_patterns}
 JOIN schedules USING (source_id)
 LEFT JOIN landed USING (pattern)

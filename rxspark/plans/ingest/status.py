@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxspark.functions import months, paths
-from rxspark.plans.ingest.ledger import importable_files, last_imports, pending
+from rxspark.plans.ingest.ledger import faulty_sources, importable_files, last_imports, pending
 from rxspark.sources.importers import IMPORTERS
-from rxspark.sources.tables import literal_table, load, load_or_empty
+from rxspark.sources.literals import literal_table
+from rxspark.sources.tables import load, load_or_empty
 
 # How many months lie between a source's editions (None if irregular), and whether someone has to
 # download it by hand.
@@ -31,6 +32,7 @@ def checklist(stored_files: DataFrame, log: DataFrame, anchor: date) -> DataFram
     """Give each importer its newest landed month, its last import and the number of its pending files.
 
     It is `due` if nothing has landed, or if by its schedule there is a newer edition up to the month `anchor`.
+    `log_error` marks a source that is blocked by a faulty log, of which nobody can say what is pending.
     """
     importers = literal_table(
         stored_files.sparkSession,
@@ -46,9 +48,18 @@ def checklist(stored_files: DataFrame, log: DataFrame, anchor: date) -> DataFram
         importers.join(landed, "pattern", "left")
         .join(imported, "pattern", "left")
         .join(waiting, "pattern", "left")
-        .fillna(0, "pending_files")
-        .withColumn("due", due)
-        .select("source_id", "pattern", "layer", "by_hand", "landed_month", "imported_month", "pending_files", "due")
+        .join(faulty_sources(log).withColumn("is_faulty", F.lit(True)), "source_id", "left")
+        .select(
+            "source_id",
+            "pattern",
+            "layer",
+            "by_hand",
+            "landed_month",
+            "imported_month",
+            F.expr("if(is_faulty, NULL, coalesce(pending_files, 0)) AS pending_files"),
+            due.alias("due"),
+            F.isnotnull("is_faulty").alias("log_error"),
+        )
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rxspark.plans.measures.values import load_fractions, with_value
 from rxspark.sources import files
-from rxspark.sources.storage import Warehouse, clustered_writer
+from rxspark.sources.storage import Warehouse
 
 DOCUMENT_SCHEMA = (
     "practice string, "
@@ -36,5 +36,6 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 def measure_json_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export each practice's measures as a line of JSON."""
     path = Warehouse(spark, output_dir).path("exports/measures")
-    clustered_writer(practice_documents(with_value(load_fractions(spark, data_dir)))).json(path)
+    with files.replacing(spark, path) as draft:
+        practice_documents(with_value(load_fractions(spark, data_dir))).write.json(draft)
     return read_documents(spark, path)

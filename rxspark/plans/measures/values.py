@@ -4,6 +4,7 @@ Numerators and denominators travel as exact decimal *fractions*. They become dou
 `with_value`, so sums of them do not depend on row order and a zero denominator is exactly zero.
 """
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,9 +14,13 @@ from rxspark.functions import drug_codes
 from rxspark.functions.amounts import MONEY_TOTAL, SPENDING, percent, sums
 from rxspark.plans.measures.definitions import Measure, load_measures
 from rxspark.plans.measures.population import load_weighted_sizes
-from rxspark.sources.storage import Warehouse
+from rxspark.sources.storage import MonthlyTable, Warehouse
 from rxspark.sources.tables import load
 
+VALUES_SCHEMA = (
+    "measure_id string, practice string, month date, numerator double, denominator double, calc_value double"
+)
+
 
 def fractions(
     prescribing: DataFrame, measures: Sequence[Measure], sizes: DataFrame | None = None, org: str = "practice"
@@ -77,9 +82,24 @@ def quarterly(monthly: DataFrame) -> DataFrame:
     return roll_up(monthly, F.trunc("month", "quarter").alias("quarter"))
 
 
-def write_values(by_practice: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace the stored measure table, which is sorted so that one measure can be read alone."""
-    return warehouse.publish("measure_values", with_value(by_practice), sort_by=["measure_id", "month"])
+def values_table(warehouse: Warehouse) -> MonthlyTable:
+    """Return the stored measure values. Each month is sorted so that one measure can be read alone."""
+    return warehouse.monthly_table("measure_values", VALUES_SCHEMA, sort_by=["measure_id"])
+
+
+def refresh_values(
+    prescribing: MonthlyTable, measures: Sequence[Measure], sizes: DataFrame, warehouse: Warehouse
+) -> DataFrame:
+    """Recompute the stored months whose prescribing, list `sizes` or `measures` have changed. Returns all fractions."""
+    digest = F.sum(F.xxhash64("practice", "scheme", "weighted_size").cast("decimal(38,0)")).cast("string")
+    # Distinct months are as few as the calendar allows.
+    size_versions = dict(sizes.groupBy("month").agg(digest).collect())
+    definitions = hashlib.sha256(repr(list(measures)).encode()).hexdigest()
+    table = values_table(warehouse)
+    table.refresh(prescribing, lambda rows: with_value(fractions(rows, measures, sizes)), size_versions, definitions)
+    # One practice's month has few enough digits to come back from a double exactly.
+    exact = {side: F.col(side).cast(MONEY_TOTAL) for side in ("numerator", "denominator")}
+    return table.read().withColumns(exact).drop("calc_value")
 
 
 def _drug_total(metric: str, prefixes: Sequence[str]) -> Column:
@@ -101,7 +121,9 @@ def _fraction(measure: Measure) -> Column:
 
 def measure_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every measure's monthly numerator, denominator and value for every practice."""
-    return write_values(load_fractions(spark, data_dir), Warehouse(spark, output_dir))
+    table = values_table(Warehouse(spark, output_dir))
+    table.replace(with_value(load_fractions(spark, data_dir)))
+    return table.read()
 
 
 def measure_national(spark: SparkSession, data_dir: str) -> DataFrame:

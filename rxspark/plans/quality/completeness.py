@@ -13,7 +13,8 @@ from rxspark.plans.measures.values import load_fractions
 from rxspark.runtime import checkpoint
 from rxspark.sources.extracts import PUBLISHED_PATTERN
 from rxspark.sources.importers import ADDRESS_FILES, CCG_REGISTER, PRACTICE_REGISTER, PRESCRIBING
-from rxspark.sources.tables import literal_table, load, load_or_empty
+from rxspark.sources.literals import literal_table
+from rxspark.sources.tables import load, load_or_empty
 
 # The three files of a month's delivery: the extract, the addresses and the chemicals.
 DELIVERY_KINDS = ("PDPI+BNFT", "ADDR+BNFT", "CHEM+SUBS")

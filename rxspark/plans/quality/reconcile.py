@@ -24,13 +24,13 @@ CHECKED_QUARTER = date(2015, 7, 1)
 
 def file_totals(lines: DataFrame, selection: Selection) -> DataFrame:
     """Total each extract's valid lines, 'all' of them and the 'selected' ones. A file without any gives zeros."""
-    valid = parse_extracts(lines).where("valid").withColumns({"all": F.lit(True), "selected": selection.condition()})
+    in_scope = {"all": F.col("valid"), "selected": F.col("valid") & selection.condition()}
     amounts = {"line_count": F.lit(1), "cost": "actual_cost", "items": "items", "quantity": "quantity"}
     scopes = (
         {"scope": scope, **{name: sum_where(F.col(scope), amount) for name, amount in amounts.items()}}
-        for scope in ("all", "selected")
+        for scope in in_scope
     )
-    return valid.unionByName(lines.select("path"), allowMissingColumns=True).groupBy("path").agg(fan_out(scopes))
+    return parse_extracts(lines, all_lines=True).withColumns(in_scope).groupBy("path").agg(fan_out(scopes))
 
 
 def compare_with_table(lines: DataFrame, prescribing: DataFrame) -> DataFrame:

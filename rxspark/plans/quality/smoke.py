@@ -16,8 +16,9 @@ from rxspark.functions.text import csv_fields
 from rxspark.plans.ingest.ledger import last_loaded_month
 from rxspark.plans.spending.series import CHECK_SERIES, named_series
 from rxspark.sources import files
+from rxspark.sources.literals import empty, literal_table
 from rxspark.sources.storage import Warehouse, clustered_writer
-from rxspark.sources.tables import empty, literal_table, load
+from rxspark.sources.tables import load
 
 EXPECTATION_SCHEMA = "test_name string, anchor date, cost array<string>, items array<string>, quantity array<string>"
 
@@ -35,7 +36,8 @@ def expectations(series: DataFrame, anchor: date, names: Iterable[str] = CHECK_S
 
 def write_expectations(series: DataFrame, anchor: date, path: str) -> None:
     """Replace the expectation files: a folder for each test, with one JSON document."""
-    clustered_writer(expectations(series, anchor), ["test_name"], rebalance=False).json(path)
+    with files.replacing(series.sparkSession, path) as draft:
+        clustered_writer(expectations(series, anchor), ["test_name"], rebalance=False).json(draft)
 
 
 def read_expectations(spark: SparkSession, path: str) -> DataFrame:
@@ -68,6 +70,11 @@ def read_served(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def as_served(series: DataFrame) -> DataFrame:
+    """Put `named_series` in the form in which `read_served` gives responses."""
+    return series.selectExpr("series AS test_name", *(f"string({name}) AS {name}" for name in ("month", *SPENDING)))
+
+
 def differences(served: DataFrame, expected: DataFrame) -> DataFrame:
     """Add to each expectation its `served_rows`, and the positions from 1 at which the served series `differs`."""
     differs = """filter(

@@ -142,13 +142,14 @@ def export_series(prescribing: DataFrame, codes: Sequence[str], path: str, ancho
     organisations = [{"org_type": "ccg", "org": F.col("pct")}, {"org_type": "practice", "org": F.col("practice")}]
     series = _printed_totals(rows.select("month", *SPENDING, fan_out(organisations)), "org_type", "org", "month")
     gathered = series.withColumnRenamed("month", "date").repartition("org_type", "org")
-    clustered_writer(gathered, ["org_type"], ["org", "date"], rebalance=False).csv(path, **files.CSV_OPTIONS)
+    with files.replacing(prescribing.sparkSession, path) as draft:
+        clustered_writer(gathered, ["org_type"], ["org", "date"], rebalance=False).csv(draft, **files.CSV_OPTIONS)
 
 
 def read_exported_series(spark: SparkSession, path: str) -> DataFrame:
     """Read an export of `export_series` back, with every value as the text in the file."""
     columns = ("org_type", "org", "date", *SPENDING)
-    exported = files.read_csv(spark, path, ", ".join(f"{name} string" for name in columns))
+    exported = files.read_csv(spark, path, ", ".join(f"{name} string" for name in columns), multi_line=True)
     return exported.select(*columns).fillna("", "org")
 
 
@@ -162,58 +163,58 @@ def _printed_totals(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*sums(*SPENDING)).withColumn("actual_cost", fixed("actual_cost"))
 
 
-def _check_series(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spending(load(spark, data_dir, "prescribing"), CHECK_SERIES[name])
+def _check_series(spark: SparkSession, data_dir: str, name: str, anchor: date) -> DataFrame:
+    return spending(load(spark, data_dir, "prescribing"), CHECK_SERIES[name], anchor)
 
 
-def presentation_by_all(spark: SparkSession, data_dir: str) -> DataFrame:
+def presentation_by_all(spark: SparkSession, data_dir: str, anchor: date = DEFAULT_ANCHOR) -> DataFrame:
     """National monthly spending on one presentation."""
-    return _check_series(spark, data_dir, "presentation_by_all")
+    return _check_series(spark, data_dir, "presentation_by_all", anchor)
 
 
-def chemical_by_all(spark: SparkSession, data_dir: str) -> DataFrame:
+def chemical_by_all(spark: SparkSession, data_dir: str, anchor: date = DEFAULT_ANCHOR) -> DataFrame:
     """National monthly spending on one chemical."""
-    return _check_series(spark, data_dir, "chemical_by_all")
+    return _check_series(spark, data_dir, "chemical_by_all", anchor)
 
 
-def bnf_section_by_all(spark: SparkSession, data_dir: str) -> DataFrame:
+def bnf_section_by_all(spark: SparkSession, data_dir: str, anchor: date = DEFAULT_ANCHOR) -> DataFrame:
     """National monthly spending on one drug section."""
-    return _check_series(spark, data_dir, "bnf_section_by_all")
+    return _check_series(spark, data_dir, "bnf_section_by_all", anchor)
 
 
-def presentation_by_one_practice(spark: SparkSession, data_dir: str) -> DataFrame:
+def presentation_by_one_practice(spark: SparkSession, data_dir: str, anchor: date = DEFAULT_ANCHOR) -> DataFrame:
     """One practice's monthly spending on one presentation."""
-    return _check_series(spark, data_dir, "presentation_by_one_practice")
+    return _check_series(spark, data_dir, "presentation_by_one_practice", anchor)
 
 
-def chemical_by_one_practice(spark: SparkSession, data_dir: str) -> DataFrame:
+def chemical_by_one_practice(spark: SparkSession, data_dir: str, anchor: date = DEFAULT_ANCHOR) -> DataFrame:
     """One practice's monthly spending on one chemical."""
-    return _check_series(spark, data_dir, "chemical_by_one_practice")
+    return _check_series(spark, data_dir, "chemical_by_one_practice", anchor)
 
 
-def multiple_chemicals_by_one_practice(spark: SparkSession, data_dir: str) -> DataFrame:
+def multiple_chemicals_by_one_practice(spark: SparkSession, data_dir: str, anchor: date = DEFAULT_ANCHOR) -> DataFrame:
     """One practice's monthly spending on five chemicals together."""
-    return _check_series(spark, data_dir, "multiple_chemicals_by_one_practice")
+    return _check_series(spark, data_dir, "multiple_chemicals_by_one_practice", anchor)
 
 
-def bnf_section_by_one_practice(spark: SparkSession, data_dir: str) -> DataFrame:
+def bnf_section_by_one_practice(spark: SparkSession, data_dir: str, anchor: date = DEFAULT_ANCHOR) -> DataFrame:
     """One practice's monthly spending on one drug section."""
-    return _check_series(spark, data_dir, "bnf_section_by_one_practice")
+    return _check_series(spark, data_dir, "bnf_section_by_one_practice", anchor)
 
 
-def presentation_by_one_ccg(spark: SparkSession, data_dir: str) -> DataFrame:
+def presentation_by_one_ccg(spark: SparkSession, data_dir: str, anchor: date = DEFAULT_ANCHOR) -> DataFrame:
     """One CCG's monthly spending on one presentation."""
-    return _check_series(spark, data_dir, "presentation_by_one_ccg")
+    return _check_series(spark, data_dir, "presentation_by_one_ccg", anchor)
 
 
-def chemical_by_one_ccg(spark: SparkSession, data_dir: str) -> DataFrame:
+def chemical_by_one_ccg(spark: SparkSession, data_dir: str, anchor: date = DEFAULT_ANCHOR) -> DataFrame:
     """One CCG's monthly spending on one chemical."""
-    return _check_series(spark, data_dir, "chemical_by_one_ccg")
+    return _check_series(spark, data_dir, "chemical_by_one_ccg", anchor)
 
 
-def bnf_section_by_one_ccg(spark: SparkSession, data_dir: str) -> DataFrame:
+def bnf_section_by_one_ccg(spark: SparkSession, data_dir: str, anchor: date = DEFAULT_ANCHOR) -> DataFrame:
     """One CCG's monthly spending on one drug section."""
-    return _check_series(spark, data_dir, "bnf_section_by_one_ccg")
+    return _check_series(spark, data_dir, "bnf_section_by_one_ccg", anchor)
 
 
 def spending_matrix(spark: SparkSession, data_dir: str, anchor: date = DEFAULT_ANCHOR) -> DataFrame:

@@ -1,5 +1,7 @@
 """Stored summaries of the prescribing table, so that reports need not scan it."""
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ from rxspark.sources.storage import MonthlyTable, Warehouse
 from rxspark.sources.tables import load
 
 CODE_LEVELS = ("all", "chapter", "section", "chemical", "presentation")
+LEVEL_PAIRS = [
+    pair for pair in product(CODE_LEVELS, ("all", "ccg", "practice")) if pair != ("presentation", "practice")
+]
 
 AMOUNTS_SCHEMA = "row_count bigint, items bigint, actual_cost decimal(28,5), quantity bigint"
 SECTION_TOTALS_SCHEMA = f"month date, pct string, section string, {AMOUNTS_SCHEMA}"
@@ -25,17 +30,21 @@ def hierarchy_totals(prescribing: DataFrame) -> DataFrame:
 
     Presentation by practice is left out, being as large as the table itself.
 
-    Each organisation level is first aggregated at its finest drug level, which bounds an
-    organisation's month by the number of drugs. One range shuffle of those totals then serves both
+    One scan and one aggregation total each organisation level at its finest drug level, which bounds
+    an organisation's month by the number of drugs. A range shuffle of those totals then serves both
     the roll-up to coarser levels and the writing: it splits a busy month over several tasks, and
     gives each task only a few months' folders to write.
     """
-    by_ccg = prescribing.groupBy("month", F.lit("ccg"), "pct", "bnf_code").agg(row_count(), *sums(*SPENDING))
-    national = by_ccg.groupBy("month", F.lit("all"), F.lit(""), "bnf_code").agg(*sums(*_AMOUNTS))
-    by_practice = prescribing.groupBy("month", F.lit("practice"), "practice", drug_codes.at_level("chemical")).agg(
-        row_count(), *sums(*SPENDING)
+    levels = [
+        {"org_level": "all", "org": "", "bnf_code": F.col("bnf_code")},
+        {"org_level": "ccg", "org": F.col("pct"), "bnf_code": F.col("bnf_code")},
+        {"org_level": "practice", "org": F.col("practice"), "bnf_code": drug_codes.at_level("chemical")},
+    ]
+    finest = (
+        prescribing.select("month", *SPENDING, fan_out(levels))
+        .groupBy("month", "org_level", "org", "bnf_code")
+        .agg(row_count(), *sums(*SPENDING))
     )
-    finest = national.union(by_ccg).union(by_practice).toDF("month", "org_level", "org", "bnf_code", *_AMOUNTS)
     return (
         finest.repartitionByRange("month", "org_level", "org")
         .select("*", fan_out({"code_level": level, "code": _code(level)} for level in CODE_LEVELS))
@@ -46,7 +55,10 @@ def hierarchy_totals(prescribing: DataFrame) -> DataFrame:
 
 
 def summaries_table(warehouse: Warehouse) -> MonthlyTable:
-    """Return the stored `hierarchy_totals`. Each month and pair of levels is a folder, and can be read alone."""
+    """Return the stored `hierarchy_totals`.
+
+    Each month is a folder, sorted by pair of levels, so a filter on either reads little else.
+    """
     return warehouse.monthly_table("summaries", _SUMMARIES_SCHEMA, ["code_level", "org_level"], rebalance=False)
 
 
@@ -57,8 +69,8 @@ def section_totals(prescribing: DataFrame) -> DataFrame:
 
 
 def section_summary_table(warehouse: Warehouse) -> MonthlyTable:
-    """Return the stored `section_totals`; `refreshed` marks months that were recomputed after the first build."""
-    return warehouse.monthly_table("section_summary", f"{SECTION_TOTALS_SCHEMA}, refreshed boolean")
+    """Return the stored `section_totals`."""
+    return warehouse.monthly_table("section_summary", SECTION_TOTALS_SCHEMA)
 
 
 def _code(level: str) -> Column:
@@ -73,11 +85,14 @@ def summary_tables(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def summary_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Import the pending months, and bring the stored section summary up to date by recomputing only those."""
+    """Import the pending months, and bring the stored section summary up to date by recomputing only those.
+
+    `refreshed` marks the months of the latest run that had any to recompute.
+    """
     warehouse = Warehouse(spark, output_dir)
     prescribing, summary = prescribing_table(warehouse), section_summary_table(warehouse)
     adopt_tables(data_dir, warehouse)
-    summary.create(section_totals(prescribing.read()).withColumn("refreshed", F.lit(False)))
+    summary.build(prescribing, section_totals)
     import_prescribing(landing_in(spark, data_dir), warehouse)
-    summary.refresh(prescribing, lambda rows: section_totals(rows).withColumn("refreshed", F.lit(True)))
-    return summary.read()
+    summary.refresh(prescribing, section_totals)
+    return summary.read().withColumn("refreshed", F.col("month").isin(summary.last_refreshed()))

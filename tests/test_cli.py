@@ -3,7 +3,7 @@ from datetime import date
 import pytest
 
 from rxspark import cli
-from tests.support import rows, write_tables
+from tests.support import DETAILED, land, rows, write_tables
 
 
 def test_a_job_takes_its_parameters_as_options(spark, tmp_path):
@@ -24,3 +24,18 @@ def test_help_names_every_job(capsys):
 def test_a_job_needs_its_data_folder():
     with pytest.raises(SystemExit):
         cli.main(["pending_files"])
+
+
+def test_a_failed_check_or_a_refused_month_fails_the_command(spark, tmp_path):
+    for name, code in (("named", 0), ("", 1)):
+        data_dir = write_tables(tmp_path / f"log {code}", import_log=[{"imported_file": name}])
+        assert cli.main(["ledger_integrity", "--data-dir", data_dir]) == code
+    land(tmp_path, f"landing/prescribing/2017_01/{DETAILED}", "short")
+    assert cli.main(["prescribing_import", "--data-dir", str(tmp_path)]) == 1
+
+
+def test_connection_properties_can_come_from_a_file(tmp_path):
+    # The user and the password are made up for the test.
+    (tmp_path / "options").write_text("--jdbc-properties\nuser=someone\npassword=not=real\n")
+    options = cli.build_parser().parse_args(["warehouse_upload", "--jdbc-url", "jdbc:x", f"@{tmp_path}/options"])
+    assert options.jdbc_properties == {"user": "someone", "password": "not=real"}

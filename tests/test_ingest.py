@@ -1,6 +1,5 @@
 """Imports from real trees of CSV files, including runs that are stopped and started again."""
 
-import json
 import math
 from datetime import date
 from pathlib import Path
@@ -13,7 +12,8 @@ from rxspark.plans.ingest.deliveries import Steps
 from rxspark.plans.ingest.prescribing import ImportOutcome, import_prescribing, prescribing_import, prescribing_table
 from rxspark.sources.jdbc import Database
 from rxspark.sources.landing import read_lines
-from rxspark.sources.tables import literal_table, load
+from rxspark.sources.literals import literal_table
+from rxspark.sources.tables import load
 from rxspark.sql import plain_sql
 from tests.support import (
     DETAILED,
@@ -158,20 +158,24 @@ def test_marking_leaves_only_list_sizes_pending_and_needs_no_log(spark, tmp_path
     assert [folder.name for folder in Path(warehouse.root).iterdir()] == ["import_log.parquet"]
 
 
-def test_a_json_log_keeps_the_order_of_records_of_the_same_second(spark, tmp_path):
-    names = [f"/d/2017_02/{FORMATTED}", f"/d/2017_01/{FORMATTED}"]
-    records = [{"imported_file": name, "imported_at": "2017-05-01T12:00:00"} for name in names]
-    (tmp_path / "full.json").write_text(json.dumps({"prescribing": records, "adqs": []}, indent=2))
-    (tmp_path / "empty.json").touch()
-    log = ledger.read_json_log(spark, str(tmp_path / "full.json"))
-    assert rows(log, "log_id", "imported_file") == list(enumerate(names, start=1))
-    assert ledger.last_loaded_month(log) == JANUARY
-    assert ledger.read_json_log(spark, str(tmp_path / "empty.json")).isEmpty()
-
-
 def test_a_second_archive_sync_finds_nothing(spark, warehouse):
     assert not archive.archive_sync(spark, data_folder("sf0.001"), warehouse.root).isEmpty()
-    assert archive.missing_from_archive(spark.read.parquet(warehouse.path("stored_files"))).isEmpty()
+    listed = load(spark, warehouse.root, "stored_files").count()
+    assert archive.archive_sync(spark, warehouse.root, warehouse.root).isEmpty()
+    assert load(spark, warehouse.root, "stored_files").count() == listed
+
+
+def test_a_stored_listing_does_not_hide_files_that_land_later(spark, tmp_path):
+    for name in ("adqs_1.csv", "_adqs_2.csv"):
+        land(tmp_path, f"landing/adqs/2017_01/{name}")
+        assert rows(archive.archive_sync(spark, str(tmp_path), str(tmp_path)), "path") == [f"/data/adqs/2017_01/{name}"]
+
+
+def test_a_delivery_is_loaded_whole_whatever_its_files_are_called(spark, tmp_path):
+    for prefix in ("a_", "_b_", ".c_"):
+        land(tmp_path, f"landing/prescribing/2017_01/{prefix}{DETAILED}", extract_line("201701", prefix))
+    for job in (extracts.csv_typed_load, prescribing_import):
+        assert rows(job(spark, str(tmp_path)), "practice") == [".c_", "_b_", "a_"]
 
 
 def test_restoring_never_falls_back_on_an_older_object(spark, tmp_path, warehouse):
@@ -222,6 +226,14 @@ def test_an_unknown_save_mode_leaves_the_table_alone(spark, warehouse):
     assert rows(spark.table("saved_by_test"), "text") == ["it's"]
 
 
+def test_appending_keeps_the_rows_of_a_table_that_the_catalogue_has_forgotten(spark, tmp_path, warehouse):
+    data_dir = write_tables(tmp_path / "in", prescribing=[{"bnf_code": "01"}, {"bnf_code": "02"}])
+    uploads.query_to_table(spark, data_dir, warehouse.root, "forgotten", saves=(("", "replace"),))
+    spark.sql("DROP TABLE forgotten")
+    saved = uploads.query_to_table(spark, data_dir, warehouse.root, "forgotten", saves=(("02", "append"),))
+    assert rows(saved, "chemical") == ["01", "02", "02"]
+
+
 @pytest.mark.parametrize("bad_line", ['Chapter,"",Section' + "," * 11, "Chapter,02,Section"])
 def test_a_bad_classification_file_leaves_the_table_alone(spark, tmp_path, warehouse, bad_line):
     land(tmp_path, "bnf_codes/2017_01/a.csv", '" One, ""1"" ",01,Section' + "," * 11)

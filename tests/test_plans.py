@@ -1,15 +1,20 @@
 """Properties of the physical plans that decide whether a job scales."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from rxspark.cli import jobs
+from rxspark.plans.dimensions.geography import locate
+from rxspark.plans.fetch.archives import check_monthly_archives
 from rxspark.plans.fetch.contacts import contact_details
 from rxspark.plans.ingest.prescribing import prescribing_table
 from rxspark.plans.spending import series, summaries
+from rxspark.runtime import SPLIT_HOT_KEYS
 from rxspark.sources.tables import load
-from tests.support import data_folder, table
+from tests.support import data_folder, table, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -57,6 +62,33 @@ def test_no_cross_join_and_no_single_partition(spark, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition", job_plan(spark, name))
 
 
+def test_a_hot_join_key_is_split_in_a_session_that_did_not_ask_for_it(spark, tmp_path, set_conf):
+    for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        set_conf(f"spark.sql.adaptive.{setting}", "20k")
+    set_conf("spark.sql.shuffle.partitions", "32")
+    set_conf(SPLIT_HOT_KEYS, "false")
+    spark.conf.unset(SPLIT_HOT_KEYS)
+    data_dir = write_tables(tmp_path, postcodes=[{"postcode": "0", "lon": 1.0, "lat": 2.0}])
+    practices = spark.range(60_000).selectExpr("md5(string(id)) AS name", "string(if(id % 3 = 0, 0, id)) AS postcode")
+    by_place = locate(practices, load(spark, data_dir, "postcodes")).groupBy("lon").agg({"name": "max", "*": "count"})
+    assert {row.lon: row["count(1)"] for row in by_place.collect()} == {1.0: 20_000, None: 40_000}
+    assert "skew=true" in plan_of(by_place)
+
+
+def test_one_pair_of_levels_is_read_alone_from_one_scan_of_the_table(spark, warehouse):
+    totals = summaries.hierarchy_totals(load(spark, data_folder("sf0.001"), "prescribing"))
+    assert plan_of(totals).count("prescribing.parquet") == 1
+    summaries.summaries_table(warehouse).replace(totals.where("month = '2016-01-01'"))
+    assert "EqualTo(code_level,all)" in plan_of(summaries.summaries_table(warehouse).read().where("code_level = 'all'"))
+    for file in Path(warehouse.path("summaries")).rglob("part-*"):
+        pairs = [tuple(row.values()) for row in pq.read_table(file, columns=["code_level", "org_level"]).to_pylist()]
+        assert pairs == sorted(pairs)
+
+
+def test_the_verdicts_on_archives_do_not_hold_their_payloads(spark):
+    assert "payload" not in check_monthly_archives(load(spark, data_folder("sf0.001"), "downloads")).columns
+
+
 def test_a_page_is_parsed_once(spark):
     from_pages = contact_details(load(spark, data_folder("sf0.001"), "downloads"))
     assert plan_of(from_pages).count("ArrowEvalPython") == 1

@@ -6,10 +6,12 @@ from pathlib import Path
 
 import pytest
 
-from rxspark.plans.spending import estimates, generics, series, summaries, trends
+from rxspark.plans.spending import estimates, generics, requests, series, summaries, trends
 from rxspark.plans.spending.series import Selection, spending
+from rxspark.sources.literals import literal_table
 from tests.support import (
     DETAILED,
+    FORMATTED,
     data_files,
     data_folder,
     extract_line,
@@ -84,9 +86,55 @@ def test_summary_refresh_rewrites_only_loaded_months_even_after_a_stop(spark, tm
     for _ in range(2):
         summary = summaries.summary_refresh(spark, data_dir, output)
         assert rows(summary, "pct", "items", "refreshed") == [("10Q", 1, False), ("10Q", 7, True)]
+    land(Path(data_dir), f"landing/prescribing/2017_02/{DETAILED}", extract_line("201702", items=8))
+    summary = summaries.summary_refresh(spark, data_dir, output)
+    assert rows(summary, "items", "refreshed") == [(1, False), (7, False), (8, True)]
     assert data_files(f"{output}/section_summary/month=2016-12-01") == december
 
 
+def test_a_check_series_takes_an_anchor(spark, tmp_path):
+    records = [{"bnf_code": "0702", "month": month} for month in (date(2011, 1, 1), date(2011, 2, 1))]
+    found = series.bnf_section_by_all(spark, write_tables(tmp_path, prescribing=records), anchor=date(2016, 1, 1))
+    assert rows(found, "month") == [date(2011, 2, 1)]
+
+
+def test_each_request_has_its_own_drugs_organisations_and_window(spark, tmp_path, warehouse):
+    prescribing = [
+        {"bnf_code": "0101", "practice": "A", "actual_cost": "0.004"},
+        {"bnf_code": "0102", "practice": "A", "actual_cost": "0.001"},
+        {"bnf_code": "0", "practice": "B", "pct": "00U"},
+        {"bnf_code": "0101", "practice": "A", "month": date(2012, 1, 1), "items": 9},
+    ]
+    data_dir, early = write_tables(tmp_path / "in", prescribing=prescribing), date(2016, 12, 1)
+    asked = [
+        ("overlap", ["01", "0101", "01", None], "practice", ["A", "A", None, "a"], JANUARY),
+        ("two rows", [""], "ccg", ["10Q"], JANUARY),
+        ("two rows", ["0"], "ccg", ["00U", "10Q"], JANUARY),
+        ("early", ["0101"], "all", None, early),
+        ("no codes", None, "all", None, JANUARY),
+        ("no anchor", [""], "all", None, None),
+        ("odd type", [""], "region", ["Q1"], JANUARY),
+    ]
+    literal_table(spark, asked, f"label string, {requests.REQUEST_SCHEMA}").write.parquet(str(tmp_path / "asked"))
+    found = requests.spending_requests(spark, data_dir, warehouse.root, str(tmp_path / "asked"))
+    assert rows(found, "label", "org", "items", "actual_cost") == [
+        ("early", "all", 1, "0.00"),
+        ("early", "all", 9, "1.00"),
+        ("overlap", "A", 2, "0.01"),
+        ("two rows", "00U", 1, "1.00"),
+        ("two rows", "10Q", 2, "0.01"),
+    ]
+    unanswered = rows(warehouse.read_report("unanswered_requests"), "label", "problem")
+    assert unanswered == [("no anchor", "no_anchor"), ("odd type", "unknown_org_type")]
+
+
+def test_one_request_takes_all_drugs_and_the_month_loaded_last(spark, tmp_path):
+    log = [{"imported_file": f"/data/prescribing/2017_01/{FORMATTED}"}]
+    data_dir = write_tables(tmp_path, prescribing=[{}, {"bnf_code": "x"}, {"pct": "00U"}], import_log=log)
+    found = requests.spending_requests(spark, data_dir, org_type="ccg", orgs=["10Q"])
+    assert rows(found) == [("ccg", JANUARY, "10Q", JANUARY, 2, "2.00", 2)]
+
+
 def test_prescriber_counts_are_close_on_the_test_tables(spark):
     exact = run_sql(
         """SELECT left(bnf_code, 9) AS chemical, period, sum(items)::BIGINT AS items, count(DISTINCT practice) AS n
