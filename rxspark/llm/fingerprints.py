@@ -44,7 +44,8 @@ def fingerprint(text: Column | str, scale: int = 8, shingle_words: int = 5) -> C
 def as_text(sketch: Column) -> Column:
     """Print a fingerprint as 16 hexadecimal digits per hash or, if it kept none, as '=' and its digest."""
     hashes = F.array_join(F.transform(sketch["hashes"], lambda value: F.lpad(F.hex(value), 16, "0")), "")
-    return F.lower(F.when(F.size(sketch["hashes"]) > 0, hashes).otherwise(F.concat(F.lit("="), F.hex(sketch["digest"]))))
+    digest = F.concat(F.lit("="), F.hex(sketch["digest"]))
+    return F.lower(F.when(F.size(sketch["hashes"]) > 0, hashes).otherwise(digest))
 
 
 def merge(one: Column, other: Column) -> Column:

@@ -94,7 +94,7 @@ def _shingled(rows: DataFrame, *keep: str) -> DataFrame:
 
 
 def _once(value: Column) -> Column:
-    """Compute a value once per row. The optimiser may copy a plain column's expression into every place that uses it."""
+    """Compute a value once per row. The optimiser may copy a plain column's expression to wherever it is used."""
     return F.explode_outer(F.array(value))
 
 
@@ -122,10 +122,11 @@ def _pieces(notices: DataFrame) -> DataFrame:
 
 
 def _suspects(docs: DataFrame, vocabulary: Sequence[int]) -> DataFrame:
-    """Return for each `row` its `doc_id`, its `known` shingles, which templates have too, and the `windows` with any."""
+    """Return for each `row` its `doc_id`, the shingles `known` from templates, and the `windows` with any."""
     is_known = f"shingle IN ({', '.join(f'{value}L' for value in vocabulary)})"
     places = F.expr(f"array_compact(transform(shingles, (shingle, at) -> if({is_known}, at, NULL)))")
-    covering = f"sequence(greatest(at - {WINDOW_SHINGLES - WINDOW_STRIDE}, 0) div {WINDOW_STRIDE}, at div {WINDOW_STRIDE})"
+    overlap = WINDOW_SHINGLES - WINDOW_STRIDE
+    covering = f"sequence(greatest(at - {overlap}, 0) div {WINDOW_STRIDE}, at div {WINDOW_STRIDE})"
     numbers = f"array_distinct(flatten(transform(places, at -> {covering})))"
     window = f"slice(shingles, int(number) * {WINDOW_STRIDE} + 1, {WINDOW_SHINGLES})"
     return (

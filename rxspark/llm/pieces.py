@@ -51,7 +51,8 @@ class PieceModel:
         which = words.indices.to_numpy()
         lengths = np.diff(edges)[which]
         offsets = np.cumulative_sum(lengths, include_initial=True)[np.searchsorted(cuts, text_edges)]
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids[ranges(edges[which], lengths)], mask=texts.is_null())
+        in_order = ids[ranges(edges[which], lengths)]
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), in_order, mask=texts.is_null())
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """Return the text of each list of ids. Bytes that are not valid UTF-8 become U+FFFD."""

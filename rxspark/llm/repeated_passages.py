@@ -30,9 +30,11 @@ from rxspark.llm.words import Words, ranges
 from rxspark.operators.skew import salted_join
 from rxspark.runtime import Scratch
 
-# What a block finds at its shared heads: suffixes to sort, runs to group, and spans that it knows to be repeats.
-_FINDINGS = "kind string, head long, low long, suffix binary, before binary, doc_id long, block long, start int, end int"
 _SPANS = "block long, start int, end int"
+
+# What a block finds at its shared heads: suffixes to sort, runs to group, and spans that it knows to be repeats.
+_FINDINGS = f"kind string, head long, low long, suffix binary, before binary, doc_id long, {_SPANS}"
+
 _PLACE = ("doc_id", "block", "start")
 _SUFFIXES_AT_ONCE = 20_000
 _LAST_ID = 2**63 - 1
@@ -64,7 +66,8 @@ def remove_repeated_passages(
         def find(block, rows, texts, notes):
             anchors = _Anchors(texts, min_words, head_words)
             doc_ids = rows.column(id_at).cast(pa.int64()).fill_null(_LAST_ID).to_numpy()
-            parts = [anchors.suffixes(notes["sortable"].to_numpy()), *anchors.runs(notes["crowded"].to_numpy(), doc_ids)]
+            sortable, crowded = notes["sortable"].to_numpy(), notes["crowded"].to_numpy()
+            parts = [anchors.suffixes(sortable), *anchors.runs(crowded, doc_ids)]
             for part in parts:
                 part["doc_id"] = doc_ids[anchors.owners(part["start"])]
                 part["block"] = np.full(len(part["start"]), block)
@@ -176,8 +179,8 @@ def _sort_and_compare(suffixes: DataFrame, min_words: int, head_words: int) -> D
             edges = (anchors - most)[found], (anchors - least + min_words)[found]
             yield pa.record_batch([blocks[found], *edges], schema=schema)
 
-    array = suffixes.select("head", "suffix", "before", *_PLACE).repartition("head").sortWithinPartitions("head", "suffix")
-    return array.mapInArrow(compare, _SPANS)
+    buckets = suffixes.select("head", "suffix", "before", *_PLACE).repartition("head")
+    return buckets.sortWithinPartitions("head", "suffix").mapInArrow(compare, _SPANS)
 
 
 def _whole_buckets(batches: Batches) -> Iterator[list[tuple]]:

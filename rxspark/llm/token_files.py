@@ -22,7 +22,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,7 +69,7 @@ def write_token_files(
         remaining = slices(batches, "text", min(file_tokens, 4 * _TOKENS_AT_ONCE))
         for number, first in enumerate(remaining):
             name = f"{TaskContext.get().partitionId():08}-{number:06}-{uuid.uuid4().hex[:12]}.pfor"
-            file_system, path = _locate(f"{target}/{name}")
+            file_system, path = files.arrow_path(f"{target}/{name}")
             with file_system.open_output_stream(path) as stream:
                 writer = _Writer(stream, percentile)
                 for batch in chain([first], remaining):
@@ -97,7 +96,7 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a token folder back: `doc_id`, `start` in the whole stream, `n_tokens`, and `ids` as little-endian uint32."""
+    """Read a token folder: `doc_id`, `start` in the whole stream, `n_tokens`, and `ids` as little-endian uint32."""
     source, schema = files.absolute(spark, f"{folder}/tokens"), arrow_schema(_READ)
 
     def read(batches: Batches) -> Batches:
@@ -121,7 +120,7 @@ class TokenFile:
     """One open token file. Reading a range of ids fetches only the blocks that hold it."""
 
     def __init__(self, address: str) -> None:
-        file_system, path = _locate(address)
+        file_system, path = files.arrow_path(address)
         self._file = file_system.open_input_file(path)
         end = self._file.size() - struct.calcsize(_FOOTER)
         if end < 0 or not (footer := self._file.read_at(struct.calcsize(_FOOTER), end)).endswith(_MAGIC):
@@ -227,10 +226,3 @@ class _Writer:
         packed, sizes = patched_frames.pack(ids, self._percentile)
         self._stream.write(packed.tobytes())
         self._block_sizes.append(sizes)
-
-
-def _locate(address: str) -> tuple[FileSystem, str]:
-    """Return Arrow's file system and path for an address as Hadoop prints it."""
-    if address.startswith(("file:", "/")):
-        return LocalFileSystem(), address.removeprefix("file:")
-    return FileSystem.from_uri(address.replace("s3a://", "s3://", 1))

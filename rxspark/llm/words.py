@@ -67,7 +67,7 @@ class Words:
         return scramble((sums[starts + length] - sums[starts]) * inverse_powers[starts])
 
     def shingle_sets(self, length: int) -> list[np.ndarray]:
-        """Return each text's distinct shingle hashes, sorted. Fewer words than `length` make one shingle; none, none."""
+        """Return each text's distinct shingle hashes, sorted. Fewer words than `length`, if any, make one shingle."""
         sizes = np.diff(self.bounds)
         counts = np.where(sizes > 0, np.maximum(sizes - length + 1, 1), 0)
         hashes = self.run_hashes(ranges(self.bounds[:-1], counts), np.repeat(np.minimum(sizes, length), counts))
