@@ -23,7 +23,7 @@ from rxspark.sources.literals import literal_table
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 
-_QUICK_LEVEL, _THOROUGH_LEVEL = 3, 16
+_QUICK_LEVEL, _THOROUGH_LEVEL = 3, 18
 _CLEAR_MARGIN, _CLEAR_BYTES = 0.08, 16
 _CHUNK_BYTES = 1024
 
@@ -88,9 +88,8 @@ class Classifier:
 
     def __init__(self, dictionaries: Mapping[str, bytes], min_margin: float) -> None:
         self._languages, self._min_margin = list(dictionaries), min_margin
-        contents = [*dictionaries.values(), b""][: max(2, len(dictionaries))]
-        self._quick = [_Meter(content, _QUICK_LEVEL) for content in contents]
-        self._thorough = [_Meter(content, _THOROUGH_LEVEL) for content in contents]
+        contents = [*dictionaries.values(), b" "][: max(2, len(dictionaries))]
+        self._meters = [_Meter(contents, level) for level in (_QUICK_LEVEL, _THOROUGH_LEVEL)]
         self._letter = regex.compile(r"\p{L}")
 
     def classify(self, texts: pa.Array) -> list[list]:
@@ -102,8 +101,8 @@ class Classifier:
         return [list(column) for column in zip(*verdicts)]
 
     def _judge(self, text: bytes) -> tuple[str, float, bool]:
-        for meters in (self._quick, self._thorough):
-            sizes = [meter.size(text) for meter in meters]
+        for meter in self._meters:
+            sizes = meter.sizes(text)
             best = int(np.argmin(sizes[: len(self._languages)]))
             runner_up = min(sizes[:best] + sizes[best + 1 :])
             margin = max(0.0, 1 - sizes[best] / runner_up)
@@ -113,17 +112,24 @@ class Classifier:
 
 
 class _Meter:
-    """Measures the compressed size of texts under one dictionary, less what an empty frame takes."""
-
-    def __init__(self, content: bytes, level: int) -> None:
-        dictionary = zstandard.ZstdCompressionDict(_PADDING + content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        dictionary.precompute_compress(level=level)
-        self._compress = zstandard.ZstdCompressor(level, dictionary, write_content_size=False).compress
-        self._overhead = len(self._compress(_PADDING))
-
-    def size(self, text: bytes) -> int:
-        chunks = (text[start : start + _CHUNK_BYTES] for start in range(0, len(text), _CHUNK_BYTES))
-        return max(1, sum(len(self._compress(chunk + _PADDING)) - self._overhead for chunk in chunks))
+    """Measures the compressed size of a text under each dictionary, less what an empty frame takes."""
+
+    def __init__(self, contents: list[bytes], level: int) -> None:
+        # Left to itself, zstandard would tune itself to each dictionary's size and so favour some languages.
+        tuning = zstandard.ZstdCompressionParameters.from_level(
+            level, source_size=_CHUNK_BYTES, dict_size=max(map(len, contents))
+        )
+        self._compressors = []
+        for content in contents:
+            dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            dictionary.precompute_compress(compression_params=tuning)
+            self._compressors.append(zstandard.ZstdCompressor(dict_data=dictionary, compression_params=tuning))
+        self._overhead = len(self._compressors[0].compress(_PADDING))
+
+    def sizes(self, text: bytes) -> list[int]:
+        chunks = [text[start : start + _CHUNK_BYTES] + _PADDING for start in range(0, len(text), _CHUNK_BYTES)]
+        packed = (sum(map(len, map(compressor.compress, chunks))) for compressor in self._compressors)
+        return [max(1, size - self._overhead * len(chunks)) for size in packed]
 
 
 def _fold(texts: pa.Array) -> list[bytes]:

@@ -49,7 +49,7 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     assert rows(corpus_pipeline.run(spark, str(tmp_path))) == rows(encoded)
 
 
-@pytest.mark.parametrize("stage, left", list(zip(dict(corpus_pipeline.STAGES).values(), (1, 3, 3, 2, 3))))
+@pytest.mark.parametrize("stage, left", list(zip(dict(corpus_pipeline.STAGES).values(), (2, 4, 4, 3, 4))))
 def test_a_stage_copes_with_nulls_and_with_an_empty_table(spark, stage, left):
-    assert stage(spark, documents(spark, [(None, None), (1, ""), (2, "word")]), "").count() == left
+    assert stage(spark, documents(spark, [(None, None), (1, ""), (2, "one"), (3, "two")]), "").count() == left
     assert stage(spark, documents(spark, []), "").collect() == []
