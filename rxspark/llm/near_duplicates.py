@@ -11,7 +11,9 @@ the members of a tile, skipping those that it has connected already.
    alone. Nodes of its largest component are not compared with each other. Nodes with a surviving
    partner then meet in a tile for their two shards, so no candidate is left out.
 
-Only step 3 can grow faster than the corpus: when very many documents share a band but are not linked.
+A common passage can crowd a bucket with documents that are otherwise unlike. So before step 3, one count
+of shingles takes out of such buckets the nodes that have too many of their own to be linked with any
+other. What can still grow faster than the corpus is a large group that is nearly, but not quite, linked.
 """
 
 from collections.abc import Iterator
@@ -23,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxspark.llm.batches import annotate, as_bytes, map_groups
+from rxspark.llm.batches import Batches, annotate, as_bytes, map_groups, slices
 from rxspark.llm.minhash import MinHashTest
 from rxspark.llm.words import Words, offsets_of
 from rxspark.operators.components import connected_components
@@ -122,7 +124,8 @@ def _group(
         candidates = scratch.table(with_sets.dropDuplicates(["node"]))
 
         labels = scratch.table(_link_shards(candidates, test, threshold))
-        wanted = _screen(_open_cells(members, labels, cell_nodes, scratch), test)
+        unsettled = _unsettled(members, labels, candidates, threshold, cell_nodes, scratch)
+        wanted = _screen(_cells(unsettled.join(labels.select("node", "signature"), "node")), test)
         tiles = wanted.join(labels.select("node", "label"), "node").join(candidates, "node")
         merged = connected_components(_link_across_shards(tiles, test, threshold)).toDF("label", "component")
 
@@ -189,12 +192,25 @@ def _link_shards(candidates: DataFrame, test: MinHashTest, threshold: float) ->
     return map_groups(tiles, ["follows", "node"], "node long, shard long, signature binary, label long", label)
 
 
-def _open_cells(members: DataFrame, labels: DataFrame, cell_nodes: int, scratch: Scratch) -> DataFrame:
-    """Cut the buckets that are not settled into chunks, and pair the chunks up in cells.
+def _unsettled(
+    members: DataFrame, labels: DataFrame, candidates: DataFrame, threshold: float, cell_nodes: int, scratch: Scratch
+) -> DataFrame:
+    """Return the `_open_buckets`, without the `_loners` of those that are crowded."""
+    labelled = scratch.table(members.select("bucket", "node").join(labels.drop("signature"), "node"))
+    unsettled = _open_buckets(labelled, cell_nodes, scratch)
+    if not (crowd := unsettled.where("loose_chunks > 1")).isEmpty():
+        sets = candidates.join(crowd.select("node").distinct(), "node")
+        hopeful = crowd.join(_loners(sets, threshold), "node", "left_anti")
+        thinned = unsettled.where("loose_chunks = 1").unionByName(hopeful).select(labelled.columns)
+        unsettled = _open_buckets(scratch.table(thinned), cell_nodes, scratch)
+    return unsettled
+
+
+def _open_buckets(labelled: DataFrame, cell_nodes: int, scratch: Scratch) -> DataFrame:
+    """Keep the members of the buckets that are not settled, and say into how many chunks each bucket is cut.
 
-    The nodes outside a bucket's largest component fill its first chunks, and only those meet all others.
+    The nodes of its largest component, `main_label`, fill the `main_chunks`, and the others the `loose_chunks`.
     """
-    labelled = scratch.table(members.select("bucket", "node").join(labels.drop("signature"), "node"))
     spread = [F.min("shard").alias("low"), F.max("shard").alias("high")]
     buckets = (
         labelled.groupBy("bucket", "label")
@@ -214,15 +230,41 @@ def _open_cells(members: DataFrame, labels: DataFrame, cell_nodes: int, scratch:
             f"ceil((size - largest.size) / {cell_nodes}) AS loose_chunks",
         )
     )
+    return scratch.table(salted_join(labelled, scratch.table(buckets), "bucket", "size"))
+
+
+def _loners(sets: DataFrame, threshold: float) -> DataFrame:
+    """Return the nodes of which less than `threshold` is found in all the other `sets` together."""
+
+    def one_by_one(batches: Batches) -> Batches:
+        for batch in slices(batches, "shingles"):
+            packed = batch["shingles"].to_pylist()
+            sizes = np.array([len(shingles) // 8 for shingles in packed])
+            owners = {"node": batch["node"].to_numpy().repeat(sizes), "size": sizes.repeat(sizes)}
+            yield pa.record_batch({**owners, "shingle": np.frombuffer(b"".join(packed), np.int64)})
+
+    return (
+        sets.select("node", "shingles")
+        .mapInArrow(one_by_one, "node long, size long, shingle long")
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), F.min("node").alias("node"), F.min("size").alias("size"))
+        .where("holders = 1")
+        .groupBy("node", "size")
+        .agg(F.count("*").alias("own"))
+        .where(F.col("size") - F.col("own") < F.floor(threshold * F.col("size")))
+        .select("node")
+    )
+
+
+def _cells(members: DataFrame) -> DataFrame:
+    """Pair up the chunks of open buckets in cells. Loose chunks come first, and only they meet all others."""
     is_main, draw = F.col("label") == F.col("main_label"), F.xxhash64("node", "bucket")
     chunk = F.when(is_main, F.col("loose_chunks") + F.pmod(draw, "main_chunks")).otherwise(F.pmod(draw, "loose_chunks"))
     partners = F.col("loose_chunks") + F.when(is_main, 0).otherwise(F.col("main_chunks"))
     cell = F.xxhash64("bucket", F.least("chunk", "partner"), F.greatest("chunk", "partner"))
     side = F.when(F.col("chunk") == F.col("partner"), F.col("node")).otherwise(F.col("chunk"))
     return (
-        salted_join(labelled, scratch.table(buckets), "bucket", "size")
-        .join(labels.select("node", "signature"), "node")
-        .withColumn("chunk", chunk)
+        members.withColumn("chunk", chunk)
         .withColumn("partner", F.explode(F.sequence(F.lit(0).cast("long"), partners - 1)))
         .select(cell.alias("cell"), side.alias("side"), "node", "label", "shard", "signature")
     )

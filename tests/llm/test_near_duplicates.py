@@ -4,8 +4,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from rxspark.llm import near_duplicates
 from rxspark.llm.minhash import MinHashTest, band_miss, posterior_at_least
 from rxspark.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from rxspark.sources.literals import literal_table
 from tests.llm.support import ODD_TEXTS, documents, prose, split, with_clashes
 from tests.support import rows
 
@@ -22,13 +24,14 @@ def components(texts, length=5):
 
 
 def tangled_corpus():
-    """Variants on both sides of the threshold, a long chain, many copies, and a passage that links nobody."""
+    """Variants on both sides of the threshold, a long chain, many copies, and a passage that alone links nobody."""
     draw, base, chain, passage = random.Random(0), prose("base", 120), prose("chain", 700), prose("passage", 60)
     texts = [chain[start : start + 100] for start in range(0, 600, 10)]
     for _ in range(150):
         changed = set(draw.sample(range(120), draw.randrange(1, 5)))
         texts.append([f"x{draw.random()}" if at in changed else word for at, word in enumerate(base)])
-    texts += [passage + prose(n, 12) for n in range(60)] + [prose("copy", 30)] * 140
+    texts += [passage + prose(n // 2, 10 + n // 4) + ["end"] * (n % 6 == 0) for n in range(100)]
+    texts += [prose("copy", 30)] * 140
     texts = [" ".join(words) for words in texts] + ODD_TEXTS * 2
     draw.shuffle(texts)
     return texts
@@ -69,6 +72,12 @@ def test_odd_ids_and_columns(spark):
     assert left == [(None, "b"), (5, "a"), (6, "c"), (7, None), (8, None)]
 
 
+def test_only_nodes_with_too_many_shingles_of_their_own_are_loners(spark):
+    sets = [np.array([*range(80), *range(1000 * own, 1001 * own)]).tobytes() for own in (0, 20, 22, 500)]
+    table = literal_table(spark, list(enumerate(sets)), "node long, shingles binary")
+    assert rows(near_duplicates._loners(table, 0.8), "node") == [2, 3]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert find_near_duplicates(documents(spark, [])).collect() == []
 
