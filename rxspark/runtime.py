@@ -86,7 +86,8 @@ class Scratch:
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once, into a checkpoint that outlives the block."""
         with session_settings(self._spark, _STEP_SETTINGS):
-            return checkpoint(rows)
+            # A DataFrame settles whether its shuffle files are freed when it is made, so a new one is made here.
+            return checkpoint(rows.select("*"))
 
 
 @contextmanager
