@@ -69,6 +69,8 @@ def import_landed(data_dir: str, warehouse: Warehouse, dimensions: bool = False)
 
 def publish_figures(data_dir: str, warehouse: Warehouse) -> DataFrame:
     """Do the second half of the update, and return the headline figures."""
+    # Newly loaded months get their versions first, so that both refreshes note the same ones.
+    prescribing_table(warehouse).versions()
     summary, measures, series = concurrently(
         warehouse.spark,
         lambda: _publish_summaries(warehouse),

@@ -25,7 +25,7 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Where what has been replaced is kept, beside what took its place. Spark's readers do not look there.
+# Where what has been replaced is kept, beside its table. Spark's readers do not look there.
 REPLACED = ".replaced"
 
 
@@ -89,17 +89,18 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-def set_aside(spark: SparkSession, path: str) -> str:
-    """Move a file or folder into `REPLACED`, from where it can be brought back, and return its new name."""
-    parent, _, name = absolute(spark, path).rpartition("/")
-    kept = f"{parent}/{REPLACED}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}-{name}"
-    rename(spark, path, kept)
+def set_aside(spark: SparkSession, table: str, part: str = "") -> str:
+    """Move a table, or one `part` of it, into `REPLACED`, from where it can be brought back. Returns its new name."""
+    parent, _, name = absolute(spark, table).rpartition("/")
+    kept = f"{parent}/{REPLACED}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}-{name}/{part}"
+    rename(spark, f"{table}/{part}", kept)
     return kept
 
 
-def swap_in(spark: SparkSession, draft: str, path: str) -> None:
-    """Put a finished draft at `path`, setting aside what is there."""
-    kept = set_aside(spark, path) if exists(spark, path) else None
+def swap_in(spark: SparkSession, draft: str, table: str, part: str = "") -> None:
+    """Make a finished draft a table, or one `part` of it, setting aside what is there."""
+    path = f"{table}/{part}"
+    kept = set_aside(spark, table, part) if exists(spark, path) else None
     try:
         rename(spark, draft, path)
     except Exception:

@@ -100,7 +100,7 @@ class StoredTable:
         kept = {folder for value, folder in stored.items() if value not in set(map(str, replacing))}
         for name in list(files.children(self.spark, staging)):
             if (target := f"{self.path}/{name}") not in kept:
-                files.swap_in(self.spark, f"{staging}/{name}", target)
+                files.swap_in(self.spark, f"{staging}/{name}", self.path, name)
                 continue
             for file in list(files.children(self.spark, f"{staging}/{name}")):
                 files.rename(self.spark, f"{staging}/{name}/{file}", f"{target}/{file}")
@@ -117,7 +117,7 @@ class StoredTable:
         # Every write names its files anew, so an old name marks a partition that got no rows.
         for folder, name in witnesses.items():
             if name and files.exists(self.spark, f"{folder}/{name}"):
-                files.set_aside(self.spark, folder)
+                files.set_aside(self.spark, self.path, folder.rpartition("/")[2])
 
     def partitions(self) -> dict[str, str]:
         """Return the folder for each value, as text, of the first partition column."""
@@ -288,7 +288,7 @@ class AccruingTable:
         stored.append(rows.withColumn("bucket", F.lit(_PENDING_BUCKET)))
         if pending := self._pending_folder():
             n_files, size = files.measure(stored.spark, pending)
-            if n_files > MAX_PENDING_FILES or size > MAX_PENDING_SHARE * self._stored_bytes():
+            if n_files > MAX_PENDING_FILES or size > MAX_PENDING_SHARE * files.measure(stored.spark, stored.path)[1]:
                 self.table.update(self.settle)
 
     def update(self, change: Change) -> None:
@@ -301,10 +301,6 @@ class AccruingTable:
     def _pending_folder(self) -> str | None:
         return self.table.stored.partitions().get(str(_PENDING_BUCKET))
 
-    def _stored_bytes(self) -> int:
-        stored = self.table.stored
-        return sum(files.measure(stored.spark, folder)[1] for folder in stored.partitions().values())
-
 
 class Warehouse:
     """The folder that jobs write their tables, exports and reports to.
