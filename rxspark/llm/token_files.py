@@ -13,6 +13,7 @@ Tasks open the files through Arrow, so the folder may be on a shared mount, HDFS
 """
 
 import json
+import os
 import struct
 import uuid
 from collections.abc import Iterator
@@ -65,6 +66,8 @@ def write_token_files(
 
     def write(batches: Batches) -> Iterator[tuple]:
         if "encoder" not in shared.value:
+            # A task has one core, on which the library's own threads would only wait for each other.
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"
             shared.value["encoder"] = Encoder(shared.value["definition"])
         remaining = slices(batches, "text", min(file_tokens, 4 * _TOKENS_AT_ONCE))
         for number, first in enumerate(remaining):
