@@ -14,9 +14,10 @@ Tasks open the files through Arrow, so the folder may be on a shared mount, HDFS
 
 import json
 import os
+import re
 import struct
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -43,6 +44,9 @@ _FILES = "file string, n_documents long, n_tokens long, n_bytes long"
 _READ = "doc_id long, start long, n_tokens long, ids binary"
 _TOKENS_AT_ONCE = 1 << 20
 
+# The ids of some texts end to end, and the number that each has.
+Encoded = tuple[np.ndarray, np.ndarray]
+
 
 def write_token_files(
     docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, file_tokens: int = 1 << 24, percentile: float = 90
@@ -152,11 +156,15 @@ class Encoder:
     """Encodes texts with the tokenizers library, without special tokens, truncation or padding.
 
     A tokenizer that drops white space gives a text the ids of its words, one after another. Each
-    distinct word is then encoded only once, and up to `cache_words` short words are remembered.
+    distinct word is then encoded only once, and up to `cache_words` short words are remembered. If
+    the tokenizer also ignores case and splits off punctuation, 'Word,' shares its entry with 'word'.
     """
 
     _LONGEST_CACHED = 64
     _PROBES = ("one two", " One,\ttwo's\r\n\n3 4 ", "e \u0301\x0b! !\x0c\u03a3")
+    _CLOSERS = ".,;:!?"
+    # Latin letters and then closing punctuation. İ is left out, as its lower case ends in a combining mark.
+    _PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-įı-ɏ]+[{_CLOSERS}]*$"
 
     def __init__(self, definition: str, cache_words: int = 800_000) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
@@ -168,20 +176,33 @@ class Encoder:
         self._by_word = all(
             self._encode([text]) == [b"".join(self._encode(text.split()))] for text in (*self._PROBES, *added)
         )
+        samples = pa.array([f"{stem}{closer}" for stem in ("Word", "CAFé", "I") for closer in (*self._CLOSERS, "?!.")])
+        whole, cut = (b"".join(self._encode(some.to_pylist())) for some in (samples, self._stems_and_closers(samples)))
+        self._by_stem = whole == cut and not any(re.match(self._PLAIN_WORD, token) for token in added)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> Encoded:
         """Return the ids of all texts end to end, and the number that each has."""
         if not self._by_word:
-            encoded = self._encode(texts.to_pylist())
-            return np.frombuffer(b"".join(encoded), "<u4"), np.array([len(ids) // 4 for ids in encoded])
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        encoded, which = self._encode_words(words.dictionary.to_numpy(zero_copy_only=False)), words.indices.to_numpy()
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        ids = np.frombuffer(b"".join(encoded), "<u4")[ranges((np.cumsum(lengths) - lengths)[which], lengths[which])]
-        return ids, np.diff(np.cumulative_sum(lengths[which], include_initial=True)[split.offsets.to_numpy()])
-
-    def _encode_words(self, words: np.ndarray) -> list[bytes]:
+            return _joined(self._encode(texts.to_pylist()))
+        words = pc.ascii_split_whitespace(texts)
+        ids, counts = _once_each(words.flatten(), self._encode_by_stem if self._by_stem else self._encode_cached)
+        return ids, np.diff(np.cumulative_sum(counts, include_initial=True)[words.offsets.to_numpy()])
+
+    def _encode_by_stem(self, words: pa.Array) -> Encoded:
+        ids, counts = _once_each(self._stems_and_closers(words), self._encode_cached)
+        return ids, counts[::2] + counts[1::2]
+
+    def _stems_and_closers(self, words: pa.Array) -> pa.Array:
+        """Cut each plain word into its letters, in lower case, and the rest; any other into itself and nothing."""
+        is_plain = pc.match_substring_regex(words, self._PLAIN_WORD).to_numpy(zero_copy_only=False)
+        whole, trimmed = (pc.binary_length(some).to_numpy() for some in (words, pc.ascii_rtrim(words, self._CLOSERS)))
+        stems = np.where(is_plain, trimmed, whole)
+        cuts = np.cumulative_sum(np.column_stack([stems, whole - stems]).ravel(), dtype=np.int32, include_initial=True)
+        parts = pa.Array.from_buffers(pa.string(), len(cuts) - 1, [None, pa.py_buffer(cuts), words.buffers()[2]])
+        return pc.if_else(is_plain.repeat(2), pc.ascii_lower(parts), parts)
+
+    def _encode_cached(self, distinct: pa.Array) -> Encoded:
+        words = distinct.to_numpy(zero_copy_only=False)
         encoded = list(map(self._known.get, words))
         missing = [at for at, ids in enumerate(encoded) if ids is None]
         if len(self._known) + len(missing) > self._cache_words:
@@ -192,7 +213,7 @@ class Encoder:
             encoded[at] = ids
             if len(word) <= self._LONGEST_CACHED and len(self._known) < self._cache_words:
                 self._known[word] = ids
-        return encoded
+        return _joined(encoded)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         lots = (texts[start : start + 256] for start in range(0, len(texts), 256))
@@ -200,6 +221,18 @@ class Encoder:
         return [struct.pack(f"<{len(ids)}I", *ids) for ids in found]
 
 
+def _joined(packed: list[bytes]) -> Encoded:
+    return np.frombuffer(b"".join(packed), "<u4"), np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+
+
+def _once_each(texts: pa.Array, encode: Callable[[pa.Array], Encoded]) -> Encoded:
+    """Encode texts by encoding only the distinct ones."""
+    coded = texts.dictionary_encode()
+    (ids, counts), which = encode(coded.dictionary), coded.indices.to_numpy()
+    starts, counts = (np.cumsum(counts) - counts).take(which), counts.take(which)
+    return ids.take(ranges(starts, counts)), counts
+
+
 class _Writer:
     """Streams ids into a token file, holding back only its index and a block that is not full yet."""
 

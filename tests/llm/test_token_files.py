@@ -63,6 +63,14 @@ def test_remembering_words_changes_no_id(encoders, texts):
     assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
 
 
+def test_sharing_entries_between_forms_of_a_word_changes_no_id(encoders):
+    encoder, plain = encoders
+    letters = [chr(code) for code in (*range(0x21, 0x370), *range(0x950, 0x960))]
+    texts = [f"{letter}. J{letter}, {letter}I?! A{letter}a <|ENDOFTEXT|>." for letter in letters]
+    expected = [token for one in plain.encode_batch(texts, add_special_tokens=False) for token in one.ids]
+    assert encoder.encode(pa.array(texts))[0].tolist() == expected
+
+
 def test_files_hold_all_ids_in_order_and_can_be_read_from_anywhere(spark, tmp_path, like_a_cluster, vocabulary):
     texts = [" ".join(prose(n, n * 3)) for n in range(60)] + ODD_TEXTS + [" ".join(prose("book", 200_000, 999))]
     folder, expected = str(tmp_path / "a folder [1]"), plain_ids(vocabulary, texts)
