@@ -61,9 +61,14 @@ class Steps:
     after: Sequence[Callable[[], object]] = ()
 
 
-def load_feeds(spark: SparkSession, data_dir: str) -> list[Feed]:
-    """Return the feed of every importer that has rows in a data folder."""
-    feeds = []
+def load_feeds(
+    spark: SparkSession, data_dir: str, landing: str | None = None, where: Column | bool = True
+) -> list[Feed]:
+    """Return the feed of every importer that has rows in a data folder.
+
+    Files are read from `landing`, by default the folder's own landing zone, if their `path` meets `where`.
+    """
+    feeds, landing = [], landing or landing_in(spark, data_dir)
     period = F.expr("coalesce(nullif(regexp_replace(folder, '[^0-9]', ''), ''), '000000')")
     for name, (table, file_name) in TABLE_FEEDS.items():
         importer, rows = IMPORTERS[name], load_or_empty(spark, data_dir, table)
@@ -72,7 +77,7 @@ def load_feeds(spark: SparkSession, data_dir: str) -> list[Feed]:
         path = F.format_string(f"{paths.LANDING_ROOT}{importer.source_id}/%s/{file_name}", "folder", period)
         feeds.append(Feed(importer, rows, path))
     for importer in map(IMPORTERS.get, LINE_FEEDS):
-        lines = read_lines(spark, landing_in(spark, data_dir), importer.source_id, importer.matches("path"))
+        lines = read_lines(spark, landing, importer.source_id, importer.matches("path") & where)
         rows = lines.where(is_data_line()).withColumn("folder", paths.folder("path"))
         feeds.append(Feed(importer, rows, F.col("path")))
     return feeds

@@ -1,5 +1,6 @@
 """A small but complete warehouse to develop against, built from the last archived delivery of each importer."""
 
+from collections.abc import Iterator, Mapping
 from dataclasses import replace
 from functools import reduce
 
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from rxspark.functions import paths
 from rxspark.functions.amounts import MONEY_TOTAL, sums
 from rxspark.plans.ingest.archive import archive_restore
-from rxspark.plans.ingest.deliveries import import_feeds, load_feeds, raw_table
+from rxspark.plans.ingest.deliveries import Feed, import_feeds, load_feeds, raw_table
+from rxspark.plans.ingest.dimension_files import LAYOUTS, read_records
 from rxspark.plans.ingest.ledger import append_to_log, log_table
 from rxspark.plans.ingest.prescribing import log_entries, prescribing_table, with_ids
 from rxspark.plans.spending.summaries import LEVEL_PAIRS, hierarchy_totals, summaries_table
@@ -17,6 +19,7 @@ from rxspark.runtime import checkpoint, concurrently
 from rxspark.sources import files
 from rxspark.sources.extracts import parse_extracts, rejects
 from rxspark.sources.importers import IMPORTERS
+from rxspark.sources.landing import source_tree
 from rxspark.sources.literals import literal_table
 from rxspark.sources.storage import Warehouse
 
@@ -26,9 +29,10 @@ _CONTENTS_SCHEMA = f"kind string, name string, folder string, row_count bigint,
 def sandbox_setup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build a development warehouse from nothing, out of the folder that each importer archived last.
 
-    `data_dir` lists the archive and holds its deliveries. `output_dir` must be new or an earlier
-    sandbox. Invalid prescribing lines go to `quarantine/extract_rows`, and importers without an archived
-    object or with an empty delivery to the report `sandbox_gaps`.
+    `data_dir` has the tree `archive`, or else lists the archive and holds its deliveries as tables.
+    `output_dir` must be new or an earlier sandbox. Invalid prescribing lines go to
+    `quarantine/extract_rows`, and importers without an archived object or with an empty delivery to the
+    report `sandbox_gaps`.
 
     Returns the `row_count` of each stored 'delivery' (named by its pattern), of the 'fact' rows that were
     'loaded' or 'invalid', and of each 'summary', with the `actual_cost` where there is one.
@@ -37,7 +41,7 @@ def sandbox_setup(spark: SparkSession, data_dir: str, output_dir: str | None = N
     choices = archive_restore(spark, data_dir, warehouse.root)
     chosen = dict(choices.select("pattern", paths.folder("object_name")).collect())
     is_chosen = {importer.pattern: F.col("folder") == chosen.get(importer.pattern) for importer in IMPORTERS.values()}
-    feeds = {feed.importer.pattern: feed for feed in load_feeds(spark, data_dir)}
+    feeds = {feed.importer.pattern: feed for feed in _archived_feeds(spark, data_dir, chosen)}
     import_feeds([replace(feed, rows=feed.rows.where(is_chosen[name])) for name, feed in feeds.items()], warehouse)
     delivered = {name: raw_table(feed, warehouse).read().where(is_chosen[name]) for name, feed in feeds.items()}
 
@@ -64,6 +68,19 @@ def sandbox_setup(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return contents
 
 
+def _archived_feeds(spark: SparkSession, data_dir: str, chosen: Mapping[str, str]) -> Iterator[Feed]:
+    """Yield each importer's feed: from the `chosen` folders of the archive tree if there is one, else from tables."""
+    archive, folder = f"{data_dir}/archive", paths.folder("path")
+    is_tree = files.exists(spark, archive)
+    for feed in load_feeds(spark, data_dir, archive if is_tree else None, folder.isin(list(chosen.values()))):
+        importer = feed.importer
+        if is_tree and importer.name in LAYOUTS and importer.pattern in chosen:
+            wanted = importer.matches("path") & (folder == chosen[importer.pattern])
+            records = read_records(source_tree(spark, archive, importer.source_id), wanted, LAYOUTS[importer.name])
+            feed = Feed(importer, records.withColumn("folder", folder), F.col("path"))
+        yield feed
+
+
 def _claim(warehouse: Warehouse) -> Warehouse:
     """Mark a folder as a sandbox. One that holds anything else is refused, as its tables would be replaced."""
     marker = warehouse.path("_sandbox")

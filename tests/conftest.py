@@ -15,6 +15,7 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         # The tests write thousands of tiny files, and can do without a checksum file for each.
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.sql.codegen.cache.maxEntries": "2000",
     }
     session = get_session("rxspark tests", settings)

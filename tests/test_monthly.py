@@ -168,3 +168,11 @@ def test_a_sandbox_holds_only_the_deliveries_archived_last(spark, tmp_path, ware
     assert log.count() == 3 and last_loaded_month(log) == JANUARY
     with pytest.raises(FileExistsError):
         sandbox_setup(spark, data_dir, data_dir)
+
+
+def test_a_sandbox_needs_nothing_but_an_archive_tree(spark, tmp_path, warehouse):
+    land(tmp_path, f"in/archive/prescribing/2017_01/{DETAILED}", extract_line("201701"))
+    land(tmp_path, "in/archive/adqs/2016_01/adqs_1.csv", "1,01,0.5", "2,02,1")
+    found = sandbox_setup(spark, str(tmp_path / "in"), warehouse.root).where("kind != 'summary' AND row_count > 0")
+    assert rows(found, "name", "row_count") == [(f".*{DETAILED}", 1), ("adqs_.*csv", 2), ("loaded", 1)]
+    assert "/data/adqs/2016_01/adqs_1.csv" in rows(log_table(warehouse).read(), "imported_file")
