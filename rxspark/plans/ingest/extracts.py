@@ -68,7 +68,7 @@ def load_extracts(lines: DataFrame, warehouse: Warehouse, strict: bool = False)
 
         def put_in_place(valid: str, target: StoredTable) -> None:
             if files.exists(spark, draft := f"{folder}/lines/valid={valid}"):
-                files.swap_in(spark, draft, target.path)
+                files.replace_with(spark, draft, target.path)
             else:
                 target.replace(empty(spark, target.schema))
 

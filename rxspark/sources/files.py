@@ -109,12 +109,38 @@ def swap_in(spark: SparkSession, draft: str, table: str, part: str = "") -> None
         raise
 
 
+def replace_with(spark: SparkSession, draft: str, table: str) -> None:
+    """Make a finished draft a table. While neither is in place, a note names the draft for `recover`."""
+    if not exists(spark, table):
+        rename(spark, draft, table)
+        return
+    write_note(spark, note := _draft_note(spark, table), absolute(spark, draft))
+    swap_in(spark, draft, table)
+    file_system, written = hadoop_path(spark, note)
+    file_system.delete(written, False)
+
+
+def recover(spark: SparkSession, table: str) -> bool:
+    """Tell whether a table exists, after finishing any replacement that died between its two renames."""
+    if exists(spark, table):
+        return True
+    draft = read_note(spark, _draft_note(spark, table))
+    if is_waiting := bool(draft) and exists(spark, draft):
+        rename(spark, draft, table)
+    return is_waiting
+
+
+def _draft_note(spark: SparkSession, table: str) -> str:
+    parent, _, name = absolute(spark, table).rpartition("/")
+    return f"{parent}/.{name}.next"
+
+
 @contextmanager
 def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield the name of a draft to write, which takes the place of `path` only if the block succeeds."""
     with temporary_folder(spark, absolute(spark, path).rpartition("/")[0]) as folder:
         yield f"{folder}/draft"
-        swap_in(spark, f"{folder}/draft", path)
+        replace_with(spark, f"{folder}/draft", path)
 
 
 def read_note(spark: SparkSession, path: str) -> str:

@@ -64,8 +64,8 @@ class StoredTable:
     rebalance: bool = True
 
     def exists(self) -> bool:
-        """Tell whether the table has ever been written."""
-        return files.exists(self.spark, self.path)
+        """Tell whether the table has ever been written. A replacement that died halfway is finished first."""
+        return files.recover(self.spark, self.path)
 
     def read(self) -> DataFrame:
         """Read the table as it is now. A table that does not exist yet is empty."""
@@ -85,6 +85,7 @@ class StoredTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, keeping duplicates."""
+        files.recover(self.spark, self.path)
         self._writer(rows).mode("append").parquet(self.path)
 
     def append_once(self, rows: Callable[[], DataFrame], staging: str, replacing: Collection = ()) -> None:
@@ -121,6 +122,7 @@ class StoredTable:
 
     def partitions(self) -> dict[str, str]:
         """Return the folder for each value, as text, of the first partition column."""
+        files.recover(self.spark, self.path)
         start, names = f"{self.partition_by[0]}=", list(files.children(self.spark, self.path))
         if not all(name.startswith(start) for name in names):
             raise ValueError(f"{self.path} is not partitioned by {self.partition_by[0]}; start a new warehouse from it")

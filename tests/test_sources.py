@@ -153,6 +153,21 @@ def test_a_failed_replace_leaves_the_last_good_table_and_no_draft(spark, warehou
     assert rows(spark.read.parquet(str(earlier)), "id") == [0, 1, 2, 3, 4]
 
 
+@pytest.mark.parametrize("write", ["create", "append", "replace_partitions"])
+def test_a_replacement_that_died_between_its_renames_is_finished_by_the_next_write(spark, tmp_path, warehouse, write):
+    table = warehouse.table("t", "code string, n int", partition_by=["code"])
+    table.create(literal_table(spark, [("old", 0)], table.schema))
+    literal_table(spark, [("a", 1)], table.schema).write.partitionBy("code").parquet(str(tmp_path / "draft"))
+    with stopped_at("rxspark.sources.files.set_aside", after=True):
+        files.replace_with(spark, str(tmp_path / "draft"), table.path)
+    assert not Path(table.path).exists()
+    getattr(table, write)(literal_table(spark, [("b", 2)], table.schema))
+    assert rows(table.read()) == ([("a", 1)] if write == "create" else [("a", 1), ("b", 2)])
+
+    Path(table.path).rename(tmp_path / "taken away")
+    assert not table.exists()
+
+
 def test_a_staged_append_happens_once_wherever_it_stops(spark, tmp_path, warehouse):
     table = warehouse.table("t", "code string, n int", partition_by=["code"])
     table.create(literal_table(spark, [("a", 0), ("b", 0)], table.schema))
