@@ -12,7 +12,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import get_args
 
 from pyspark.sql import DataFrame
@@ -23,6 +23,8 @@ from rxspark.session import get_session
 
 Job = Callable[..., DataFrame]
 
+DESCRIPTION = "Load, summarise and check monthly prescribing data."
+
 _LEADING_PARAMETERS = {("spark", "data_dir"), ("spark", "jdbc_url"), ("spark", "json_log")}
 
 # The rows of a check's result that are failures.
@@ -82,27 +84,32 @@ _OPTION_TYPES = {
 }
 
 
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """Find a module's entry points: public functions of a session and an input location, but for `load_*` helpers."""
+    found = {}
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        is_own = function.__module__ == module.__name__ and not name.startswith(("_", "load_"))
+        if is_own and tuple(inspect.signature(function).parameters)[:2] in _LEADING_PARAMETERS:
+            found[name] = function
+    return found
+
+
 def jobs() -> dict[str, Job]:
-    """Find the entry points: public functions of a session and an input location, but for the `load_*` helpers."""
+    """Find the entry points of all batch and streaming jobs."""
     found = {}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-                is_own = function.__module__ == module.name and not name.startswith(("_", "load_"))
-                if is_own and tuple(inspect.signature(function).parameters)[:2] in _LEADING_PARAMETERS:
-                    found[name] = function
+            found |= jobs_of(importlib.import_module(module.name))
     return found
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """Return a parser with a subcommand for each job."""
-    parser = argparse.ArgumentParser(
-        prog="rxspark", description="Load, summarise and check monthly prescribing data.", fromfile_prefix_chars="@"
-    )
+def build_parser(offered: Mapping[str, Job] | None = None, description: str = DESCRIPTION) -> argparse.ArgumentParser:
+    """Return a parser with a subcommand for each job that is `offered`, by default for all `jobs`."""
+    parser = argparse.ArgumentParser(prog="rxspark", description=description, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(metavar="job", required=True)
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         purpose = inspect.getdoc(job)
-        command = commands.add_parser(name, help=purpose.partition("\n")[0], description=purpose)
+        command = commands.add_parser(name, help=purpose.partition("\n")[0].replace("%", "%%"), description=purpose)
         command.set_defaults(job=job)
         command.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")
         for parameter in inspect.signature(job).parameters.values():
@@ -121,10 +128,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> int:
     """Run one job, save its result or show the first rows, and return the exit code."""
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    options = vars(build_parser().parse_args(arguments))
+    options = vars((parser or build_parser()).parse_args(arguments))
     job, target = options.pop("job"), options.pop("save")
     logger, refusals = logging.getLogger("rxspark"), _Refusals()
     logger.addHandler(refusals)

@@ -21,6 +21,16 @@ def test_help_names_every_job(capsys):
     assert "monthly_update" in shown and all(name in shown for name in cli.jobs())
 
 
+def test_other_jobs_can_be_offered_and_may_speak_of_percentages():
+    def half(spark, data_dir: str, seed: int = 0):
+        """Keep 50% of the rows."""
+
+    parser = cli.build_parser({"half": half}, "Thin out tables.")
+    assert "Keep 50% of the rows." in parser.format_help() and "monthly_update" not in parser.format_help()
+    options = parser.parse_args(["half", "--data-dir", "data", "--seed", "3"])
+    assert vars(options) == {"job": half, "save": None, "data_dir": "data", "seed": 3}
+
+
 def test_a_job_needs_its_data_folder():
     with pytest.raises(SystemExit):
         cli.main(["pending_files"])
