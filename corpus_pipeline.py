@@ -5,9 +5,12 @@ last return the columns of `documents`. An empty table passes through every stag
 than those are dropped.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxspark import cli
 from rxspark.llm.corpus import DOCUMENT_COLUMNS, load_documents
 from rxspark.llm.language import has_letter, identify_language, train_dictionaries
 from rxspark.llm.mixing import mix_sources, repeat_copies
@@ -16,6 +19,8 @@ from rxspark.llm.pieces import encode_pieces
 from rxspark.llm.queries import MIX, standard_piece_model
 from rxspark.llm.repeated_passages import remove_repeated_passages
 from rxspark.runtime import Scratch, scratch_dir
+from rxspark.sources import files
+from rxspark.sources.tables import location
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,16 +76,50 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, stages_dir: str | None = None) -> DataFrame:
     """Run the stages over a data folder's `documents`, writing each result as Parquet for the next to read.
 
     The last result is written to `output_dir`, by default a new folder in the shared one, and returned.
+    The others are removed, unless `stages_dir` is given to keep them in. A run that was stopped then
+    goes on after the last stage that it finished.
     """
     *cleaning, (_, encode) = STAGES
     docs, target = load_documents(spark, sf_dir), output_dir or scratch_dir(spark)
+    if files.exists(spark, target):
+        raise FileExistsError(f"{target} exists already")
     with Scratch(spark) as scratch:
-        for _, stage in cleaning:
-            docs = scratch.table(stage(spark, docs, sf_dir))
-        encoded = encode(spark, docs, sf_dir)
-        encoded.write.parquet(target)
-    return spark.read.schema(encoded.schema).parquet(target)
+        if stages_dir:
+            docs = _resume(cleaning, docs, sf_dir, stages_dir)
+        else:
+            for _, stage in cleaning:
+                docs = scratch.table(stage(spark, docs, sf_dir))
+        return _store(encode(spark, docs, sf_dir), target)
+
+
+def _resume(stages: list, docs: DataFrame, sf_dir: str, stages_dir: str) -> DataFrame:
+    """Run the stages after the last one whose result is in `stages_dir`, which must stem from the same input."""
+    spark, note = docs.sparkSession, f"{stages_dir}/_input"
+    table = files.absolute(spark, location(sf_dir, "documents"))
+    n_files, n_bytes = files.measure(spark, table)
+    origin = f"{table} ({n_files} files, {n_bytes} bytes)"
+    if not (noted := files.read_note(spark, note)):
+        files.write_note(spark, note, origin)
+    elif noted != origin:
+        raise ValueError(f"{stages_dir} holds the stages of {noted}, not of {origin}")
+    done = max((n for n, (name, _) in enumerate(stages, 1) if files.exists(spark, f"{stages_dir}/{name}")), default=0)
+    if done:
+        docs = spark.read.parquet(files.literal_path(f"{stages_dir}/{stages[done - 1][0]}"))
+    for name, stage in stages[done:]:
+        docs = _store(stage(spark, docs, sf_dir), f"{stages_dir}/{name}")
+    return docs
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    """Write a table that appears only when it is complete, and return it as stored."""
+    with files.replacing(rows.sparkSession, folder) as draft:
+        rows.write.parquet(draft, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(files.literal_path(folder))
+
+
+if __name__ == "__main__":
+    sys.exit(cli.main(parser=cli.build_parser({"run": run}, "Turn raw documents into a training corpus.")))

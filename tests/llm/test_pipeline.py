@@ -49,6 +49,33 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     assert rows(corpus_pipeline.run(spark, str(tmp_path))) == rows(encoded)
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    started, broken = [], {2}
+
+    def dropping(doc_id):
+        def stage(spark, docs, sf_dir):
+            started.append(doc_id)
+            return docs.where("raise_error('on purpose') IS NULL" if doc_id in broken else f"doc_id != {doc_id}")
+
+        return f"without_{doc_id}", stage
+
+    def run(data, output):
+        return corpus_pipeline.run(spark, f"{tmp_path}/{data}", f"{tmp_path}/{output}", f"{tmp_path}/stages")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(doc_id) for doc_id in range(4)])
+    for data in ("data", "other"):
+        documents(spark, list("abcdef")).write.parquet(f"{tmp_path}/{data}/documents.parquet")
+    with pytest.raises(Exception, match="on purpose"):
+        run("data", "corpus")
+    broken.clear()
+    assert rows(run("data", "corpus"), "doc_id") == [4, 5]
+    assert started == [0, 1, 2, 2, 3]
+    with pytest.raises(FileExistsError):
+        run("data", "corpus")
+    with pytest.raises(ValueError, match="holds the stages of"):
+        run("other", "second")
+
+
 @pytest.mark.parametrize("stage, left", list(zip(dict(corpus_pipeline.STAGES).values(), (2, 4, 4, 3, 4))))
 def test_a_stage_copes_with_nulls_and_with_an_empty_table(spark, stage, left):
     assert stage(spark, documents(spark, [(None, None), (1, ""), (2, "one"), (3, "two")]), "").count() == left
