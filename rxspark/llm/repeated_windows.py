@@ -7,19 +7,23 @@
    windows are grouped, by a 128-bit hash of their words, which clears those that were overestimated.
 3. The words under the remaining windows are cut.
 
-The prefilter moves four bytes for each window, where grouping it takes about thirty.
+The prefilter moves four bytes for each window, where grouping it takes about thirty. It also moves a row
+for each *part*: a block's keys in one shard. Parts get smaller as the corpus grows, so they are handled
+many at a time. Beyond a terabyte, larger blocks and shards keep them from outweighing their keys.
 """
 
 from collections.abc import Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxspark.llm.batches import map_groups
+from rxspark.llm.batches import Batches, arrow_schema, slices
 from rxspark.llm.blocks import BLOCK_BYTES, Blocks
-from rxspark.llm.words import Words
+from rxspark.llm.words import Words, ranges
 from rxspark.runtime import Scratch, shuffle_partitions
 
 _SKETCHES = "shard long, block long, keys binary, repeated binary"
@@ -37,18 +41,20 @@ class CountMin:
         self._rows = np.zeros((len(self._ROW_HASHES), 1 << self._bits), np.uint8)
 
     def merge(self, keys: np.ndarray, is_repeated: np.ndarray) -> None:
-        """Add another sketch, given in sparse form: its distinct keys, and which of them it counted twice."""
+        """Add other sketches, given in sparse form: their keys end to end, and which of them they counted twice."""
         for row, columns in self._cells(keys):
-            row[columns] = np.minimum(row[columns] + 1, 2)
+            ordered = np.sort(columns)
+            row[ordered] = np.minimum(row[ordered] + 1, 2)
+            row[ordered[1:][ordered[1:] == ordered[:-1]]] = 2
             row[columns[is_repeated]] = 2
 
     def is_repeated(self, keys: np.ndarray) -> np.ndarray:
         """Tell which keys have an estimated count above one."""
-        return np.minimum.reduce([row[columns] for row, columns in self._cells(keys)]) > 1
+        return np.minimum.reduce([row.take(columns) for row, columns in self._cells(keys)]) > 1
 
     def _cells(self, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for row, multiplier in zip(self._rows, self._ROW_HASHES):
-            yield row, ((keys * np.uint32(multiplier)) >> (32 - self._bits)).astype(np.intp)
+            yield row, (keys * np.uint32(multiplier)) >> (32 - self._bits)
 
 
 def remove_repeated_windows(
@@ -78,11 +84,9 @@ def remove_repeated_windows(
 
         def sketch(block, rows, texts, notes):
             addresses, counts = np.unique(_Windows(texts, window_words).addresses(shards), return_counts=True)
-            used, firsts = np.unique(addresses >> 32, return_index=True)
-            parts = [slice(start, end) for start, end in zip(firsts, [*firsts[1:], len(addresses)])]
-            keys, is_repeated = addresses.astype("<u4"), counts > 1
-            bitmaps = [np.packbits(is_repeated[part]).tobytes() for part in parts]
-            return used.astype(np.int64), np.full(len(used), block), [keys[part].tobytes() for part in parts], bitmaps
+            used, sizes = np.unique(addresses >> 32, return_counts=True)
+            keys = _split(addresses.astype("<u4"), 4 * sizes)
+            return used.astype(np.int64), np.full(len(used), block), keys, _pack(counts > 1, sizes)
 
         def suspects(block, rows, texts, notes):
             windows = _Windows(texts, window_words)
@@ -115,32 +119,80 @@ class _Windows:
 
     def estimated_repeated(self, shards: int, estimates: pa.Array) -> np.ndarray:
         """Tell which windows the merged sketch counts twice. `estimates` has a bit per distinct address, in order."""
-        bitmaps = zip(estimates.field("repeated").to_pylist(), estimates.field("n_keys").to_pylist())
-        flags = np.concatenate([np.zeros(0, bool), *(_unpack(bitmap, size) for bitmap, size in bitmaps)])
+        flags = _unpack(estimates.field("repeated"), estimates.field("n_keys").to_numpy())
         return flags[np.unique(self.addresses(shards), return_inverse=True)[1]]
 
 
-def _unpack(bitmap: bytes, size: int) -> np.ndarray:
-    return np.unpackbits(np.frombuffer(bitmap, np.uint8), count=size).view(bool)
+def _split(data: np.ndarray, n_bytes: np.ndarray) -> pa.Array:
+    """Cut an array's bytes into binary values of these lengths."""
+    offsets = np.cumulative_sum(n_bytes, dtype=np.int32, include_initial=True)
+    return pa.Array.from_buffers(pa.binary(), len(n_bytes), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
-def _merge_and_estimate(sketches: DataFrame, width: int) -> DataFrame:
-    """Merge each shard's sketches, and tell every block which of its keys are estimated to repeat."""
+def _joined(values: pa.Array) -> bytes:
+    """Return binary values end to end."""
+    as_one_list = pa.ListArray.from_arrays([0, len(values)], values)
+    return pc.binary_join(as_one_list, pa.scalar(b"", values.type))[0].as_py()
+
+
+def _pack(flags: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Cut flags into bitmaps of these sizes."""
+    places, n_bytes = _bit_places(sizes)
+    padded = np.zeros(8 * n_bytes.sum(), bool)
+    padded[places] = flags
+    return _split(np.packbits(padded), n_bytes)
+
+
+def _unpack(bitmaps: pa.Array, sizes: np.ndarray) -> np.ndarray:
+    """Return the flags of bitmaps of these sizes end to end."""
+    return np.unpackbits(np.frombuffer(_joined(bitmaps), np.uint8)).view(bool).take(_bit_places(sizes)[0])
+
+
+def _bit_places(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    n_bytes = (sizes + 7) // 8
+    return ranges(8 * (np.cumsum(n_bytes) - n_bytes), sizes), n_bytes
+
+
+def _keys_of(parts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Return the keys of some parts end to end, and the number that each has."""
+    sizes = pc.binary_length(parts["keys"]).to_numpy().astype(np.int64) // 4
+    return np.frombuffer(_joined(parts["keys"]), "<u4"), sizes
 
-    def estimate(shard: int, parts: Iterator[tuple]) -> Iterator[tuple]:
+
+def _lots(batches: Batches) -> Batches:
+    """Cut sorted parts into lots of bounded size, none of which spans two shards."""
+    for batch in slices(batches, "keys"):
+        edges = np.flatnonzero(np.diff(batch["shard"].to_numpy(), prepend=-1, append=-1))
+        yield from (batch[start:end] for start, end in pairwise(edges.tolist()))
+
+
+def _estimate(batches: Batches, width: int) -> Batches:
+    """Merge parts that are sorted by shard, and return each with a bitmap of the keys that are estimated to repeat."""
+
+    def answer(parts: pa.RecordBatch, merged: CountMin) -> Batches:
+        if parts.num_rows:
+            keys, sizes = _keys_of(parts)
+            columns = [parts["block"], parts["shard"], sizes, _pack(merged.is_repeated(keys), sizes)]
+            yield pa.record_batch(columns, names=["block", "shard", "n_keys", "repeated"])
+
+    for _, lots in groupby(_lots(batches), lambda parts: parts["shard"][0].as_py()):
         merged, undecided = CountMin(width), []
-        for block, packed, bitmap in parts:
-            keys = np.frombuffer(packed, "<u4")
-            merged.merge(keys, _unpack(bitmap, len(keys)))
+        for parts in lots:
+            keys, sizes = _keys_of(parts)
+            merged.merge(keys, _unpack(parts["repeated"], sizes))
             # Counts only rise. So only a part with a new key has to wait, and copies of a hot window do not pile up.
-            if (flags := merged.is_repeated(keys)).all():
-                yield block, shard, len(keys), np.packbits(flags).tobytes()
-            else:
-                undecided.append((block, keys))
-        for block, keys in undecided:
-            yield block, shard, len(keys), np.packbits(merged.is_repeated(keys)).tobytes()
-
-    answers = map_groups(sketches, ["block"], _ESTIMATES, estimate)
+            is_decided = np.logical_and.reduceat(merged.is_repeated(keys), np.cumsum(sizes) - sizes)
+            yield from answer(parts.filter(is_decided), merged)
+            if not is_decided.all():
+                undecided.append(parts.filter(~is_decided))
+        for parts in undecided:
+            yield from answer(parts, merged)
+
+
+def _merge_and_estimate(sketches: DataFrame, width: int) -> DataFrame:
+    """Merge each shard's sketches, and tell every block which of its keys are estimated to repeat."""
+    by_shard = sketches.repartition("shard").sortWithinPartitions("shard")
+    answers = by_shard.mapInArrow(lambda batches: _estimate(batches, width), _ESTIMATES)
     in_order = F.sort_array(F.collect_list(F.struct("shard", "n_keys", "repeated")))
     return answers.groupBy("block").agg(in_order.alias("estimates"))
 

@@ -4,12 +4,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rxspark.llm.repeated_passages import remove_repeated_passages
-from rxspark.llm.repeated_windows import CountMin, remove_repeated_windows
+from rxspark.llm.repeated_windows import CountMin, _estimate, remove_repeated_windows
 from tests.llm.support import ODD_TEXTS, documents, prose, split, with_clashes
 from tests.support import rows
 
@@ -113,6 +114,28 @@ def test_merged_sketches_never_underestimate(parts, width):
     assert sketch.is_repeated(np.array(repeated, np.uint32)).all()
 
 
+@settings(deadline=None)
+@given(
+    st.lists(st.tuples(st.integers(0, 2), st.dictionaries(st.integers(0, 60), st.booleans(), min_size=1))),
+    st.integers(1, 9),
+)
+def test_each_part_learns_its_repeated_keys_wherever_the_batches_end(parts, batch_rows):
+    def bitmap(flags):
+        return np.packbits(list(flags)).tobytes()
+
+    parts, counts = sorted(parts, key=lambda part: part[0]), Counter()
+    for shard, keys in parts:
+        counts.update({(shard, key): 1 + is_repeated for key, is_repeated in keys.items()})
+    sent = [
+        {"shard": shard, "block": n, "keys": np.array(list(keys), "<u4").tobytes(), "repeated": bitmap(keys.values())}
+        for n, (shard, keys) in enumerate(parts)
+    ]
+    answers = _estimate(iter(pa.Table.from_pylist(sent).to_batches(batch_rows)), width=2**16)
+    assert sorted(tuple(row.values()) for batch in answers for row in batch.to_pylist()) == [
+        (n, shard, len(keys), bitmap(counts[shard, key] > 1 for key in keys)) for n, (shard, keys) in enumerate(parts)
+    ]
+
+
 def test_the_sketch_lets_few_unique_windows_through():
     keys = np.unique(np.random.default_rng(0).integers(2**32, size=2**16, dtype=np.uint32))
     sketch = CountMin(4 * len(keys))
