@@ -1,3 +1,6 @@
+import runpy
+import sys
+
 import pytest
 
 from rxspark.llm import queries
@@ -13,6 +16,14 @@ def test_query_agrees_with_its_sql(spark, name):
     assert_same_rows(getattr(queries, name)(spark, data_dir), run_corpus_sql(plain_sql(name), data_dir))
 
 
+def test_an_operator_runs_from_the_command_line(spark, tmp_path, monkeypatch):
+    options = ["--data-dir", data_folder("sf0.001"), "--save", str(tmp_path / "result")]
+    monkeypatch.setattr(sys, "argv", ["rxspark.llm", "piece_encoding", *options])
+    with pytest.raises(SystemExit, match="0"):
+        runpy.run_module("rxspark.llm", run_name="__main__")
+    assert spark.read.parquet(str(tmp_path / "result")).where("round_trip").count() == len(given_documents("sf0.001"))
+
+
 def test_passage_removal_agrees_with_a_dictionary_of_all_windows(spark):
     texts = [doc["text"] for doc in given_documents("sf0.01")]
     removed = removed_words(texts, 50, keep_first=True)
