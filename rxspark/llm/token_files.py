@@ -18,7 +18,7 @@ import re
 import struct
 import uuid
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -163,8 +163,10 @@ class Encoder:
     _LONGEST_CACHED = 64
     _PROBES = ("one two", " One,\ttwo's\r\n\n3 4 ", "e \u0301\x0b! !\x0c\u03a3")
     _CLOSERS = ".,;:!?"
-    # Latin letters and then closing punctuation. İ is left out, as its lower case ends in a combining mark.
-    _PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-įı-ɏ]+[{_CLOSERS}]*$"
+    # Latin letters. İ is left out, as its lower case ends in a combining mark.
+    _LETTERS = "[A-Za-zÀ-ÖØ-öø-įı-ɏ]+"
+    _PLAIN_WORD = f"^{_LETTERS}[{_CLOSERS}]*$"
+    _WORDS_AT_ONCE = 256
 
     def __init__(self, definition: str, cache_words: int = 800_000) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
@@ -172,7 +174,11 @@ class Encoder:
         self._tokenizer.no_padding()
         self._known: dict[str, bytes] = {}
         self._cache_words = cache_words
-        added = [token["content"] for token in json.loads(definition)["added_tokens"]]
+        settings = json.loads(definition)
+        added = [token["content"] for token in settings["added_tokens"]]
+        vocabulary, suffix = self._tokenizer.get_vocab(), settings["model"].get("end_of_word_suffix")
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self._by_word = all(
             self._encode([text]) == [b"".join(self._encode(text.split()))] for text in (*self._PROBES, *added)
         )
@@ -209,12 +215,26 @@ class Encoder:
             # Common words tend to come first, so the newest go.
             for _ in range(len(self._known) // 4):
                 self._known.popitem()
-        for at, word, ids in zip(missing, words[missing], self._encode(words[missing].tolist())):
+        for at, word, ids in zip(missing, words[missing], self._encode_words(words[missing].tolist())):
             encoded[at] = ids
             if len(word) <= self._LONGEST_CACHED and len(self._known) < self._cache_words:
                 self._known[word] = ids
         return _joined(encoded)
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Encode words. Where ids mark word ends, many words of letters alone go as one text, at half the cost."""
+        simple = list(filter(re.compile(self._LETTERS).fullmatch, words)) if self._ends_word.any() else []
+        found = {}
+        for first in range(0, len(simple), self._WORDS_AT_ONCE):
+            lot = simple[first : first + self._WORDS_AT_ONCE]
+            (packed,) = self._encode([" ".join(lot)])
+            ends = 4 * np.flatnonzero(self._ends_word.take(np.frombuffer(packed, "<u4"))) + 4
+            if len(ends) == len(lot):
+                found.update(zip(lot, [packed[start:end] for start, end in pairwise([0, *ends.tolist()])]))
+        others = [word for word in words if word not in found]
+        found.update(zip(others, self._encode(others)))
+        return list(map(found.get, words))
+
     def _encode(self, texts: list[str]) -> list[bytes]:
         lots = (texts[start : start + 256] for start in range(0, len(texts), 256))
         found = (one.ids for lot in lots for one in self._tokenizer.encode_batch_fast(lot, add_special_tokens=False))

@@ -71,6 +71,14 @@ def test_sharing_entries_between_forms_of_a_word_changes_no_id(encoders):
     assert encoder.encode(pa.array(texts))[0].tolist() == expected
 
 
+def test_words_that_are_encoded_together_each_get_their_own_ids(encoders):
+    encoder, plain = encoders
+    words = [f"{chr(code)}qzx{chr(code)}" * (code % 4) + chr(code) for code in range(0x21, 0x370)]
+    ids, counts = encoder.encode(pa.array(words))
+    expected = [one.ids for one in plain.encode_batch(words, add_special_tokens=False)]
+    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
+
+
 def test_files_hold_all_ids_in_order_and_can_be_read_from_anywhere(spark, tmp_path, like_a_cluster, vocabulary):
     texts = [" ".join(prose(n, n * 3)) for n in range(60)] + ODD_TEXTS + [" ".join(prose("book", 200_000, 999))]
     folder, expected = str(tmp_path / "a folder [1]"), plain_ids(vocabulary, texts)
