@@ -1,8 +1,8 @@
 """Token ids in compact binary files that a trainer can read from any position.
 
 A token folder holds `tokens/*.pfor` and the Parquet table `manifest`, which lists the files with the
-position of each in the whole stream. The manifest is written last, and a file that it does not list
-(left by a task that was lost) is never read. A file is, in little-endian numbers:
+position of each in the whole stream. The manifest appears last and whole, and a file that it does not list
+(left by a lost task or a stopped run) is never read. A file is, in little-endian numbers:
 
     the ids of its documents end to end, in the blocks of `patched_frames`
     int64 offset of each block, and of the end of the last
@@ -93,7 +93,8 @@ def write_token_files(
     with Scratch(spark) as scratch:
         written = scratch.table(ordered.mapInArrow(lambda batches: from_tuples(write(batches), schema), _FILES))
         manifest = with_total_before(written, ["file"], "n_tokens").withColumnRenamed("total_before", "start")
-        manifest.write.parquet(f"{folder}/manifest")
+        with files.replacing(spark, f"{folder}/manifest") as draft:
+            manifest.write.parquet(draft)
     return read_manifest(spark, folder)
 
 

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rxspark.llm import patched_frames, queries
@@ -109,6 +110,21 @@ def test_null_ids_come_last_and_repeated_rows_are_all_written(spark, tmp_path, v
     assert read_back(spark, str(tmp_path)) == [(0, 3, b), (2, 3, b), (4, None, a)]
 
 
+def test_a_run_that_fails_at_the_manifest_cannot_be_read_and_can_be_repeated(spark, tmp_path, monkeypatch, vocabulary):
+    def failing(written, *_):
+        return written.withColumn("total_before", F.raise_error("on purpose").cast("long"))
+
+    docs, folder = documents(spark, ["a", "b"]), str(tmp_path)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="on purpose"):
+        patch.setattr("rxspark.llm.token_files.with_total_before", failing)
+        write_token_files(docs, folder, vocabulary, end_id=1)
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        read_back(spark, folder)
+    write_token_files(docs, folder, vocabulary, end_id=1)
+    a, b = plain_ids(vocabulary, "ab")
+    assert read_back(spark, folder) == [(0, 0, a), (2, 1, b)]
+
+
 def test_an_empty_table_gives_no_files(spark, tmp_path, vocabulary):
     assert write_token_files(documents(spark, []), str(tmp_path), vocabulary, end_id=1).isEmpty()
     assert read_back(spark, str(tmp_path)) == []
