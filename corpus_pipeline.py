@@ -6,6 +6,7 @@ than those are dropped.
 """
 
 import sys
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,19 +81,20 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, stages_
     """Run the stages over a data folder's `documents`, writing each result as Parquet for the next to read.
 
     The last result is written to `output_dir`, by default a new folder in the shared one, and returned.
-    The others are removed, unless `stages_dir` is given to keep them in. A run that was stopped then
-    goes on after the last stage that it finished.
+    Each other is removed as soon as the next is complete, unless `stages_dir` is given to keep them in.
+    A run that was stopped then goes on after the last stage that it finished.
     """
     *cleaning, (_, encode) = STAGES
     docs, target = load_documents(spark, sf_dir), output_dir or scratch_dir(spark)
     if files.exists(spark, target):
         raise FileExistsError(f"{target} exists already")
-    with Scratch(spark) as scratch:
+    with ExitStack() as latest:
         if stages_dir:
             docs = _resume(cleaning, docs, sf_dir, stages_dir)
         else:
             for _, stage in cleaning:
-                docs = scratch.table(stage(spark, docs, sf_dir))
+                with latest.pop_all():
+                    docs = latest.enter_context(Scratch(spark)).table(stage(spark, docs, sf_dir))
         return _store(encode(spark, docs, sf_dir), target)
 
 

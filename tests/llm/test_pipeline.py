@@ -4,6 +4,7 @@ import corpus_pipeline
 from rxspark.llm.corpus import DOCUMENT_COLUMNS
 from rxspark.llm.pieces import decode_pieces
 from rxspark.llm.queries import standard_piece_model
+from rxspark.sources import files
 from tests.llm.support import documents, with_clashes
 from tests.llm.test_language import speak
 from tests.support import rows
@@ -76,6 +77,21 @@ def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, mo
         run("other", "second")
 
 
+def test_a_stage_s_table_goes_as_soon_as_the_next_is_complete(spark, tmp_path, monkeypatch):
+    inputs, present = [], []
+
+    def stage(spark, docs, sf_dir):
+        inputs.append(docs.inputFiles()[0])
+        present.append([number for number, file in enumerate(inputs) if files.exists(spark, file)])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("unchanged", stage)] * 4)
+    documents(spark, list("abc")).write.parquet(f"{tmp_path}/documents.parquet")
+    result = stage(spark, corpus_pipeline.run(spark, str(tmp_path)), "")
+    assert present == [[0], [0, 1], [0, 2], [0, 3], [0, 4]]
+    assert rows(result, "text") == list("abc")
+
+
 @pytest.mark.parametrize("stage, left", list(zip(dict(corpus_pipeline.STAGES).values(), (2, 4, 4, 3, 4))))
 def test_a_stage_copes_with_nulls_and_with_an_empty_table(spark, stage, left):
     assert stage(spark, documents(spark, [(None, None), (1, ""), (2, "one"), (3, "two")]), "").count() == left
