@@ -12,7 +12,7 @@ from rxspark.runtime import spread
 from rxspark.sources import files
 from rxspark.sources.downloads import if_fetched, of_kind, was_fetched
 from rxspark.sources.pages import scrape, text_of
-from rxspark.sources.storage import Warehouse, clustered_writer, replacing_partitions
+from rxspark.sources.storage import Warehouse, clustered_writer
 from rxspark.sources.tables import load
 
 # Where the directory's pages keep things, and the labels of the details.
@@ -43,7 +43,8 @@ def contact_details(downloads: DataFrame) -> DataFrame:
 
 def export_contacts(details: DataFrame, path: str) -> DataFrame:
     """Write details as JSON lines, replacing the month folders that they fall in, and read the export back."""
-    replacing_partitions(clustered_writer(details, ["folder"])).json(path, ignoreNullFields=False)
+    with files.replacing_parts(details.sparkSession, path) as draft:
+        clustered_writer(details, ["folder"]).json(draft, ignoreNullFields=False)
     return details.sparkSession.read.json(files.literal_path(path), details.schema).select(*details.columns)
 
 

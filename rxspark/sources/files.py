@@ -5,7 +5,7 @@ Those that take a session go through Hadoop, and work wherever Spark can read. T
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
@@ -28,6 +28,9 @@ CSV_OPTIONS = {
 # Where what has been replaced is kept, beside its table. Spark's readers do not look there.
 REPLACED = ".replaced"
 
+# Inside a table whose parts are being exchanged: the `_new` parts, a note of those `_leaving`, and those that have left.
+_EXCHANGE = ".exchange"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder exists."""
@@ -91,12 +94,15 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 
 def set_aside(spark: SparkSession, table: str, part: str = "") -> str:
     """Move a table, or one `part` of it, into `REPLACED`, from where it can be brought back. Returns its new name."""
-    parent, _, name = absolute(spark, table).rpartition("/")
-    kept = f"{parent}/{REPLACED}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}-{name}/{part}"
-    rename(spark, f"{table}/{part}", kept)
+    rename(spark, f"{table}/{part}", kept := f"{_resting_place(spark, table)}/{part}")
     return kept
 
 
+def _resting_place(spark: SparkSession, table: str) -> str:
+    parent, _, name = absolute(spark, table).rpartition("/")
+    return f"{parent}/{REPLACED}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}-{name}"
+
+
 def swap_in(spark: SparkSession, draft: str, table: str, part: str = "") -> None:
     """Make a finished draft a table, or one `part` of it, setting aside what is there."""
     path = f"{table}/{part}"
@@ -143,6 +149,58 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
         replace_with(spark, f"{folder}/draft", path)
 
 
+@contextmanager
+def replacing_parts(spark: SparkSession, table: str, emptied: Collection[str] = ()) -> Iterator[str]:
+    """Yield the name of a draft to write, whose folders replace the table's of the same names if the block succeeds.
+
+    The folders named in `emptied` go even if the draft lacks them, and all others are left alone. One
+    rename hands the draft to the table; wherever the exchange stops after that, `finish_exchange` ends it.
+    """
+    with temporary_folder(spark, absolute(spark, table).rpartition("/")[0]) as folder:
+        exchange = f"{folder}/{_EXCHANGE}"
+        yield (draft := f"{exchange}/_new")
+        if not recover(spark, table):
+            rename(spark, draft, table)
+            return
+        finish_exchange(spark, table)
+        arriving = set(children(spark, draft))
+        leaving = arriving.union(emptied).intersection(children(spark, table))
+        if arriving or leaving:
+            write_note(spark, f"{exchange}/_leaving", "/".join(leaving))
+            rename(spark, exchange, f"{table}/{_EXCHANGE}")
+            _exchange(spark, table, leaving, arriving)
+
+
+def is_exchanging(spark: SparkSession, table: str) -> bool:
+    """Tell whether `replacing_parts` has begun to exchange a table's folders and has not finished."""
+    return exists(spark, f"{table}/{_EXCHANGE}")
+
+
+def finish_exchange(spark: SparkSession, table: str) -> None:
+    """Finish an exchange that was stopped, if any. Only the table's one writer can know that it is not still going."""
+    if is_exchanging(spark, table):
+        exchange = f"{table}/{_EXCHANGE}"
+        leaving = set(read_note(spark, f"{exchange}/_leaving").split("/")) - {"", *children(spark, exchange)}
+        _exchange(spark, table, leaving, set(children(spark, f"{exchange}/_new")))
+
+
+def _exchange(spark: SparkSession, table: str, leaving: set[str], arriving: set[str]) -> None:
+    file_system, root = hadoop_path(spark, absolute(spark, table))
+    for source, target in _moves(leaving, arriving):
+        if not file_system.rename(root.suffix(f"/{source}"), root.suffix(f"/{target}")):
+            raise OSError(f"could not rename {source} to {target} in {table}")
+    rename(spark, f"{table}/{_EXCHANGE}", _resting_place(spark, table))
+
+
+def _moves(leaving: set[str], arriving: set[str]) -> Iterator[tuple[str, str]]:
+    """Order the renames of an exchange so that the table never lacks more than one part."""
+    for part in sorted(leaving | arriving, key=lambda part: (part not in arriving, part)):
+        if part in leaving:
+            yield part, f"{_EXCHANGE}/{part}"
+        if part in arriving:
+            yield f"{_EXCHANGE}/_new/{part}", part
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """Read a short text file. One that is missing is empty."""
     file_system, resolved = hadoop_path(spark, path)

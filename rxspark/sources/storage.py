@@ -6,6 +6,7 @@ so a table must have one writer at a time.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ from rxspark.runtime import checkpoint, scratch_dir
 from rxspark.sources import files
 from rxspark.sources.literals import as_struct, empty
 
+logger = logging.getLogger(__name__)
+
 # Keyed tables without months are spread over this many folders. Changing it means rebuilding those tables.
 HASH_BUCKETS = 16
 
@@ -47,11 +50,6 @@ def clustered_writer(
     return rows.write.partitionBy(*partition_by) if partition_by else rows.write
 
 
-def replacing_partitions(writer: DataFrameWriter) -> DataFrameWriter:
-    """Make a writer replace the partitions in which its rows fall, once all its tasks have succeeded."""
-    return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-
-
 @dataclass(frozen=True)
 class StoredTable:
     """A Parquet folder with a declared schema and layout."""
@@ -67,10 +65,17 @@ class StoredTable:
         """Tell whether the table has ever been written. A replacement that died halfway is finished first."""
         return files.recover(self.spark, self.path)
 
+    def recover(self) -> None:
+        """Finish any write that was stopped halfway. A writer does this before it reads or changes the table."""
+        if self.exists():
+            files.finish_exchange(self.spark, self.path)
+
     def read(self) -> DataFrame:
         """Read the table as it is now. A table that does not exist yet is empty."""
         if not self.exists():
             return empty(self.spark, self.schema)
+        if files.is_exchanging(self.spark, self.path):
+            logger.warning("%s may lack a partition until the job that writes it has finished", self.path)
         return self.spark.read.schema(self.schema).parquet(files.literal_path(self.path)).to(self.schema)
 
     def create(self, rows: DataFrame) -> None:
@@ -85,7 +90,7 @@ class StoredTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, keeping duplicates."""
-        files.recover(self.spark, self.path)
+        self.recover()
         self._writer(rows).mode("append").parquet(self.path)
 
     def append_once(self, rows: Callable[[], DataFrame], staging: str, replacing: Collection = ()) -> None:
@@ -94,6 +99,7 @@ class StoredTable:
         They are written there whole and then moved over, and the emptied folder stays as the record.
         In the partitions whose values are in `replacing`, they take the place of the stored rows.
         """
+        self.recover()
         stored = self.partitions() if self.partition_by else {}
         if not files.exists(self.spark, staging):
             with files.replacing(self.spark, staging) as draft:
@@ -109,16 +115,14 @@ class StoredTable:
     def replace_partitions(self, rows: DataFrame, values: Collection = ()) -> None:
         """Replace the partitions in which `rows` fall, and those with these `values` even if none does.
 
-        The files of other partitions are left alone, and `rows` may be derived from the table.
+        A partition is a value of the first partition column. The files of other partitions are left
+        alone, and `rows` may be derived from the table.
         """
+        self.recover()
         stored = self.partitions()
-        folders = [stored[value] for value in map(str, values) if value in stored]
-        witnesses = {folder: next(files.children(self.spark, folder), None) for folder in folders}
-        replacing_partitions(self._writer(rows)).parquet(self.path)
-        # Every write names its files anew, so an old name marks a partition that got no rows.
-        for folder, name in witnesses.items():
-            if name and files.exists(self.spark, f"{folder}/{name}"):
-                files.set_aside(self.spark, self.path, folder.rpartition("/")[2])
+        emptied = [stored[value].rpartition("/")[2] for value in map(str, values) if value in stored]
+        with files.replacing_parts(self.spark, self.path, emptied) as draft:
+            self._writer(rows).parquet(draft)
 
     def partitions(self) -> dict[str, str]:
         """Return the folder for each value, as text, of the first partition column."""
@@ -247,6 +251,7 @@ class KeyedTable:
 
     def merge(self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the touched buckets with `combine(their rows, incoming)`."""
+        self.stored.recover()
         current = self.stored.read()
         if self.stored.exists():
             incoming = checkpoint(incoming)
@@ -260,6 +265,7 @@ class KeyedTable:
 
     def update(self, change: Change) -> None:
         """Rewrite every row as `change` gives it. The change must keep all keys."""
+        self.stored.recover()
         self.stored.replace_partitions(self._in_buckets(change(self.read())), [_PENDING_BUCKET])
 
     def _in_buckets(self, rows: DataFrame) -> DataFrame:

@@ -1,9 +1,12 @@
 import hashlib
 import os
+from contextlib import contextmanager
 from datetime import date
 from decimal import Decimal
+from itertools import islice
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -168,6 +171,44 @@ def test_a_replacement_that_died_between_its_renames_is_finished_by_the_next_wri
     assert not table.exists()
 
 
+@contextmanager
+def stopped_after_moves(count):
+    moves = files._moves
+
+    def cut_short(*parts):
+        yield from islice(moves(*parts), count)
+        raise KeyboardInterrupt
+
+    with mock.patch.object(files, "_moves", cut_short), pytest.raises(KeyboardInterrupt):
+        yield
+
+
+@pytest.mark.parametrize("moves", range(5))
+def test_an_exchange_of_partitions_is_finished_by_the_next_write_and_not_by_a_read(spark, warehouse, caplog, moves):
+    table = warehouse.table("t", "code string, n int", partition_by=["code"])
+    table.create(literal_table(spark, [("a: 1/2%", 0), ("b", 0), ("c", 0)], table.schema))
+    with stopped_after_moves(moves):
+        table.replace_partitions(literal_table(spark, [("a: 1/2%", 1), ("d", 1)], table.schema), ["b"])
+    table.read()
+    assert "may lack a partition" in caplog.text and files.is_exchanging(spark, table.path)
+
+    table.append(literal_table(spark, [("b", 2)], table.schema))
+    assert rows(table.read()) == [("a: 1/2%", 1), ("b", 2), ("c", 0), ("d", 1)]
+    (earlier,) = Path(warehouse.path(files.REPLACED)).iterdir()
+    assert rows(spark.read.parquet(str(earlier)), "code", "n") == [("a: 1/2%", 0), ("b", 0)]
+
+
+def test_an_upsert_that_stops_again_and_again_loses_no_other_key_of_its_buckets(spark, warehouse):
+    table = warehouse.keyed_table("t", "key bigint, value bigint", ["key"])
+    table.upsert(spark.range(200).selectExpr("id AS key", "0L AS value"))
+    changes = spark.range(5).selectExpr("id AS key", "1L AS value")
+    for moves in (1, 2):
+        with stopped_after_moves(moves):
+            table.upsert(changes)
+    table.upsert(changes)
+    assert rows(table.read()) == [(key, int(key < 5)) for key in range(200)]
+
+
 def test_a_staged_append_happens_once_wherever_it_stops(spark, tmp_path, warehouse):
     table = warehouse.table("t", "code string, n int", partition_by=["code"])
     table.create(literal_table(spark, [("a", 0), ("b", 0)], table.schema))
