@@ -3,6 +3,8 @@
 They take a DataFrame of documents with an integer `doc_id` and a string `text`. Other columns are
 ignored or passed through, and one that is named like a result column gives way to it. Unless an
 operator says otherwise, a word is a run of characters other than space and U+0009 to U+000D.
+Bytes that are not valid UTF-8 stop nothing: the tokenizers and the language classifier read them as
+U+FFFD, and fingerprints and deduplication compare and keep them as they are.
 
 Nothing else in the library imports this package.
 """

@@ -43,6 +43,16 @@ def as_bytes(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
 
 
+def well_formed(texts: pa.Array) -> pa.Array:
+    """Put U+FFFD in place of bytes that are not valid UTF-8, which Spark's strings may hold."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        mended = [text.decode(errors="replace") for text in as_bytes(texts)]
+        return pa.array(mended, texts.type, mask=texts.is_null().to_numpy(zero_copy_only=False))
+    return texts
+
+
 def tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """Yield the rows of batches as tuples of Python values."""
     for batch in batches:

@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxspark.llm.batches import annotate, as_bytes
+from rxspark.llm.batches import annotate, as_bytes, well_formed
 from rxspark.runtime import collect_bounded
 from rxspark.sources.literals import literal_table
 
@@ -94,6 +94,7 @@ class Classifier:
 
     def classify(self, texts: pa.Array) -> list[list]:
         """Return the language, the margin and the rejection of each text."""
+        texts = well_formed(texts)
         verdicts = [
             self._judge(folded) if text and self._languages and self._letter.search(text) else (UNDETERMINED, 0.0, True)
             for text, folded in zip(texts.to_pylist(), _fold(texts))

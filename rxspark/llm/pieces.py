@@ -3,7 +3,7 @@
 See Kudo, "Subword Regularization" (ACL 2018). A text gets the pieces whose log scores have the
 greatest sum. The sentencepiece library only reads the model file. Texts are not normalised: each gets
 one leading space, spaces are matched by the marker in the pieces, and a character that is not a piece
-falls back to its bytes. So decoding gives back every text exactly, even one that holds the marker.
+falls back to its bytes. So decoding gives back every valid text exactly, even one that holds the marker.
 """
 
 from dataclasses import dataclass
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from rxspark.llm import double_array
-from rxspark.llm.batches import annotate, as_bytes
+from rxspark.llm.batches import annotate, as_bytes, well_formed
 from rxspark.llm.words import offsets_of, ranges
 
 SPACE_MARKER = "\u2581"
@@ -37,7 +37,7 @@ class PieceModel:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Return the ids of each text. Each distinct word is searched only once, unless a piece spans words."""
-        spaced = [b" " + text if text else b"" for text in as_bytes(texts)]
+        spaced = [b" " + text if text else b"" for text in as_bytes(well_formed(texts))]
         text_edges, data = offsets_of(map(len, spaced)), b"".join(spaced)
         is_cut = np.zeros(len(data) + 1, bool)
         if not self.spans_words:

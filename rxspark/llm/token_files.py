@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rxspark.llm import patched_frames
-from rxspark.llm.batches import Batches, arrow_schema, from_tuples, slices, tuples
+from rxspark.llm.batches import Batches, arrow_schema, from_tuples, slices, tuples, well_formed
 from rxspark.llm.patched_frames import BLOCK
 from rxspark.llm.words import offsets_of, ranges
 from rxspark.operators.ranking import with_total_before
@@ -189,6 +189,7 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> Encoded:
         """Return the ids of all texts end to end, and the number that each has."""
+        texts = well_formed(texts)
         if not self._by_word:
             return _joined(self._encode(texts.to_pylist()))
         words = pc.ascii_split_whitespace(texts)
