@@ -25,7 +25,7 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Where what has been replaced is kept, beside its table. Spark's readers do not look there.
+# Where what has been replaced is kept, beside its table or in its warehouse. Spark's readers do not look there.
 REPLACED = ".replaced"
 
 # Inside a table whose parts are being exchanged: the `_new` parts, a note of those `_leaving`, and those that have left.
@@ -98,9 +98,9 @@ def set_aside(spark: SparkSession, table: str, part: str = "") -> str:
     return kept
 
 
-def _resting_place(spark: SparkSession, table: str) -> str:
+def _resting_place(spark: SparkSession, table: str, home: str | None = None) -> str:
     parent, _, name = absolute(spark, table).rpartition("/")
-    return f"{parent}/{REPLACED}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}-{name}"
+    return f"{home or parent}/{REPLACED}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}-{name}"
 
 
 def swap_in(spark: SparkSession, draft: str, table: str, part: str = "") -> None:
@@ -150,11 +150,14 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
 
 
 @contextmanager
-def replacing_parts(spark: SparkSession, table: str, emptied: Collection[str] = ()) -> Iterator[str]:
+def replacing_parts(
+    spark: SparkSession, table: str, emptied: Collection[str] = (), home: str | None = None
+) -> Iterator[str]:
     """Yield the name of a draft to write, whose folders replace the table's of the same names if the block succeeds.
 
     The folders named in `emptied` go even if the draft lacks them, and all others are left alone. One
     rename hands the draft to the table; wherever the exchange stops after that, `finish_exchange` ends it.
+    What goes is kept in the `REPLACED` of the folder `home`, by default the table's parent.
     """
     with temporary_folder(spark, absolute(spark, table).rpartition("/")[0]) as folder:
         exchange = f"{folder}/{_EXCHANGE}"
@@ -162,13 +165,15 @@ def replacing_parts(spark: SparkSession, table: str, emptied: Collection[str] =
         if not recover(spark, table):
             rename(spark, draft, table)
             return
-        finish_exchange(spark, table)
+        finish_exchange(spark, table, home)
         arriving = set(children(spark, draft))
-        leaving = arriving.union(emptied).intersection(children(spark, table))
-        if arriving or leaving:
+        if leaving := arriving.union(emptied).intersection(children(spark, table)):
             write_note(spark, f"{exchange}/_leaving", "/".join(leaving))
             rename(spark, exchange, f"{table}/{_EXCHANGE}")
-            _exchange(spark, table, leaving, arriving)
+            _exchange(spark, table, leaving, arriving, home)
+        else:
+            for part in arriving:
+                rename(spark, f"{draft}/{part}", f"{table}/{part}")
 
 
 def is_exchanging(spark: SparkSession, table: str) -> bool:
@@ -176,20 +181,20 @@ def is_exchanging(spark: SparkSession, table: str) -> bool:
     return exists(spark, f"{table}/{_EXCHANGE}")
 
 
-def finish_exchange(spark: SparkSession, table: str) -> None:
+def finish_exchange(spark: SparkSession, table: str, home: str | None = None) -> None:
     """Finish an exchange that was stopped, if any. Only the table's one writer can know that it is not still going."""
     if is_exchanging(spark, table):
         exchange = f"{table}/{_EXCHANGE}"
         leaving = set(read_note(spark, f"{exchange}/_leaving").split("/")) - {"", *children(spark, exchange)}
-        _exchange(spark, table, leaving, set(children(spark, f"{exchange}/_new")))
+        _exchange(spark, table, leaving, set(children(spark, f"{exchange}/_new")), home)
 
 
-def _exchange(spark: SparkSession, table: str, leaving: set[str], arriving: set[str]) -> None:
+def _exchange(spark: SparkSession, table: str, leaving: set[str], arriving: set[str], home: str | None) -> None:
     file_system, root = hadoop_path(spark, absolute(spark, table))
     for source, target in _moves(leaving, arriving):
         if not file_system.rename(root.suffix(f"/{source}"), root.suffix(f"/{target}")):
             raise OSError(f"could not rename {source} to {target} in {table}")
-    rename(spark, f"{table}/{_EXCHANGE}", _resting_place(spark, table))
+    rename(spark, f"{table}/{_EXCHANGE}", _resting_place(spark, table, home))
 
 
 def _moves(leaving: set[str], arriving: set[str]) -> Iterator[tuple[str, str]]:

@@ -52,7 +52,7 @@ def clustered_writer(
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A Parquet folder with a declared schema and layout."""
+    """A Parquet folder with a declared schema and layout. Its warehouse, `home`, keeps the partitions it replaces."""
 
     spark: SparkSession
     path: str
@@ -60,6 +60,7 @@ class StoredTable:
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     rebalance: bool = True
+    home: str | None = None
 
     def exists(self) -> bool:
         """Tell whether the table has ever been written. A replacement that died halfway is finished first."""
@@ -68,7 +69,7 @@ class StoredTable:
     def recover(self) -> None:
         """Finish any write that was stopped halfway. A writer does this before it reads or changes the table."""
         if self.exists():
-            files.finish_exchange(self.spark, self.path)
+            files.finish_exchange(self.spark, self.path, self.home)
 
     def read(self) -> DataFrame:
         """Read the table as it is now. A table that does not exist yet is empty."""
@@ -121,7 +122,7 @@ class StoredTable:
         self.recover()
         stored = self.partitions()
         emptied = [stored[value].rpartition("/")[2] for value in map(str, values) if value in stored]
-        with files.replacing_parts(self.spark, self.path, emptied) as draft:
+        with files.replacing_parts(self.spark, self.path, emptied, self.home) as draft:
             self._writer(rows).parquet(draft)
 
     def partitions(self) -> dict[str, str]:
@@ -328,13 +329,14 @@ class Warehouse:
         self, name: str, schema: str | StructType, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
     ) -> StoredTable:
         """Return a table of the warehouse, which need not exist yet."""
-        return StoredTable(self.spark, self.path(name), as_struct(schema).toNullable(), partition_by, sort_by)
+        nullable = as_struct(schema).toNullable()
+        return StoredTable(self.spark, self.path(name), nullable, partition_by, sort_by, home=self.root)
 
     def monthly_table(
         self, name: str, schema: str, sort_by: Sequence[str] = (), rebalance: bool = True
     ) -> MonthlyTable:
         """Return a table that is partitioned by `month`."""
-        return MonthlyTable(self.spark, self.path(name), as_struct(schema), ["month"], sort_by, rebalance)
+        return MonthlyTable(self.spark, self.path(name), as_struct(schema), ["month"], sort_by, rebalance, self.root)
 
     def keyed_table(self, name: str, schema: str, key: Sequence[str], month: Column | None = None) -> KeyedTable:
         """Return a table for upserts, in buckets by the `month` that a key belongs to or else by a hash of the key."""
