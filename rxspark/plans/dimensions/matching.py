@@ -2,8 +2,8 @@
 
 Entries and practices each derive about two dozen *match keys*, such as "this name less one letter, at
 this postcode". An entry is scored against every description of a practice that shares a key with it.
-A key that too many descriptions hold is split by postcode and by address. If it stays crowded, the
-right practice may be among those not scored, so the entry is ambiguous unless it fits one exactly.
+Where many descriptions hold a key, those at the entry's postcode or address come first, and any are
+passed over only if they cannot reach its best score so far. A crowd thus costs time, but never a link.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,7 +29,10 @@ UNACCENTED = "aaaaaaceeeeiiiinooooouuuuwyyy"
 WEIGHTS = {"name": 0.5, "address": 0.3, "postcode": 0.2}
 MIN_SCORE = 0.8
 
-# A key that more descriptions than this hold is crowded.
+# The similarity of a text to one that merely shortens or reorders it.
+_REWORDED = 0.9
+
+# A key that more descriptions than this hold is crowded. This shapes the work; results do not depend on it.
 MAX_HOLDERS = 50
 
 # Each key is the hash of some parts of a row, and is left out if one of them is missing.
@@ -65,8 +68,8 @@ def link_entries(
     `status` is 'exact' if name and postcode agree but for case and spacing, and 'fuzzy' for any other
     link that scores `min_score`. 'address_only' is a weaker link for someone to confirm: the name
     is unknown, but only that practice is in the building. An entry gets no practice if it is
-    'ambiguous', where several fit equally well or too many are alike, or 'unmatched'. Of equal fits,
-    such as the old and the new code of one surgery, the one listed most recently wins.
+    'ambiguous', where several fit equally well, or 'unmatched'. Of equal fits, such as the old and
+    the new code of one surgery, the one listed most recently wins.
     """
     identities = (
         practice_records(org_records)
@@ -79,26 +82,16 @@ def link_entries(
     asked = checkpoint(_with_match_keys(entries.select("row_id", _parts().alias("parts"))))
     known = _with_match_keys(described).withColumnRenamed("parts", "known")
     known = checkpoint(known.join(broadcast_if_small(asked.select("key").distinct()), "key", "left_semi"))
-    offers, crowded = _offers(asked, known, max_holders)
+    best = _best_offers(asked, known, min_score, max_holders)
 
-    is_exact = F.expr("coalesce(parts.full_name = known.full_name AND parts.postcode = known.postcode, false)")
-    scored = offers.withColumn("score", _score(F.col("parts"), F.col("known")))
-    merit = ["fits", "score", "last_seen"]
-    best = newest(
-        scored.withColumn("fits", is_exact | (F.col("score") >= min_score)).where("fits OR sole_occupant"),
-        ["row_id"],
-        [*merit, "practice", "known"],
-        shared=_is_shared(*merit),
-    )
     status = (
-        F.when(F.col("shared") | (F.col("crowded") & ~is_exact), "ambiguous")
+        F.when(F.col("shared"), "ambiguous")
         .when(F.isnull("score"), "unmatched")
-        .when(is_exact, "exact")
+        .when(_is_exact(), "exact")
         .when(F.col("fits"), "fuzzy")
         .otherwise("address_only")
     )
-    judged = entries.join(best, "row_id", "left").join(crowded.withColumn("crowded", F.lit(True)), "row_id", "left")
-    return judged.select(
+    return entries.join(best, "row_id", "left").select(
         *entries.columns,
         F.when(status != "ambiguous", F.col("practice")).alias("practice"),
         F.col("known.full_name").alias("matched_name"),
@@ -108,30 +101,74 @@ def link_entries(
     )
 
 
-def _offers(asked: DataFrame, known: DataFrame, max_holders: int) -> tuple[DataFrame, DataFrame]:
-    """Pair entries with the holders of their keys. Also returns the entries with a key that no place could split."""
+def _best_offers(asked: DataFrame, known: DataFrame, min_score: float, max_holders: int) -> DataFrame:
+    """Score each entry against all holders of its keys that could win or tie, and keep the best."""
     is_crowded = (F.count("*") > max_holders).alias("crowded")
     alone_in = F.when(~_is_shared("last_seen"), F.max("last_seen")).alias("alone_in")
-    keys = checkpoint(known.groupBy("key").agg(is_crowded, alone_in))
-    sole_occupant = F.expr(f"key = xxhash64({_BUILDING}) AND last_seen <=> alone_in")
-    plain = asked.join(known.join(keys.where("NOT crowded"), "key"), "key").withColumn("sole_occupant", sole_occupant)
+    known = checkpoint(known.join(known.groupBy("key").agg(is_crowded, alone_in), "key"))
+    sole_occupant = F.expr(f"key = xxhash64({_BUILDING}) AND last_seen <=> alone_in AS sole_occupant")
+    columns = ["row_id", "parts", "known", "practice", "last_seen", "shared", sole_occupant]
+
+    def scored(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.withColumn("score", _score(F.col("parts"), F.col("known")))
+        return pairs.withColumn("fits", _is_exact() | (F.col("score") >= min_score)).where("fits OR sole_occupant")
+
+    def with_best(offers: DataFrame) -> DataFrame:
+        best = offers.where("fits").select("row_id", F.col("score").alias("best"))
+        return asked.join(best, "row_id", "left").fillna({"best": 0.0})
 
     def by_place(rows: DataFrame, parts: str) -> DataFrame:
         places = F.expr(f"array_compact(array('postcode|' || {parts}.postcode, 'address|' || {parts}.address))")
-        return rows.join(keys.where("crowded"), "key", "left_semi").withColumn("place", F.explode_outer(places))
-
-    split, asked_at, known_at = ["key", "place"], by_place(asked, "parts"), by_place(known, "known")
-    still_crowded = checkpoint(known_at.groupBy(*split).agg(is_crowded).where("crowded"))
-    narrowed = asked_at.join(known_at.join(still_crowded, split, "left_anti"), split)
-    unsplit = (
-        asked_at.join(still_crowded, split, "left")
-        .groupBy("row_id", "key")
-        .agg(F.expr("every(crowded IS NOT NULL OR place IS NULL) AS stays_crowded"))
-        .where("stays_crowded")
-    )
-    columns = ["row_id", "parts", "known", "practice", "last_seen", "shared", "sole_occupant"]
-    offers = plain.select(columns).union(narrowed.withColumn("sole_occupant", F.lit(False)).select(columns))
-    return offers.distinct(), unsplit.select("row_id").distinct()
+        return rows.withColumn("place", F.explode(places))
+
+    plain = asked.join(known.where("NOT crowded"), "key")
+    best = checkpoint(_winners(scored(plain.select(columns).distinct())))
+
+    crowd = known.where("crowded")
+    # Where no part is missing, only the holder that agrees in all can score 1, and its 'all' key is not crowded.
+    may_tie = F.expr("best < 1 OR parts.address || parts.postcode IS NULL OR NOT (has.address AND has.postcode)")
+    nearby = _tiled_pairs(by_place(with_best(best), "parts"), by_place(crowd, "known"), may_tie, max_holders, "place")
+    best = checkpoint(_winners(best.unionByName(scored(nearby.select(columns)))))
+
+    elsewhere = _tiled_pairs(with_best(best), crowd, F.col("best") <= _ceiling_elsewhere(), max_holders)
+    return _winners(best.unionByName(scored(elsewhere.select(columns))))
+
+
+def _winners(offers: DataFrame) -> DataFrame:
+    """Keep the best offer of each entry, which is `shared` if another practice's is as good."""
+    merit = ["fits", "score", "last_seen"]
+    return newest(offers, ["row_id"], [*merit, "practice", "known"], shared=_is_shared(*merit))
+
+
+def _tiled_pairs(asked: DataFrame, crowd: DataFrame, wanted: Column, tile_size: int, *also_on: str) -> DataFrame:
+    """Pair entries with the holders of their keys where `wanted`, which may ask what parts a holder `has`.
+
+    The holders are dealt into tiles and an entry visits each, so that no task gets the pairs of a whole crowd.
+    """
+    on = ["key", *also_on]
+    has = F.expr("struct(known.address IS NOT NULL AS address, known.postcode IS NOT NULL AS postcode)")
+    crowd = crowd.withColumn("has", has)
+    groups = checkpoint(crowd.groupBy(*on, "has").agg(F.ceil(F.count("*") / tile_size).alias("tiles")))
+    dealt = crowd.join(groups, [*on, "has"]).withColumn("tile", F.expr("pmod(xxhash64(known), tiles)"))
+    visitors = asked.join(groups, on).where(wanted).repartition(asked.sparkSession.sparkContext.defaultParallelism)
+    visits = visitors.withColumn("tile", F.expr("explode(sequence(0, tiles - 1))")).drop("tiles")
+    return visits.join(dealt, [*on, "has", "tile"])
+
+
+def _ceiling_elsewhere() -> Column:
+    """Bound the score of a holder with another address and another postcode than the entry, as far as it `has` them."""
+    earned = possible = F.lit(WEIGHTS["name"])
+    for part in ("address", "postcode"):
+        length = F.length(F.col("parts")[part])
+        weight = (length.isNotNull() & F.col("has")[part]).cast("int") * WEIGHTS[part]
+        # By edits, no other text comes closer than one with a letter added.
+        earned, possible = earned + weight * F.greatest(length / (length + 1), F.lit(_REWORDED)), possible + weight
+    # Scores are rounded, which may raise them a little.
+    return earned / possible + 1e-6
+
+
+def _is_exact() -> Column:
+    return F.expr("coalesce(parts.full_name = known.full_name AND parts.postcode = known.postcode, false)")
 
 
 def _is_shared(*merit: str) -> Column:
@@ -173,7 +210,7 @@ def _similarity(one: Column, other: Column) -> Column:
     by_edits = 1 - F.levenshtein(one, other) / F.greatest(F.length(one), F.length(other))
     ones, others = F.split(one, " "), F.split(other, " ")
     same_words = F.size(F.array_intersect(ones, others)) == F.least(F.size(ones), F.size(others))
-    return F.greatest(by_edits, F.when(same_words | one.startswith(other) | other.startswith(one), 0.9))
+    return F.greatest(by_edits, F.when(same_words | one.startswith(other) | other.startswith(one), _REWORDED))
 
 
 def _score(entry: Column, known: Column) -> Column:

@@ -261,9 +261,51 @@ def test_every_holder_of_a_key_is_scored_and_a_crowd_makes_no_false_link(spark):
     ]
     entries = dispensing.current_list(table(spark, "org_records", *({**ENTRY, **entry} for entry in listed)))
     others = [(2, "NORTH", "exact"), (3, "V3", "fuzzy"), (4, None, "ambiguous")]
-    for max_holders, first in ((50, (1, "NORTH", "fuzzy")), (1, (1, None, "ambiguous"))):
+    for max_holders in (50, 1):
         found = matching.link_entries(entries, records, max_holders=max_holders)
-        assert rows(found, "row_id", "practice", "status") == [first, *others]
+        assert rows(found, "row_id", "practice", "status") == [(1, "NORTH", "fuzzy"), *others]
+
+
+def test_a_name_that_many_practices_carry_loses_no_link(spark, like_a_cluster):
+    name = {"name": "Village Surgery"}
+    namesakes = [
+        {"code": f"V{n}", **name, "address": f"{n} Mill Way, Elby", "postcode": f"QV{n} 1VV"}
+        for n in range(matching.MAX_HOLDERS + 10)
+    ]
+    meant = {"code": "MEANT", **name, "address": "12 Orchard Walk, Morton", "postcode": "QM7 4RT"}
+    # The typing errors in these addresses and postcodes are made up for the test.
+    cases = [
+        ({"address": "12 Orchrd Walk, Morton", "postcode": "QM7 4RX"}, "MEANT", "fuzzy"),
+        ({"address": "12 Orchrd Wlak, Mortn", "postcode": "QN7 4RX"}, "MEANT", "fuzzy"),
+        ({"address": "12 Orchard Walk", "postcode": "QM7"}, "MEANT", "fuzzy"),
+        ({"postcode": "QM7 4RX"}, "MEANT", "fuzzy"),
+        ({"address": "Unit C, Southgate Precinct", "postcode": "ZZ9 9ZZ"}, None, "unmatched"),
+        ({}, None, "ambiguous"),
+    ]
+    entries = dispensing.current_list(table(spark, "org_records", *({**ENTRY, **name, **entry} for entry, *_ in cases)))
+    linked = matching.link_entries(entries, table(spark, "org_records", meant, *namesakes))
+    assert [row[1:] for row in rows(linked, "row_id", "practice", "status")] == [case[1:] for case in cases]
+
+
+def test_crowded_keys_give_the_links_that_scoring_every_holder_gives(spark):
+    draw = random.Random(0)
+    # These lookalikes and misspellings are made up for the test.
+    choices = {
+        "name": ["Village Surgery", "Village Clinic", "Vilage Surgery", "Villa Park", "Oak", "Oak Clinic", "Elm", None],
+        "address": [*(f"{n} Mill Way{town}" for n in range(6) for town in ("", ", Elby", ", Elbyx")), None],
+        "postcode": [*(f"QV{n}{end}" for n in range(4) for end in ("", " 1VV", " 1VX")), None],
+    }
+
+    def described():
+        return {part: draw.choice(values) for part, values in choices.items()}
+
+    known = [{"code": f"P{n}", "folder": f"2016_0{draw.randint(1, 3)}", **described()} for n in range(300)]
+    known.append({"code": "BARE", "name": "Oak Clinic"})
+    records = table(spark, "org_records", *known)
+    entries = dispensing.current_list(table(spark, "org_records", *({**ENTRY, **described()} for _ in range(400))))
+    crowded, plain = (rows(matching.link_entries(entries, records, max_holders=most)) for most in (1, len(known)))
+    assert crowded == plain
+    assert {row[-1] for row in plain} == {"exact", "fuzzy", "address_only", "ambiguous", "unmatched"}
 
 
 def test_fuzzy_matching_recovers_damaged_entries_and_leaves_held_out_ones_alone(spark):
