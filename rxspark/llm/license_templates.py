@@ -1,24 +1,41 @@
-"""The notices that the license scan looks for unless it is given others."""
+"""The notices and license texts that the license scan looks for unless it is given others."""
+
+from importlib.resources import files
 
 # The usual one-line notices, and a characteristic passage of each license or its standard header.
 # Keys are SPDX identifiers, but for the reservation of all rights, which has none.
+# Other wordings start close to the license's name, so that their lead-in cannot match without it.
 TEMPLATES = {
     "AGPL-3.0": (
         "Licensed under the GNU Affero General Public License, version 3",
+        "terms of the GNU Affero General Public License, version 3",
+        "Affero General Public License v3",
+        "under the AGPLv3",
+        "under the GNU AGPL v3",
+        "under the AGPL-3.0",
         "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, "
         "either version 3 of the License",
     ),
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0",
+        "under the Apache License 2.0",
+        "under the Apache 2.0 License",
+        "Licensed under Apache 2.0",
+        "of the Apache License 2.0",
+        "of the Apache License, Version 2",
         "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ),
     "BSD-2-Clause": (
         "Licensed under the BSD 2-Clause License",
+        "the 2-Clause BSD License",
+        "of the BSD 2-Clause License",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met",
     ),
     "BSD-3-Clause": (
         "Licensed under the BSD 3-Clause License",
+        "the 3-Clause BSD License",
+        "of the BSD 3-Clause License",
         "nor the names of its contributors may be used to endorse or promote products derived from this software "
         "without specific prior written permission",
     ),
@@ -31,14 +48,26 @@ TEMPLATES = {
         "Licensed under CC BY-SA 4.0",
         "Creative Commons Attribution-ShareAlike 4.0 International License",
     ),
-    "CC0-1.0": ("CC0 1.0 Universal Public Domain Dedication",),
+    "CC0-1.0": ("CC0 1.0 Universal Public Domain Dedication", "under CC0 1.0", "under the CC0 1.0"),
     "GPL-2.0": (
         "Licensed under the GNU General Public License, version 2",
+        "terms of the GNU General Public License, version 2",
+        "the GNU General Public License as published by the Free Software Foundation, either version 2",
+        "GNU General Public License v2",
+        "under the GPLv2",
+        "under the GNU GPL v2",
+        "under the GPL-2.0",
         "under the terms of the GNU General Public License as published by the Free Software Foundation; "
         "either version 2 of the License",
     ),
     "GPL-3.0": (
         "Licensed under the GNU General Public License, version 3",
+        "terms of the GNU General Public License, version 3",
+        "the GNU General Public License as published by the Free Software Foundation, either version 3",
+        "GNU General Public License v3",
+        "under the GPLv3",
+        "under the GNU GPL v3",
+        "under the GPL-3.0",
         "under the terms of the GNU General Public License as published by the Free Software Foundation, "
         "either version 3 of the License",
     ),
@@ -46,8 +75,23 @@ TEMPLATES = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
     ),
+    "LGPL-2.1": (
+        "Licensed under the GNU Lesser General Public License, version 2.1",
+        "terms of the GNU Lesser General Public License, version 2.1",
+        "Lesser General Public License v2.1",
+        "under the LGPLv2.1",
+        "under the GNU LGPL v2.1",
+        "under the LGPL-2.1",
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; "
+        "either version 2.1 of the License",
+    ),
     "LGPL-3.0": (
         "Licensed under the GNU Lesser General Public License, version 3",
+        "terms of the GNU Lesser General Public License, version 3",
+        "Lesser General Public License v3",
+        "under the LGPLv3",
+        "under the GNU LGPL v3",
+        "under the LGPL-3.0",
         "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, "
         "either version 3 of the License",
     ),
@@ -55,9 +99,26 @@ TEMPLATES = {
     "MIT": (
         "Licensed under the MIT License",
         "Released under the MIT License",
+        "under the MIT License",
+        "under MIT License",
+        "terms of the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         'associated documentation files (the "Software"), to deal in the Software without restriction',
     ),
-    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",),
-    "Unlicense": ("This is free and unencumbered software released into the public domain",),
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+        "the Mozilla Public License 2.0",
+        "Mozilla Public License, version 2.0",
+        "under the MPL 2.0",
+    ),
+    "Unlicense": ("This is free and unencumbered software released into the public domain", "under the Unlicense"),
 }
+
+# The whole texts of licenses, each in a file named after its identifier.
+WHOLE_TEXTS = {
+    file.name.removesuffix(".txt"): file.read_text(encoding="utf-8")
+    for file in files("rxspark.llm").joinpath("license_texts").iterdir()
+    if file.name.endswith(".txt")
+}
+
+ALL_TEMPLATES = TEMPLATES | {name: (*TEMPLATES[name], text) for name, text in WHOLE_TEXTS.items()}

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxspark.llm.license_templates import TEMPLATES
+from rxspark.llm.license_templates import ALL_TEMPLATES
 from rxspark.runtime import broadcast_if_small, checkpoint, collect_bounded
 
 SHINGLE_WORDS = 3
@@ -24,6 +24,11 @@ MAX_TEMPLATE_SHINGLES = 1_000_000
 # Bands have two rows, but only one for the templates that are so short that two would take too many bands.
 _SHORT_TEMPLATE_SHINGLES = 2
 
+# A template of up to this many shingles is a notice, which must lie in one stretch of the text. The stretch may
+# be longer than the notice by the slack. A longer template is a whole text, which nothing holds by chance.
+NOTICE_SHINGLES = 64
+NOTICE_SLACK = 32
+
 
 def bands_needed(piece_shingles: int, min_containment: float, rows: int, miss_probability: float) -> int:
     """Return the number of bands with which a window that holds enough of a piece is unlikely to miss it."""
@@ -34,16 +39,18 @@ def bands_needed(piece_shingles: int, min_containment: float, rows: int, miss_pr
 
 def scan_licenses(
     docs: DataFrame,
-    templates: Mapping[str, Sequence[str]] = TEMPLATES,
+    templates: Mapping[str, Sequence[str]] = ALL_TEMPLATES,
     min_containment: float = 0.8,
     miss_probability: float = 1e-6,
 ) -> DataFrame:
     """Find the license notices in every text. `templates` maps each license to its notices, of three words or more.
 
     Words are runs of letters and digits, in lower case. A text matches a template if it holds at least
-    `min_containment` of its three-word shingles. If those stand together, as in a notice with a few words
-    changed, the match is missed with at most `miss_probability`. A match is dropped where a better one
-    explains all its shingles, so that version 3 of a license is not also reported as version 2.
+    `min_containment` of its three-word shingles, which for a notice must lie in one stretch. A changed word
+    costs up to three shingles, so a whole license bears many changes, but a one-line notice must match almost
+    word for word. If the shingles stand together, the match is missed with at most `miss_probability`. A match
+    is dropped where a better one explains all its shingles, so that version 3 of a license is not also
+    reported as version 2.
 
     Returns `doc_id`, `licenses` in order, and `matches` with the best `containment` of each `license`.
     Both are empty for a null, empty or unlicensed text. Texts are scanned whole. Rows with the same
@@ -72,18 +79,32 @@ def scan_licenses(
         .distinct()
     )
     sets = broadcast_if_small(notices.select("template", "license", F.array_distinct("shingles").alias("wanted")))
+
+    def is_enough(held: Column) -> Column:
+        return F.size(held) / F.size("wanted") >= min_containment
+
     verified = (
-        retrieved.join(suspects.where("size(known) > 0").select("row", "known"), "row")
+        retrieved.join(suspects.where("size(known) > 0").select("row", "known", "places"), "row")
         .join(sets, "template")
-        .withColumn("found", F.array_intersect("wanted", "known"))
+        .where(is_enough(F.col("known")) & is_enough(F.array_intersect("known", "wanted")))
+        .withColumn("found", F.explode(F.array_distinct(F.filter(_held_by_stretch(), is_enough))))
         .withColumn("containment", F.size("found") / F.size("wanted"))
-        .where(F.col("containment") >= min_containment)
         .groupBy("row")
         .agg(F.collect_list(F.struct("license", "containment", "found")).alias("hits"))
     )
     return _report(suspects.select("row", "doc_id").join(verified, "row", "left"))
 
 
+def _held_by_stretch() -> Column:
+    """Return the `wanted` shingles of each stretch that starts with one, or for a whole license those of the text."""
+    seen = "filter(arrays_zip(known, places), one -> array_contains(wanted, one.known))"
+    reach = f"size(wanted) + {NOTICE_SLACK}"
+    stretch = f"filter(slice(seen, at + 1, {reach}), other -> other.places < head.places + {reach})"
+    held = f"transform(seen, (head, at) -> array_intersect(wanted, {stretch}.known))"
+    whole = "array(array_intersect(wanted, known))"
+    return F.expr(f"if(size(wanted) > {NOTICE_SHINGLES}, {whole}, flatten(transform(array({seen}), seen -> {held})))")
+
+
 def _shingled(rows: DataFrame, *keep: str) -> DataFrame:
     """Replace `text` by the hashes of its `shingles`, in order."""
     words = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
@@ -114,15 +135,20 @@ def _notices(docs: DataFrame, templates: Mapping[str, Sequence[str]]) -> DataFra
 
 
 def _pieces(notices: DataFrame) -> DataFrame:
-    """Return every run of `PIECE_SHINGLES` shingles of each template, or all of a shorter one."""
-    start = F.explode(F.sequence(F.lit(1), F.greatest(F.size("shingles") - PIECE_SHINGLES + 1, F.lit(1))))
+    """Return every run of `PIECE_SHINGLES` shingles of each notice, or all of a shorter one.
+
+    A whole license is covered by runs laid end to end: a text that holds enough of it holds enough of some of them.
+    """
+    last = F.greatest(F.size("shingles") - PIECE_SHINGLES + 1, F.lit(1))
+    step = F.when(F.size("shingles") > NOTICE_SHINGLES, PIECE_SHINGLES).otherwise(1)
+    start = F.explode(F.array_union(F.sequence(F.lit(1), last, step), F.array(last)))
     piece = F.array_distinct(F.slice("shingles", F.col("start"), PIECE_SHINGLES))
     rows = F.when(F.size("shingles") <= _SHORT_TEMPLATE_SHINGLES, 1).otherwise(2)
     return notices.withColumn("start", start).select("template", piece.alias("shingles")).withColumn("rows", rows)
 
 
 def _suspects(docs: DataFrame, vocabulary: Sequence[int]) -> DataFrame:
-    """Return for each `row` its `doc_id`, the shingles `known` from templates, and the `windows` with any."""
+    """Return each `row` with `doc_id`, the shingles `known` from templates, their `places` and their `windows`."""
     is_known = f"shingle IN ({', '.join(f'{value}L' for value in vocabulary)})"
     places = F.expr(f"array_compact(transform(shingles, (shingle, at) -> if({is_known}, at, NULL)))")
     overlap = WINDOW_SHINGLES - WINDOW_STRIDE
@@ -135,7 +161,8 @@ def _suspects(docs: DataFrame, vocabulary: Sequence[int]) -> DataFrame:
         .select(
             F.monotonically_increasing_id().alias("row"),
             "doc_id",
-            F.expr("array_distinct(transform(places, at -> shingles[at])) AS known"),
+            "places",
+            F.expr("transform(places, at -> shingles[at]) AS known"),
             F.expr(f"transform({numbers}, number -> {window}) AS windows"),
         )
     )

@@ -4,7 +4,7 @@ import re
 import pytest
 
 from rxspark.llm import licenses, queries
-from rxspark.llm.license_templates import TEMPLATES
+from rxspark.llm.license_templates import TEMPLATES, WHOLE_TEXTS
 from rxspark.llm.licenses import bands_needed, scan_licenses
 from tests.llm.support import ODD_TEXTS, documents, given_documents, prose, with_clashes
 from tests.support import data_folder, rows
@@ -52,6 +52,45 @@ def test_similar_licenses_are_told_apart(spark):
     assert found == [["GPL-3.0"], ["CC-BY-NC-4.0"], ["LicenseRef-All-Rights-Reserved", "MIT"], []]
 
 
+def licenses_of(spark, texts):
+    return [names for _, names in rows(scan_licenses(documents(spark, list(texts))), "doc_id", "licenses")]
+
+
+def test_common_wordings_of_short_notices_are_found(spark):
+    cases = {
+        "Licensed under the Apache License 2.0": ["Apache-2.0"],
+        "licensed under the terms of the MIT license": ["MIT"],
+        "Distributed under the MIT license.": ["MIT"],
+        "Released under the GPLv3.": ["GPL-3.0"],
+        "the GNU General Public License, as published by the Free Software Foundation; either version 3": ["GPL-3.0"],
+        "Licensed under the GNU Affero General Public License v3.0": ["AGPL-3.0"],
+        "Licensed under the GNU Lesser General Public License, version 2.1": ["LGPL-2.1"],
+        "Available under the 3-clause BSD license": ["BSD-3-Clause"],
+        "Licensed under the Apache License 1.1": [],
+        "licensed under the terms of the enclosed license": [],
+    }
+    assert licenses_of(spark, cases) == list(cases.values())
+
+
+def test_a_whole_license_is_found_as_itself_alone_even_with_words_changed(spark):
+    texts, expected = [], []
+    for name, text in WHOLE_TEXTS.items():
+        # The damage to these license texts is made up for the test.
+        damaged = " ".join("changed" if at % 30 == 5 else word for at, word in enumerate(text.split()))
+        texts += [text, damaged]
+        expected.append(name)
+    found = licenses_of(spark, texts)
+    assert found[::2] == [[name] for name in expected]
+    assert all(name in names for name, names in zip(expected, found[1::2]))
+    assert {"CC0-1.0", "GPL-3.0"} <= set(expected)
+
+
+def test_scattered_phrases_make_no_notice_but_one_beside_a_whole_license_counts(spark):
+    scattered = " ".join(["Licensed under the GNU General", *prose("gap", 100), "GNU General Public License version 3"])
+    beside = f"{WHOLE_TEXTS['GPL-3.0']} {TEMPLATES['LGPL-3.0'][0]}"
+    assert licenses_of(spark, [scattered, beside]) == [[], ["GPL-3.0", "LGPL-3.0"]]
+
+
 def test_odd_rows(spark):
     long = " ".join([*prose("book", 200_000), MIT])
     records = [*ODD_TEXTS, (None, MIT), (20, long), (21, MIT), (21, MIT), (21, TEMPLATES["Unlicense"][0])]
