@@ -10,6 +10,9 @@ import numpy as np
 # A label that no key has, to put between texts.
 STOP = 256
 
+# The arrays are made longer when more than this share of the nodes that look for a place find none.
+_CROWDED = 0.95
+
 
 class DoubleArray(NamedTuple):
     """State `s` has a child for the byte `b` at `base[s] + b` if `check` is `s` there. The root is state 0."""
@@ -48,12 +51,35 @@ def build(values: Mapping[bytes, int]) -> DoubleArray:
     return DoubleArray(_dense(base, size, 0), _dense(check, size, -1), _dense(value, size, -1))
 
 
-def matches(trie: DoubleArray, labels: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def build_in_bulk(data: np.ndarray, edges: np.ndarray) -> DoubleArray:
+    """Build the trie of millions of distinct non-empty keys, whose bytes lie between `edges`, numbered from 0."""
+    parents, labels, ends = _arcs(data, edges)
+    bases, size = _place(parents, labels)
+    cells = np.concatenate([np.zeros(1, np.int32), bases[parents] + labels])
+    trie = DoubleArray(np.zeros(size, np.int32), np.full(size, -1, np.int32), np.full(size, -1, np.int32))
+    trie.base[cells], trie.check[cells[1:]], trie.value[cells[ends]] = bases, cells[parents], np.arange(len(ends))
+    return trie
+
+
+def descend(trie: DoubleArray, prefix: bytes) -> int | None:
+    """Return the state that a prefix leads to, or None if no key starts with it."""
+    state = 0
+    for label in prefix:
+        parent, state = state, int(trie.base[state]) + label
+        if trie.check[state] != parent:
+            return None
+    return state
+
+
+def matches(
+    trie: DoubleArray, labels: np.ndarray, starts: np.ndarray, root: int = 0
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield for each length the `starts` at which a key of that length begins, and its value.
 
-    `labels` are the bytes of the text, and must end with `STOP`.
+    `labels` are the bytes of the text, and must end with `STOP`. From another `root`, the keys are
+    what follows its prefix.
     """
-    states, length = np.zeros(len(starts), np.int32), 0
+    states, length = np.full(len(starts), root, np.int32), 0
     while len(starts):
         targets = trie.base.take(states) + labels.take(starts + length)
         alive = np.flatnonzero(trie.check.take(targets) == states)
@@ -67,3 +93,46 @@ def _dense(cells: Mapping[int, int], size: int, default: int) -> np.ndarray:
     array = np.full(size, default, np.int32)
     array[list(cells)] = list(cells.values())
     return array
+
+
+def _arcs(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number a trie's nodes level by level. Returns the parent and label of all but the root, and each key's node."""
+    lengths, nodes = np.diff(edges), np.zeros(len(edges) - 1, np.int64)
+    parents, labels = [np.zeros(0, np.int32)], [np.zeros(0, np.uint8)]
+    going_on, n_nodes = np.arange(len(lengths)), 1
+    for depth in range(lengths.max(initial=0)):
+        going_on = going_on[lengths[going_on] > depth]
+        arcs, taken = np.unique(nodes[going_on] * STOP + data[edges[going_on] + depth], return_inverse=True)
+        parents.append((arcs // STOP).astype(np.int32))
+        labels.append((arcs % STOP).astype(np.uint8))
+        nodes[going_on], n_nodes = n_nodes + taken, n_nodes + len(arcs)
+    return np.concatenate(parents), np.concatenate(labels), nodes
+
+
+def _place(parents: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, int]:
+    """Give each node a base at which its children have cells of their own. Also returns the number of cells.
+
+    Nodes of about one width, widest first, all try a random base at once, and those that collide try
+    again. Single children then fill the holes.
+    """
+    n_nodes, random = len(parents) + 1, np.random.default_rng(0)
+    bases, collides = np.zeros(n_nodes, np.int32), np.zeros(n_nodes, bool)
+    owners = np.full(n_nodes + 2 * STOP, -1, np.int32)
+    width_bits = np.frexp(np.bincount(parents).astype(np.float32))[1].astype(np.int8)[parents]
+    for bits in range(STOP.bit_length(), 1, -1):
+        waiting = np.flatnonzero(width_bits == bits)
+        while len(waiting):
+            nodes = parents[waiting]
+            bases[nodes], collides[nodes] = random.integers(1, len(owners) - STOP, len(nodes)), False
+            cells = bases[nodes] + labels[waiting]
+            collides[nodes[owners[cells] >= 0]] = True
+            nodes, cells = nodes[fits := ~collides[nodes]], cells[fits]
+            owners[cells] = nodes
+            collides[nodes[owners[cells] != nodes]] = True
+            owners[cells[collides[owners[cells]]]] = -1
+            tried, waiting = len(waiting), waiting[collides[parents[waiting]]]
+            if len(waiting) > _CROWDED * tried:
+                owners = np.concatenate([owners, np.full(len(waiting), -1, np.int32)])
+    single = np.flatnonzero(width_bits == 1)
+    bases[parents[single]] = np.flatnonzero(owners[STOP:] < 0)[: len(single)] + STOP - labels[single]
+    return bases, len(owners) + STOP + 1
