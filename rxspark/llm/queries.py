@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxspark.llm.alignment import align_tokenizers
+from rxspark.llm.collocations import mine_collocations
 from rxspark.llm.corpus import load_documents, load_embeddings, tokenizer_file
 from rxspark.llm.language import identify_language, train_dictionaries
 from rxspark.llm.licenses import scan_licenses
+from rxspark.llm.lm_scoring import score_documents, train_language_model
 from rxspark.llm.mixing import mix_sources
 from rxspark.llm.near_duplicates import find_near_duplicates
 from rxspark.llm.nearest import nearest_by_inner_product
@@ -13,6 +16,7 @@ from rxspark.llm.pieces import PieceModel, encode_pieces, load_piece_model
 from rxspark.llm.repeated_passages import remove_repeated_passages
 from rxspark.llm.repeated_windows import remove_repeated_windows
 from rxspark.llm.token_files import read_token_files, write_token_files
+from rxspark.llm.token_pairs import TokenizerPair
 from rxspark.llm.words import words_of
 from rxspark.runtime import scratch_dir
 
@@ -78,6 +82,33 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", "removed_spans", "text")
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report each language's 2,000 strongest collocations of two to four words that occur 30 times or more."""
+    return mine_collocations(load_documents(spark, data_dir), min_count=30, max_words=4, absorbed_percent=80, top=2000)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a model that learns from six sevenths of them, marking the rest as held out."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
+    docs = _texts(spark, data_dir)
+    model = train_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.vocabulary.n_tokens).cast("long").alias("train_tokens")
+    scored = score_documents(docs, model).withColumn("held_out", held_out)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align each document's byte-level and SentencePiece tokens, and give counts and a digest of the groups."""
+    aligned = align_tokenizers(load_documents(spark, data_dir), standard_tokenizer_pair(tokenizer_dir))
+    return aligned.withColumn("groups_sha256", F.expr("if(groups = '', '', sha2(groups, 256))")).drop("groups")
+
+
+def standard_tokenizer_pair(tokenizer_dir: str | None = None) -> TokenizerPair:
+    """Load the byte-level vocabulary of 50,000 ids and the one of 32,000 pieces."""
+    names = "byte_bpe_50k.json", "piece_bpe_32k.model"
+    return TokenizerPair(*(tokenizer_file(name, tokenizer_dir) for name in names))
+
+
 def standard_piece_model(tokenizer_dir: str | None = None) -> PieceModel:
     """Load the 32,000-piece vocabulary. It was made by BPE, so its ranks stand in for probabilities."""
     return load_piece_model(tokenizer_file("piece_bpe_32k.model", tokenizer_dir), scores_are_ranks=True)

@@ -2,6 +2,7 @@
 
 import random
 import re
+import zlib
 
 import duckdb
 import pyarrow as pa
@@ -56,8 +57,9 @@ def given_documents(scale: str) -> list[dict]:
 
 
 def run_corpus_sql(statement: str, data_dir: str) -> pa.Table:
-    """Run DuckDB SQL over a data folder's `documents` and `embeddings`."""
+    """Run DuckDB SQL over a data folder's `documents` and `embeddings`, lending it the CRC-32 that it lacks."""
     with duckdb.connect() as database:
+        database.create_function("crc32_of_text", lambda text: zlib.crc32(text.encode()), ["VARCHAR"], "BIGINT")
         for table in ("documents", "embeddings"):
             database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         return database.sql(statement).to_arrow_table()

@@ -10,7 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from rxspark.llm import queries
-from tests.support import data_folder, rows
+from tests.support import assert_same_rows, data_folder, rows
 
 
 @contextmanager
@@ -62,6 +62,8 @@ def data_dir(spark, tmp_path_factory):
         queries.language_predictions,
         queries.license_scan,
         queries.source_mix,
+        queries.phrase_collocations,
+        queries.tokenizer_alignment,
     ],
 )
 def test_losing_shuffle_outputs_changes_no_result(spark, like_a_cluster, data_dir, query):
@@ -69,3 +71,10 @@ def test_losing_shuffle_outputs_changes_no_result(spark, like_a_cluster, data_di
     with losing_outputs(spark) as lost:
         found = rows(query(spark, data_dir))
     assert lost and expected and found == expected
+
+
+def test_losing_shuffle_outputs_changes_no_score_beyond_rounding(spark, like_a_cluster, data_dir):
+    expected = queries.language_model_scores(spark, data_dir).toArrow()
+    with losing_outputs(spark) as lost:
+        assert_same_rows(queries.language_model_scores(spark, data_dir), expected)
+    assert lost

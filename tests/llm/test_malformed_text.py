@@ -3,14 +3,17 @@
 import pytest
 from pyspark.sql import functions as F
 
+from rxspark.llm.alignment import align_tokenizers
+from rxspark.llm.collocations import mine_collocations
 from rxspark.llm.corpus import tokenizer_file
 from rxspark.llm.fingerprints import as_text, fingerprint
 from rxspark.llm.language import identify_language, train_dictionaries
 from rxspark.llm.licenses import scan_licenses
+from rxspark.llm.lm_scoring import score_documents, train_language_model
 from rxspark.llm.mixing import mix_sources
 from rxspark.llm.near_duplicates import find_near_duplicates
 from rxspark.llm.pieces import decode_pieces, encode_pieces
-from rxspark.llm.queries import standard_piece_model
+from rxspark.llm.queries import standard_piece_model, standard_tokenizer_pair
 from rxspark.llm.repeated_passages import remove_repeated_passages
 from rxspark.llm.repeated_windows import remove_repeated_windows
 from rxspark.llm.token_files import read_token_files, write_token_files
@@ -59,3 +62,15 @@ def test_fingerprints_and_duplicates_go_by_the_bytes(docs):
 def test_words_are_still_counted_and_searched(docs):
     assert rows(mix_sources(docs, [1]), "doc_id", "size") == [(0, 6), (1, 6), (2, 0)]
     assert rows(scan_licenses(docs).where("size(licenses) = 1"), "doc_id") == [0, 1]
+
+
+def test_phrases_and_tokens_are_counted_by_their_bytes(docs):
+    phrases = mine_collocations(docs, min_count=1, max_words=2).selectExpr("binary(phrase)", "a", "l", "r")
+    assert {(b"caf\xe9 all", 1, 1, 2), (b"all rights", 2, 2, 2)} <= set(rows(phrases))
+    scores = score_documents(docs, train_language_model(docs.where("doc_id = 0"), row_bits=8, rounds=1))
+    assert rows(scores, "doc_id", "n_tokens", "n_known") == [(0, 7, 7), (1, 7, 4), (2, 1, 1)]
+
+
+def test_the_alignment_is_that_of_the_mended_text(docs):
+    damaged, mended, null = rows(align_tokenizers(docs, standard_tokenizer_pair()))
+    assert damaged[1:] == mended[1:] != null[1:]

@@ -10,7 +10,9 @@ from tests.llm.test_repeats import assert_cut, removed_words
 from tests.support import assert_same_rows, data_folder
 
 
-@pytest.mark.parametrize("name", ["repeated_window_removal", "nearest_embeddings", "near_duplicate_groups"])
+@pytest.mark.parametrize(
+    "name", ["repeated_window_removal", "nearest_embeddings", "near_duplicate_groups", "phrase_collocations"]
+)
 def test_query_agrees_with_its_sql(spark, name):
     data_dir = data_folder("sf0.01")
     assert_same_rows(getattr(queries, name)(spark, data_dir), run_corpus_sql(plain_sql(name), data_dir))
