@@ -1,4 +1,4 @@
-"""Expressions that turn one row into several without a join."""
+"""Expressions that turn one row into several, or look up a constant, without a join."""
 
 from collections.abc import Iterable, Mapping
 from typing import Any
@@ -16,3 +16,8 @@ def each_label(conditions: Mapping[str, Column]) -> Column:
     """Emit one row for each label whose condition holds, and none if no condition does."""
     labels = (F.when(condition, F.array(F.lit(label))).otherwise(F.array()) for label, condition in conditions.items())
     return F.explode(F.concat(*labels))
+
+
+def looked_up(key: str, values: Mapping[str, Any]) -> Column:
+    """Return the value that a small mapping has for the column `key`, or null."""
+    return F.try_element_at(F.create_map(*(F.lit(item) for pair in values.items() for item in pair)), F.col(key))

@@ -22,7 +22,7 @@ def snapshot_outcomes(downloads: DataFrame) -> DataFrame:
     The other outcomes are 'unchanged', 'failed', 'corrupt', and 'missing' for a zip without the CSV.
     Only digests are shuffled; the archives stay where they were read.
     """
-    opened = of_kind(downloads, "org_zip").withColumn("found", zips.members(if_fetched("payload"), _snapshot_member()))
+    opened = of_kind(downloads, "org_zip").withColumn("found", zips.members(if_fetched("payload"), snapshot_member()))
     problem = F.when(~was_fetched(), "failed").when(F.isnull("found"), "corrupt").when(F.size("found") == 0, "missing")
     opened = opened.withColumn("member", F.try_element_at("found", F.lit(-1)))
     described = checkpoint(
@@ -40,7 +40,7 @@ def changed_snapshot_lines(downloads: DataFrame, outcomes: DataFrame) -> DataFra
     changed = broadcast_if_small(outcomes.where("outcome = 'changed'").select("download_id", "folder"))
     archives = of_kind(downloads, "org_zip").join(changed, "download_id")
     return zips.unpack_lines(
-        archives.select("download_id", "url", "folder", "payload", F.array(_snapshot_member()).alias("members"))
+        archives.select("download_id", "url", "folder", "payload", F.array(snapshot_member()).alias("members"))
     )
 
 
@@ -65,7 +65,8 @@ def monthly_lines(downloads: DataFrame, checked: DataFrame) -> DataFrame:
     return lines.select("download_id", "folder", path.alias("path"), "line_no", "line")
 
 
-def _snapshot_member() -> Column:
+def snapshot_member() -> Column:
+    """Return the name of the CSV file that the zip from `url` is fetched for."""
     return F.regexp_replace(paths.file_name("url"), r"\.zip\z", ".csv")
 
 

@@ -4,33 +4,33 @@ The tables are stored under the names and with the columns of the input tables,
 then serve as the data folder of every job that reads them.
 """
 
-import logging
+import operator
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
-from functools import partial
-from itertools import groupby
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from rxspark.functions import paths, text
+from rxspark.functions.rows import each_label, fan_out, looked_up
 from rxspark.operators.ranking import with_position
-from rxspark.plans.ingest.ledger import adopt_log, append_to_log, faulty_sources, integrity, pending
+from rxspark.plans.ingest.ledger import adopt_log
+from rxspark.plans.ingest.manifest import ImportRun, Store
 from rxspark.runtime import checkpoint, collect_bounded, concurrently
-from rxspark.sources import files
 from rxspark.sources.importers import IMPORTERS, MAX_FOLDERS, Importer
-from rxspark.sources.landing import source_tree
+from rxspark.sources.landing import read_lines
 from rxspark.sources.literals import as_struct
+from rxspark.sources.records import split_records
 from rxspark.sources.storage import StoredTable, Warehouse
 from rxspark.sources.tables import SCHEMAS
-from rxspark.sources.trees import Tree, list_store
 
-logger = logging.getLogger(__name__)
+ORIGIN = "folder string, path string, run int"
+QUARANTINE_SCHEMA = f"line_no bigint, line string, reason string, {ORIGIN}"
 
-_ORIGIN = "folder string, path string, run int"
-_UNSPLIT = "_corrupt_record"
+_IN_DIGITS = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 
 @dataclass(frozen=True)
@@ -39,16 +39,35 @@ class Layout:
 
     `fields` names the table's column for each field of a record, or has None for a field to pass over.
     By default they are the table's own columns in their order. The `required` ones must not be blank.
+
+    `header` says whether the first line names the fields, or gives the publisher's own titles for them.
+    In a `plain` file each line is a record, fields may be padded with spaces, and numbers are in digits.
     """
 
     table: str
     required: Sequence[str]
     fields: Sequence[str | None] | None = None
+    header: bool | Sequence[str] = True
+    plain: bool = False
 
     def columns(self) -> list[StructField]:
         """Return the columns that the files fill, which are all but those that their path gives."""
         return [column for column in as_struct(SCHEMAS[self.table]) if column.name not in ("folder", "source_id")]
 
+    def order(self) -> Sequence[str | None]:
+        """Return the column of each field."""
+        names = [column.name for column in self.columns()]
+        named = [name for name in self.fields or names if name]
+        if len(set(named)) < len(named) or not set(self.required) <= set(named) <= set(names):
+            raise ValueError(f"{named} must be different columns of {self.table}, among them {list(self.required)}")
+        return self.fields or names
+
+    def is_header(self) -> Column:
+        """Tell whether a record's `fields` are the expected titles, but for case and padding."""
+        titles = self.order() if self.header is True else self.header
+        checks = (F.lower(F.trim(F.get("fields", at))) == title.lower() for at, title in enumerate(titles) if title)
+        return reduce(operator.and_, checks, F.size("fields") == len(titles))
+
 
 # The layout of each importer's files.
 LAYOUTS = {
@@ -63,99 +82,115 @@ LAYOUTS = {
 }
 
 
+def adapted(
+    layouts: Mapping[str, Layout], fields: Mapping[str, str] | None, headers: Mapping[str, str] | None
+) -> dict[str, Layout]:
+    """Change layouts by options in text, as a command line gives them.
+
+    `fields` has an importer's columns in the order of its files, like 'code,,name' to pass over the second
+    field. `headers` has 'none', 'names' for the names of those columns, or the titles with commas between.
+    """
+    changed = dict(layouts)
+    for name, order in (fields or {}).items():
+        changed[name] = replace(changed[name], fields=[column or None for column in order.split(",")])
+    for name, titles in (headers or {}).items():
+        changed[name] = replace(changed[name], header={"none": False, "names": True}.get(titles, titles.split(",")))
+    return changed
+
+
 def typed_table(importer: Importer, layout: Layout, warehouse: Warehouse) -> StoredTable:
     """Return an importer's table. Each row also has the `path` of its file and the `run` that read it."""
     name = f"{layout.table}.parquet" + (f"/source_id={importer.source_id}" if layout.table == "org_records" else "")
-    return warehouse.table(name, StructType([*layout.columns(), *as_struct(_ORIGIN)]), ["folder"])
+    return warehouse.table(name, StructType([*layout.columns(), *as_struct(ORIGIN)]), ["folder"])
 
 
 def quarantine_table(importer: Importer, warehouse: Warehouse) -> StoredTable:
-    """Return an importer's bad lines. The `reason` is 'field_count', a 'missing' field or a 'bad_type'."""
-    return warehouse.table(f"quarantine/{importer.name}", f"line string, reason string, {_ORIGIN}", ["folder"])
-
+    """Return an importer's bad lines. The `reason` is 'field_count', 'stray_quote', 'missing' or 'bad_type'."""
+    return warehouse.table(f"quarantine/{importer.name}", QUARANTINE_SCHEMA, ["folder"])
 
-def read_records(tree: Tree, where: Column, layout: Layout) -> DataFrame:
-    """Read CSV files under a layout, giving each record its `path` and, if it is bad, its `line` and the `reason`.
 
-    Text stays as it is, but an empty field is null. Quoted fields may span lines, so one task reads a
-    whole file or part. Files without a `row_id` get one that rises with the path and within the file.
+def read_records(
+    spark: SparkSession, landing: str, wanted: Mapping[str, Column], layouts: Mapping[str, Layout]
+) -> DataFrame:
+    """Split several importers' files into records in one scan. `wanted` has each `importer`'s condition on `path`."""
+    lines = read_lines(spark, landing, where=reduce(operator.or_, wanted.values()), keep_returns=True)
+    shapes = {
+        "width": looked_up("importer", {name: len(layouts[name].order()) for name in wanted}),
+        "multi_line": looked_up("importer", {name: not layouts[name].plain for name in wanted}),
+    }
+    return split_records(lines.withColumn("importer", each_label(wanted)).withColumns(shapes))
+
+
+def type_records(records: DataFrame, layout: Layout, warehouse: Warehouse, *also: str) -> DataFrame:
+    """Give records the columns of a layout, their `path` and `line_no`, and if bad their `line` and the `reason`.
+
+    Headers and empty lines stay, so that every file is seen, and are not `is_data`. A first line that is
+    not the header is a 'bad_header'. Unless the layout is plain, text stays as it is, but an empty field is null.
+    Files without a `row_id` get ids above all in the warehouse's table, rising with path and line. `also`
+    names more columns to keep.
     """
-    columns = {column.name: column.dataType for column in layout.columns()}
-    names = [name or f"_skipped_{at}" for at, name in enumerate(layout.fields or columns)]
-    options = {"mode": "PERMISSIVE", "multiLine": True, "recursiveFileLookup": True, **files.CSV_OPTIONS}
-    reader = tree.spark.read.schema(StructType([StructField(name, StringType()) for name in (*names, _UNSPLIT)]))
-    tree.reveal(where)
-    # Spark counts a record's fields only if it reads them all, so they are stored before any is picked.
-    scanned = tree.scan(reader.options(columnNameOfCorruptRecord=_UNSPLIT, **options).csv, where)
-    records = checkpoint(scanned.withColumn("record_no", F.monotonically_increasing_id()))
-    if "row_id" not in names:
-        records = with_position(records, [], ["uri", "record_no"]).withColumnRenamed("position", "row_id")
-
-    def typed(name: str) -> Column:
-        value = F.col(name) if name in records.columns else F.lit(None).cast("string")
-        return F.nullif(value, F.lit("")) if columns[name] == StringType() else value.try_cast(columns[name])
-
-    reason = F.when(F.isnotnull(_UNSPLIT), "field_count")
+    columns, places = layout.columns(), {name: at for at, name in enumerate(layout.order()) if name}
+    fields = {column.name: F.get("fields", places.get(column.name, -1)) for column in columns}
+    if layout.plain:
+        fields = {name: F.trim(field) for name, field in fields.items()}
+    reason, values = F.when(F.isnotnull("reason"), F.col("reason")), {}
     for name in layout.required:
-        reason = reason.when(text.trim_to_null(name).isNull(), "missing")
-    for name in (name for name in names if columns.get(name, StringType()) != StringType()):
-        reason = reason.when(text.trim_to_null(name).isNotNull() & typed(name).isNull(), "bad_type")
-    rejoined = F.to_csv(F.struct(*names), {option: str(value) for option, value in files.CSV_OPTIONS.items()})
-    line = F.when(F.isnotnull("reason"), F.coalesce(F.btrim(_UNSPLIT, F.lit("\r\n")), rejoined))
-    return records.withColumn("reason", reason).select(
-        *(typed(name).alias(name) for name in columns), tree.path_of_uri().alias("path"), line.alias("line"), "reason"
+        reason = reason.when(text.trim_to_null(fields[name]).isNull(), "missing")
+    for name, kind, field in ((column.name, column.dataType, fields[column.name]) for column in columns):
+        if kind == StringType():
+            values[name] = F.nullif(field, F.lit(""))
+        else:
+            values[name] = (F.when(field.rlike(_IN_DIGITS), field) if layout.plain else field).try_cast(kind)
+            reason = reason.when(text.trim_to_null(field).isNotNull() & values[name].isNull(), "bad_type")
+    if "row_id" not in places:
+        records = with_position(records, [], ["path", "line_no"])
+        stored_ids = warehouse.table(f"{layout.table}.parquet", "row_id bigint").read()
+        values["row_id"] = F.col("position") + (stored_ids.agg(F.max("row_id")).first()[0] or 0)
+    is_data = F.col("line") != ""
+    if layout.header:
+        reason = F.when(F.col("line_no") > 1, reason).when(~layout.is_header(), "bad_header")
+        is_data &= F.col("line_no") > 1
+    verdicts = {"reason": F.when(F.col("line") != "", reason), "is_data": is_data}
+    # As plain columns, each value that the reason holds would double the constraints that the optimiser infers.
+    typed = records.select(fan_out([values | verdicts]), "path", "line_no", "line", *also)
+    return typed.withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
+
+
+def count_records(typed: DataFrame) -> DataFrame:
+    """Give each `path` of typed records its `row_count`, its `bad_lines`, and the `problem` with its header."""
+    return typed.groupBy("path").agg(
+        F.expr("count_if(is_data AND reason IS NULL) AS row_count"),
+        F.expr("count_if(is_data AND reason IS NOT NULL) AS bad_lines"),
+        F.expr("max(reason) FILTER (WHERE NOT is_data) AS problem"),
     )
 
 
-def import_dimension_files(
-    landing: str,
-    warehouse: Warehouse,
-    log: StoredTable,
-    before: date | None = None,
-    layouts: Mapping[str, Layout] = LAYOUTS,
-) -> DataFrame:
-    """Import the pending files of a landing tree, lower layers first, and return them.
-
-    An importer's folders are replaced whole, in its table and in its quarantine, and only then are
-    their files logged. So a run can stop anywhere without losing or doubling rows.
-    """
-    spark, records = warehouse.spark, log.read()
-    importers = sorted((IMPORTERS[name] for name in layouts), key=lambda importer: importer.layer)
-    is_due = F.col("pattern").isin([importer.pattern for importer in importers])
-    if before:
-        is_due &= F.col("folder") < f"{before:%Y_%m}"
-    layer = F.create_map(*(F.lit(item) for importer in importers for item in (importer.pattern, importer.layer)))
-    waiting = pending(list_store(spark, landing, "landing"), records).where(is_due)
-    due, _, faulty = concurrently(
-        spark,
-        lambda: checkpoint(with_position(waiting.withColumn("layer", layer[F.col("pattern")]), ["layer"], ["path"])),
-        lambda: warehouse.report("faulty_logs", integrity(records).where("NOT ok")),
-        lambda: {row.source_id for row in faulty_sources(records).collect()},
+def dimension_stores(run: ImportRun, layouts: Mapping[str, Layout]) -> dict[str, Store]:
+    """Read the pending files of the importers that have these layouts, and return the step that stores each's."""
+    if not (wanted := {name: run.is_pending(name) for name in layouts if name in run.folders}):
+        return {}
+    records = read_records(run.spark, run.landing, wanted, layouts)
+    return {name: partial(_store, run, IMPORTERS[name], layouts[name], records) for name in wanted}
+
+
+def _store(run: ImportRun, importer: Importer, layout: Layout, records: DataFrame) -> DataFrame:
+    """Replace an importer's pending folders in its table and its quarantine, but for those with a wrong header."""
+    typed = type_records(records.where(F.col("importer") == importer.name), layout, run.warehouse)
+    typed = checkpoint(run.with_origin(typed))
+    misheaded = typed.where("reason = 'bad_header'").select("folder").distinct()
+    refused = [row.folder for row in collect_bounded(misheaded, MAX_FOLDERS, "folders")] if layout.header else []
+    for folder in refused:
+        run.hold_back(importer.name, folder)
+    folders = [folder for folder in run.folders[importer.name] if folder not in refused]
+    rows = typed.where(F.col("is_data") & ~F.col("folder").isin(refused))
+    table, quarantine = typed_table(importer, layout, run.warehouse), quarantine_table(importer, run.warehouse)
+    concurrently(
+        run.spark,
+        lambda: table.replace_partitions(rows.where("reason IS NULL"), folders),
+        lambda: quarantine.replace_partitions(rows.where("reason IS NOT NULL"), folders),
     )
-    for source_id in sorted(faulty & {importer.source_id for importer in importers}):
-        logger.error("Nothing of %s was imported: its import log has a record without a file name", source_id)
-    folders: dict[str, list[str]] = {}
-    for row in collect_bounded(due.select("pattern", "folder").distinct(), MAX_FOLDERS * len(importers), "deliveries"):
-        folders.setdefault(row.pattern, []).append(row.folder)
-    counter = warehouse.path("_dimension_runs")
-    run = int(files.read_note(spark, counter) or 0) + 1
-
-    def store(importer: Importer) -> None:
-        layout, own, folder = layouts[importer.name], folders[importer.pattern], paths.folder("path")
-        wanted = importer.matches("path") & paths.landed_source("path").isNotNull() & folder.isin(own)
-        rows = read_records(source_tree(spark, landing, importer.source_id), wanted, layout)
-        rows = rows.withColumns({"folder": folder, "run": F.lit(run)})
-        concurrently(
-            spark,
-            lambda: typed_table(importer, layout, warehouse).replace_partitions(rows.where("reason IS NULL"), own),
-            lambda: quarantine_table(importer, warehouse).replace_partitions(rows.where("reason IS NOT NULL"), own),
-        )
-
-    for number, together in groupby((one for one in importers if one.pattern in folders), lambda one: one.layer):
-        concurrently(spark, *(partial(store, importer) for importer in together))
-        append_to_log(log, due.where(F.col("layer") == number).withColumnRenamed("path", "imported_file"))
-    files.write_note(spark, counter, str(run))
-    return due.select("source_id", "pattern", "folder", "path", F.lit(run).alias("run"))
+    held_back = F.when(paths.folder("path").isin(refused), "folder_refused")
+    return count_records(typed).withColumn("problem", F.coalesce("problem", held_back))
 
 
 def dimension_files_import(
@@ -165,13 +200,20 @@ def dimension_files_import(
     log_dir: str | None = None,
     before: date | None = None,
     layouts: Mapping[str, Layout] = LAYOUTS,
+    fields: Mapping[str, str] | None = None,
+    headers: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Import the pending dimension files of the tree `<data_dir>/landing`, and return them with the run's number.
 
     The import log is the one in `log_dir`, by default the warehouse. `before` leaves the folders from
-    that month on for a later run. Bad lines go to `quarantine/<importer>`, and sources with a faulty
-    log are left out and go to the report `faulty_logs`.
+    that month on for a later run. `fields` and `headers` describe a publisher's files, as in
+    practices=code,name,,postcode and practices=none.
+
+    Bad lines go to `quarantine/<importer>`. A folder in which a file lacks the expected header stays
+    pending and goes to the report `refused_files`, and sources with a faulty log go to `faulty_logs`.
     """
-    warehouse = Warehouse(spark, output_dir)
+    warehouse, layouts = Warehouse(spark, output_dir), adapted(layouts, fields, headers)
     log = adopt_log(data_dir, Warehouse(spark, log_dir or warehouse.root))
-    return import_dimension_files(f"{data_dir}/landing", warehouse, log, before, layouts)
+    run = ImportRun(f"{data_dir}/landing", warehouse, log, layouts, before)
+    run.execute(dimension_stores(run, layouts))
+    return run.pending_files()

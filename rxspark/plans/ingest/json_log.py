@@ -6,6 +6,7 @@ split, so each document is read by one task.
 """
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from rxspark.sources.trees import Tree, read_file
 
 logger = logging.getLogger(__name__)
 
-_DOCUMENT = "log map<string, array<struct<imported_file: string, imported_at: string>>>, ends boolean, _unread string"
+_DOCUMENT = "log map<string, array<struct<imported_file: string, imported_at: string>>>, _unread string"
 _LOCAL_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?\z"
 
 
@@ -36,13 +37,15 @@ def read_json_log(spark: SparkSession, path: str, time_zone: str = "UTC") -> Dat
     without a readable time, raises `MalformedLogError`.
     """
     # The parser stops after the first value, so a marker is put behind it to find anything that trails it.
-    wrapped = F.concat(F.lit('{"log":'), F.ltrim("value", F.lit("\N{BOM}")), F.lit(',"ends":true}'))
+    marker = uuid.uuid4().hex
+    wrapped = F.concat(F.lit('{"log":'), F.ltrim("value", F.lit("\N{BOM}")), F.lit(f',"{marker}":0}}'))
+    ends = (F.json_object_keys(wrapped) == F.lit(["log", marker])).alias("ends")
     parsed = F.from_json(wrapped, _DOCUMENT, {"columnNameOfCorruptRecord": "_unread", "allowSingleQuotes": "false"})
     local_time = F.when(F.col("record.imported_at").rlike(_LOCAL_TIME), F.col("record.imported_at"))
     records = checkpoint(
         _documents(spark, path)
         .where(F.col("value").rlike(r"\S"))
-        .select("document", F.inline(F.array(parsed)))
+        .select("document", ends, F.inline(F.array(parsed)))
         .selectExpr("document", "log IS NOT NULL AND ends AND _unread IS NULL AS is_sound", "explode_outer(log)")
         .selectExpr("document", "is_sound", "key AS source_id", "posexplode_outer(value) AS (place, record)")
         .withColumn("imported_at", F.concat(local_time, F.lit(f" {time_zone}")).try_cast("timestamp"))

@@ -11,7 +11,7 @@ from rxspark.functions import paths
 from rxspark.functions.amounts import MONEY_TOTAL, sums
 from rxspark.plans.ingest.archive import archive_restore
 from rxspark.plans.ingest.deliveries import Feed, import_feeds, load_feeds, raw_table
-from rxspark.plans.ingest.dimension_files import LAYOUTS, read_records
+from rxspark.plans.ingest.dimension_files import LAYOUTS, read_records, type_records
 from rxspark.plans.ingest.ledger import append_to_log, log_table
 from rxspark.plans.ingest.prescribing import log_entries, prescribing_table, with_ids
 from rxspark.plans.spending.summaries import LEVEL_PAIRS, hierarchy_totals, summaries_table
@@ -19,7 +19,6 @@ from rxspark.runtime import checkpoint, concurrently
 from rxspark.sources import files
 from rxspark.sources.extracts import parse_extracts, rejects
 from rxspark.sources.importers import IMPORTERS
-from rxspark.sources.landing import source_tree
 from rxspark.sources.literals import literal_table
 from rxspark.sources.storage import Warehouse
 
@@ -41,7 +40,7 @@ def sandbox_setup(spark: SparkSession, data_dir: str, output_dir: str | None = N
     choices = archive_restore(spark, data_dir, warehouse.root)
     chosen = dict(choices.select("pattern", paths.folder("object_name")).collect())
     is_chosen = {importer.pattern: F.col("folder") == chosen.get(importer.pattern) for importer in IMPORTERS.values()}
-    feeds = {feed.importer.pattern: feed for feed in _archived_feeds(spark, data_dir, chosen)}
+    feeds = {feed.importer.pattern: feed for feed in _archived_feeds(data_dir, chosen, warehouse)}
     import_feeds([replace(feed, rows=feed.rows.where(is_chosen[name])) for name, feed in feeds.items()], warehouse)
     delivered = {name: raw_table(feed, warehouse).read().where(is_chosen[name]) for name, feed in feeds.items()}
 
@@ -68,16 +67,18 @@ def sandbox_setup(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return contents
 
 
-def _archived_feeds(spark: SparkSession, data_dir: str, chosen: Mapping[str, str]) -> Iterator[Feed]:
+def _archived_feeds(data_dir: str, chosen: Mapping[str, str], warehouse: Warehouse) -> Iterator[Feed]:
     """Yield each importer's feed: from the `chosen` folders of the archive tree if there is one, else from tables."""
-    archive, folder = f"{data_dir}/archive", paths.folder("path")
+    spark, archive, folder = warehouse.spark, f"{data_dir}/archive", paths.folder("path")
     is_tree = files.exists(spark, archive)
     for feed in load_feeds(spark, data_dir, archive if is_tree else None, folder.isin(list(chosen.values()))):
         importer = feed.importer
         if is_tree and importer.name in LAYOUTS and importer.pattern in chosen:
-            wanted = importer.matches("path") & (folder == chosen[importer.pattern])
-            records = read_records(source_tree(spark, archive, importer.source_id), wanted, LAYOUTS[importer.name])
-            feed = Feed(importer, records.withColumn("folder", folder), F.col("path"))
+            in_source = F.col("path").startswith(f"{paths.LANDING_ROOT}{importer.source_id}/")
+            wanted = in_source & importer.matches("path") & (folder == chosen[importer.pattern])
+            records = read_records(spark, archive, {importer.name: wanted}, LAYOUTS)
+            typed = type_records(records, LAYOUTS[importer.name], warehouse).where("is_data OR reason IS NOT NULL")
+            feed = Feed(importer, typed.drop("is_data").withColumn("folder", folder), F.col("path"))
         yield feed
 
 

@@ -40,10 +40,10 @@ def belongs_in_folder() -> Column:
     return F.when(F.col("valid"), in_its_month).otherwise(F.col("valid"))
 
 
-def rejects(parsed: DataFrame) -> DataFrame:
-    """Describe parsed lines that were turned down, so that someone can correct the file."""
+def rejects(parsed: DataFrame, *also: str) -> DataFrame:
+    """Describe parsed lines that were turned down, so that someone can correct the file. `also` names more columns."""
     reason = F.when(F.col("valid"), "wrong_period").otherwise("invalid")
-    return parsed.select(paths.folder("path").alias("folder"), "path", "line_no", "line", reason.alias("reason"))
+    return parsed.select(paths.folder("path").alias("folder"), "path", "line_no", "line", reason.alias("reason"), *also)
 
 
 def read_published_lines(spark: SparkSession, landing: str) -> DataFrame:

@@ -1,17 +1,71 @@
 """Polygons in KML documents.
 
-Placemarks and geometries nest to any depth, which a fixed `from_xml` schema cannot follow. A small
-Python helper therefore finds the rings, and Spark reads their coordinates.
+Landed files are read by Spark's XML source, a Placemark at a time. Documents in a column go through a small
+Python helper, since their Placemarks nest to any depth and a fixed `from_xml` schema cannot follow that.
 """
 
 from collections import Counter
 from xml.etree import ElementTree
+from xml.parsers import expat
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxspark.functions import ColumnOrName
+from rxspark.runtime import broadcast_if_small, checkpoint, collect_bounded
+from rxspark.sources import files
+from rxspark.sources.trees import Tree
+
+MAX_MALFORMED_FILES = 100_000
+
+# An element that is read as a string keeps its inner markup, in a regular form and without comments.
+_PLACEMARK = "name array<string>, Polygon array<string>, MultiGeometry array<string>, _corrupt_record string"
+_XML_OPTIONS = {
+    "rowTag": "Placemark",
+    "ignoreNamespace": True,
+    "excludeAttribute": True,
+    "ignoreSurroundingSpaces": False,
+    "recursiveFileLookup": True,
+}
+
+
+def read_files(tree: Tree, where: Column) -> tuple[DataFrame, DataFrame]:
+    """Read the KML files of a tree whose `path` meets a condition, without holding a whole one.
+
+    Returns whether each `path` is `well_formed`, and by `path` the `rings` of those that are.
+    """
+    checked = checkpoint(_check_files(tree, where))
+    malformed = collect_bounded(checked.where("NOT well_formed"), MAX_MALFORMED_FILES, "malformed KML files")
+    where &= ~F.col("path").isin([row.path for row in malformed])
+    tree.reveal(where)
+    scanned = tree.scan(tree.spark.read.schema(_PLACEMARK).options(**_XML_OPTIONS).xml, where)
+    nested = _elements(F.concat_ws("", "MultiGeometry"), "Polygon")
+    placemarks = checkpoint(
+        scanned.select(
+            tree.path_of_uri().alias("path"),
+            F.monotonically_increasing_id().alias("placemark"),
+            F.trim(F.get("name", 0)).alias("name"),
+            F.concat(F.coalesce("Polygon", F.array()), nested).alias("polygons"),
+            F.isnull("_corrupt_record").alias("well_formed"),
+        )
+    )
+    checks = checked.union(placemarks.select("path", "well_formed"))
+    documents = checkpoint(checks.groupBy("path").agg(F.every("well_formed").alias("well_formed")))
+
+    outer, holes = (
+        _elements(F.concat_ws("", _elements("polygon", side)), "coordinates")
+        for side in ("outerBoundaryIs", "innerBoundaryIs")
+    )
+    in_order = Window.partitionBy("path", "name").orderBy("placemark", "place")
+    return documents, (
+        placemarks.where("name != ''")
+        .join(broadcast_if_small(documents.where("NOT well_formed")), "path", "left_anti")
+        .select("path", "name", "placemark", F.posexplode("polygons").alias("place", "polygon"))
+        .withColumns({"polygon_no": F.row_number().over(in_order), "rings": F.array_prepend(holes, F.get(outer, 0))})
+        .select("path", "name", "polygon_no", F.posexplode("rings").alias("ring_no", "coordinates"))
+        .dropna(subset="coordinates")
+    )
 
 
 def rings(document: ColumnOrName) -> Column:
@@ -38,6 +92,35 @@ def points(coordinates: ColumnOrName) -> Column:
     return F.transform(F.regexp_extract_all(coordinates, F.lit(r"\S+"), 0), point)
 
 
+def _elements(markup: ColumnOrName, tag: str) -> Column:
+    """Return the content of each element of a kind that does not nest."""
+    return F.regexp_extract_all(markup, F.lit(rf"(?s)<(?:\w+:)?{tag}(?:\s[^>]*)?>(.*?)</(?:\w+:)?{tag}>"), 1)
+
+
+def _check_files(tree: Tree, where: Column) -> DataFrame:
+    """Stream each file through a strict parser.
+
+    Spark's own takes a file that breaks off between two Placemarks for whole, and fails on bytes that are no text.
+    """
+    address = tree.address_for_tasks()
+
+    def parses(file: str) -> bool:
+        file_system, root = files.arrow_path(address)
+        with file_system.open_input_stream(f"{root}/{file}", compression=None, buffer_size=1 << 20) as stream:
+            try:
+                expat.ParserCreate(namespace_separator=" ").ParseFile(stream)
+            except (expat.ExpatError, LookupError, ValueError):
+                return False
+        return True
+
+    @F.pandas_udf("boolean")
+    def is_well_formed(landed: pd.Series) -> pd.Series:
+        return landed.map(parses)
+
+    listed = tree.listing().where(where).repartition(tree.spark.sparkContext.defaultParallelism)
+    return listed.select("path", is_well_formed("file").alias("well_formed"))
+
+
 def _find_rings(document: str | None) -> list[dict] | None:
     try:
         root = ElementTree.fromstring(document or "")

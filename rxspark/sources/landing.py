@@ -28,6 +28,11 @@ def landing_in(spark: SparkSession, data_dir: str) -> str:
     return tree if files.exists(spark, tree) else tables.location(data_dir, "landed_lines")
 
 
+def is_tree(landing: str) -> bool:
+    """Tell whether a landing zone is a tree of files, and not a table of their lines."""
+    return not landing.rstrip("/").endswith(".parquet")
+
+
 def source_tree(spark: SparkSession, landing: str, source_id: str | None, copies: str | None = None) -> Tree:
     """Return the part of a landing tree that holds one source, or all of it."""
     if source_id is None:
@@ -36,18 +41,23 @@ def source_tree(spark: SparkSession, landing: str, source_id: str | None, copies
 
 
 def read_lines(
-    spark: SparkSession, landing: str, source_id: str | None = None, where: Column | None = None, numbered: bool = True
+    spark: SparkSession,
+    landing: str,
+    source_id: str | None = None,
+    where: Column | None = None,
+    numbered: bool = True,
+    keep_returns: bool = False,
 ) -> DataFrame:
     """Read the lines of one source's files, or of all sources', at any depth. An empty file has one empty line.
 
     `where` is a condition on `path`. Files in a tree that fail it are not opened, and no text is stored.
     Numbering their lines takes a pass that counts them; unless `numbered`, `line_no` only tells
-    headers, which have 1, from other lines.
+    headers, which have 1, from other lines. With `keep_returns`, numbered lines keep a final carriage return.
     """
     wanted = F.col("path").startswith(f"{LANDING_ROOT}{source_id}/") if source_id else F.lit(True)
     if where is not None:
         wanted &= where
-    if landing.rstrip("/").endswith(".parquet"):
+    if not is_tree(landing):
         lines = spark.read.schema(tables.SCHEMAS["landed_lines"]).parquet(landing)
         return spread(lines.select("path", "line_no", "line").where(wanted))
     tree = source_tree(spark, landing, source_id)
@@ -58,7 +68,7 @@ def read_lines(
     # A union belongs to the session of its first part, so only the scan keeps the other session's settings.
     scanned = empty(spark, "value string, uri string, split_start bigint").union(scanned)
     if numbered:
-        return number_lines(scanned, tree).union(empty_files)
+        return number_lines(scanned, tree, keep_returns).union(empty_files)
     line_no = f"monotonically_increasing_id() % {1 << _ROW_BITS} + if(split_start = 0, 1, 2) AS line_no"
     return scanned.withColumn("path", tree.path_of_uri()).selectExpr("path", line_no, _LINE).union(empty_files)
 
@@ -75,7 +85,7 @@ def stream_options(files_per_batch: int | None) -> dict[str, str]:
     return {"maxFileAge": "36500d", **({"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {})}
 
 
-def number_lines(scanned: DataFrame, tree: Tree) -> DataFrame:
+def number_lines(scanned: DataFrame, tree: Tree, keep_returns: bool = False) -> DataFrame:
     """Number the lines of each scanned file from 1, although its splits are read by different tasks.
 
     A first pass counts the lines of each split, and only those counts are kept. So `scanned` must deal
@@ -94,7 +104,7 @@ def number_lines(scanned: DataFrame, tree: Tree) -> DataFrame:
     return (
         scanned.join(broadcast_if_small(splits), ["uri", "split_start"])
         .where("row >= first_row")
-        .selectExpr("path", "last_line - (last_row - row) AS line_no", _LINE)
+        .selectExpr("path", "last_line - (last_row - row) AS line_no", "value AS line" if keep_returns else _LINE)
     )
 
 

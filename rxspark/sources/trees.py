@@ -76,6 +76,12 @@ class Tree:
         scans = (read(files.literal_path(folder)).withColumns(places) for folder in folders)
         return reduce(DataFrame.union, scans).withColumn("path", self.path_of_uri()).where(where).drop("path")
 
+    def address_for_tasks(self) -> str:
+        """Return the root's address for `files.arrow_path`, for tasks that seek in its files or write to it."""
+        if not files.tasks_can_open(address := files.absolute(self.spark, self.root)):
+            raise OSError(f"tasks cannot open files under {address}; use a file system that Arrow supports")
+        return address
+
     def path_of_uri(self) -> Column:
         """Return the path of the file or copy whose address is in the column `uri`."""
         copied = F.regexp_replace(files.relative_path(self.spark, self.copies), f"(^|/){_SHOWN}", "$1")

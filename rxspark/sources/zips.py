@@ -1,22 +1,29 @@
-"""Zip archives held in a binary column.
+"""Zip archives, held in a binary column or landed as files.
 
-Members are streamed, so a task never holds more of an unpacked file than one block of lines.
+Members are streamed, so a task never holds more of an unpacked file than one block of lines. In a
+landed archive a task seeks to its member, so it does not hold the archive either.
 """
 
 import hashlib
 import io
 import lzma
+import shutil
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
+from typing import IO
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxspark.functions import ColumnOrName
+from rxspark.sources import files
+from rxspark.sources.trees import Tree
 
 BLOCK_BYTES = 4 * 1024 * 1024
+_READ_AHEAD_BYTES = 1024 * 1024
 
 # What `zipfile` raises for truncated, damaged, encrypted or oddly compressed archives.
 _UNREADABLE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
@@ -42,14 +49,73 @@ def unpack_lines(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFra
     `archives` has a readable `payload`, the array `members` of names to unpack, and any other
     non-null columns, which are repeated on each line. Text is UTF-8 and lines end at LF or CRLF.
     """
-    carried = archives.drop("payload", "members").schema
+    return _lines(archives, "payload", io.BytesIO, block_bytes)
+
+
+def list_members(tree: Tree, archives: DataFrame, verify: bool = False) -> DataFrame:
+    """Add the names of the `members` of each `file` of a tree, or null if it is no zip.
+
+    To `verify` is to read every member to its end, which checks its checksum.
+    """
+    address = tree.address_for_tasks()
+
+    @F.pandas_udf("array<string>")
+    def member_names(landed: pd.Series) -> pd.Series:
+        return pd.Series([_names(_open_landed(address, file), verify) for file in landed], dtype=object)
+
+    return _dealt_out(archives).withColumn("members", member_names.asNondeterministic()("file"))
+
+
+def read_members(tree: Tree, wanted: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Like `unpack_lines`, for rows that each name a `file` of a tree and one `member` of it."""
+    members_of = _dealt_out(wanted).withColumn("members", F.array("member")).drop("member")
+    return _lines(members_of, "file", partial(_open_landed, tree.address_for_tasks()), block_bytes)
+
+
+def extract(archives: DataFrame, tree: Tree) -> int:
+    """Write one `member` of each `payload` to a `file` of a tree, where it appears whole. Returns their number."""
+    address = tree.address_for_tasks()
+
+    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        file_system, root = files.arrow_path(address)
+        for batch in batches:
+            for payload, member, file in batch.itertuples(index=False):
+                with zipfile.ZipFile(io.BytesIO(payload)) as archive:
+                    with archive.open(member) as packed, files.new_file(file_system, f"{root}/{file}") as landed:
+                        shutil.copyfileobj(packed, landed)
+            yield batch[["file"]]
+
+    return archives.select("payload", "member", "file").mapInPandas(write, "file string").count()
+
+
+def _dealt_out(names: DataFrame) -> DataFrame:
+    """Give every core its share of rows that are small but each stand for much work."""
+    return names.repartition(names.sparkSession.sparkContext.defaultParallelism)
+
+
+def _open_landed(address: str, file: str) -> IO[bytes]:
+    file_system, root = files.arrow_path(address)
+    return io.BufferedReader(file_system.open_input_file(f"{root}/{file}"), _READ_AHEAD_BYTES)
+
+
+def _names(source: IO[bytes], verify: bool) -> list[str] | None:
+    try:
+        with source, zipfile.ZipFile(source) as archive:
+            return None if verify and archive.testzip() is not None else archive.namelist()
+    except _UNREADABLE:
+        return None
+
+
+def _lines(archives: DataFrame, source: str, opened: Callable[..., IO[bytes]], block_bytes: int) -> DataFrame:
+    """Unpack the `members` of the archives that `opened` makes of the column `source`."""
+    carried = archives.drop(source, "members").schema
     names = [*carried.names, "member", "first_line", "text"]
 
     def cut_into_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, held_bytes = [], 0
         for batch in batches:
-            for payload, wanted, *labels in batch.itertuples(index=False):
-                for member, first_line, text in _blocks(payload, wanted, block_bytes):
+            for archive, wanted, *labels in batch.itertuples(index=False):
+                for member, first_line, text in _blocks(opened(archive), wanted, block_bytes):
                     held.append((*labels, member, first_line, text))
                     held_bytes += len(text)
                     if held_bytes >= block_bytes:
@@ -58,7 +124,7 @@ def unpack_lines(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFra
         if held:
             yield pd.DataFrame(held, columns=names)
 
-    blocks = archives.select("payload", "members", *carried.names).mapInPandas(
+    blocks = archives.select(source, "members", *carried.names).mapInPandas(
         cut_into_blocks, f"{carried.toNullable().toDDL()}, member string, first_line bigint, text string"
     )
     lines = blocks.select(*names[:-1], F.posexplode(F.split("text", "\n")).alias("offset", "line"))
@@ -81,9 +147,9 @@ def _describe(payload: bytes | None, only: str | None, digests: bool) -> list[di
         return None
 
 
-def _blocks(payload: bytes, names: list[str], block_bytes: int) -> Iterator[tuple[str, int, str]]:
+def _blocks(source: IO[bytes], names: list[str], block_bytes: int) -> Iterator[tuple[str, int, str]]:
     """Yield blocks of whole lines, joined by line feeds, with their member and first line number."""
-    with zipfile.ZipFile(io.BytesIO(payload)) as archive:
+    with source, zipfile.ZipFile(source) as archive:
         for name in dict.fromkeys(names):
             with io.BufferedReader(archive.open(name)) as member:
                 first_line = 1

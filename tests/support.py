@@ -25,6 +25,7 @@ from rxspark.sources.tables import SCHEMAS
 
 NOON = datetime(2017, 5, 1, 12, tzinfo=UTC)
 HEADER = "SHA,PCT,PRACTICE,BNF_CODE,BNF_NAME,ITEMS,NET_COST,ACTUAL_COST,QUANTITY,PERIOD,"
+ADQ_HEADER = "row_id,bnf_code,adq_per_quantity"
 DETAILED = "Detailed_Prescribing_Information.csv"
 FORMATTED = "Detailed_Prescribing_Information_formatted.CSV"
 
@@ -87,9 +88,13 @@ def extract_line(period: str, practice: str = "A1", items: object = 1, cost: str
 
 def land(root: Path, path: str, *lines: str, header: str = HEADER) -> None:
     """Write a CSV file with a header into a landing tree."""
-    file = root / path
-    file.parent.mkdir(parents=True, exist_ok=True)
-    file.write_bytes("".join(f"{line}\r\n" for line in (header, *lines)).encode())
+    land_bytes(root, path, "".join(f"{line}\r\n" for line in (header, *lines)).encode())
+
+
+def land_bytes(root: Path, path: str, content: bytes) -> None:
+    """Write a file of any kind into a landing tree."""
+    (root / path).parent.mkdir(parents=True, exist_ok=True)
+    (root / path).write_bytes(content)
 
 
 def zipped(members: dict[str, bytes]) -> bytes:
@@ -108,6 +113,12 @@ def rows(result: DataFrame, *columns: str) -> list:
     return [row[0] for row in ordered] if len(columns) == 1 else ordered
 
 
+def rows_scanned(result: DataFrame) -> int:
+    """Run a query without a shuffle, and return how many rows its scan of files has read."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
 def data_files(folder: str | Path) -> set[str]:
     """Return the data files below a folder, as relative paths. A file that is written again gets a new name."""
     return {str(file.relative_to(folder)) for file in Path(folder).rglob("part-*")}

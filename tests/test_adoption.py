@@ -3,17 +3,18 @@
 import json
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from rxspark.plans.dimensions.practices import practice_dimension
 from rxspark.plans.ingest import ledger
-from rxspark.plans.ingest.dimension_files import Layout, dimension_files_import, quarantine_table
+from rxspark.plans.ingest.dimension_files import LAYOUTS, Layout, dimension_files_import, quarantine_table
 from rxspark.plans.ingest.json_log import MalformedLogError, json_log_adoption, read_json_log
 from rxspark.sources.importers import IMPORTERS
 from rxspark.sources.tables import load
-from tests.support import FORMATTED, NOON, land, rows, stopped_at, table
+from tests.support import ADQ_HEADER, FORMATTED, NOON, land, rows, stopped_at, table
 
 
 def list_size(row_id, practice, count):
@@ -28,15 +29,17 @@ def test_dimension_files_reach_their_tables_and_bad_lines_the_quarantine(spark,
         return rows(quarantine_table(IMPORTERS[name], warehouse).read(), "line", "reason")
 
     landing, sizes = tmp_path / "landing", "patient_list_size/2016_03/patient_list_size_new.csv"
-    land(landing, "adqs/2016_01/a_adqs_1.csv", '1," 01, ""x"" ",0.5', "", "2,02,", "3, ,1", "4,04,many", "5,05")
-    land(landing, "adqs/2016_01/_b_adqs_1.csv", "6,06,2")
-    land(landing, "adqs/2016_01/old/adqs_1.csv", "7,too deep,2")
-    land(landing, "adqs/2017_01/adqs_2.csv", "8,08,3")
+    land_adqs = partial(land, landing, header=ADQ_HEADER)
+    land_sizes = partial(land, landing, sizes, header=",".join(LAYOUTS["list_sizes"].order()))
+    land_adqs("adqs/2016_01/a_adqs_1.csv", '1," 01, ""x"" ",0.5', "", "2,02,", "3, ,1", "4,04,many", "5,05")
+    land_adqs("adqs/2016_01/_b_adqs_1.csv", "6,06,2")
+    land_adqs("adqs/2016_01/old/adqs_1.csv", "7,too deep,2")
+    land_adqs("adqs/2017_01/adqs_2.csv", "8,08,3")
     land(landing, "nhs_postcode_file/2016_01/gridall.csv", "1,AA1,1.5,2.5")
-    land(landing, sizes, list_size(1, "", 5))
+    land_sizes(list_size(1, "", 5))
     table(spark, "import_log", {"source_id": "nhs_postcode_file"}).write.parquet(str(tmp_path / "import_log.parquet"))
 
-    with stopped_at("rxspark.plans.ingest.dimension_files.append_to_log"):
+    with stopped_at("rxspark.plans.ingest.manifest.append_to_log"):
         run(before=date(2017, 1, 1))
     first = ["/data/adqs/2016_01/_b_adqs_1.csv", "/data/adqs/2016_01/a_adqs_1.csv", f"/data/{sizes}"]
     assert run(before=date(2017, 1, 1)) == first
@@ -44,7 +47,7 @@ def test_dimension_files_reach_their_tables_and_bad_lines_the_quarantine(spark,
     assert len(quarantined("list_sizes")) == 1
     assert rows(warehouse.read_report("faulty_logs"), "source_id") == ["nhs_postcode_file"]
 
-    land(landing, sizes, list_size(1, "A1", 5))
+    land_sizes(list_size(1, "A1", 5))
     second = ["/data/adqs/2017_01/adqs_2.csv", f"/data/{sizes}"]
     assert run() == second
     assert rows(load(spark, warehouse.root, "adqs"), "row_id", "folder", "bnf_code", "adq_per_quantity") == [
@@ -60,7 +63,8 @@ def test_dimension_files_reach_their_tables_and_bad_lines_the_quarantine(spark,
 
 def test_a_publishers_layout_feeds_the_practice_table(spark, tmp_path):
     home = str(tmp_path)
-    land(tmp_path, "landing/practice_details/2017_01/epraccur.csv", "Old,x,A1,4", '"New\nWing",x,A1,4')
+    lines = "Old,x,A1,4", '"New\nWing",x,A1,4'
+    land(tmp_path, "landing/practice_details/2017_01/epraccur.csv", *lines, header="Name,Region, CODE ,setting")
     layouts = {"practices": Layout("org_records", ["code"], ["name", None, "code", "setting"])}
     dimension_files_import(spark, home, home, layouts=layouts)
     (practice,) = practice_dimension(spark, home).collect()
@@ -100,7 +104,10 @@ def test_a_json_log_joins_the_ledger_in_its_order_and_only_once(spark, tmp_path,
 # These faults are made up for the test.
 @pytest.mark.parametrize(
     "text",
-    ['{"a": [', "[]", "null", "{} {}", "{}}", '{"a": 1}', '{"a": [{"imported_at": "2017-02-30T00:00:00"}]}'],
+    [
+        *('{"a": [', "[]", "null", "{} {}", "{}}", '{"a": 1}', '{"a": [{"imported_at": "2017-02-30T00:00:00"}]}'),
+        *('{"a": []}, "b": []', '{"a": []}, "log": {}', '{"a": []}, "ends": true} and more'),
+    ],
 )
 def test_a_malformed_json_log_is_refused(spark, tmp_path, warehouse, text):
     (tmp_path / "log.json").write_text(text)
