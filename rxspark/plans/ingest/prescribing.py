@@ -6,7 +6,7 @@ same rows with the same ids.
 """
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
@@ -28,23 +28,39 @@ from rxspark.sources.tables import SCHEMAS, load_or_empty
 
 logger = logging.getLogger(__name__)
 
+CCG_STRIPES = 8
+
+# Parquet writes a Bloom filter only where a column has too many values for a dictionary.
+_PARQUET_OPTIONS = {
+    "parquet.block.row.count.limit": "50000",
+    "parquet.bloom.filter.enabled#practice": "true",
+    "parquet.bloom.filter.expected.ndv#practice": "50000",
+}
+
 
 @dataclass(frozen=True)
 class ImportOutcome:
     """What an import did: the months that it `loaded`, and what kept it from loading more.
 
     `folders` has the number of rows loaded from each folder that was pending, or None if it was not loaded.
+    `bad_lines` counts those of the refused folder.
     """
 
     loaded: tuple[date, ...] = ()
     refused_folder: str | None = None
     faulty_log: bool = False
     folders: Mapping[str, int | None] = field(default_factory=dict, compare=False)
+    bad_lines: int = field(default=0, compare=False)
 
 
 def prescribing_table(warehouse: Warehouse) -> MonthlyTable:
-    """Return the fact table. Months are partitions, and rows are sorted so that a drug filter skips most of each."""
-    return warehouse.monthly_table("prescribing.parquet", SCHEMAS["prescribing"], sort_by=["bnf_code", "practice"])
+    """Return the fact table. Months are partitions, in which a filter on drug, CCG or practice skips most rows.
+
+    Each file is cut into stripes of CCGs and sorted by drug within them. A row group then holds a short range
+    of drugs, which its statistics show, and few organisations, which its dictionaries and Bloom filters show.
+    """
+    order = [F.pmod(F.hash("pct"), F.lit(CCG_STRIPES)), "bnf_code", "practice"]
+    return warehouse.monthly_table("prescribing.parquet", SCHEMAS["prescribing"], order, options=_PARQUET_OPTIONS)
 
 
 def adopt_prescribing(data_dir: str, warehouse: Warehouse) -> None:
@@ -103,17 +119,25 @@ def log_entries(lines: DataFrame) -> DataFrame:
     return with_position(names, [], ["folder", "imported_file"])
 
 
-def import_prescribing(landing: str, warehouse: Warehouse) -> ImportOutcome:
+def import_prescribing(
+    landing: str,
+    warehouse: Warehouse,
+    pending: Column | None = None,
+    before_logging: Callable[[DataFrame], object] | None = None,
+) -> ImportOutcome:
     """Load the pending month folders of a landing zone into the warehouse's prescribing table, and log them.
 
     Folders load in ascending order, all or nothing. The first one with an invalid line or a line
     of another month stops the run, so that the table has no hole before its last month; its bad
     lines go to the report `refused_lines`.
+
+    `pending` chooses the files by `path`, in the place of the log. `before_logging` gets the `row_count`
+    of each loaded `path`.
     """
     spark, log = warehouse.spark, log_table(warehouse)
     records = log.read()
     folder = paths.folder("path")
-    lines = read_lines(spark, landing, PRESCRIBING, is_pending_extract(records))
+    lines = read_lines(spark, landing, PRESCRIBING, is_pending_extract(records) if pending is None else pending)
     if not records.where((F.col("source_id") == PRESCRIBING) & is_nameless()).isEmpty():
         logger.error("No prescribing was loaded: its import log has a record without a file name")
         waiting = collect_bounded(lines.select(folder).distinct(), MAX_FOLDERS, "folders")
@@ -141,9 +165,12 @@ def import_prescribing(landing: str, warehouse: Warehouse) -> ImportOutcome:
         load_months,
     )
     if sound:
+        if before_logging:
+            before_logging(loadable.groupBy("path").agg(F.count("accepted").alias("row_count")))
         append_to_log(log, entries)
     folders = dict.fromkeys(verdict.folder for verdict in verdicts) | {one.folder: one.lines for one in sound}
-    return ImportOutcome(loaded, refused, folders=folders)
+    bad_lines = 0 if refused is None else verdicts[len(sound)].bad_lines
+    return ImportOutcome(loaded, refused, folders=folders, bad_lines=bad_lines)
 
 
 def _last_id_kept(table: MonthlyTable, touched: Collection[date], replaced: Collection[date]) -> int:

@@ -9,7 +9,7 @@ import json
 import logging
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 from urllib.parse import unquote
 
@@ -17,9 +17,11 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rxspark.functions import ColumnOrName
 from rxspark.runtime import checkpoint, scratch_dir
 from rxspark.sources import files
 from rxspark.sources.literals import as_struct, empty
+from rxspark.sources.versions import VersionedTable
 
 logger = logging.getLogger(__name__)
 
@@ -36,7 +38,7 @@ Change = Callable[[DataFrame], DataFrame]
 
 
 def clustered_writer(
-    rows: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = (), rebalance: bool = True
+    rows: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[ColumnOrName] = (), rebalance: bool = True
 ) -> DataFrameWriter:
     """Return a writer of few, sorted files per partition.
 
@@ -58,9 +60,10 @@ class StoredTable:
     path: str
     schema: StructType
     partition_by: Sequence[str] = ()
-    sort_by: Sequence[str] = ()
+    sort_by: Sequence[ColumnOrName] = ()
     rebalance: bool = True
     home: str | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def exists(self) -> bool:
         """Tell whether the table has ever been written. A replacement that died halfway is finished first."""
@@ -134,7 +137,8 @@ class StoredTable:
         return {unquote(name.removeprefix(start)): f"{self.path}/{name}" for name in names}
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return clustered_writer(rows.to(self.schema), self.partition_by, self.sort_by, self.rebalance)
+        writer = clustered_writer(rows.to(self.schema), self.partition_by, self.sort_by, self.rebalance)
+        return writer.options(**self.options)
 
 
 class MonthlyTable(StoredTable):
@@ -214,6 +218,11 @@ class MonthlyTable(StoredTable):
         self._note(built_from=inputs, refreshed=stale)
         return list(map(date.fromisoformat, stale))
 
+    def current_months(self, source: "MonthlyTable") -> list[date]:
+        """Return the months that were built from `source` alone, as it is now, without writing anything."""
+        built, loads = self._notes().get("built_from", {}), source._notes().get("versions", {})
+        return sorted(date.fromisoformat(month) for month, _ in built.items() & loads.items())
+
     def last_refreshed(self) -> list[date]:
         """Return the months of the latest refresh that had any to recompute."""
         return list(map(date.fromisoformat, self._notes().get("refreshed", [])))
@@ -237,7 +246,7 @@ class MonthlyTable(StoredTable):
 class KeyedTable:
     """A stored table with one row per key, of which a change rewrites only the buckets that it touches."""
 
-    stored: StoredTable
+    stored: StoredTable | VersionedTable
     key: Sequence[str]
     bucket: Column
 
@@ -333,18 +342,34 @@ class Warehouse:
         return StoredTable(self.spark, self.path(name), nullable, partition_by, sort_by, home=self.root)
 
     def monthly_table(
-        self, name: str, schema: str, sort_by: Sequence[str] = (), rebalance: bool = True
+        self,
+        name: str,
+        schema: str,
+        sort_by: Sequence[ColumnOrName] = (),
+        rebalance: bool = True,
+        options: Mapping[str, str] | None = None,
     ) -> MonthlyTable:
-        """Return a table that is partitioned by `month`."""
-        return MonthlyTable(self.spark, self.path(name), as_struct(schema), ["month"], sort_by, rebalance, self.root)
-
-    def keyed_table(self, name: str, schema: str, key: Sequence[str], month: Column | None = None) -> KeyedTable:
-        """Return a table for upserts, in buckets by the `month` that a key belongs to or else by a hash of the key."""
-        if month is None:
-            column, bucket = "bucket", F.pmod(F.hash(*key), F.lit(HASH_BUCKETS))
-        else:
-            column, bucket = "period", F.coalesce(F.year(month) * 100 + F.month(month), F.lit(0))
-        return KeyedTable(self.table(name, f"{schema}, {column} int", [column], key), key, bucket)
+        """Return a table that is partitioned by `month`. `options` are for its Parquet writer."""
+        layout = ["month"], sort_by, rebalance
+        return MonthlyTable(self.spark, self.path(name), as_struct(schema), *layout, self.root, options or {})
+
+    def keyed_table(self, name: str, schema: str, key: Sequence[str]) -> KeyedTable:
+        """Return a table for upserts, in buckets by a hash of the key."""
+        bucket = F.pmod(F.hash(*key), F.lit(HASH_BUCKETS))
+        return KeyedTable(self.table(name, f"{schema}, bucket int", ["bucket"], key), key, bucket)
+
+    def versioned_table(
+        self, name: str, schema: str, partition_by: Sequence[str] = (), keep: int | None = None
+    ) -> VersionedTable:
+        """Return a table that can be read while it is written. Its writer leaves the last `keep` versions, or all."""
+        return VersionedTable(self.spark, self.path(name), as_struct(schema), partition_by, keep)
+
+    def live_table(
+        self, name: str, schema: str, key: Sequence[str], month: Column, keep: int | None = None
+    ) -> KeyedTable:
+        """Return a versioned table for a stream's upserts, in buckets by the `month` that a key belongs to."""
+        bucket = F.coalesce(F.year(month) * 100 + F.month(month), F.lit(0))
+        return KeyedTable(self.versioned_table(f"live/{name}", f"{schema}, period int", ["period"], keep), key, bucket)
 
     def publish(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()

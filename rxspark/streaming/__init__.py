@@ -2,5 +2,6 @@
 
 Late months are normal in this data, so there are no watermarks: no row is ever too late. Every
 batch writes in a way that can be repeated, which turns Spark's at-least-once batches into
-exactly-once results.
+exactly-once results. The tables under `live/` are versioned, and a stream that is given
+`keep_versions` removes the older ones that it wrote.
 """

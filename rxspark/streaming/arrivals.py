@@ -3,8 +3,11 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rxspark.plans.ingest.ledger import log_table
+from rxspark.sources.importers import PRESCRIBING
 from rxspark.sources.landing import stream_options
 from rxspark.sources.storage import KeyedTable, Warehouse
 from rxspark.sources.tables import SCHEMAS, location
@@ -21,21 +24,30 @@ def state_folder(name: str) -> str:
     return f"checkpoints/{name}"
 
 
+def log_at_start(warehouse: Warehouse, name: str) -> DataFrame:
+    """Return the records of prescribing that the import log had when the stream `name` was first started."""
+    log = log_table(warehouse)
+    kept = warehouse.table(f"{state_folder(name)}/log_at_start", log.schema)
+    kept.create(log.read().where(F.col("source_id") == PRESCRIBING))
+    return kept.read()
+
+
 def start(
     changes: DataFrame,
     apply: Callable[[DataFrame, int], object],
     warehouse: Warehouse,
     name: str,
     every: str | None = None,
+    mode: str = "update",
 ) -> StreamingQuery:
     """Hand each batch of `changes` and its id to `apply`, going on from where the stream `name` last stopped.
 
     The stream works through what has arrived and then ends, unless `every` gives an interval such
-    as '1 hour' at which to look for more.
+    as '1 hour' at which to look for more. In the `mode` 'complete', each batch is an aggregation's whole result.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        changes.writeStream.outputMode("update")
+        changes.writeStream.outputMode(mode)
         .option("checkpointLocation", warehouse.path(state_folder(name)))
         .trigger(**trigger)
         .foreachBatch(apply)

@@ -28,7 +28,7 @@ from rxspark.sources.importers import PRESCRIBING
 from rxspark.sources.landing import number_lines, source_tree, stream_lines
 from rxspark.sources.storage import MonthlyTable, Warehouse
 from rxspark.sources.trees import Tree
-from rxspark.streaming.arrivals import start, state_folder
+from rxspark.streaming.arrivals import log_at_start, start, state_folder
 
 # How often a stream that keeps running looks for files with names that Spark hides.
 REVEAL_SECONDS = 600
@@ -62,10 +62,7 @@ def ingest_extracts(
 
 def reveal_extracts(landing: str, warehouse: Warehouse) -> tuple[Tree, Column]:
     """Show the stream the extracts that have landed under hidden names. Returns its tree and which paths it takes."""
-    log = log_table(warehouse)
-    log_at_start = warehouse.table(f"{_STATE}/log_at_start", log.schema)
-    log_at_start.create(log.read().where(F.col("source_id") == PRESCRIBING))
-    is_pending = is_pending_extract(log_at_start.read())
+    is_pending = is_pending_extract(log_at_start(warehouse, _NAME))
     tree = source_tree(warehouse.spark, landing, PRESCRIBING, copies=warehouse.path(f"{_STATE}/revealed"))
     tree.reveal(is_pending)
     return tree, is_pending

@@ -34,16 +34,21 @@ def import_waits(stored_files: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
-def import_status_table(warehouse: Warehouse) -> KeyedTable:
+def import_status_table(warehouse: Warehouse, keep_versions: int | None = None) -> KeyedTable:
     """Return the stored `import_waits`, kept by month folder, since files land and are imported a folder at a time."""
-    return warehouse.keyed_table("live/import_status", _SCHEMA, ["path"], months.from_path("path"))
+    return warehouse.live_table("import_status", _SCHEMA, ["path"], months.from_path("path"), keep_versions)
 
 
 def track_import_lag(
-    stored_files: DataFrame, log: DataFrame, warehouse: Warehouse, every: str | None = None
+    stored_files: DataFrame,
+    log: DataFrame,
+    warehouse: Warehouse,
+    every: str | None = None,
+    keep_versions: int | None = None,
 ) -> StreamingQuery:
     """Keep the import status of every landed file current from streams of the listing and the log."""
-    return keep_current(import_status_table(warehouse), import_waits(stored_files, log), warehouse, "import_lag", every)
+    table = import_status_table(warehouse, keep_versions)
+    return keep_current(table, import_waits(stored_files, log), warehouse, "import_lag", every)
 
 
 def stream_import_lag(
@@ -52,9 +57,10 @@ def stream_import_lag(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    keep_versions: int | None = None,
 ) -> DataFrame:
     """Match newly listed files and newly logged imports, to show how long each file waited."""
     warehouse = Warehouse(spark, output_dir)
     listing, log = (stream_table(spark, name, data_dir, files_per_batch) for name in ("stored_files", "import_log"))
-    track_import_lag(listing, log, warehouse, every).awaitTermination()
+    track_import_lag(listing, log, warehouse, every, keep_versions).awaitTermination()
     return import_status_table(warehouse).read()

@@ -18,23 +18,32 @@ from rxspark.sources.tables import load
 from rxspark.streaming.arrivals import keep_current, stream_table
 
 
-def live_spending_table(warehouse: Warehouse) -> KeyedTable:
+def live_spending_table(warehouse: Warehouse, keep_versions: int | None = None) -> KeyedTable:
     """Return the streamed totals. A batch rewrites only the months in which it has rows."""
-    return warehouse.keyed_table("live/spending", SECTION_TOTALS_SCHEMA, ["month", "pct", "section"], F.col("month"))
+    key = ["month", "pct", "section"]
+    return warehouse.live_table("spending", SECTION_TOTALS_SCHEMA, key, F.col("month"), keep_versions)
 
 
-def live_measures_table(warehouse: Warehouse) -> KeyedTable:
+def live_measures_table(warehouse: Warehouse, keep_versions: int | None = None) -> KeyedTable:
     """Return the streamed measure values, which are likewise kept by month."""
-    return warehouse.keyed_table("live/measures", VALUES_SCHEMA, ["measure_id", "month", "practice"], F.col("month"))
+    key = ["measure_id", "month", "practice"]
+    return warehouse.live_table("measures", VALUES_SCHEMA, key, F.col("month"), keep_versions)
 
 
-def track_spending(prescribing: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def track_spending(
+    prescribing: DataFrame, warehouse: Warehouse, every: str | None = None, keep_versions: int | None = None
+) -> StreamingQuery:
     """Keep monthly spending by CCG and drug section current from a stream of prescribing rows."""
-    return keep_current(live_spending_table(warehouse), section_totals(prescribing), warehouse, "spending", every)
+    table = live_spending_table(warehouse, keep_versions)
+    return keep_current(table, section_totals(prescribing), warehouse, "spending", every)
 
 
 def track_measures(
-    prescribing: DataFrame, measures: Sequence[Measure], warehouse: Warehouse, every: str | None = None
+    prescribing: DataFrame,
+    measures: Sequence[Measure],
+    warehouse: Warehouse,
+    every: str | None = None,
+    keep_versions: int | None = None,
 ) -> StreamingQuery:
     """Keep every practice's drug-ratio measures current from a stream of prescribing rows.
 
@@ -42,7 +51,7 @@ def track_measures(
     the stream's state, so changing them calls for a new warehouse folder.
     """
     values = with_value(fractions(prescribing, [measure for measure in measures if measure.scheme is None]))
-    return keep_current(live_measures_table(warehouse), values, warehouse, "measures", every)
+    return keep_current(live_measures_table(warehouse, keep_versions), values, warehouse, "measures", every)
 
 
 def stream_spending_totals(
@@ -51,10 +60,12 @@ def stream_spending_totals(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    keep_versions: int | None = None,
 ) -> DataFrame:
     """Add newly arrived prescribing rows to the running totals by month, CCG and drug section."""
     warehouse = Warehouse(spark, output_dir)
-    track_spending(stream_table(spark, "prescribing", data_dir, files_per_batch), warehouse, every).awaitTermination()
+    arrivals = stream_table(spark, "prescribing", data_dir, files_per_batch)
+    track_spending(arrivals, warehouse, every, keep_versions).awaitTermination()
     return live_spending_table(warehouse).read()
 
 
@@ -64,9 +75,11 @@ def stream_measure_values(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    keep_versions: int | None = None,
 ) -> DataFrame:
     """Add newly arrived prescribing rows to every practice's drug-ratio measures."""
     warehouse = Warehouse(spark, output_dir)
     arrivals = stream_table(spark, "prescribing", data_dir, files_per_batch)
-    track_measures(arrivals, load_measures(load(spark, data_dir, "measure_defs")), warehouse, every).awaitTermination()
+    measures = load_measures(load(spark, data_dir, "measure_defs"))
+    track_measures(arrivals, measures, warehouse, every, keep_versions).awaitTermination()
     return live_measures_table(warehouse).read()

@@ -14,7 +14,7 @@ from rxspark.plans.ingest.prescribing import prescribing_table
 from rxspark.plans.spending import series, summaries
 from rxspark.runtime import SPLIT_HOT_KEYS
 from rxspark.sources.tables import load
-from tests.support import data_folder, table, write_tables
+from tests.support import data_folder, rows_scanned, table, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -39,6 +39,24 @@ def test_a_series_prunes_months_columns_and_row_groups(spark, warehouse):
     assert "bnf_name" not in plan
 
 
+def test_a_filter_on_a_drug_a_ccg_or_a_practice_skips_most_of_a_month(spark, warehouse, set_conf):
+    made_up = spark.range(1_200_000).selectExpr(
+        "id",
+        "'Q1' AS sha",
+        "'C' || id % 200 AS pct",
+        "'P' || id % 2000 AS practice",
+        "lpad(id div 2000, 3, '0') || '0A0' AS bnf_code",
+        "'Drug' AS bnf_name",
+        *(f"1 AS {amount}" for amount in ("items", "net_cost", "actual_cost", "quantity")),
+        "DATE '2017-01-01' AS month",
+    )
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1g")
+    (fact := prescribing_table(warehouse)).create(made_up)
+    for selection, n_rows in [({"practices": ["P77"]}, 600), ({"ccgs": ["C5"]}, 6000), ({"prefixes": ["300"]}, 2000)]:
+        selected = fact.read().where(series.Selection(**selection).condition())
+        assert selected.count() == n_rows and rows_scanned(selected) < 1_200_000 / 4
+
+
 @pytest.mark.parametrize("name", ["measure_national", "measure_by_ccg", "spending_matrix", "series_completeness"])
 def test_many_results_come_from_one_scan_without_a_join(spark, name):
     plan = job_plan(spark, name)
