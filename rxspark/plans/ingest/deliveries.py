@@ -16,13 +16,22 @@ from pyspark.sql import functions as F
 from rxspark.functions import paths
 from rxspark.functions.amounts import row_count, sums
 from rxspark.operators.ranking import with_position
-from rxspark.plans.ingest.ledger import adopt_log, append_to_log, faulty_sources, finished_folders, integrity, log_table
+from rxspark.plans.ingest.ledger import (
+    adopt_log,
+    append_to_log,
+    faulty_sources,
+    finished_folders,
+    importable_files,
+    integrity,
+    log_table,
+)
 from rxspark.plans.measures.population import weighted_list_size
 from rxspark.runtime import checkpoint, collect_bounded, concurrently
 from rxspark.sources.importers import IMPORTERS, LIST_SIZES, MAX_FOLDERS, Importer
-from rxspark.sources.landing import is_data_line, landing_in, read_lines
+from rxspark.sources.landing import is_data_line, is_tree, landing_in, read_lines
 from rxspark.sources.storage import StoredTable, Warehouse
 from rxspark.sources.tables import load_or_empty
+from rxspark.sources.trees import list_store
 
 logger = logging.getLogger(__name__)
 
@@ -68,18 +77,28 @@ def load_feeds(
 
     Files are read from `landing`, by default the folder's own landing zone, if their `path` meets `where`.
     """
-    feeds, landing = [], landing or landing_in(spark, data_dir)
-    period = F.expr("coalesce(nullif(regexp_replace(folder, '[^0-9]', ''), ''), '000000')")
+    own_landing = landing_in(spark, data_dir)
+    feeds = load_table_feeds(spark, data_dir, as_files=not is_tree(own_landing))
+    for importer in map(IMPORTERS.get, LINE_FEEDS):
+        lines = read_lines(spark, landing or own_landing, importer.source_id, importer.matches("path") & where)
+        rows = lines.where(is_data_line()).withColumn("folder", paths.folder("path"))
+        feeds.append(Feed(importer, rows, F.col("path")))
+    return feeds
+
+
+def load_table_feeds(spark: SparkSession, data_dir: str, as_files: bool = True) -> list[Feed]:
+    """Return the feeds that arrive as rows of tables.
+
+    `as_files`, they are logged under the names of the files that they stand for. Beside a landing tree they
+    must not be, or real files would count as imported, and are logged as `<table>.parquet/<folder>/<importer>`.
+    """
+    feeds, period = [], F.expr("coalesce(nullif(regexp_replace(folder, '[^0-9]', ''), ''), '000000')")
     for name, (table, file_name) in TABLE_FEEDS.items():
         importer, rows = IMPORTERS[name], load_or_empty(spark, data_dir, table)
         if "source_id" in rows.columns:
             rows = rows.where(F.col("source_id") == importer.source_id)
-        path = F.format_string(f"{paths.LANDING_ROOT}{importer.source_id}/%s/{file_name}", "folder", period)
-        feeds.append(Feed(importer, rows, path))
-    for importer in map(IMPORTERS.get, LINE_FEEDS):
-        lines = read_lines(spark, landing, importer.source_id, importer.matches("path") & where)
-        rows = lines.where(is_data_line()).withColumn("folder", paths.folder("path"))
-        feeds.append(Feed(importer, rows, F.col("path")))
+        path = f"{paths.LANDING_ROOT}{importer.source_id}/%s/{file_name}" if as_files else f"{table}.parquet/%s/{name}"
+        feeds.append(Feed(importer, rows, F.format_string(path, "folder", period)))
     return feeds
 
 
@@ -101,10 +120,12 @@ def delivered_files(feeds: Sequence[Feed], log: DataFrame) -> DataFrame:
     )
     all_rows = reduce(DataFrame.union, labelled)
     files = all_rows.groupBy(*all_rows.columns).agg(row_count())
+    from_tables = log.where(F.col("imported_file").rlike(r"^\w+\.parquet/") & (F.col("source_id") != LIST_SIZES))
     return (
         files.join(faulty_sources(log).withColumn("faulty", F.lit("log_error")), "source_id", "left")
         .join(finished_folders(log).withColumn("finished", F.lit("skipped")), ["pattern", "folder"], "left")
-        .selectExpr(*files.columns, "coalesce(faulty, finished, 'imported') AS status")
+        .join(from_tables.selectExpr("imported_file", "'skipped' AS logged").distinct(), "imported_file", "left")
+        .selectExpr(*files.columns, "coalesce(faulty, finished, logged, 'imported') AS status")
     )
 
 
@@ -145,9 +166,43 @@ def import_feeds(feeds: Sequence[Feed], warehouse: Warehouse, steps: Mapping[str
 def run_importers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, steps: Mapping[str, Steps] | None = None
 ) -> DataFrame:
-    """Import all sources' new folders. Without other `steps`, the practice statistics follow the list sizes."""
-    warehouse = Warehouse(spark, output_dir)
-    adopt_log(data_dir, warehouse)
+    """Import all sources' new folders. Without other `steps`, the practice statistics follow the list sizes.
+
+    The finished folders of a landing tree are not opened. Their rows are counted in the raw tables, and
+    their count is null if this warehouse has not imported them.
+    """
+    warehouse, landing = Warehouse(spark, output_dir), landing_in(spark, data_dir)
+    log = adopt_log(data_dir, warehouse)
     if steps is None:
         steps = {LIST_SIZES: Steps(after=[partial(weighted_list_size, spark, data_dir, warehouse.root)])}
-    return import_feeds(load_feeds(spark, data_dir), warehouse, steps)
+    if not is_tree(landing):
+        return import_feeds(load_feeds(spark, data_dir), warehouse, steps)
+    finished, is_finished = _finished_in_tree(landing, log.read())
+    feeds = load_feeds(spark, data_dir, where=~is_finished)
+    stored = (
+        raw_table(feed, warehouse).read().groupBy(F.lit(feed.importer.pattern).alias("pattern"), "folder")
+        for feed in feeds
+        if feed.importer.name in LINE_FEEDS
+    )
+    counts = reduce(DataFrame.union, (rows.agg(row_count()) for rows in stored))
+    unopened = checkpoint(finished.join(counts, ["pattern", "folder"], "left"))
+    return import_feeds(feeds, warehouse, steps).unionByName(unopened)
+
+
+def _finished_in_tree(landing: str, log: DataFrame) -> tuple[DataFrame, Column]:
+    """List the finished deliveries of the `LINE_FEEDS` by their names, and tell whether a `path` belongs to one."""
+    importers = [IMPORTERS[name] for name in LINE_FEEDS]
+    landed = importable_files(list_store(log.sparkSession, landing, "landing"))
+    finished = checkpoint(
+        landed.where(F.col("pattern").isin([importer.pattern for importer in importers]))
+        .select("source_id", "pattern", paths.folder("path").alias("folder"))
+        .distinct()
+        .join(finished_folders(log), ["pattern", "folder"], "left_semi")
+        .join(faulty_sources(log).withColumn("status", F.lit("log_error")), "source_id", "left")
+        .fillna({"status": "skipped"})
+    )
+    listed, is_finished = collect_bounded(finished, MAX_FOLDERS * len(importers), "deliveries"), F.lit(False)
+    for importer in importers:
+        folders = [row.folder for row in listed if row.pattern == importer.pattern]
+        is_finished |= importer.matches("path") & paths.folder("path").isin(folders)
+    return finished, is_finished

@@ -1,5 +1,6 @@
 """The monthly update, from landed files to published figures."""
 
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,9 +8,17 @@ from pyspark.sql import functions as F
 
 from rxspark.plans.dimensions import ccgs, dispensing, drugs, geography, practices
 from rxspark.plans.ingest.archive import archive_sync
-from rxspark.plans.ingest.deliveries import Steps, run_importers
+from rxspark.plans.ingest.deliveries import Steps, import_feeds, load_table_feeds, run_importers
+from rxspark.plans.ingest.dimension_files import LAYOUTS, Layout, adapted
+from rxspark.plans.ingest.landing_tree import chemical_lines_table, import_landing_tree
 from rxspark.plans.ingest.ledger import last_loaded_month, log_table
-from rxspark.plans.ingest.prescribing import ImportOutcome, adopt_prescribing, import_prescribing, prescribing_table
+from rxspark.plans.ingest.prescribing import (
+    ImportOutcome,
+    adopt_prescribing,
+    adopt_tables,
+    import_prescribing,
+    prescribing_table,
+)
 from rxspark.plans.measures.definitions import load_measures
 from rxspark.plans.measures.population import weighted_list_size
 from rxspark.plans.measures.values import national, refresh_values, with_value
@@ -17,27 +26,24 @@ from rxspark.plans.quality.smoke import write_expectations
 from rxspark.plans.spending.series import CHECK_SERIES, named_series
 from rxspark.plans.spending.summaries import hierarchy_totals, summaries_table
 from rxspark.runtime import checkpoint, concurrently
-from rxspark.sources.landing import landing_in
+from rxspark.sources import files
+from rxspark.sources.landing import is_tree, landing_in
 from rxspark.sources.literals import empty
 from rxspark.sources.storage import Warehouse
-from rxspark.sources.tables import load
+from rxspark.sources.tables import load, load_or_empty, location
 
 _HEADLINE_SCHEMA = "kind string, name string, month date, value double"
 
-# The jobs that keep the dimension tables current, under the source whose imports they follow.
-DIMENSION_JOBS = {
-    "bnf_codes": [drugs.bnf_codes_import],
-    "adqs": [drugs.adq_usage],
-    "ccg_details": [geography.ccg_boundaries, ccgs.ccg_dimension],
-    "practice_details": [practices.practice_dimension],
-    "nhs_postcode_file": [geography.geocode_practices],
-    "prescribing_metadata": [drugs.chemical_dimension, practices.practice_history],
-    "dispensing_practices": [dispensing.dispensing_status],
-}
+_LANDED_TABLES = sorted({layout.table for layout in LAYOUTS.values()})
 
 
 def monthly_update(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, dimensions: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    dimensions: bool = False,
+    fields: Mapping[str, str] | None = None,
+    headers: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Archive and import what has landed, rebuild what is published from it, and return the headline figures.
 
@@ -46,25 +52,41 @@ def monthly_update(
     summaries and measures, only the months whose inputs changed are recomputed. With `dimensions`,
     the drug, CCG and practice tables are brought up to date as well.
 
+    A landing tree goes through `landing_tree_import`, which takes `fields` and `headers`. The figures then
+    rest on its dimension files too, each folder of which takes the place of that folder's rows in the data folder.
+
     The result has a row per `kind`, `name` and `month`: the total cost ('summary'), each national
     measure ('measure') and the cost of each check series ('series').
     """
     warehouse = Warehouse(spark, output_dir)
-    import_landed(data_dir, warehouse, dimensions)
+    import_landed(data_dir, warehouse, dimensions, adapted(LAYOUTS, fields, headers))
     return publish_figures(data_dir, warehouse)
 
 
-def import_landed(data_dir: str, warehouse: Warehouse, dimensions: bool = False) -> tuple[DataFrame, ImportOutcome]:
+def import_landed(
+    data_dir: str, warehouse: Warehouse, dimensions: bool = False, layouts: Mapping[str, Layout] = LAYOUTS
+) -> tuple[DataFrame, ImportOutcome]:
     """Do the first half of the update. Returns the importers' deliveries, and what became of the prescribing."""
-    spark = warehouse.spark
+    spark, landing = warehouse.spark, landing_in(warehouse.spark, data_dir)
+
+    def steps() -> dict[str, Steps]:
+        return _dimension_steps(data_dir, warehouse) if dimensions else {}
 
     def archive_then_import() -> DataFrame:
         archive_sync(spark, data_dir, warehouse.root)
-        steps = _dimension_steps(data_dir, warehouse) if dimensions else {}
-        return run_importers(spark, data_dir, warehouse.root, steps)
+        return run_importers(spark, data_dir, warehouse.root, steps())
 
-    deliveries, _ = concurrently(spark, archive_then_import, lambda: adopt_prescribing(data_dir, warehouse))
-    return deliveries, import_prescribing(landing_in(spark, data_dir), warehouse)
+    if not is_tree(landing):
+        deliveries, _ = concurrently(spark, archive_then_import, lambda: adopt_prescribing(data_dir, warehouse))
+        return deliveries, import_prescribing(landing, warehouse)
+    archive_sync(spark, data_dir, warehouse.root)
+    adopt_tables(data_dir, warehouse)
+    landed, outcome = import_landing_tree(landing, warehouse, layouts=layouts)
+    if _inputs(data_dir, warehouse) != data_dir:
+        tables = (*_LANDED_TABLES, "list_weights")
+        concurrently(spark, *(partial(_merge_input, table, data_dir, warehouse) for table in tables))
+    from_tables = import_feeds(load_table_feeds(spark, data_dir, as_files=False), warehouse, steps())
+    return from_tables.unionByName(landed.select(from_tables.columns)), outcome
 
 
 def publish_figures(data_dir: str, warehouse: Warehouse) -> DataFrame:
@@ -80,11 +102,49 @@ def publish_figures(data_dir: str, warehouse: Warehouse) -> DataFrame:
     return summary.unionByName(measures).unionByName(series)
 
 
+def _inputs(data_dir: str, warehouse: Warehouse) -> str:
+    """Return the folder with the dimension tables to build on: the data folder, unless imported files add to it."""
+    spark = warehouse.spark
+    has_imports = any(files.exists(spark, location(warehouse.root, table)) for table in _LANDED_TABLES)
+    is_apart = files.absolute(spark, data_dir) != files.absolute(spark, warehouse.root)
+    return warehouse.path("inputs") if has_imports and is_apart and is_tree(landing_in(spark, data_dir)) else data_dir
+
+
+def _merge_input(table: str, data_dir: str, warehouse: Warehouse) -> None:
+    """Store the imported rows of a table, and the data folder's rows of all other deliveries, with distinct ids."""
+    given, imported = (load_or_empty(warehouse.spark, folder, table) for folder in (data_dir, warehouse.root))
+    delivery = [name for name in ("source_id", "folder") if name in given.columns]
+    others = given.join(imported.select(delivery).distinct(), delivery, "left_anti")
+    later = imported.withColumn("row_id", F.col("row_id") + (given.agg(F.max("row_id")).first()[0] or 0))
+    warehouse.publish(f"inputs/{table}.parquet", others.unionByName(later))
+
+
 def _dimension_steps(data_dir: str, warehouse: Warehouse) -> dict[str, Steps]:
-    return {
-        source_id: Steps(after=[partial(job, warehouse.spark, data_dir, warehouse.root) for job in jobs])
-        for source_id, jobs in DIMENSION_JOBS.items()
+    """Return the jobs that keep the dimension tables current, under the source whose imports they follow."""
+    spark, inputs = warehouse.spark, _inputs(data_dir, warehouse)
+
+    def job(run: Callable[..., DataFrame]) -> Callable[[], DataFrame]:
+        return partial(run, spark, inputs, warehouse.root)
+
+    def downloaded_boundaries() -> None:
+        if files.exists(spark, location(data_dir, "downloads")):
+            geography.ccg_boundaries(spark, data_dir, warehouse.root)
+
+    def chemicals() -> DataFrame:
+        if is_tree(landing_in(spark, data_dir)):
+            return drugs.import_chemicals(chemical_lines_table(warehouse).read(), warehouse)
+        return drugs.chemical_dimension(spark, data_dir, warehouse.root)
+
+    jobs = {
+        "bnf_codes": [job(drugs.bnf_codes_import)],
+        "adqs": [lambda: drugs.import_adqs(load(spark, inputs, "adqs"), warehouse)],
+        "ccg_details": [downloaded_boundaries, job(ccgs.ccg_dimension)],
+        "practice_details": [job(practices.practice_dimension)],
+        "nhs_postcode_file": [job(geography.geocode_practices)],
+        "prescribing_metadata": [chemicals, job(practices.practice_history)],
+        "dispensing_practices": [job(dispensing.dispensing_status)],
     }
+    return {source_id: Steps(after=own) for source_id, own in jobs.items()}
 
 
 def _headline(rows: DataFrame, kind: str, name: str, value: str) -> DataFrame:
@@ -103,7 +163,7 @@ def _publish_summaries(warehouse: Warehouse) -> DataFrame:
 def _publish_measures(data_dir: str, warehouse: Warehouse) -> DataFrame:
     spark = warehouse.spark
     measures = load_measures(load(spark, data_dir, "measure_defs"))
-    practice_statistics = weighted_list_size(spark, data_dir, warehouse.root)
+    practice_statistics = weighted_list_size(spark, _inputs(data_dir, warehouse), warehouse.root)
     by_practice = refresh_values(prescribing_table(warehouse), measures, practice_statistics, warehouse)
     return _headline(with_value(national(by_practice)), "measure", name="measure_id", value="calc_value")
 

@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxspark.plans.ingest.dimension_files import LAYOUTS, adapted
 from rxspark.plans.ingest.ledger import last_loaded_month, log_table
 from rxspark.plans.ingest.monthly import import_landed, publish_figures
 from rxspark.plans.ingest.prescribing import ImportOutcome, prescribing_table
@@ -21,6 +22,7 @@ from rxspark.plans.quality.completeness import freshness
 from rxspark.plans.spending.series import CHECK_SERIES, named_series
 from rxspark.runtime import concurrently
 from rxspark.sources import files
+from rxspark.sources.importers import PRESCRIBING
 from rxspark.sources.literals import literal_table
 from rxspark.sources.storage import Warehouse
 from rxspark.sources.tables import load
@@ -53,12 +55,15 @@ def monthly_release(
     jdbc_properties: Mapping[str, str] | None = None,
     schemas: Mapping[str, str] | None = None,
     serve: Serve | None = None,
+    fields: Mapping[str, str] | None = None,
+    headers: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Run the monthly update with its warehouse copy and checks, and say whether the month can be released.
 
     Given `jdbc_url`, the application's tables are copied after the imports and before the measures.
     The smoke tests judge the responses saved under `<data_dir>/served` or, without any, the stored
-    table up to the anchor. A stage that fails does not stop the later ones.
+    table up to the anchor. A stage that fails does not stop the later ones. `fields` and `headers` describe
+    landed dimension files, and a source fails if its log is faulty or a folder of such files is refused.
 
     The result, also stored as the report `release`, has a `status` of 'passed', 'failed' or 'skipped'
     for each source ('import'), pending folder ('load'), the 'copy', each check series ('smoke') and
@@ -67,8 +72,9 @@ def monthly_release(
     the number of failures. `anchor` is the month that was loaded last.
     """
     warehouse = Warehouse(spark, output_dir)
-    deliveries, outcome = import_landed(data_dir, warehouse, dimensions)
-    sources = deliveries.groupBy("source_id").agg(F.expr("every(status != 'log_error')")).collect()
+    deliveries, outcome = import_landed(data_dir, warehouse, dimensions, adapted(LAYOUTS, fields, headers))
+    is_in_order = F.expr(f"status != 'log_error' AND (status != 'refused' OR source_id = '{PRESCRIBING}')")
+    sources = deliveries.groupBy("source_id").agg(F.every(is_in_order)).collect()
     findings = [Finding("import", source_id, _status(is_sound)) for source_id, is_sound in sorted(sources)]
     findings += _loads(outcome)
 

@@ -14,11 +14,12 @@ from rxspark.plans.ingest.monthly import monthly_update
 from rxspark.plans.ingest.prescribing import prescribing_import
 from rxspark.plans.ingest.release import monthly_release
 from rxspark.plans.ingest.sandbox import sandbox_setup
+from rxspark.plans.measures.values import values_table
 from rxspark.plans.spending.series import CHECK_SERIES
 from rxspark.plans.spending.summaries import summary_tables
 from rxspark.sources.literals import literal_table
 from rxspark.sources.storage import Warehouse
-from tests.support import DETAILED, FORMATTED, data_files, extract_line, land, later, rows, write_tables
+from tests.support import ADQ_HEADER, DETAILED, FORMATTED, data_files, extract_line, land, later, rows, write_tables
 
 DECEMBER, JANUARY, FEBRUARY = date(2016, 12, 1), date(2017, 1, 1), date(2017, 2, 1)
 SHARE = {"measure_id": "share", "numerator_prefixes": ["07"], "denominator_prefixes": [""]}
@@ -110,6 +111,40 @@ def test_a_release_reports_every_stage_also_after_a_failure(spark, tmp_path, war
     assert set(rows(warehouse.read_report("release"), "anchor")) == {JANUARY}
 
 
+def test_a_release_rests_on_the_landed_dimension_files_and_logs_their_real_paths(spark, tmp_path, warehouse):
+    data_dir = write_tables(
+        tmp_path / "in",
+        prescribing=[{"month": date(2016, 6, 1)}],
+        list_sizes=[{"folder": folder, "practice": "A1", "male_0_4": 1} for folder in ("2016_06", "2017_01")],
+        list_weights=[{"weight": "2"}],
+        measure_defs=[{"measure_id": "rate", "numerator_prefixes": ["01"], "scheme": "astro_pu"}],
+    )
+    sizes, register = "patient_list_size/2017_01/new_patient_list_size_new.csv", "practice_details/2017_01/epraccur.csv"
+    land(Path(data_dir, "landing"), sizes, "A1,25", header="GP,BOYS")
+    land(Path(data_dir, "landing"), register, header="A1,Oak Surgery")
+    land(Path(data_dir, "landing"), "adqs/2017_01/adqs_1.csv", header="1,01,0.5")
+    land_month(data_dir, "201701", extract_line("201701"))
+    options = ["--data-dir", data_dir, "--output-dir", warehouse.root, "--no-checks", "--dimensions"]
+    options += ["--fields", "list_sizes=practice,male_0_4", "practices=code,name"]
+    assert cli.main(["monthly_release", *options, "--headers", "list_sizes=gp,boys", "practices=none"]) == 1
+
+    assert rows(warehouse.read_report("release").where("status = 'failed'"), "name") == ["adqs", "all"]
+    assert rows(values_table(warehouse).read().where("numerator > 0"), "month", "denominator") == [
+        (date(2016, 6, 1), 2),
+        (JANUARY, 50),
+    ]
+    assert rows(practice_table(warehouse).read(), "practice", "name") == [("A1", "Oak Surgery")]
+    assert rows(log_table(warehouse).read(), "imported_file") == [
+        f"/data/{sizes}",
+        f"/data/{register}",
+        f"/data/prescribing/2017_01/{DETAILED}",
+        f"/data/prescribing/2017_01/{FORMATTED}",
+        "list_sizes.parquet/2016_06/list_sizes",
+        "list_sizes.parquet/2017_01/list_sizes",
+        "list_weights.parquet/2017_01/list_weights",
+    ]
+
+
 def test_a_sound_release_copies_the_database_and_exits_with_zero(spark, tmp_path, warehouse):
     prescribing = [
         {
@@ -172,7 +207,7 @@ def test_a_sandbox_holds_only_the_deliveries_archived_last(spark, tmp_path, ware
 
 def test_a_sandbox_needs_nothing_but_an_archive_tree(spark, tmp_path, warehouse):
     land(tmp_path, f"in/archive/prescribing/2017_01/{DETAILED}", extract_line("201701"))
-    land(tmp_path, "in/archive/adqs/2016_01/adqs_1.csv", "1,01,0.5", "2,02,1")
+    land(tmp_path, "in/archive/adqs/2016_01/adqs_1.csv", "1,01,0.5", "2,02,1", header=ADQ_HEADER)
     found = sandbox_setup(spark, str(tmp_path / "in"), warehouse.root).where("kind != 'summary' AND row_count > 0")
     assert rows(found, "name", "row_count") == [(f".*{DETAILED}", 1), ("adqs_.*csv", 2), ("loaded", 1)]
     assert "/data/adqs/2016_01/adqs_1.csv" in rows(log_table(warehouse).read(), "imported_file")
