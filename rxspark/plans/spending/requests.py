@@ -1,4 +1,4 @@
-"""Answering any number of spending requests from one scan of the prescribing table.
+"""Answering any number of spending requests from the stored summaries and one scan of the prescribing table.
 
 A request has `codes` (drug code prefixes), an `org_type` of 'all', 'ccg' or 'practice', the `orgs` of
 that type and an `anchor` month. Its other columns label it. Rows with the same labels, type and anchor
@@ -6,16 +6,27 @@ are one request, so a long list of organisations can be spread over many rows.
 """
 
 import logging
+import operator
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxspark.functions import drug_codes, months
 from rxspark.functions.amounts import SPENDING, fixed, sums
 from rxspark.functions.rows import fan_out
 from rxspark.plans.ingest.ledger import last_loaded_month
+from rxspark.plans.ingest.prescribing import adopt_tables, prescribing_table
+from rxspark.plans.spending.summaries import (
+    CurrentSummaries,
+    covering_level,
+    current_summaries,
+    hierarchy_totals,
+    summaries_table,
+)
 from rxspark.runtime import broadcast_if_small, checkpoint, concurrently
 from rxspark.sources.literals import literal_table
 from rxspark.sources.storage import Warehouse
@@ -35,12 +46,15 @@ ORG_COLUMNS = {"all": "'all'", "ccg": "pct", "practice": "practice"}
 _MAX_SCAN_PREFIXES = 1000
 
 
-def answer(prescribing: DataFrame, requests: DataFrame) -> DataFrame:
+def answer(prescribing: DataFrame, requests: DataFrame, summaries: CurrentSummaries | None = None) -> DataFrame:
     """Give each request a series for each `org`, over the months after its anchor less five years.
 
     Rows are first totalled by each prefix that anyone asks for, so the work on the table does not
     grow with the number of requests. A request then adds up the totals of its own prefixes, of which
     those that another of them covers are dropped so that no row counts twice. Nulls match nothing.
+
+    Given `summaries`, a prefix is totalled from the smallest level that covers it. The table is then read
+    only for stale months, and for practices' prefixes that are longer than a chemical.
     """
     request = [name for name in requests.columns if name not in ("codes", "orgs")]
     is_covered = "exists(codes, other -> other != code AND startswith(code, other))"
@@ -51,21 +65,16 @@ def answer(prescribing: DataFrame, requests: DataFrame) -> DataFrame:
         .agg(F.expr("array_distinct(array_compact(flatten(collect_set(codes)))) AS codes"))
         .select(*request, "org", F.expr(f"explode(filter(codes, code -> NOT {is_covered})) AS _prefix"))
     )
-    (earliest, lengths, org_types), prefixes = concurrently(
+    kinds = F.collect_set(F.struct("org_type", F.length("_prefix").alias("length")))
+    (earliest, kinds), prefixes = concurrently(
         requests.sparkSession,
-        terms.agg(F.min("anchor"), F.collect_set(F.length("_prefix")), F.collect_set("org_type")).first,
+        terms.agg(F.min("anchor"), kinds).first,
         lambda: broadcast_if_small(terms.select("_prefix").distinct()),
     )
-    rows = prescribing.where(months.in_window(earliest) if earliest else F.lit(False))
-    if len(listed := prefixes.take(_MAX_SCAN_PREFIXES + 1)) <= _MAX_SCAN_PREFIXES:
-        rows = rows.where(drug_codes.starts_with_any(row[0] for row in listed))
-
-    starts = F.array_distinct(F.array(*(F.substring("bnf_code", 1, length) for length in lengths or [0])))
-    organisations = ({"org_type": kind, "org": F.expr(ORG_COLUMNS[kind])} for kind in org_types or ["all"])
+    listed = [row[0] for row in prefixes.take(_MAX_SCAN_PREFIXES + 1)]
+    asked = _Asked(earliest, sorted(kinds), prefixes, listed if len(listed) <= _MAX_SCAN_PREFIXES else None)
     totals = (
-        rows.withColumn("_prefix", F.explode(starts))
-        .join(prefixes, "_prefix", "left_semi")
-        .select("_prefix", "month", *SPENDING, fan_out(organisations))
+        (_from_summaries(prescribing, summaries, asked) if summaries else _from_table(prescribing, asked))
         .groupBy("_prefix", "org_type", "org", "month")
         .agg(*sums(*SPENDING))
     )
@@ -78,6 +87,53 @@ def answer(prescribing: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+class _Asked(NamedTuple):
+    """What all requests together need: the `kinds` of organisation type and prefix length, and the `prefixes`."""
+
+    earliest: date | None
+    kinds: list[tuple[str, int]]
+    prefixes: DataFrame
+    listed: list[str] | None
+
+    def narrow(self, rows: DataFrame, code: str) -> DataFrame:
+        """Repeat each row in the window for every `_prefix` of its code that is asked for."""
+        rows = rows.where(months.in_window(self.earliest) if self.earliest else F.lit(False))
+        lengths = sorted({length for _, length in self.kinds} or {0})
+        if self.listed is not None:
+            rows = rows.where(drug_codes.starts_with_any([one for one in self.listed if len(one) in lengths], code))
+        starts = F.array_distinct(F.array(*(F.substring(code, 1, length) for length in lengths)))
+        return rows.withColumn("_prefix", F.explode(starts)).join(self.prefixes, "_prefix", "left_semi")
+
+
+def _from_table(prescribing: DataFrame, asked: _Asked) -> DataFrame:
+    org_types = sorted({org_type for org_type, _ in asked.kinds} or {"all"})
+    organisations = fan_out({"org_type": kind, "org": F.expr(ORG_COLUMNS[kind])} for kind in org_types)
+    return asked.narrow(prescribing, "bnf_code").select("_prefix", "month", *SPENDING, organisations)
+
+
+def _from_summaries(prescribing: DataFrame, summaries: CurrentSummaries, asked: _Asked) -> DataFrame:
+    """Return what `_from_table` would, in far fewer rows wherever a stored level covers it."""
+
+    def any_of(conditions: list[Column]) -> Column:
+        return reduce(operator.or_, conditions, F.lit(False))
+
+    in_levels, serves, uncovered, length = [], [], [], F.length("_prefix")
+    for org_type, size in asked.kinds:
+        if level := covering_level(size, org_type):
+            in_levels.append((F.col("code_level") == level) & (F.col("org_level") == org_type))
+            serves.append(in_levels[-1] & (length == size))
+        else:
+            uncovered.append((org_type, size))
+    stored = asked.narrow(summaries.rows.where(any_of(in_levels)), "code").where(any_of(serves))
+    is_stale = F.col("month").isin(summaries.stale)
+    finest = _from_table(prescribing.where(~is_stale), asked._replace(kinds=uncovered))
+    return (
+        _from_table(prescribing.where(is_stale), asked)
+        .union(finest.where(length.isin([size for _, size in uncovered])))
+        .union(stored.selectExpr("_prefix", "month", *SPENDING, "org_level", "if(org_level = 'all', 'all', org)"))
+    )
+
+
 def answer_and_report(data_dir: str, requests: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Answer requests from a data folder, taking the month that was loaded last for a missing anchor.
 
@@ -92,7 +148,7 @@ def answer_and_report(data_dir: str, requests: DataFrame, warehouse: Warehouse)
     unanswered, series = concurrently(
         spark,
         lambda: warehouse.report("unanswered_requests", faulty),
-        lambda: answer(load(spark, data_dir, "prescribing"), requests),
+        lambda: answer(load(spark, data_dir, "prescribing"), requests, current_summaries(Warehouse(spark, data_dir))),
     )
     if not unanswered.isEmpty():
         logger.error("Some requests were not answered; see the report unanswered_requests")
@@ -112,8 +168,23 @@ def spending_requests(
     """Give the spending series for any drugs, organisations and anchor, or for a whole table of such requests.
 
     `requests` is a Parquet table with the columns of `REQUEST_SCHEMA` and any labels. Without it, the
-    other options make one request. A missing anchor is the month that was loaded last.
+    other options make one request. A missing anchor is the month that was loaded last. Where the data
+    folder is a warehouse, its summaries are read in the place of all months for which they are current.
     """
     one = [(list(codes), org_type, list(orgs), anchor)]
     table = spark.read.parquet(requests) if requests else literal_table(spark, one, REQUEST_SCHEMA)
     return answer_and_report(data_dir, table, Warehouse(spark, output_dir))
+
+
+def spending_from_summaries(
+    spark: SparkSession, data_dir: str, requests: str, output_dir: str | None = None
+) -> DataFrame:
+    """Bring a warehouse's summaries up to date, and answer a Parquet table of spending requests from them.
+
+    A new warehouse starts from the data folder. Only months that have changed are summarised again, so this
+    suits requests that come often.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    adopt_tables(data_dir, warehouse)
+    summaries_table(warehouse).refresh(prescribing_table(warehouse), hierarchy_totals)
+    return answer_and_report(warehouse.root, spark.read.parquet(requests), warehouse)

@@ -1,6 +1,8 @@
 """Stored summaries of the prescribing table, so that reports need not scan it."""
 
+from datetime import date
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,6 +64,27 @@ def summaries_table(warehouse: Warehouse) -> MonthlyTable:
     return warehouse.monthly_table("summaries", _SUMMARIES_SCHEMA, ["code_level", "org_level"], rebalance=False)
 
 
+class CurrentSummaries(NamedTuple):
+    """The `rows` of the summaries that agree with the prescribing table, and the table's other, `stale` months."""
+
+    rows: DataFrame
+    stale: list[date]
+
+
+def current_summaries(warehouse: Warehouse) -> CurrentSummaries | None:
+    """Find, from the notes of versions alone, the summaries that can stand in for a folder's prescribing table."""
+    prescribing, summaries = prescribing_table(warehouse), summaries_table(warehouse)
+    if not (current := summaries.current_months(prescribing)):
+        return None
+    return CurrentSummaries(summaries.read_months(current), sorted(set(prescribing.months()).difference(current)))
+
+
+def covering_level(prefix_length: int, org_level: str) -> str | None:
+    """Return the coarsest code level from which an organisation level's totals for a prefix can be added up."""
+    lengths = {"all": 0, **drug_codes.LEVELS, "presentation": prefix_length}
+    return next((code for code, org in LEVEL_PAIRS if org == org_level and lengths[code] >= prefix_length), None)
+
+
 def section_totals(prescribing: DataFrame) -> DataFrame:
     """Total a table or a stream by month, CCG and drug section."""
     section = drug_codes.at_level("section").alias("section")

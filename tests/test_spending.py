@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from rxspark.plans.ingest.prescribing import prescribing_table
 from rxspark.plans.spending import estimates, generics, requests, series, summaries, trends
 from rxspark.plans.spending.series import Selection, spending
 from rxspark.sources.literals import literal_table
@@ -128,6 +129,47 @@ def test_each_request_has_its_own_drugs_organisations_and_window(spark, tmp_path
     assert unanswered == [("no anchor", "no_anchor"), ("odd type", "unknown_org_type")]
 
 
+@pytest.mark.parametrize(
+    "length, org_level, level",
+    [(0, "all", "all"), (1, "ccg", "chapter"), (4, "practice", "section"), (6, "all", "chemical")]
+    + [(9, "practice", "chemical"), (10, "practice", None), (20, "ccg", "presentation")],
+)
+def test_a_prefix_is_covered_by_the_smallest_level_that_is_fine_enough(length, org_level, level):
+    assert summaries.covering_level(length, org_level) == level
+
+
+def test_summaries_answer_like_the_table_which_is_read_only_where_they_cannot(spark, tmp_path, warehouse):
+    def ask(name, *asked):
+        literal_table(spark, asked, f"label string, {requests.REQUEST_SCHEMA}").write.parquet(str(tmp_path / name))
+        return str(tmp_path / name)
+
+    def months_read(asked):
+        found = requests.spending_requests(spark, warehouse.root, requests=asked)
+        assert rows(found) == rows(requests.answer(fact.read(), spark.read.parquet(asked))) != []
+        leaves = found._jdf.queryExecution().sparkPlan().collectLeaves()
+        scans = (leaves.apply(number) for number in range(leaves.size()))
+        return sum(scan.selectedPartitions().partitionCount() for scan in scans if "bnf_code" in scan.toString())
+
+    draw, december, orgs = random.Random(0), date(2016, 12, 1), ["A", "B", "10Q", ""]
+    codes = ["", "0", "01", "010", "0101", "0102A", "0101010A0", "0101010A0AA", "0101010A0AAAAAA", "0101010A0BBAAAAX"]
+    records = [
+        {"bnf_code": code, "practice": practice, "pct": draw.choice(orgs), "month": month, "items": draw.randrange(999)}
+        for code in codes
+        for practice in "ABC"
+        for month in (december, JANUARY)
+    ]
+    everything = [(code, [code], kind, orgs, JANUARY) for code in codes for kind in requests.ORG_COLUMNS]
+    covered = ask("covered", *(one for one in everything if one[2] != "practice" or len(one[0]) <= 9))
+    requests.spending_from_summaries(spark, write_tables(tmp_path / "in", prescribing=records), covered, warehouse.root)
+    fact = prescribing_table(warehouse)
+    assert months_read(covered) == 0
+
+    fact.replace_months(table(spark, "prescribing", {"practice": "A", "items": 5}), [JANUARY])
+    assert months_read(covered) == 1 and months_read(ask("everything", *everything)) == 2
+    fact.replace_months(table(spark, "prescribing"), [JANUARY])
+    assert months_read(covered) == 0
+
+
 def test_one_request_takes_all_drugs_and_the_month_loaded_last(spark, tmp_path):
     log = [{"imported_file": f"/data/prescribing/2017_01/{FORMATTED}"}]
     data_dir = write_tables(tmp_path, prescribing=[{}, {"bnf_code": "x"}, {"pct": "00U"}], import_log=log)
