@@ -1,16 +1,19 @@
 """Linking dispensing list entries to practices despite typing errors, shortened names and old addresses.
 
-Entries and practices each derive about two dozen *match keys*, such as "this name less one letter, at
+Entries and practices each derive about three dozen *match keys*, such as "this name less one letter, at
 this postcode". An entry is scored against every description of a practice that shares a key with it.
 Where many descriptions hold a key, those at the entry's postcode or address come first, and any are
 passed over only if they cannot reach its best score so far. A crowd thus costs time, but never a link.
 """
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxspark.functions import text
 from rxspark.operators.newest import newest
+from rxspark.operators.skew import salted_join
 from rxspark.plans.dimensions.dispensing import current_list
 from rxspark.plans.dimensions.practices import practice_records
 from rxspark.runtime import broadcast_if_small, checkpoint
@@ -59,6 +62,16 @@ _TYPO_KEYS = """if(
         sequence(0, length(parts.name)),
         at -> xxhash64(left(parts.name, at) || substr(parts.name, at + 2), parts.postcode)))"""
 
+# One end of each part, in all eight combinations. A wrong letter leaves an end of its part as it was, so
+# one of these survives an error in every part.
+_ENDS = (
+    ("left(parts.name, 2)", "right(parts.name, 2)"),
+    ("left(parts.address, 4)", "right(parts.address, 4)"),
+    ("left(parts.postcode, 2)", "right(parts.postcode, 3)"),
+)
+_CORNERS = ", ".join(f"'{number}|' || " + " || '|' || ".join(ends) for number, ends in enumerate(product(*_ENDS)))
+_CORNER_KEYS = f"transform(array_compact(array({_CORNERS})), key -> xxhash64(key))"
+
 
 def link_entries(
     entries: DataFrame, org_records: DataFrame, min_score: float = MIN_SCORE, max_holders: int = MAX_HOLDERS
@@ -103,9 +116,9 @@ def link_entries(
 
 def _best_offers(asked: DataFrame, known: DataFrame, min_score: float, max_holders: int) -> DataFrame:
     """Score each entry against all holders of its keys that could win or tie, and keep the best."""
-    is_crowded = (F.count("*") > max_holders).alias("crowded")
     alone_in = F.when(~_is_shared("last_seen"), F.max("last_seen")).alias("alone_in")
-    known = checkpoint(known.join(known.groupBy("key").agg(is_crowded, alone_in), "key"))
+    keys = checkpoint(known.groupBy("key").agg(F.count("*").alias("holders"), alone_in))
+    known = checkpoint(salted_join(known, keys, "key", "holders").withColumn("crowded", F.col("holders") > max_holders))
     sole_occupant = F.expr(f"key = xxhash64({_BUILDING}) AND last_seen <=> alone_in AS sole_occupant")
     columns = ["row_id", "parts", "known", "practice", "last_seen", "shared", sole_occupant]
 
@@ -201,7 +214,7 @@ def _with_match_keys(rows: DataFrame) -> DataFrame:
 
     Rows multiply here, so they are dealt out to all cores however few they were.
     """
-    keys = F.array_distinct(F.concat(F.expr(_PLAIN_KEYS), F.expr(_TYPO_KEYS)))
+    keys = F.array_distinct(F.concat(F.expr(_PLAIN_KEYS), F.expr(_TYPO_KEYS), F.expr(_CORNER_KEYS)))
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism).withColumn("key", F.explode(keys))
 
 

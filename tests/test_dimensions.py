@@ -2,7 +2,10 @@ import random
 import re
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from rxspark.plans.dimensions import ccgs, dispensing, drugs, geography, matching, practices, snapshots
+from rxspark.runtime import checkpoint
 from rxspark.sources.tables import load
 from rxspark.sql import plain_sql
 from tests.support import assert_same_rows, contains, data_folder, land, later, rows, run_sql, table, write_tables
@@ -308,6 +311,26 @@ def test_crowded_keys_give_the_links_that_scoring_every_holder_gives(spark):
     assert {row[-1] for row in plain} == {"exact", "fuzzy", "address_only", "ambiguous", "unmatched"}
 
 
+def test_an_error_in_every_part_loses_no_link_that_scoring_all_practices_finds(spark):
+    records = load(spark, data_folder("sf0.1"), "org_records").where("source_id = 'practice_details'")
+    records, draw = records.dropna(subset=["code", "name", "address", "postcode"]), random.Random(1)
+    known = rows(records.select("name", "address", "postcode").distinct())
+
+    def with_a_wrong_letter(text):
+        at = draw.choice([at for at, letter in enumerate(text) if letter.isalnum()] or [0])
+        return f"{text[:at]}x{text[at + 1 :]}"
+
+    # The typing errors are made up for the test.
+    damaged = (dict(zip(("name", "address", "postcode"), map(with_a_wrong_letter, row))) for row in known)
+    entries = dispensing.current_list(table(spark, "org_records", *({**ENTRY, **entry} for entry in damaged)))
+    pairs = checkpoint(entries.select("row_id", matching._parts().alias("parts")))
+    pairs = pairs.crossJoin(records.select(matching._parts().alias("known")).distinct())
+    best = pairs.groupBy("row_id").agg(F.max(matching._score(F.col("parts"), F.col("known"))).alias("score"))
+    expected = set(rows(best.where(F.col("score") >= matching.MIN_SCORE)))
+    assert len(expected) > 0.9 * len(known)
+    assert expected <= set(rows(matching.link_entries(entries, records), "row_id", "score"))
+
+
 def test_fuzzy_matching_recovers_damaged_entries_and_leaves_held_out_ones_alone(spark):
     data_dir, draw = data_folder("sf0.1"), random.Random(0)
     known = run_sql(
@@ -329,6 +352,7 @@ def test_fuzzy_matching_recovers_damaged_entries_and_leaves_held_out_ones_alone(
         lambda row: {"name": row["name"][:12]},
         lambda row: {"name": "The " + mistype(row["name"]), "postcode": None},
         lambda row: {"address": mistype(row["address"]), "postcode": mistype(row["postcode"])},
+        lambda row: {part: mistype(row[part]) for part in ("name", "address", "postcode")},
     ]
     entries = table(spark, "org_records", *({**ENTRY, **row, **draw.choice(damages)(row)} for row in known))
     held_out = [row["practice"] for row in known[::5]]
