@@ -1,11 +1,13 @@
 """Language identification by compression.
 
-Each language has a zstandard dictionary of raw text. A text belongs to the language whose dictionary
+Each language has a zstandard dictionary of raw words. A text belongs to the language whose dictionary
 packs it smallest, and the *margin* is the share of bytes saved against the runner-up. Texts are folded
 to lower-case letters first, and packed in short chunks, so that a long text is matched against the
-dictionary and not against itself. A quick level decides clear cases, and a thorough one the rest.
+dictionary and not against itself.
 """
 
+import re
+from collections import Counter
 from collections.abc import Mapping
 
 import numpy as np
@@ -16,53 +18,57 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxspark.llm.batches import annotate, as_bytes, well_formed
+from rxspark.llm.batches import Batches, annotate, arrow_schema, as_bytes, from_tuples, slices, well_formed
+from rxspark.operators.ranking import with_position
 from rxspark.runtime import collect_bounded
 from rxspark.sources.literals import literal_table
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 
-_QUICK_LEVEL, _THOROUGH_LEVEL = 3, 18
-_CLEAR_MARGIN, _CLEAR_BYTES = 0.08, 16
+_LEVEL = 5
 _CHUNK_BYTES = 1024
 
+# A longer run of letters, as in a script without spaces, is learnt in parts.
+_LEARNT_WORD = rb"[^ ]{1,32}"
+
 # Zstandard stores a block as it is unless that saves several bytes, which would make all short texts tie.
 _PADDING = bytes(64)
+_WORD_COUNTS = "lang string, word binary, texts long"
 _ASCII_LETTERS_ONLY = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else 0x20 for byte in range(256))
 
 
 def train_dictionaries(
-    labelled: DataFrame, examples_per_language: int = 1024, excerpt_chars: int = 256
+    labelled: DataFrame, examples_per_language: int = 1024, dictionary_words: int = 1 << 14
 ) -> dict[str, bytes]:
     """Build a dictionary for each `lang`, most common language first.
 
-    A dictionary holds `excerpt_chars` characters from the middle of each of up to
-    `examples_per_language` texts. They are drawn by hash from all distinct excerpts, so neither copies
-    nor the order of rows matter. Rows whose `lang` is null or whose text has no letter teach nothing.
-    More than `MAX_LANGUAGES` languages are refused.
+    Up to `examples_per_language` distinct texts are drawn by hash, so neither copies nor the order of rows
+    matter, and are read whole. The `dictionary_words` words that most of them hold make the dictionary, with
+    the commonest last, where a match costs least. Rows whose `lang` is null or whose text has no letter
+    teach nothing. More than `MAX_LANGUAGES` languages are refused.
     """
-    start = F.greatest((F.length("text") - excerpt_chars) / 2, F.lit(0)).cast("int") + 1
     usable = labelled.where(F.col("lang").isNotNull() & has_letter("text"))
-    excerpts = usable.select("lang", F.substring("text", start, excerpt_chars).alias("excerpt"))
-    excerpts = excerpts.withColumn("draw", F.xxhash64("excerpt") / 2.0**64 + 0.5)
+    texts = usable.select("lang", "text", (F.xxhash64("text") / 2.0**64 + 0.5).alias("draw"))
 
-    counts = excerpts.groupBy("lang").agg(F.approx_count_distinct("draw").alias("n"))
+    counts = texts.groupBy("lang").agg(F.approx_count_distinct("draw").alias("n"))
     counts = sorted(collect_bounded(counts, MAX_LANGUAGES, "languages"), key=lambda row: (-row.n, row.lang))
     # About twice the sample passes the filter, so the window never sees more, however common a language is.
     shares = [(row.lang, 2 * examples_per_language / max(row.n, 1)) for row in counts]
     shares = literal_table(labelled.sparkSession, shares, "lang string, share double")
     sample = (
-        excerpts.join(F.broadcast(shares), "lang")
+        texts.join(F.broadcast(shares), "lang")
         .where("draw <= share")
         .distinct()
-        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt")))
+        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text")))
         .where(F.col("place") <= examples_per_language)
     )
-    texts = {row.lang: [] for row in counts}
-    for _, lang, excerpt in sorted(sample.select("place", "lang", "excerpt").collect()):
-        texts[lang].append(excerpt)
-    return {lang: _fold(pa.array([" ".join(examples)]))[0] for lang, examples in texts.items()}
+    ranked = with_position(_rarities(sample.select("lang", "text")), ["lang"], ["rarity", "word"])
+    kept = ranked.where(F.col("position") <= dictionary_words).select("position", "lang", "word")
+    words = {row.lang: [] for row in counts}
+    for _, lang, word in sorted(kept.collect(), reverse=True):
+        words[lang].append(word)
+    return {lang: b" ".join([b"", *own, b""]) for lang, own in words.items()}
 
 
 def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.01) -> DataFrame:
@@ -89,7 +95,7 @@ class Classifier:
     def __init__(self, dictionaries: Mapping[str, bytes], min_margin: float) -> None:
         self._languages, self._min_margin = list(dictionaries), min_margin
         contents = [*dictionaries.values(), b" "][: max(2, len(dictionaries))]
-        self._meters = [_Meter(contents, level) for level in (_QUICK_LEVEL, _THOROUGH_LEVEL)]
+        self._meter = _Meter(contents)
         self._letter = regex.compile(r"\p{L}")
 
     def classify(self, texts: pa.Array) -> list[list]:
@@ -102,23 +108,19 @@ class Classifier:
         return [list(column) for column in zip(*verdicts)]
 
     def _judge(self, text: bytes) -> tuple[str, float, bool]:
-        for meter in self._meters:
-            sizes = meter.sizes(text)
-            best = int(np.argmin(sizes[: len(self._languages)]))
-            runner_up = min(sizes[:best] + sizes[best + 1 :])
-            margin = max(0.0, 1 - sizes[best] / runner_up)
-            if margin >= _CLEAR_MARGIN and runner_up - sizes[best] >= _CLEAR_BYTES:
-                break
+        sizes = self._meter.sizes(text)
+        best = int(np.argmin(sizes[: len(self._languages)]))
+        margin = max(0.0, 1 - sizes[best] / min(sizes[:best] + sizes[best + 1 :]))
         return self._languages[best], margin, margin < self._min_margin
 
 
 class _Meter:
     """Measures the compressed size of a text under each dictionary, less what an empty frame takes."""
 
-    def __init__(self, contents: list[bytes], level: int) -> None:
+    def __init__(self, contents: list[bytes]) -> None:
         # Left to itself, zstandard would tune itself to each dictionary's size and so favour some languages.
         tuning = zstandard.ZstdCompressionParameters.from_level(
-            level, source_size=_CHUNK_BYTES, dict_size=max(map(len, contents))
+            _LEVEL, source_size=_CHUNK_BYTES, dict_size=max(map(len, contents))
         )
         self._compressors = []
         for content in contents:
@@ -133,6 +135,19 @@ class _Meter:
         return [max(1, size - self._overhead * len(chunks)) for size in packed]
 
 
+def _rarities(sample: DataFrame) -> DataFrame:
+    """Give each language's words a `rarity`, which is lower the more texts hold them."""
+    schema = arrow_schema(_WORD_COUNTS)
+
+    def count(batches: Batches) -> Batches:
+        for batch in slices(batches, "text"):
+            texts = zip(batch["lang"].to_pylist(), _fold(well_formed(batch["text"])))
+            held = Counter((lang, word) for lang, text in texts for word in set(re.findall(_LEARNT_WORD, text)))
+            yield from from_tuples(((*word, n_texts) for word, n_texts in held.items()), schema)
+
+    return sample.mapInArrow(count, _WORD_COUNTS).groupBy("lang", "word").agg((-F.sum("texts")).alias("rarity"))
+
+
 def _fold(texts: pa.Array) -> list[bytes]:
     """Put texts in lower case, with one space around each word and none of ASCII's digits and punctuation."""
     lowered = as_bytes(pc.utf8_lower(texts))

@@ -3,6 +3,7 @@ import zlib
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from rxspark.llm import queries
@@ -38,11 +39,36 @@ def verdicts(spark, dictionaries, texts):
 
 def test_the_sample_is_bounded_and_ignores_copies_and_order(labelled, dictionaries):
     assert list(dictionaries) == ["zh", "ka"]
-    small = train_dictionaries(labelled, examples_per_language=5, excerpt_chars=40)
-    assert all(100 < len(content.decode()) <= 5 * 41 + 1 for content in small.values())
+    small = train_dictionaries(labelled, examples_per_language=5, dictionary_words=40)
+    assert all(len(content.split()) == 40 for content in small.values())
+    assert all(len(content.split()) <= 2 * 80 for content in train_dictionaries(labelled, 2).values())
     assert train_dictionaries(labelled.union(labelled).repartition(7), 5, 40) == small
 
 
+def test_dictionaries_are_learnt_from_whole_texts(spark):
+    labelled = documents(spark, [(1, f"First{' 12' * 9000} last", "en"), (2, "last " + "x" * 40, "en")])
+    assert train_dictionaries(labelled) == {"en": b" " + b"x" * 32 + b" xxxxxxxx first last "}
+
+
+def test_labels_and_scores_are_those_of_plain_compression_under_every_dictionary(spark, dictionaries):
+    def size(chunk, content):
+        largest = max(map(len, dictionaries.values()))
+        tuning = zstandard.ZstdCompressionParameters.from_level(5, source_size=1024, dict_size=largest)
+        raw = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        raw.precompute_compress(compression_params=tuning)
+        return len(zstandard.ZstdCompressor(dict_data=raw, compression_params=tuning).compress(chunk + bytes(64)))
+
+    def verdict(text):
+        spaced = f" {text} ".encode()
+        chunks = [spaced[start : start + 1024] for start in range(0, len(spaced), 1024)]
+        sizes = {lang: sum(size(chunk, own) - size(b"", own) for chunk in chunks) for lang, own in dictionaries.items()}
+        return min(sizes, key=sizes.get), pytest.approx(1 - min(sizes.values()) / max(sizes.values()))
+
+    texts = [f"{speak('ka', -n, 1 + n * 37 % 300)} {speak('zh', -n, 1 + n * 53 % 200)}" for n in range(40)]
+    found = identify_language(documents(spark, texts), dictionaries)
+    assert [row[1:] for row in rows(found, "doc_id", "lang_pred", "score")] == list(map(verdict, texts))
+
+
 def test_whole_texts_decide_and_narrow_margins_are_rejected(spark, dictionaries):
     late_turn = f"{speak('zh', 1, 3000)} {speak('ka', 2, 200_000)}"
     texts = [speak("ka", -1, 12).upper(), speak("zh", -2, 12), late_turn, "другой язык совсем не похожий на эти два"]
