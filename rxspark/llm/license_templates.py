@@ -5,7 +5,7 @@ from importlib.resources import files
 # The usual one-line notices, and a characteristic passage of each license or its standard header.
 # Keys are SPDX identifiers, but for the reservation of all rights, which has none.
 # Other wordings start close to the license's name, so that their lead-in cannot match without it.
-TEMPLATES = {
+_NOTICES = {
     "AGPL-3.0": (
         "Licensed under the GNU Affero General Public License, version 3",
         "terms of the GNU Affero General Public License, version 3",
@@ -44,6 +44,18 @@ TEMPLATES = {
         "Licensed under CC BY-NC 4.0",
         "Creative Commons Attribution-NonCommercial 4.0 International License",
     ),
+    "CC-BY-NC-ND-4.0": (
+        "Licensed under CC BY-NC-ND 4.0",
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+    ),
+    "CC-BY-NC-SA-4.0": (
+        "Licensed under CC BY-NC-SA 4.0",
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    ),
+    "CC-BY-ND-4.0": (
+        "Licensed under CC BY-ND 4.0",
+        "Creative Commons Attribution-NoDerivatives 4.0 International License",
+    ),
     "CC-BY-SA-4.0": (
         "Licensed under CC BY-SA 4.0",
         "Creative Commons Attribution-ShareAlike 4.0 International License",
@@ -114,6 +126,12 @@ TEMPLATES = {
     "Unlicense": ("This is free and unencumbered software released into the public domain", "under the Unlicense"),
 }
 
+# Each license also has the tag by which source files name it.
+TEMPLATES = {
+    name: notices if name.startswith("LicenseRef-") else (*notices, f"SPDX-License-Identifier: {name}")
+    for name, notices in _NOTICES.items()
+}
+
 # The whole texts of licenses, each in a file named after its identifier.
 WHOLE_TEXTS = {
     file.name.removesuffix(".txt"): file.read_text(encoding="utf-8")

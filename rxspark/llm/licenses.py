@@ -3,7 +3,7 @@
 Texts are cut into overlapping windows of shingles, and templates into pieces that are short enough to
 lie whole in some window wherever they occur. A window is thus always quite similar to a piece that it
 holds, however long the text and the template are, and the number of bands follows from the least such
-similarity. A window without any shingle of any template cannot collide, and is not hashed.
+similarity. A window with too few shingles of the templates to hold a piece is not hashed.
 """
 
 import math
@@ -24,15 +24,19 @@ MAX_TEMPLATE_SHINGLES = 1_000_000
 # Bands have two rows, but only one for the templates that are so short that two would take too many bands.
 _SHORT_TEMPLATE_SHINGLES = 2
 
-# A template of up to this many shingles is a notice, which must lie in one stretch of the text. The stretch may
-# be longer than the notice by the slack. A longer template is a whole text, which nothing holds by chance.
-NOTICE_SHINGLES = 64
-NOTICE_SLACK = 32
+# A template must lie in one stretch of the text, which may be half as long again and this many shingles more.
+STRETCH_SLACK = 32
+
+# So many stretches are tried in a template's length of text.
+_STRETCH_STARTS = 8
+
+# Longer templates are indexed by fewer pieces. This only sizes the index.
+_DENSELY_INDEXED_SHINGLES = 64
 
 
 def bands_needed(piece_shingles: int, min_containment: float, rows: int, miss_probability: float) -> int:
     """Return the number of bands with which a window that holds enough of a piece is unlikely to miss it."""
-    shared = math.ceil(min_containment * piece_shingles - 1e-9)
+    shared = _needed(piece_shingles, min_containment)
     similarity = shared / (WINDOW_SHINGLES + piece_shingles - shared)
     return math.ceil(math.log(miss_probability) / math.log1p(-(similarity**rows)))
 
@@ -46,11 +50,11 @@ def scan_licenses(
     """Find the license notices in every text. `templates` maps each license to its notices, of three words or more.
 
     Words are runs of letters and digits, in lower case. A text matches a template if it holds at least
-    `min_containment` of its three-word shingles, which for a notice must lie in one stretch. A changed word
-    costs up to three shingles, so a whole license bears many changes, but a one-line notice must match almost
-    word for word. If the shingles stand together, the match is missed with at most `miss_probability`. A match
-    is dropped where a better one explains all its shingles, so that version 3 of a license is not also
-    reported as version 2.
+    `min_containment` of its three-word shingles, all in one stretch and among them most of those with a
+    number, so that another version does not pass for it. A changed word costs up to
+    three shingles, so a whole license bears many changes, but a one-line notice must match almost word for
+    word. If the shingles stand together, the match is missed with at most `miss_probability`. A match is
+    dropped where a better one explains all its shingles.
 
     Returns `doc_id`, `licenses` in order, and `matches` with the best `containment` of each `license`.
     Both are empty for a null, empty or unlicensed text. Texts are scanned whole. Rows with the same
@@ -59,8 +63,9 @@ def scan_licenses(
     if not 0 < min_containment <= 1 or not 0 < miss_probability < 1:
         raise ValueError("min_containment and miss_probability must lie between 0 and 1")
     notices = _notices(docs, templates)
-    shingles = collect_bounded(notices.select(F.explode("shingles")).distinct(), MAX_TEMPLATE_SHINGLES, "shingles")
     pieces = checkpoint(_pieces(notices))
+    smallest = pieces.select(F.explode("shingles"), F.size("shingles").alias("size")).groupBy("col").min("size")
+    smallest = collect_bounded(smallest, MAX_TEMPLATE_SHINGLES, "shingles")
     bands = {}
     for rows, size in pieces.select("rows", F.size("shingles")).distinct().collect():
         bands[rows] = max(bands.get(rows, 0), bands_needed(size, min_containment, rows, miss_probability))
@@ -69,7 +74,7 @@ def scan_licenses(
     index = _signed(pieces, bands).select(F.explode(own_bands).alias("band"), "template").distinct()
     all_bands = F.concat(*(_band_keys(rows, count) for rows, count in bands.items()))
 
-    suspects = checkpoint(_suspects(docs, [row[0] for row in shingles]))
+    suspects = checkpoint(_suspects(docs, {shingle: _needed(size, min_containment) for shingle, size in smallest}))
     windows = suspects.select("row", F.explode("windows").alias("shingles"))
     retrieved = (
         _signed(windows, bands)
@@ -78,7 +83,8 @@ def scan_licenses(
         .select("row", "template")
         .distinct()
     )
-    sets = broadcast_if_small(notices.select("template", "license", F.array_distinct("shingles").alias("wanted")))
+    wanted = "array_distinct(shingles) AS wanted", "size(shingles) AS length"
+    sets = broadcast_if_small(notices.selectExpr("template", "license", "numbered", *wanted))
 
     def is_enough(held: Column) -> Column:
         return F.size(held) / F.size("wanted") >= min_containment
@@ -88,6 +94,7 @@ def scan_licenses(
         .join(sets, "template")
         .where(is_enough(F.col("known")) & is_enough(F.array_intersect("known", "wanted")))
         .withColumn("found", F.explode(F.array_distinct(F.filter(_held_by_stretch(), is_enough))))
+        .where("size(numbered) = 0 OR 2 * size(array_intersect(found, numbered)) > size(numbered)")
         .withColumn("containment", F.size("found") / F.size("wanted"))
         .groupBy("row")
         .agg(F.collect_list(F.struct("license", "containment", "found")).alias("hits"))
@@ -95,23 +102,27 @@ def scan_licenses(
     return _report(suspects.select("row", "doc_id").join(verified, "row", "left"))
 
 
+def _needed(piece_shingles: int, min_containment: float) -> int:
+    return math.ceil(min_containment * piece_shingles - 1e-9)
+
+
 def _held_by_stretch() -> Column:
-    """Return the `wanted` shingles of each stretch that starts with one, or for a whole license those of the text."""
+    """Return the `wanted` shingles of each stretch. One starts at the first of them in every step of the text."""
     seen = "filter(arrays_zip(known, places), one -> array_contains(wanted, one.known))"
-    reach = f"size(wanted) + {NOTICE_SLACK}"
+    reach, step = f"int(length + length div 2 + {STRETCH_SLACK})", f"greatest(length div {_STRETCH_STARTS}, 1)"
     stretch = f"filter(slice(seen, at + 1, {reach}), other -> other.places < head.places + {reach})"
-    held = f"transform(seen, (head, at) -> array_intersect(wanted, {stretch}.known))"
-    whole = "array(array_intersect(wanted, known))"
-    return F.expr(f"if(size(wanted) > {NOTICE_SHINGLES}, {whole}, flatten(transform(array({seen}), seen -> {held})))")
+    starts = f"NOT head.places div {step} <=> get(seen, at - 1).places div {step}"
+    held = f"array_compact(transform(seen, (head, at) -> if({starts}, array_intersect(wanted, {stretch}.known), NULL)))"
+    return F.expr(f"flatten(transform(array({seen}), seen -> {held}))")
 
 
 def _shingled(rows: DataFrame, *keep: str) -> DataFrame:
-    """Replace `text` by the hashes of its `shingles`, in order."""
+    """Replace `text` by its `words` and the hashes of its `shingles`, in order."""
     words = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
     shingle = ", ".join(f"words[at + {offset}]" for offset in range(SHINGLE_WORDS))
     starts = f"slice(words, 1, greatest(size(words) - {SHINGLE_WORDS - 1}, 0))"
     shingles = F.expr(f"transform({starts}, (word, at) -> xxhash64({shingle}))")
-    return rows.select(*keep, _once(words).alias("words")).select(*keep, _once(shingles).alias("shingles"))
+    return rows.select(*keep, _once(words).alias("words")).withColumn("shingles", _once(shingles))
 
 
 def _once(value: Column) -> Column:
@@ -128,7 +139,9 @@ def _notices(docs: DataFrame, templates: Mapping[str, Sequence[str]]) -> DataFra
         for number, (name, text) in enumerate(listed)
     ]
     table = docs.sparkSession.range(0, 1, 1, 1).select(F.inline(F.array(*rows)))
-    notices = _shingled(table, "template", "license")
+    has_number = rf"exists(slice(words, at + 1, {SHINGLE_WORDS}), word -> word RLIKE r'\d')"
+    numbered = F.expr(f"array_distinct(filter(shingles, (shingle, at) -> {has_number}))")
+    notices = _shingled(table, "template", "license").withColumn("numbered", numbered)
     if short := notices.where("size(shingles) = 0").first():
         raise ValueError(f"a template of {short.license} has fewer than {SHINGLE_WORDS} words")
     return notices
@@ -140,20 +153,31 @@ def _pieces(notices: DataFrame) -> DataFrame:
     A whole license is covered by runs laid end to end: a text that holds enough of it holds enough of some of them.
     """
     last = F.greatest(F.size("shingles") - PIECE_SHINGLES + 1, F.lit(1))
-    step = F.when(F.size("shingles") > NOTICE_SHINGLES, PIECE_SHINGLES).otherwise(1)
+    step = F.when(F.size("shingles") > _DENSELY_INDEXED_SHINGLES, PIECE_SHINGLES).otherwise(1)
     start = F.explode(F.array_union(F.sequence(F.lit(1), last, step), F.array(last)))
     piece = F.array_distinct(F.slice("shingles", F.col("start"), PIECE_SHINGLES))
     rows = F.when(F.size("shingles") <= _SHORT_TEMPLATE_SHINGLES, 1).otherwise(2)
     return notices.withColumn("start", start).select("template", piece.alias("shingles")).withColumn("rows", rows)
 
 
-def _suspects(docs: DataFrame, vocabulary: Sequence[int]) -> DataFrame:
-    """Return each `row` with `doc_id`, the shingles `known` from templates, their `places` and their `windows`."""
-    is_known = f"shingle IN ({', '.join(f'{value}L' for value in vocabulary)})"
-    places = F.expr(f"array_compact(transform(shingles, (shingle, at) -> if({is_known}, at, NULL)))")
-    overlap = WINDOW_SHINGLES - WINDOW_STRIDE
+def _suspects(docs: DataFrame, needs: Mapping[int, int]) -> DataFrame:
+    """Return each `row` with `doc_id`, the shingles `known` from templates, their `places` and their `windows`.
+
+    `needs` says of each such shingle how many it takes, at the fewest, to hold a piece that has it. So it
+    is that fraction of a piece at most, and a window is kept only if its fractions add up to one.
+    """
+
+    def is_among(shingle: str, most: int) -> str:
+        return f"{shingle} IN ({', '.join(f'{value}L' for value, need in needs.items() if need <= most)})"
+
+    *few, most = sorted(set(needs.values()))
+    places = F.expr(f"array_compact(transform(shingles, (shingle, at) -> if({is_among('shingle', most)}, at, NULL)))")
+    whole, overlap = math.lcm(*few, most), WINDOW_SHINGLES - WINDOW_STRIDE
+    cases = "".join(f"WHEN {is_among('shingles[other]', need)} THEN {whole // need} " for need in few)
+    fraction = f"CASE WHEN other >= number * {WINDOW_STRIDE} + {WINDOW_SHINGLES} THEN 0 {cases}ELSE {whole // most} END"
+    is_enough = f"aggregate(slice(places, rank + 1, {most}), 0, (total, other) -> total + {fraction}) >= {whole}"
     covering = f"sequence(greatest(at - {overlap}, 0) div {WINDOW_STRIDE}, at div {WINDOW_STRIDE})"
-    numbers = f"array_distinct(flatten(transform(places, at -> {covering})))"
+    numbers = f"array_distinct(flatten(transform(places, (at, rank) -> filter({covering}, number -> {is_enough}))))"
     window = f"slice(shingles, int(number) * {WINDOW_STRIDE} + 1, {WINDOW_SHINGLES})"
     return (
         _shingled(docs, "doc_id")

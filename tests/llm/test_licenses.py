@@ -1,10 +1,11 @@
 import random
 import re
+from functools import cache
 
 import pytest
 
 from rxspark.llm import licenses, queries
-from rxspark.llm.license_templates import TEMPLATES, WHOLE_TEXTS
+from rxspark.llm.license_templates import ALL_TEMPLATES, TEMPLATES, WHOLE_TEXTS
 from rxspark.llm.licenses import bands_needed, scan_licenses
 from tests.llm.support import ODD_TEXTS, documents, given_documents, prose, with_clashes
 from tests.support import data_folder, rows
@@ -12,15 +13,26 @@ from tests.support import data_folder, rows
 MIT = "Released under the MIT License."
 
 
+@cache
 def shingles(text):
     words = re.findall(r"[^\W_]+", (text or "").lower())
-    return set(zip(words, words[1:], words[2:]))
+    return list(zip(words, words[1:], words[2:]))
+
+
+def stretches(text, template):
+    """Yield the template's shingles in each stretch of a text that holds enough of them, and their share."""
+    own, wanted, length = shingles(text), set(shingles(template)), len(shingles(template))
+    numbered = {shingle for shingle in wanted if re.search(r"\d", "".join(shingle))}
+    starts = {at // max(length // 8, 1): at for at in reversed(range(len(own))) if own[at] in wanted}
+    for start in starts.values():
+        found = wanted.intersection(own[start : start + length * 3 // 2 + licenses.STRETCH_SLACK])
+        if len(found) / len(wanted) >= 0.8 and (not numbered or len(found & numbered) > len(numbered) / 2):
+            yield found, len(found) / len(wanted)
 
 
 def compared_with_every_template(text):
-    own = shingles(text)
-    hits = [(name, shingles(notice) & own, len(shingles(notice))) for name in TEMPLATES for notice in TEMPLATES[name]]
-    hits = [(name, found, len(found) / size) for name, found, size in hits if len(found) / size >= 0.8]
+    listed = ((name, template) for name, templates in ALL_TEMPLATES.items() for template in templates)
+    hits = [(name, *stretch) for name, template in listed for stretch in stretches(text, template)]
     best = {}
     for name, found, share in hits:
         if not any(found <= other and share < better for _, other, better in hits):
@@ -66,7 +78,13 @@ def test_common_wordings_of_short_notices_are_found(spark):
         "Licensed under the GNU Affero General Public License v3.0": ["AGPL-3.0"],
         "Licensed under the GNU Lesser General Public License, version 2.1": ["LGPL-2.1"],
         "Available under the 3-clause BSD license": ["BSD-3-Clause"],
+        "// SPDX-License-Identifier: MIT": ["MIT"],
+        "# SPDX-License-Identifier: LGPL-2.1-or-later": ["LGPL-2.1"],
+        "Licensed under CC BY-NC-SA 4.0": ["CC-BY-NC-SA-4.0"],
         "Licensed under the Apache License 1.1": [],
+        "Licensed under the GNU General Public License, version 1": [],
+        "Licensed under the GNU Lesser General Public License, version 2": [],
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 1.1": [],
         "licensed under the terms of the enclosed license": [],
     }
     assert licenses_of(spark, cases) == list(cases.values())
@@ -79,7 +97,9 @@ def test_a_whole_license_is_found_as_itself_alone_even_with_words_changed(spark)
         damaged = " ".join("changed" if at % 30 == 5 else word for at, word in enumerate(text.split()))
         texts += [text, damaged]
         expected.append(name)
-    found = licenses_of(spark, texts)
+    scanned = rows(scan_licenses(documents(spark, texts)))
+    assert [matches for *_, matches in scanned] == list(map(compared_with_every_template, texts))
+    found = [names for _, names, _ in scanned]
     assert found[::2] == [[name] for name in expected]
     assert all(name in names for name, names in zip(expected, found[1::2]))
     assert {"CC0-1.0", "GPL-3.0"} <= set(expected)
@@ -91,6 +111,13 @@ def test_scattered_phrases_make_no_notice_but_one_beside_a_whole_license_counts(
     assert licenses_of(spark, [scattered, beside]) == [[], ["GPL-3.0", "LGPL-3.0"]]
 
 
+def test_templates_of_all_lengths_follow_one_rule(spark):
+    templates = {str(size): prose(size, size + 2) for size in (64, 65, 400)}
+    texts = (" ".join([*own[:30], *prose("gap", gap), *own[30:]]) for gap in (60, 200) for own in templates.values())
+    found = scan_licenses(documents(spark, list(texts)), {name: [" ".join(own)] for name, own in templates.items()})
+    assert [names for _, names, _ in rows(found)] == [["64"], ["65"], ["400"], [], [], ["400"]]
+
+
 def test_odd_rows(spark):
     long = " ".join([*prose("book", 200_000), MIT])
     records = [*ODD_TEXTS, (None, MIT), (20, long), (21, MIT), (21, MIT), (21, TEMPLATES["Unlicense"][0])]
