@@ -2,11 +2,13 @@
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. All but the
 last return the columns of `documents`. An empty table passes through every stage, and columns other
-than those are dropped.
+than those are dropped. Every stage takes a text whole, however long it is.
 """
 
 import sys
+from collections.abc import Callable
 from contextlib import ExitStack
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Drop the documents whose language is unclear, null and letterless texts among them, and fill in a null `lang`.
 
     The dictionaries are learnt from the labelled documents. Without any, every text with a letter stays.
+    A tie between languages is unclear. A very long text is judged whole, and repeated rows stay or go together.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
     if not (dictionaries := train_dictionaries(docs)):
@@ -39,7 +42,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest `doc_id` of each group that shares 80% of its five-word shingles, and one of repeated rows.
 
-    Null and blank texts are like no other, and stay.
+    Null and blank texts are like no other, and stay. A very long text is compared by all its shingles.
     """
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), shingle_words=5, threshold=0.8)
 
@@ -48,6 +51,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut passages of 50 words or more that occur earlier, and drop the documents of which nothing is left.
 
     `n_chars` is counted again where words were cut. Other rows, null texts included, stay as they are.
+    A very long text is searched whole. Of repeated rows one stays, or all if they are shorter than a passage.
     """
     cut = remove_repeated_passages(docs.select(*DOCUMENT_COLUMNS), min_words=50)
     n_chars = F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
@@ -57,13 +61,17 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document none, one or two times, so that the sources have their weights. Copies share a `doc_id`.
 
-    A null source is a source of its own, and documents without words are not taken.
+    A null source is a source of its own, and documents without words are not taken. A very long text is
+    taken whole or not at all, and repeated rows each count towards their source and get copies of their own.
     """
     return repeat_copies(mix_sources(docs.select(*DOCUMENT_COLUMNS), **MIX)).select(*DOCUMENT_COLUMNS)
 
 
 def encode_as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its `piece_ids`, null for a null text, with their number and whether they decode to it."""
+    """Replace each text by its `piece_ids`, null for a null text, with their number and whether they decode to it.
+
+    A very long text is encoded whole, and repeated rows each get the same ids.
+    """
     encoded = encode_pieces(docs.select(*DOCUMENT_COLUMNS), standard_piece_model(), verify=True)
     return encoded.withColumn("n_pieces", F.array_size("piece_ids").cast("long"))
 
@@ -76,6 +84,14 @@ STAGES = [
     ("sentencepiece", encode_as_pieces),
 ]
 
+# Why a document that a stage was given is not in its result.
+DROP_REASONS = {
+    "language_id": "unclear_language",
+    "near_dedup": "near_duplicate",
+    "suffix_array_dedup": "only_repeated_passages",
+    "source_mixing": "not_drawn",
+}
+
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, stages_dir: str | None = None) -> DataFrame:
     """Run the stages over a data folder's `documents`, writing each result as Parquet for the next to read.
@@ -83,6 +99,9 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, stages_
     The last result is written to `output_dir`, by default a new folder in the shared one, and returned.
     Each other is removed as soon as the next is complete, unless `stages_dir` is given to keep them in.
     A run that was stopped then goes on after the last stage that it finished.
+
+    The `doc_id` and `reason` of the documents that each `stage` dropped go to the table `dropped` in
+    `stages_dir`, or else to `<output_dir>_dropped`.
     """
     *cleaning, (_, encode) = STAGES
     docs, target = load_documents(spark, sf_dir), output_dir or scratch_dir(spark)
@@ -92,9 +111,10 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, stages_
         if stages_dir:
             docs = _resume(cleaning, docs, sf_dir, stages_dir)
         else:
-            for _, stage in cleaning:
+            for name, stage in cleaning:
                 with latest.pop_all():
-                    docs = latest.enter_context(Scratch(spark)).table(stage(spark, docs, sf_dir))
+                    given, docs = docs, latest.enter_context(Scratch(spark)).table(stage(spark, docs, sf_dir))
+                    _note_drops(name, given, docs, f"{target.rstrip('/')}_dropped")
         return _store(encode(spark, docs, sf_dir), target)
 
 
@@ -112,15 +132,24 @@ def _resume(stages: list, docs: DataFrame, sf_dir: str, stages_dir: str) -> Data
     if done:
         docs = spark.read.parquet(files.literal_path(f"{stages_dir}/{stages[done - 1][0]}"))
     for name, stage in stages[done:]:
-        docs = _store(stage(spark, docs, sf_dir), f"{stages_dir}/{name}")
+        note_drops = partial(_note_drops, name, docs, folder=f"{stages_dir}/dropped")
+        docs = _store(stage(spark, docs, sf_dir), f"{stages_dir}/{name}", note_drops)
     return docs
 
 
-def _store(rows: DataFrame, folder: str) -> DataFrame:
-    """Write a table that appears only when it is complete, and return it as stored."""
+def _note_drops(stage: str, given: DataFrame, kept: DataFrame, folder: str) -> None:
+    dropped = given.select("doc_id").distinct().subtract(kept.select("doc_id").distinct())
+    _store(dropped.withColumn("reason", F.lit(DROP_REASONS.get(stage, stage))), f"{folder}/stage={stage}")
+
+
+def _store(rows: DataFrame, folder: str, on_draft: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Write a table that appears only when it is complete and `on_draft` has seen it, and return it as stored."""
+    reader = rows.sparkSession.read.schema(rows.schema)
     with files.replacing(rows.sparkSession, folder) as draft:
         rows.write.parquet(draft, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(files.literal_path(folder))
+        if on_draft:
+            on_draft(reader.parquet(files.literal_path(draft)))
+    return reader.parquet(files.literal_path(folder))
 
 
 if __name__ == "__main__":
