@@ -7,7 +7,6 @@ alignment of each distinct pair of id tuples is worked out once and remembered.
 """
 
 from collections.abc import Callable
-from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxspark.llm.batches import Batches, annotate, arrow_schema, slices
+from rxspark.llm.batches import Batches, annotate, arrow_schema, share, slices
 from rxspark.llm.ragged import Memo, edges_of, join_runs, pack, run_sums, unpack
 from rxspark.llm.tallies import Tally, is_in_head, summed
 from rxspark.llm.token_pairs import TokenizerPair
@@ -49,7 +48,6 @@ def align_tokenizers(docs: DataFrame, tokenizers: TokenizerPair, broadcast_pairs
     row gets a row of its own and counts, whether its `doc_id` is null or repeated. Other columns are
     ignored, and an empty table gives an empty result. `broadcast_pairs` never changes the result.
     """
-    context = docs.sparkSession.sparkContext
     with Scratch(docs.sparkSession) as scratch:
         encoded = scratch.keep(_encode(docs, tokenizers).withColumn("row", F.monotonically_increasing_id()))
         # An id of B has no more pairs than A has ids.
@@ -57,7 +55,7 @@ def align_tokenizers(docs: DataFrame, tokenizers: TokenizerPair, broadcast_pairs
         counts = scratch.table(_count_pairs(encoded, tokenizers).withColumn("is_best", F.col("count") == most))
         is_common = is_in_head(counts, F.lit(1), broadcast_pairs)
         common = counts.where(is_common).toArrow().sort_by("pair")
-        aligner = context.broadcast(_Aligner(tokenizers, *(column.to_numpy() for column in common)))
+        aligner = share(docs.sparkSession, _Aligner(tokenizers, *(column.to_numpy() for column in common)))
         if (rare := counts.where(~is_common)).isEmpty():
             encoded = encoded.withColumns({"rare_best": F.lit(0), "rare_sum": F.lit(0)})
         else:
@@ -77,13 +75,12 @@ def count_links(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
 
 
 def _encode(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
-    # A worker keeps a broadcast value between tasks, and with it all that the value has remembered.
-    shared, added = docs.sparkSession.sparkContext.broadcast(tokenizers), "ids_a binary, ids_b binary"
+    shared, added = share(docs.sparkSession, tokenizers), "ids_a binary, ids_b binary"
     return annotate(docs.select("doc_id", "text"), "text", added, lambda: shared.value.encode, consume=True)
 
 
 def _count_pairs(encoded: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
-    shared, schema = encoded.sparkSession.sparkContext.broadcast(_Windows(tokenizers)), arrow_schema(_COUNTS)
+    shared, schema = share(encoded.sparkSession, _Windows(tokenizers)), arrow_schema(_COUNTS)
 
     def count(batches: Batches) -> Batches:
         tallies = (shared.value.tally(*batch.columns) for batch in slices(batches, "ids_a", _SLICE_BYTES))
@@ -125,7 +122,7 @@ class _Windows:
 
     def __init__(self, tokenizers: TokenizerPair) -> None:
         self._sides, self._id_type = (tokenizers.a, tokenizers.b), tokenizers.id_type
-        self._no_id = np.iinfo(self._id_type).max
+        self._no_id, self._links = np.iinfo(self._id_type).max, Memo(self._link)
 
     def tally(self, ids_a: pa.Array, ids_b: pa.Array) -> Tally:
         """Return the pairs of ids that some texts link, and how often."""
@@ -134,9 +131,9 @@ class _Windows:
         pairs, edges = unpack(known["pairs"].take(used := np.flatnonzero(times)), np.int64)
         return pa.array(pairs), times[used].repeat(np.diff(edges))
 
-    @cached_property
-    def _links(self) -> Memo:
-        return Memo(lambda windows: {"pairs": pack((aligned := self._align(windows)).pairs(), aligned.edges)})
+    def _link(self, windows: pa.Array) -> dict[str, object]:
+        aligned = self._align(windows)
+        return {"pairs": pack(aligned.pairs(), aligned.edges)}
 
     def _split(self, ids_a: pa.Array, ids_b: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Return the windows of some texts, as both tuples of ids with a mark after each, and the texts' edges."""
@@ -180,6 +177,8 @@ class _Aligner(_Windows):
         super().__init__(tokenizers)
         self._pairs = np.append(pairs, 2**63 - 1)
         self._counts, self._is_best = np.append(counts, 0), np.append(is_best, False)
+        spellings = (f"{one}{separator}" for one in range(max(map(len, self._sides))) for separator in _SEPARATORS)
+        self._spellings, self._descriptions = pa.array(spellings, pa.large_binary()), Memo(self._describe)
 
     def align(self, ids_a: pa.Array, ids_b: pa.Array) -> list:
         """Return the `_TOTALS` of each text, in which rare pairs weigh nothing yet, and its groups."""
@@ -197,28 +196,22 @@ class _Aligner(_Windows):
         is_rare = self._counts.take(self._find(pairs)) == 0
         return [pa.ListArray.from_arrays(edges_of(is_rare)[edges].astype(np.int32), pairs[is_rare])]
 
-    @cached_property
-    def _descriptions(self) -> Memo:
-        ids = range(max(map(len, self._sides)))
-        spellings = pa.array([f"{one}{separator}" for one in ids for separator in _SEPARATORS], pa.large_binary())
-
-        def describe(windows: pa.Array) -> dict[str, object]:
-            a, b, link_a, link_b, edges = aligned = self._align(windows)
-            new_a, new_b = (np.diff(link, prepend=-1) > 0 for link in (link_a, link_b))
-            opens_group, found = new_a & new_b, self._find(aligned.pairs())
-            by_link = new_a, new_b, opens_group, np.ones(len(found), bool), self._is_best[found], self._counts[found]
-            totals = {name: run_sums(values, edges) for name, values in zip(_TOTALS, by_link)}
-
-            firsts_a, firsts_b = np.append(link_a[opens_group], len(a)), np.append(link_b[opens_group], len(b))
-            items = np.empty(len(a) + len(b), np.int64)
-            items[np.arange(len(a)) + firsts_b[:-1].repeat(np.diff(firsts_a))] = a
-            items[np.arange(len(b)) + firsts_a[1:].repeat(np.diff(firsts_b))] = b
-            items *= len(_SEPARATORS)
-            items[firsts_a[1:] + firsts_b[:-1] - 1] += _SEPARATORS.index("|")
-            items[firsts_a[1:] + firsts_b[1:] - 1] += _SEPARATORS.index(";")
-            return totals | {"groups": join_runs(spellings.take(items), edges_of(totals["n_a"] + totals["n_b"]))}
-
-        return Memo(describe)
+    def _describe(self, windows: pa.Array) -> dict[str, object]:
+        a, b, link_a, link_b, edges = aligned = self._align(windows)
+        new_a, new_b = (np.diff(link, prepend=-1) > 0 for link in (link_a, link_b))
+        opens_group, found = new_a & new_b, self._find(aligned.pairs())
+        by_link = new_a, new_b, opens_group, np.ones(len(found), bool), self._is_best[found], self._counts[found]
+        totals = {name: run_sums(values, edges) for name, values in zip(_TOTALS, by_link)}
+
+        # Put each group's ids of A before its ids of B, and choose the separator that follows each.
+        firsts_a, firsts_b = np.append(link_a[opens_group], len(a)), np.append(link_b[opens_group], len(b))
+        items = np.empty(len(a) + len(b), np.int64)
+        items[np.arange(len(a)) + firsts_b[:-1].repeat(np.diff(firsts_a))] = a
+        items[np.arange(len(b)) + firsts_a[1:].repeat(np.diff(firsts_b))] = b
+        items *= len(_SEPARATORS)
+        items[firsts_a[1:] + firsts_b[:-1] - 1] += _SEPARATORS.index("|")
+        items[firsts_a[1:] + firsts_b[1:] - 1] += _SEPARATORS.index(";")
+        return totals | {"groups": join_runs(self._spellings.take(items), edges_of(totals["n_a"] + totals["n_b"]))}
 
     def _find(self, pairs: np.ndarray) -> np.ndarray:
         """Return the place of each pair among the common ones. All others get the last, which weighs nothing."""

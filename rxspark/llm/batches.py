@@ -1,5 +1,6 @@
 """Passing documents to Python tasks in Arrow batches of bounded size."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain, groupby, islice
 from operator import itemgetter
@@ -7,7 +8,8 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
@@ -67,6 +69,22 @@ def from_tuples(rows: Iterable[tuple], schema: pa.Schema) -> Batches:
         yield pa.record_batch([list(column) for column in zip(*some)], schema=schema)
 
 
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value of bounded size to tasks, with the code of its classes, which executors need not have.
+
+    A worker keeps the value between tasks, and with it all that the value has remembered.
+    """
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
+class _WithCode:
+    def __init__(self, value: object) -> None:
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
 class Carried:
     """Carries any table's columns through a Python step that adds columns of its own.
 

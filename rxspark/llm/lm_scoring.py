@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxspark.llm.batches import Batches, annotate, arrow_schema, as_bytes, slices
+from rxspark.llm.batches import Batches, annotate, arrow_schema, as_bytes, share, slices
 from rxspark.llm.max_entropy import WIDTH, Learner, MaxEntropy
 from rxspark.llm.ragged import edges_of, pack, run_sums, split_words, unpack
 from rxspark.llm.tallies import is_in_head, summed
@@ -110,7 +110,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null text is empty. Every row gets a row of its own, whether its `doc_id` is null or repeated, other
     columns are ignored, and an empty table gives an empty result.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(_Scorer(model.vocabulary, model.network))
+    shared = share(docs.sparkSession, _Scorer(model.vocabulary, model.network))
     scored = annotate(docs.select("doc_id", "text"), "text", _SCORED, lambda: shared.value, consume=True)
     with Scratch(docs.sparkSession) as scratch:
         scored = scratch.table(scored.withColumn("row", F.monotonically_increasing_id()))
@@ -154,7 +154,7 @@ def _count_tokens(texts: DataFrame) -> DataFrame:
 
 def _train(network: MaxEntropy, vocabulary: Vocabulary, texts: DataFrame, learners: int) -> MaxEntropy:
     """Run one round. The learners' updates are summed in a tree, and only that one sum comes to this process."""
-    shared, schema = texts.sparkSession.sparkContext.broadcast((network, vocabulary)), arrow_schema(_UPDATES)
+    shared, schema = share(texts.sparkSession, (network, vocabulary)), arrow_schema(_UPDATES)
 
     def learn(batches: Batches) -> Batches:
         learner, known = Learner(shared.value[0]), shared.value[1]

@@ -51,6 +51,7 @@ def mix_sources(
 
     A null source is a source of its own. A document without words, or with a null text, has size 0 and
     gets no copies. Repeated rows and null ids count like any others. An empty table gives an empty result.
+    A very long text is counted whole and taken only whole, so its source can miss its target by that much.
     """
     if volume < 0 or max_copies < 1:
         raise ValueError("volume must not be negative, and max_copies must be at least 1")

@@ -51,6 +51,7 @@ def remove_repeated_passages(
 
     A null text stays null and has no words. A null `doc_id` comes after all others, and of rows with
     the same `doc_id` the one that is stored first is the earlier. An empty table gives an empty result.
+    A very long text is searched whole, in a block as large as it needs.
     The other parameters shape the work and never change the result.
     """
     if not 1 <= head_words <= min_words:

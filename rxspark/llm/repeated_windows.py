@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxspark.llm.batches import Batches, arrow_schema, slices
+from rxspark.llm.batches import Batches, slices
 from rxspark.llm.blocks import BLOCK_BYTES, Blocks
 from rxspark.llm.words import Words, ranges
 from rxspark.runtime import Scratch, shuffle_partitions
@@ -71,7 +71,8 @@ def remove_repeated_windows(
 
     A null text stays null and has no words. Rows are told apart by position, so `doc_id` may be
     null, and repeated rows are copies of each other. An empty table gives an empty result. The other
-    parameters size the sketch and the tasks, and never change the result.
+    parameters size the sketch and the tasks, and never change the result. A very long text is searched
+    whole, in a block as large as it needs.
     """
     if window_words < 1:
         raise ValueError("window_words must be at least 1")

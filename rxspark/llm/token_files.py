@@ -59,6 +59,7 @@ def write_token_files(
 
     A null text is empty, and so is just `end_id`. A null `doc_id` comes last. Rows with the same
     `doc_id` are all written, in the order of their texts' hashes. An empty table gives no files.
+    A very long text is encoded whole, and makes its file longer than `file_tokens`.
     """
     spark = docs.sparkSession
     if files.exists(spark, f"{folder}/manifest"):

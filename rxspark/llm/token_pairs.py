@@ -8,7 +8,6 @@ import json
 import os
 import re
 from collections.abc import Callable
-from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -50,12 +49,13 @@ class TokenizerPair:
     """
 
     def __init__(self, byte_level_path: str, piece_model_path: str) -> None:
-        self._files = Path(byte_level_path).read_text(encoding="utf-8"), Path(piece_model_path).read_bytes()
-        definition, model = json.loads(self._files[0]), SentencePieceProcessor(model_proto=self._files[1])
+        definition = json.loads(Path(byte_level_path).read_text(encoding="utf-8"))
         if (definition["pre_tokenizer"] or {}).get("type") != "ByteLevel":
             raise ValueError(f"{byte_level_path} is not a byte-level tokenizer")
-        pieces = [_piece_bytes(model, piece_id) for piece_id in range(len(model))]
-        self.a, self.b = Tokens(_entry_bytes(Tokenizer.from_str(self._files[0]))), Tokens(pieces)
+        self._tokenizer, self._model = Tokenizer.from_file(byte_level_path), SentencePieceProcessor(piece_model_path)
+        pieces = [_piece_bytes(self._model, piece_id) for piece_id in range(len(self._model))]
+        self.a, self.b = Tokens(_entry_bytes(self._tokenizer)), Tokens(pieces)
+        self._known_words = Memo(self._encode_new)
         self.id_type = np.dtype("<u2" if max(len(self.a), len(self.b)) < 1 << 16 else "<u4")
         self._by_words = (
             definition["pre_tokenizer"].get("use_regex", True)
@@ -87,28 +87,22 @@ class TokenizerPair:
             is_start[lone] = np.isin(data[lone + 1], _MAY_START_WHITE_SPACE, invert=True)
         return is_start
 
-    @cached_property
-    def _known_words(self) -> Memo:
+    def _encode_new(self, words: pa.Array) -> dict[str, object]:
+        a, a_fails = self._encode_words(words, self._by_a, self.a)
+        b, b_fails = self._encode_words(words, self._by_b, self.b)
+        return {"a": a, "b": b, "faults": (a_fails | b_fails).view(np.uint8)}
+
+    def _by_a(self, texts: list[str]) -> list[list[int]]:
         # A task has one core, on which the library's own threads would only wait for each other.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer, model = Tokenizer.from_str(self._files[0]), SentencePieceProcessor(model_proto=self._files[1])
-        tokenizer.encode_special_tokens = True
-        tokenizer.no_padding()
-        tokenizer.no_truncation()
-
-        def by_a(texts: list[str]) -> list[list[int]]:
-            lots = (texts[start : start + 256] for start in range(0, len(texts), 256))
-            return [one.ids for lot in lots for one in tokenizer.encode_batch_fast(lot, add_special_tokens=False)]
-
-        def by_b(texts: list[str]) -> list[list[int]]:
-            return model.encode([text[1:] for text in texts], num_threads=1)
-
-        def encode_new(words: pa.Array) -> dict[str, object]:
-            a, a_fails = self._encode_words(words, by_a, self.a)
-            b, b_fails = self._encode_words(words, by_b, self.b)
-            return {"a": a, "b": b, "faults": (a_fails | b_fails).view(np.uint8)}
-
-        return Memo(encode_new)
+        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.no_padding()
+        self._tokenizer.no_truncation()
+        lots = (texts[start : start + 256] for start in range(0, len(texts), 256))
+        return [one.ids for lot in lots for one in self._tokenizer.encode_batch_fast(lot, add_special_tokens=False)]
+
+    def _by_b(self, texts: list[str]) -> list[list[int]]:
+        return self._model.encode([text[1:] for text in texts], num_threads=1)
 
     def _encode_words(self, words: pa.Array, encode: Encode, tokens: Tokens) -> tuple[pa.Array, np.ndarray]:
         """Return each word's ids, and whether they fail to spell it."""

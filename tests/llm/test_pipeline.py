@@ -47,7 +47,20 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     mixed = rows(results["source_mixing"], "doc_id", "text")
     assert mixed.count((25, left[25].text)) == 2 and max(map(mixed.count, mixed)) == 2
     assert rows(decode_pieces(encoded, standard_piece_model()), "doc_id", "text") == mixed
-    assert rows(corpus_pipeline.run(spark, str(tmp_path))) == rows(encoded)
+    assert rows(corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "corpus"))) == rows(encoded)
+    assert rows(spark.read.parquet(str(tmp_path / "corpus_dropped"))) == [
+        *((doc_id, "unclear_language", "language_id") for doc_id in (20, 21)),
+        *((doc_id, "near_duplicate", "near_dedup") for doc_id in (22, 23)),
+        (26, "only_repeated_passages", "suffix_array_dedup"),
+    ]
+
+
+def test_a_tie_between_languages_is_dropped_and_repeated_rows_reach_later_stages(spark):
+    tied = documents(spark, [(1, PASSAGE, "ka"), (2, PASSAGE, "zh")])
+    assert corpus_pipeline.keep_identified_languages(spark, tied, "").isEmpty()
+    repeated = documents(spark, [(1, PASSAGE), (2, "short")] * 2)
+    assert rows(corpus_pipeline.cut_repeated_passages(spark, repeated, ""), "doc_id") == [1, 2, 2]
+    assert rows(corpus_pipeline.mix_to_target_weights(spark, repeated.where("doc_id = 1"), ""), "doc_id") == [1] * 3
 
 
 def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
@@ -70,7 +83,7 @@ def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, mo
         run("data", "corpus")
     broken.clear()
     assert rows(run("data", "corpus"), "doc_id") == [4, 5]
-    assert started == [0, 1, 2, 2, 3]
+    assert started == [0, 1, 2, 2, 3] and rows(spark.read.parquet(f"{tmp_path}/stages/dropped"), "doc_id") == [0, 1, 2]
     with pytest.raises(FileExistsError):
         run("data", "corpus")
     with pytest.raises(ValueError, match="holds the stages of"):

@@ -1,9 +1,11 @@
 import runpy
+import subprocess
 import sys
 
 import pytest
 
 from rxspark.llm import queries
+from rxspark.llm.batches import share
 from rxspark.sql import plain_sql
 from tests.llm.support import given_documents, run_corpus_sql
 from tests.llm.test_repeats import assert_cut, removed_words
@@ -26,6 +28,16 @@ def test_an_operator_runs_from_the_command_line(spark, tmp_path, monkeypatch):
     assert spark.read.parquet(str(tmp_path / "result")).where("round_trip").count() == len(given_documents("sf0.001"))
 
 
+def test_a_shared_value_works_in_a_process_that_lacks_the_package(spark):
+    shared = share(spark, queries.standard_tokenizer_pair())
+    script = f"""
+import pickle, sys, pyarrow
+sys.modules["rxspark"] = None
+assert all(side[0].as_py() for side in pickle.load(open({shared._path!r}, "rb")).encode(pyarrow.array(["a word"])))
+"""
+    subprocess.run([sys.executable, "-c", script], check=True, timeout=120)
+
+
 def test_passage_removal_agrees_with_a_dictionary_of_all_windows(spark):
     texts = [doc["text"] for doc in given_documents("sf0.01")]
     removed = removed_words(texts, 50, keep_first=True)
