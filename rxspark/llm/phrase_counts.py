@@ -2,7 +2,8 @@
 
 1. Every phrase is hashed to a bucket, and the buckets are summed (Park, Chen and Yu, 1995). A phrase
    can be frequent only if its bucket is, and those of all its parts are (Agrawal and Srikant, 1994).
-2. The phrases that pass this sieve are the candidates. They go into a trie for each language.
+2. The phrases that pass this sieve are the candidates. They go into a trie for each language, from
+   ever larger shares of the corpus, so that a common one is not sent in by every task.
 3. Tasks advance the states of all word positions at once, level by level, and bincount the accepting
    states. The counts of all shards of the corpus are then summed.
 
@@ -12,6 +13,7 @@ tries take the most widespread, and the last pass spells out the others to be su
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -25,26 +27,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxspark.llm import double_array
-from rxspark.llm.batches import Batches, arrow_schema, as_bytes, slices
+from rxspark.llm.batches import Batches, arrow_schema, as_bytes, share, slices
 from rxspark.llm.ragged import WHITE_SPACE, edges_of, is_among, split_words, unpack
 from rxspark.llm.tallies import is_in_head
 from rxspark.llm.words import scramble
 from rxspark.runtime import Scratch, shuffle_partitions
+from rxspark.sources.literals import empty
 
 # No phrase reaches across one of these.
 PIECE_BREAKS = b".,;:!?\n\x0b\x0c\r"
 
 _SLICE_BYTES = 2 << 20
 _LONGEST_KEY = 255
+_CANDIDATES_PER_SHARD = 1 << 16
+
+# The first share that is searched for candidates has at most so many bytes. Each next is this much larger.
+_FIRST_SHARE_BYTES = 16 << 20
+_SHARE_GROWTH = 8
 
 # Prose has a phrase for every two bytes or so, which fills the mean bucket to a tenth of the least count.
 _BUCKET_COUNTS_PER_BYTE = 5
 _BUCKETS_PER_SIEVE_BIT = 128
 _BUCKETS_PER_SHARD = 1 << 24
 
-_BUCKETS = "shard long, tally binary"
+_SHARDS = "shard long, tally binary"
 _NOMINATED = "lang binary, phrase binary"
-_COUNTED = f"candidate long, {_NOMINATED}, count long"
+_COUNTED = f"{_SHARDS}, {_NOMINATED}, count long"
 
 
 def count_phrases(
@@ -71,24 +79,21 @@ def count_phrases(
     spark = docs.sparkSession
     texts = docs.select(F.coalesce("lang", F.lit("und")).cast("binary").alias("lang"), "text")
     n_bytes = texts.select(F.sum(F.octet_length("text"))).first()[0] or 1
-    sieve = spark.sparkContext.broadcast(_make_sieve(texts, n_bytes, min_count, max_words, sieve_bits))
+    sieve = share(spark, _make_sieve(texts, n_bytes, min_count, max_words, sieve_bits))
     with Scratch(spark) as scratch:
-        drawn = texts.where(F.xxhash64("text") / 2.0**64 + 0.5 <= nominating_bytes / n_bytes)
-        candidates = _most_widespread(scratch.table(_nominate(drawn, sieve)), trie_bytes)
-        tries = spark.sparkContext.broadcast(_Tries.of(candidates))
-        sums = _count(texts, sieve, tries).groupBy("candidate", "lang", "phrase").agg(F.sum("count").alias("count"))
-        sums = scratch.table(sums.where(F.col("count") >= min_count))
-        named = sums.select("candidate", "count").join(candidates, "candidate")
-        frequent = named.unionByName(sums.where("candidate IS NULL")).selectExpr(
-            "string(lang) AS lang",
-            "string(phrase) AS phrase",
-            "if(length(phrase) = 0, 0, size(split(string(phrase), ' '))) AS n_words",
-            "count",
-        )
-        frequent = scratch.keep(frequent)
+        candidates = empty(spark, f"{_NOMINATED}, candidate long")
+        for some in _growing_shares(texts, n_bytes, nominating_bytes):
+            with _broadcast_tries(candidates) as tries:
+                nominated = scratch.table(_nominate(some, sieve, tries))
+            candidates = scratch.table(_admit(candidates, nominated, trie_bytes))
+        with _broadcast_tries(candidates) as tries:
+            counted = scratch.table(_count(texts, sieve, tries))
+            in_tries = _sum_shards(counted, tries).join(candidates, "candidate").drop("candidate")
+            others = counted.where("shard IS NULL").groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
+            frequent = scratch.keep(others.unionByName(in_tries).where(F.col("count") >= min_count))
     sieve.destroy()
-    tries.destroy()
-    return frequent
+    n_words = "if(length(phrase) = 0, 0, size(split(string(phrase), ' '))) AS n_words"
+    return frequent.selectExpr("string(lang) AS lang", "string(phrase) AS phrase", n_words, "count")
 
 
 class _Pieces:
@@ -145,7 +150,7 @@ class _Sieve:
     n_buckets: int
     max_words: int
 
-    def candidates(self, pieces: _Pieces) -> np.ndarray:
+    def passes(self, pieces: _Pieces) -> np.ndarray:
         """Tell, by number of words less one and by position, where a phrase starts that may be frequent."""
         passes = np.zeros((self.max_words, len(pieces.words)), bool)
         for level, (hashes, is_phrase) in enumerate(pieces.hashes(self.max_words)):
@@ -161,7 +166,7 @@ def _make_sieve(texts: DataFrame, n_bytes: int, min_count: int, max_words: int,
     """Sum the buckets of all phrases. Tasks send each shard of buckets their own sums, sparse and compressed."""
     n_buckets = min(_BUCKET_COUNTS_PER_BYTE * n_bytes // min_count + 1, _BUCKETS_PER_SIEVE_BIT * sieve_bits)
     shard_size = min(_BUCKETS_PER_SHARD, math.ceil(n_buckets / shuffle_partitions(texts.sparkSession)))
-    n_bits, enough, schema = min(sieve_bits, n_buckets), min(min_count, 2**31 - 1), arrow_schema(_BUCKETS)
+    n_bits, enough, schema = min(sieve_bits, n_buckets), min(min_count, 2**31 - 1), arrow_schema(_SHARDS)
 
     def tally(batches: Batches) -> Batches:
         compress = zstandard.ZstdCompressor(level=1).compress
@@ -183,31 +188,15 @@ def _make_sieve(texts: DataFrame, n_bytes: int, min_count: int, max_words: int,
             sums[slots] = np.minimum(sums[slots] + counts, enough)
         yield pa.record_batch({"bit": (np.flatnonzero(sums == enough) + key[0].as_py() * shard_size) % n_bits})
 
-    frequent = texts.mapInArrow(tally, _BUCKETS).groupBy("shard").applyInArrow(frequent_bits, "bit long")
-    places, masks = frequent.groupBy(F.expr("bit >> 6")).agg(F.expr("bit_or(1L << int(bit & 63))")).toArrow()
+    frequent = texts.mapInArrow(tally, _SHARDS).groupBy("shard").applyInArrow(frequent_bits, "bit long")
+    packed = frequent.groupBy(F.expr("bit >> 6 AS place")).agg(F.expr("bit_or(1L << int(bit & 63)) AS mask"))
+    with Scratch(texts.sparkSession) as scratch:
+        places, masks = scratch.table(packed).toArrow()
     bits = np.zeros(n_bits // 64 + 1, np.int64)
     bits[places.to_numpy()] = masks.to_numpy()
     return _Sieve(bits, n_bits, n_buckets, max_words)
 
 
-def _nominate(texts: DataFrame, sieve: Broadcast) -> DataFrame:
-    """Number the distinct phrases that pass the sieve as `candidate`, and `count` the slices of text that hold each."""
-    schema = arrow_schema(_NOMINATED)
-
-    def nominate(batches: Batches) -> Batches:
-        for pieces in _Pieces.of(batches):
-            for n_words, passes in enumerate(sieve.value.candidates(pieces), start=1):
-                phrases = pieces.spell(np.flatnonzero(passes), n_words).unique()
-                yield pa.record_batch([pa.repeat(pieces.lang, len(phrases)), phrases], schema=schema)
-
-    nominated = texts.mapInArrow(nominate, _NOMINATED).where(F.length("lang") + F.length("phrase") <= _LONGEST_KEY)
-    return nominated.groupBy("lang", "phrase").count().withColumn("candidate", F.monotonically_increasing_id())
-
-
-def _most_widespread(nominated: DataFrame, max_bytes: int) -> DataFrame:
-    return nominated.where(is_in_head(nominated, F.length("lang") + F.length("phrase"), max_bytes)).drop("count")
-
-
 @dataclass(frozen=True)
 class _Tries:
     """The tries of all languages in one double array, each below the state that its language's name leads to.
@@ -219,47 +208,89 @@ class _Tries:
     candidates: np.ndarray
     levels: np.ndarray
 
-    @classmethod
-    def of(cls, candidates: DataFrame) -> "_Tries":
-        """Build the tries of a table of candidates whose size has been checked."""
-        key = "concat(binary(hex(lang) || ':'), phrase, binary(' '))"
-        numbers, keys = (column.combine_chunks() for column in candidates.selectExpr("candidate", key).toArrow())
-        levels = pc.count_substring(keys, " ").to_numpy().astype(np.uint8) - 1
-        return cls(double_array.build_in_bulk(*unpack(keys)), numbers.to_numpy(), levels)
-
-    def find(self, pieces: _Pieces) -> tuple[np.ndarray, np.ndarray]:
-        """Return the word position and the accepting state's value for every occurrence of a candidate."""
+    def search(self, pieces: _Pieces, sieve: _Sieve) -> tuple[np.ndarray, pa.Array]:
+        """Return the accepting state's value for each occurrence of a candidate, and the other phrases that pass."""
+        left_over, accepted = sieve.passes(pieces), np.zeros(0, np.int32)
         root = double_array.descend(self.arrays, f"{pieces.lang.hex().upper()}:".encode())
-        if root is None or not len(pieces.words):
-            return np.zeros(0, np.int64), np.zeros(0, np.int32)
-        labels, starts = pieces.labels()
-        _, found, values = zip(*double_array.matches(self.arrays, labels, starts, root))
-        positions = np.zeros(len(labels), np.int32)
-        positions[starts] = np.arange(len(starts))
-        return positions.take(np.concatenate(found)), np.concatenate(values)
+        if root is not None and len(pieces.words):
+            labels, starts = pieces.labels()
+            _, found, values = zip(*double_array.matches(self.arrays, labels, starts, root))
+            positions, accepted = np.zeros(len(labels), np.int32), np.concatenate(values)
+            positions[starts] = np.arange(len(starts))
+            left_over[self.levels.take(accepted), positions.take(np.concatenate(found))] = False
+        others = [pieces.spell(np.flatnonzero(is_left), level + 1) for level, is_left in enumerate(left_over)]
+        return accepted, pa.concat_arrays(others)
+
+
+@contextmanager
+def _broadcast_tries(candidates: DataFrame) -> Iterator[Broadcast]:
+    """Broadcast, until the block ends, the tries of candidates that were admitted by their size."""
+    key = "concat(binary(hex(lang) || ':'), phrase, binary(' '))"
+    numbers, keys = (column.combine_chunks() for column in candidates.selectExpr("candidate", key).toArrow())
+    levels = pc.count_substring(keys, " ").to_numpy().astype(np.uint8) - 1
+    tries = _Tries(double_array.build_in_bulk(*unpack(keys)), numbers.to_numpy(), levels)
+    yield (shared := share(candidates.sparkSession, tries))
+    shared.destroy()
+
+
+def _growing_shares(texts: DataFrame, n_bytes: int, max_bytes: int) -> list[DataFrame]:
+    """Deal the texts, or about `max_bytes` of them, into shares of growing size."""
+    sizes = [min(n_bytes, max_bytes)]
+    while sizes[0] > _FIRST_SHARE_BYTES:
+        sizes.insert(0, sizes[0] // _SHARE_GROWTH)
+    draw = F.pmod(F.xxhash64("text"), F.lit(n_bytes))
+    return [texts.where((draw >= low) & (draw < high)) for low, high in pairwise([0, *sizes])]
+
+
+def _nominate(texts: DataFrame, sieve: Broadcast, tries: Broadcast) -> DataFrame:
+    """List the phrases that pass the sieve but are not in the tries, and `count` the slices of text that hold each."""
+    schema = arrow_schema(_NOMINATED)
+
+    def nominate(batches: Batches) -> Batches:
+        for pieces in _Pieces.of(batches):
+            phrases = tries.value.search(pieces, sieve.value)[1].unique()
+            yield pa.record_batch([pa.repeat(pieces.lang, len(phrases)), phrases], schema=schema)
+
+    return texts.mapInArrow(nominate, _NOMINATED).groupBy("lang", "phrase").count()
+
+
+def _admit(candidates: DataFrame, nominated: DataFrame, max_bytes: int) -> DataFrame:
+    """Add the most widespread of the nominated phrases for which there is room, and number each `candidate` anew."""
+    size = F.length("lang") + F.length("phrase")
+    room, short = max_bytes - (candidates.select(F.sum(size)).first()[0] or 0), nominated.where(size <= _LONGEST_KEY)
+    admitted = candidates.drop("candidate").union(short.where(is_in_head(short, size, room)).drop("count"))
+    return admitted.withColumn("candidate", F.monotonically_increasing_id())
 
 
 def _count(texts: DataFrame, sieve: Broadcast, tries: Broadcast) -> DataFrame:
-    """Give each task's `count` of every `candidate` of the tries, and by `lang` and `phrase` of all others."""
+    """Give each task's `tally` of every `shard` of the candidates, and its `count` of each other `phrase`."""
     schema = arrow_schema(_COUNTED)
 
     def spelt_out(lang: bytes, phrases: pa.Array, counts: object) -> pa.RecordBatch:
-        return pa.record_batch([pa.nulls(len(phrases)), pa.repeat(lang, len(phrases)), phrases, counts], schema=schema)
+        nulls = pa.nulls(len(phrases))
+        return pa.record_batch([nulls, nulls, pa.repeat(lang, len(phrases)), phrases, counts], schema=schema)
 
     def count(batches: Batches) -> Batches:
         counts = np.zeros(len(tries.value.candidates), np.int64)
         for pieces in _Pieces.of(batches):
-            positions, accepted = tries.value.find(pieces)
+            accepted, others = tries.value.search(pieces, sieve.value)
             counts += np.bincount(accepted, minlength=len(counts))
-            left_over = sieve.value.candidates(pieces)
-            left_over[tries.value.levels.take(accepted), positions] = False
-            for n_words, is_left in enumerate(left_over, start=1):
-                if is_left.any():
-                    phrases = pieces.spell(np.flatnonzero(is_left), n_words)
-                    yield spelt_out(pieces.lang, *phrases.value_counts().flatten())
+            yield spelt_out(pieces.lang, *others.value_counts().flatten())
             yield spelt_out(pieces.lang, pa.array([b""]), [len(pieces.words)])
-        seen = np.flatnonzero(counts)
-        unnamed = pa.nulls(len(seen))
-        yield pa.record_batch([tries.value.candidates[seen], unnamed, unnamed, counts[seen]], schema=schema)
+        for first in range(0, len(counts), _CANDIDATES_PER_SHARD):
+            tally = zstandard.compress(counts[first : first + _CANDIDATES_PER_SHARD].tobytes(), level=1)
+            yield pa.RecordBatch.from_pylist([{"shard": first, "tally": tally}], schema)
 
     return texts.mapInArrow(count, _COUNTED)
+
+
+def _sum_shards(counted: DataFrame, tries: Broadcast) -> DataFrame:
+    """Add up the tasks' tallies to the `count` of each `candidate`."""
+
+    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tallies = (zstandard.decompress(tally) for batch in batches for tally in batch["tally"].to_pylist())
+        counts = sum(np.frombuffer(tally, np.int64) for tally in tallies)
+        yield pa.record_batch({"candidate": tries.value.candidates[key[0].as_py() :][: len(counts)], "count": counts})
+
+    tallies = counted.where("shard IS NOT NULL").select("shard", "tally")
+    return tallies.groupBy("shard").applyInArrow(add_up, "candidate long, count long")

@@ -29,6 +29,11 @@ def all_counts(records, max_words=4):
     return counts
 
 
+def frequent(records, min_count):
+    counts = all_counts(records).items()
+    return sorted((lang, " ".join(words), len(words), n) for (lang, words), n in counts if n >= min_count)
+
+
 def collocations(records, min_count, top=None):
     counts = all_counts(records)
     candidates = [(lang, words) for (lang, words), count in counts.items() if len(words) > 1 and count >= min_count]
@@ -74,11 +79,10 @@ def test_a_large_trie_is_dense(keys):
     "bounds", [{}, {"trie_bytes": 300}, {"trie_bytes": 0}, {"sieve_bits": 3}, {"nominating_bytes": 2000}], ids=str
 )
 def test_counts_are_exact_however_little_may_be_broadcast(spark, bounds):
-    expected = [(lang, " ".join(words), len(words), n) for (lang, words), n in all_counts(corpus()).items() if n >= 3]
-    assert rows(count_phrases(documents(spark, corpus()), min_count=3, **bounds)) == sorted(expected)
+    assert rows(count_phrases(documents(spark, corpus()), min_count=3, **bounds)) == frequent(corpus(), 3)
 
 
-def test_the_tries_count_everything_that_fits_them(spark, monkeypatch):
+def test_tries_that_grew_share_by_share_count_everything_that_fits_them(spark, monkeypatch):
     count, spelt_out = phrase_counts._count, []
 
     def watched(*arguments):
@@ -86,7 +90,8 @@ def test_the_tries_count_everything_that_fits_them(spark, monkeypatch):
         return count(*arguments)
 
     monkeypatch.setattr(phrase_counts, "_count", watched)
-    assert count_phrases(documents(spark, corpus()), min_count=3).count() > 500
+    monkeypatch.setattr(phrase_counts, "_FIRST_SHARE_BYTES", 1000)
+    assert rows(count_phrases(documents(spark, corpus()), min_count=3)) == frequent(corpus(), 3)
     assert spelt_out and all(len(phrase) > 255 for phrase in spelt_out)
 
 
