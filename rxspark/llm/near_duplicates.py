@@ -59,7 +59,8 @@ def find_near_duplicates(
 
     A null or blank text has no shingles and is linked with nothing. Every row is judged by its own text,
     so repeated rows get equal results. A null `doc_id` comes after all others. An empty table gives an
-    empty result. A very long text is compared by all its shingles. `shard_nodes` and `cell_nodes` size the tasks and never change the result.
+    empty result. A very long text is compared by all its shingles. `shard_nodes` and `cell_nodes` size the
+    tasks and never change the result.
     """
     test = MinHashTest(threshold, miss_probability)
     groups = _group(docs, shingle_words, threshold, test, shard_nodes, cell_nodes)
