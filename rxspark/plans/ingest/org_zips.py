@@ -12,7 +12,7 @@ from rxspark.functions.rows import looked_up
 from rxspark.operators.newest import newest
 from rxspark.plans.fetch.archives import snapshot_member, snapshot_outcomes
 from rxspark.plans.ingest.dimension_files import Layout, adapted, dimension_stores, typed_table
-from rxspark.plans.ingest.ledger import adopt_log
+from rxspark.plans.ingest.ledger import log_table
 from rxspark.plans.ingest.manifest import ImportRun, Store
 from rxspark.runtime import broadcast_if_small, checkpoint
 from rxspark.sources import zips
@@ -84,6 +84,7 @@ def org_zip_import(
     data_dir: str,
     output_dir: str | None = None,
     landing: str | None = None,
+    log_dir: str | None = None,
     fields: Mapping[str, str] | None = None,
     headers: Mapping[str, str] | None = None,
 ) -> DataFrame:
@@ -92,12 +93,13 @@ def org_zip_import(
     Snapshots land as CSV files in the tree `landing`, by default that of the warehouse. A folder is imported
     whenever it has a file that is not logged, so a second change in a month is not missed. A code takes
     its details from its last sound line, and stays when later files lack it. Bad lines go to
-    `quarantine/<importer>`. `fields` and `headers` are as for `dimension_files_import`.
+    `quarantine/<importer>`. `fields` and `headers` are as for `dimension_files_import`. Of the data folder
+    only `downloads` is read: the import log is the one in `log_dir`, by default the warehouse.
     """
     warehouse, layouts = Warehouse(spark, output_dir), adapted(PUBLISHED_LAYOUTS, fields, headers)
     landing = landing or warehouse.path("landing")
     land_snapshots(load(spark, data_dir, "downloads"), landing, warehouse)
-    run = ImportRun(landing, warehouse, adopt_log(data_dir, warehouse), layouts, by_file=True)
+    run = ImportRun(landing, warehouse, log_table(Warehouse(spark, log_dir or warehouse.root)), layouts, by_file=True)
     stores = dimension_stores(run, layouts).items()
     run.execute({name: partial(_store_and_upsert, run, name, layouts[name], store) for name, store in stores})
     tables = (

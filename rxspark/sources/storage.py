@@ -220,7 +220,8 @@ class MonthlyTable(StoredTable):
 
     def current_months(self, source: "MonthlyTable") -> list[date]:
         """Return the months that were built from `source` alone, as it is now, without writing anything."""
-        built, loads = self._notes().get("built_from", {}), source._notes().get("versions", {})
+        built = self._notes().get("built_from", {})
+        loads = source._notes().get("versions", {}) if built else {}
         return sorted(date.fromisoformat(month) for month, _ in built.items() & loads.items())
 
     def last_refreshed(self) -> list[date]:
