@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rxspark.plans.ingest.boundary_files import BOUNDARIES, store_boundaries
 from rxspark.plans.ingest.dimension_files import LAYOUTS, Layout, adapted, dimension_stores
 from rxspark.plans.ingest.ledger import log_table
+from rxspark.plans.ingest.list_size_bands import BANDED, store_bands
 from rxspark.plans.ingest.manifest import ImportRun
 from rxspark.plans.ingest.prescribing import ImportOutcome, adopt_tables, import_prescribing
 from rxspark.runtime import checkpoint
@@ -27,9 +28,16 @@ def chemical_lines_table(warehouse: Warehouse) -> StoredTable:
 
 
 def import_landing_tree(
-    landing: str, warehouse: Warehouse, before: date | None = None, layouts: Mapping[str, Layout] = LAYOUTS
+    landing: str,
+    warehouse: Warehouse,
+    before: date | None = None,
+    layouts: Mapping[str, Layout] = LAYOUTS,
+    list_weights: DataFrame | None = None,
 ) -> tuple[DataFrame, ImportOutcome]:
-    """Import all pending folders, lower layers first. Returns the deliveries, and what became of the prescribing."""
+    """Import all pending folders, lower layers first. Returns the deliveries, and what became of the prescribing.
+
+    Given `list_weights`, list-size files are read and weighed by the age bands of their own headers.
+    """
     run = ImportRun(landing, warehouse, log_table(warehouse), [*layouts, BOUNDARIES, _CHEMICALS, _EXTRACTS], before)
     blocked = run.blocked.get(_EXTRACTS, [])
     outcomes = [ImportOutcome(faulty_log=bool(blocked), folders=dict.fromkeys(blocked))]
@@ -38,7 +46,9 @@ def import_landing_tree(
         _CHEMICALS: partial(_store_chemicals, run),
         _EXTRACTS: lambda: outcomes.append(_load_extracts(run)),
     }
-    run.execute(dimension_stores(run, layouts) | others)
+    if list_weights is not None:
+        others[BANDED] = partial(store_bands, run, list_weights)
+    run.execute(dimension_stores(run, {name: layouts[name] for name in layouts if name not in others}) | others)
     return run.deliveries(), outcomes[-1]
 
 

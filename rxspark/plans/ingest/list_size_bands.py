@@ -7,37 +7,39 @@ A band therefore weighs the mean of its ages, so each range counts by how much o
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from rxspark.functions import text
+from rxspark.functions import paths, text
 from rxspark.operators.newest import newest
 from rxspark.plans.ingest.dimension_files import ORIGIN, QUARANTINE_SCHEMA, count_records
 from rxspark.plans.ingest.ledger import adopt_log
 from rxspark.plans.ingest.manifest import ImportRun
-from rxspark.plans.measures.population import MAX_WEIGHT_ROWS
+from rxspark.plans.measures.population import MAX_WEIGHT_ROWS, load_weightings, monthly_sizes, weighted_lists
 from rxspark.runtime import broadcast_if_small, checkpoint, collect_bounded, concurrently
-from rxspark.sources.importers import LIST_SIZES
+from rxspark.sources.importers import LIST_SIZES, MAX_FOLDERS
 from rxspark.sources.landing import is_data_line, read_lines
 from rxspark.sources.literals import literal_table
 from rxspark.sources.records import split_records, without_mark
 from rxspark.sources.storage import StoredTable, Warehouse
 from rxspark.sources.tables import load
 
-# What a header may call the column of practice codes, and how it names a band: male_5_9, MALE_5-9, male_5 or male_95+.
+# What a header may call the practice and its CCG, and how it names a band: male_5_9, MALE_5-9, male_5 or male_95+.
 PRACTICE_TITLES = ("practice", "practice_code", "gp_practice_code")
+CCG_TITLES = ("pct", "ccg", "ccg_code")
 _BAND = r"^(male|female)_(\d{1,3})(?:[_-](\d{1,3})|(_plus|\+))?\z"
 
 MAX_BANDS = 10_000
 
-_IMPORTER = "list_sizes"
+BANDED = "list_sizes"
+
 _RANGE = "sex string, age_from int, age_to int"
 _WEIGHT_PLACES = 9
 
 
 def band_counts_table(warehouse: Warehouse) -> StoredTable:
     """Return the patients by practice, folder, sex and age range. `age_to` is inclusive, and null if open-ended."""
-    return warehouse.table("list_size_bands", f"practice string, {_RANGE}, patients bigint, {ORIGIN}")
+    return warehouse.table("list_size_bands", f"practice string, pct string, {_RANGE}, patients bigint, {ORIGIN}")
 
 
 def band_sizes_table(warehouse: Warehouse) -> StoredTable:
@@ -47,7 +49,7 @@ def band_sizes_table(warehouse: Warehouse) -> StoredTable:
 
 
 def read_headers(lines: DataFrame) -> DataFrame:
-    """Read from each file's first line its `width`, where it has the practice, its `bands`, and any `problem`.
+    """Read from each file's first line its `width`, where it has practice and CCG, its `bands`, and any `problem`.
 
     A file has 'no_header' unless that line names the practice and a band, and 'bad_bands' if two of
     one sex overlap, one ends before it starts, or a title starts like a band but is none.
@@ -58,14 +60,14 @@ def read_headers(lines: DataFrame) -> DataFrame:
     overlaps = "b.at != a.at AND b.sex = a.sex AND b.age_from BETWEEN a.age_from AND coalesce(a.age_to, b.age_from)"
     is_faulty = f"exists(bands, a -> a.sex = '' OR a.age_to < a.age_from OR exists(bands, b -> {overlaps}))"
     titles = text.csv_fields(F.lower(F.rtrim(without_mark(), F.lit("\r"))))
-    places = (F.nullif(F.array_position("titles", title), F.lit(0)) for title in PRACTICE_TITLES)
     return (
         lines.where("line_no = 1")
         .select("path", F.transform(titles, lambda title: F.trim(title)).alias("titles"))
         .select(
             "path",
             F.size("titles").alias("width"),
-            (F.coalesce(*places) - 1).cast("int").alias("practice_at"),
+            _place_of(PRACTICE_TITLES).alias("practice_at"),
+            _place_of(CCG_TITLES).alias("pct_at"),
             F.expr(rf"transform(titles, (title, at) -> if(title RLIKE r'^(fe)?male_\d', {band}, NULL)) AS bands"),
         )
         .withColumn("bands", F.array_compact("bands"))
@@ -104,6 +106,29 @@ def weigh_bands(counts: DataFrame, weights: DataFrame) -> DataFrame:
     )
 
 
+def monthly_band_sizes(warehouse: Warehouse, list_sizes: DataFrame, list_weights: DataFrame) -> DataFrame:
+    """Give each practice's `patients` and `weighted_size` for every month and scheme, whatever bands its lists had.
+
+    The imported bands are weighed anew, so they follow a new edition of the weights. Their folders take
+    the place of the same folders of `list_sizes`, and all lists then cover months as in `monthly_lists`.
+    """
+    counts, key = band_counts_table(warehouse).read(), ["practice", "folder"]
+    lists = counts.groupBy(*key).agg(F.max("pct").alias("pct"), F.lit(0).alias("row_id"))
+    banded = (
+        weigh_bands(counts, band_weights(counts, list_weights))
+        .groupBy(*key, "patients")
+        .agg(F.collect_list(F.struct("scheme", "weighted_size")).alias("sizes"))
+        .join(lists, key)
+    )
+    others = list_sizes.join(broadcast_if_small(counts.select("folder").distinct()), "folder", "left_anti")
+    return monthly_sizes(weighted_lists(others, load_weightings(list_weights)).unionByName(banded))
+
+
+def _place_of(titles: Sequence[str]) -> Column:
+    places = (F.nullif(F.array_position("titles", title), F.lit(0)) for title in titles)
+    return (F.coalesce(*places) - 1).cast("int")
+
+
 def _mean_weight(band: Row, last_first: Sequence[Row]) -> Decimal:
     """Weigh a band by how many of its ages each range is the last to cover."""
     ages = range(band.age_from, (band.age_from if band.age_to is None else band.age_to) + 1)
@@ -114,14 +139,16 @@ def _mean_weight(band: Row, last_first: Sequence[Row]) -> Decimal:
     return round(total / len(ages), _WEIGHT_PLACES)
 
 
-def _store(run: ImportRun, list_weights: DataFrame) -> DataFrame:
-    lines = checkpoint(read_lines(run.spark, run.landing, LIST_SIZES, run.is_pending(_IMPORTER), keep_returns=True))
+def store_bands(run: ImportRun, list_weights: DataFrame) -> DataFrame:
+    """Store a run's list-size files by their own bands. A folder counts as refused if any of its files is."""
+    lines = checkpoint(read_lines(run.spark, run.landing, LIST_SIZES, run.is_pending(BANDED), keep_returns=True))
     headers = broadcast_if_small(read_headers(lines))
     sound = headers.where("problem IS NULL")
     records = split_records(lines.join(sound.selectExpr("path", "width", "true AS multi_line"), "path"))
     patients = "try_cast(coalesce(nullif(trim(get(fields, band.at)), ''), '0') AS bigint)"
     counted = {
         "practice": F.get("fields", "practice_at"),
+        "pct": text.trim_to_null(F.get("fields", "pct_at")),
         "counts": F.expr(f"transform(bands, band -> struct(band, {patients} AS patients))"),
         "is_data": is_data_line(),
     }
@@ -141,6 +168,8 @@ def _store(run: ImportRun, list_weights: DataFrame) -> DataFrame:
     )
     band_sizes_table(run.warehouse).replace(weigh_bands(counts.read(), weights))
     refused = headers.dropna(subset="problem").selectExpr("path", "0L AS row_count", "0L AS bad_lines", "problem")
+    for row in collect_bounded(refused.select(paths.folder("path")).distinct(), MAX_FOLDERS, "folders"):
+        run.hold_back(BANDED, row[0])
     return count_records(typed).unionByName(refused)
 
 
@@ -161,6 +190,6 @@ def list_size_bands_import(
     """
     warehouse, list_weights = Warehouse(spark, output_dir), load(spark, weights_dir or data_dir, "list_weights")
     log = adopt_log(data_dir, Warehouse(spark, log_dir or warehouse.root))
-    run = ImportRun(f"{data_dir}/landing", warehouse, log, [_IMPORTER])
-    run.execute({_IMPORTER: lambda: _store(run, list_weights)})
+    run = ImportRun(f"{data_dir}/landing", warehouse, log, [BANDED])
+    run.execute({BANDED: lambda: store_bands(run, list_weights)})
     return band_sizes_table(warehouse).read()

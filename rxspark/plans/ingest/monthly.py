@@ -12,6 +12,8 @@ from rxspark.plans.ingest.deliveries import Steps, import_feeds, load_table_feed
 from rxspark.plans.ingest.dimension_files import LAYOUTS, Layout, adapted
 from rxspark.plans.ingest.landing_tree import chemical_lines_table, import_landing_tree
 from rxspark.plans.ingest.ledger import last_loaded_month, log_table
+from rxspark.plans.ingest.list_size_bands import band_counts_table, monthly_band_sizes
+from rxspark.plans.ingest.monthly_zips import import_zipped_months
 from rxspark.plans.ingest.prescribing import (
     ImportOutcome,
     adopt_prescribing,
@@ -44,6 +46,7 @@ def monthly_update(
     dimensions: bool = False,
     fields: Mapping[str, str] | None = None,
     headers: Mapping[str, str] | None = None,
+    age_bands: bool = False,
 ) -> DataFrame:
     """Archive and import what has landed, rebuild what is published from it, and return the headline figures.
 
@@ -54,17 +57,23 @@ def monthly_update(
 
     A landing tree goes through `landing_tree_import`, which takes `fields` and `headers`. The figures then
     rest on its dimension files too, each folder of which takes the place of that folder's rows in the data folder.
+    Months that landed only as zip files are loaded from those. With `age_bands`, list-size files are read by the
+    bands of their own headers, and a warehouse that has imported such bands goes on doing so.
 
     The result has a row per `kind`, `name` and `month`: the total cost ('summary'), each national
     measure ('measure') and the cost of each check series ('series').
     """
     warehouse = Warehouse(spark, output_dir)
-    import_landed(data_dir, warehouse, dimensions, adapted(LAYOUTS, fields, headers))
+    import_landed(data_dir, warehouse, dimensions, adapted(LAYOUTS, fields, headers), age_bands)
     return publish_figures(data_dir, warehouse)
 
 
 def import_landed(
-    data_dir: str, warehouse: Warehouse, dimensions: bool = False, layouts: Mapping[str, Layout] = LAYOUTS
+    data_dir: str,
+    warehouse: Warehouse,
+    dimensions: bool = False,
+    layouts: Mapping[str, Layout] = LAYOUTS,
+    age_bands: bool = False,
 ) -> tuple[DataFrame, ImportOutcome]:
     """Do the first half of the update. Returns the importers' deliveries, and what became of the prescribing."""
     spark, landing = warehouse.spark, landing_in(warehouse.spark, data_dir)
@@ -81,7 +90,10 @@ def import_landed(
         return deliveries, import_prescribing(landing, warehouse)
     archive_sync(spark, data_dir, warehouse.root)
     adopt_tables(data_dir, warehouse)
-    landed, outcome = import_landing_tree(landing, warehouse, layouts=layouts)
+    by_bands = age_bands or band_counts_table(warehouse).exists()
+    list_weights = load(spark, data_dir, "list_weights") if by_bands else None
+    landed, extracts = import_landing_tree(landing, warehouse, layouts=layouts, list_weights=list_weights)
+    outcome = import_zipped_months(landing, warehouse, extracts)
     if _inputs(data_dir, warehouse) != data_dir:
         tables = (*_LANDED_TABLES, "list_weights")
         concurrently(spark, *(partial(_merge_input, table, data_dir, warehouse) for table in tables))
@@ -160,10 +172,17 @@ def _publish_summaries(warehouse: Warehouse) -> DataFrame:
     return _headline(totals, "summary", name="code_level", value="actual_cost")
 
 
-def _publish_measures(data_dir: str, warehouse: Warehouse) -> DataFrame:
+def _publish_statistics(inputs: str, warehouse: Warehouse) -> DataFrame:
     spark = warehouse.spark
-    measures = load_measures(load(spark, data_dir, "measure_defs"))
-    practice_statistics = weighted_list_size(spark, _inputs(data_dir, warehouse), warehouse.root)
+    if not band_counts_table(warehouse).exists():
+        return weighted_list_size(spark, inputs, warehouse.root)
+    sizes = monthly_band_sizes(warehouse, load(spark, inputs, "list_sizes"), load(spark, inputs, "list_weights"))
+    return warehouse.publish("practice_statistics", sizes)
+
+
+def _publish_measures(data_dir: str, warehouse: Warehouse) -> DataFrame:
+    measures = load_measures(load(warehouse.spark, data_dir, "measure_defs"))
+    practice_statistics = _publish_statistics(_inputs(data_dir, warehouse), warehouse)
     by_practice = refresh_values(prescribing_table(warehouse), measures, practice_statistics, warehouse)
     return _headline(with_value(national(by_practice)), "measure", name="measure_id", value="calc_value")
 

@@ -6,10 +6,10 @@ each write replaces whole months, so a run can stop anywhere and be repeated.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rxspark.functions import drug_codes, months, paths, text
@@ -18,13 +18,21 @@ from rxspark.operators.newest import newest
 from rxspark.operators.ranking import with_position
 from rxspark.plans.dimensions.drugs import import_chemicals
 from rxspark.plans.ingest.dimension_files import Layout, type_records, typed_table
-from rxspark.plans.ingest.ledger import adopt_log, append_to_log, is_nameless
-from rxspark.plans.ingest.prescribing import adopt_prescribing, check_lines, prescribing_table, with_ids
+from rxspark.plans.ingest.ledger import adopt_log, append_to_log, is_nameless, last_loaded_month, log_table
+from rxspark.plans.ingest.prescribing import (
+    ImportOutcome,
+    adopt_prescribing,
+    check_lines,
+    loaded_folders,
+    prescribing_table,
+    with_ids,
+)
 from rxspark.runtime import Scratch, checkpoint, collect_bounded, concurrently
 from rxspark.sources import zips
 from rxspark.sources.extracts import rejects
 from rxspark.sources.importers import IMPORTERS, MAX_FOLDERS, PRESCRIBING
 from rxspark.sources.landing import is_data_line, source_tree
+from rxspark.sources.literals import empty
 from rxspark.sources.records import split_lines, without_mark
 from rxspark.sources.storage import StoredTable, Warehouse
 
@@ -55,36 +63,88 @@ def zip_quarantine(warehouse: Warehouse) -> StoredTable:
     return warehouse.table("quarantine/zipped_lines", schema, ["folder"])
 
 
-def import_monthly_zips(landing: str, warehouse: Warehouse, log: StoredTable) -> list[str]:
-    """Load the folders of a landing tree that have a sound archive which is not logged yet, and return them.
+class NewArchives:
+    """The archives of a landing tree that are not logged yet, but for those in the folders to `pass_over`.
 
-    A new archive is read to its end before any of it is loaded. One that is 'unreadable' or has the
-    'wrong_members' goes to the report `refused_zips`.
+    Each is read to its end before any of it is loaded. One that is 'unreadable' or has the 'wrong_members'
+    goes to the report `refused_zips`. `sound` and `refused` name the folders that hold one of either kind.
     """
-    spark, records = warehouse.spark, log.read().where(F.col("source_id") == PRESCRIBING)
-    if not records.where(is_nameless()).isEmpty():
-        logger.error("No archive was imported: the import log has a record without a file name")
-        return []
-    tree = source_tree(spark, landing, PRESCRIBING)
-    is_archive = paths.landed_source("path").isNotNull() & F.lower("path").endswith(".zip")
-    archives = checkpoint(tree.listing().where(is_archive).select("path", "file"))
-    unlogged = archives.join(records.selectExpr("imported_file AS path"), "path", "left_anti")
-    new = checkpoint(zips.list_members(tree, unlogged, verify=True).withColumn("problem", _problem()))
-    refused = warehouse.report("refused_zips", new.dropna(subset="problem").drop("file"))
-    if not refused.isEmpty():
-        logger.error("Some archives were not imported; see the report refused_zips")
-    sound = new.where("problem IS NULL")
-    folders = [row[0] for row in collect_bounded(sound.select(paths.folder("path")).distinct(), MAX_FOLDERS, "folders")]
-    if folders:
-        due = archives.where(paths.folder("path").isin(folders)).join(refused, "path", "left_anti")
+
+    def __init__(self, landing: str, warehouse: Warehouse, log: StoredTable, pass_over: Collection[str] = ()) -> None:
+        self._warehouse, self._log, self._tree = warehouse, log, source_tree(warehouse.spark, landing, PRESCRIBING)
+        is_archive = paths.landed_source("path").isNotNull() & F.lower("path").endswith(".zip")
+        is_wanted = is_archive & ~paths.folder("path").isin(list(pass_over))
+        self._archives = checkpoint(self._tree.listing().where(is_wanted).select("path", "file"))
+        logged = log.read().where(F.col("source_id") == PRESCRIBING).selectExpr("imported_file AS path")
+        if self._archives.isEmpty():
+            self._new = empty(warehouse.spark, "path string, members array<string>, problem string")
+        else:
+            listed = zips.list_members(self._tree, self._archives.join(logged, "path", "left_anti"), verify=True)
+            self._new = checkpoint(listed.withColumn("problem", _problem()).drop("file"))
+        warehouse.report("refused_zips", self._new.dropna(subset="problem"))
+        kinds = self._new.select(paths.folder("path"), F.isnull("problem")).distinct()
+        kinds = sorted(collect_bounded(kinds, 2 * MAX_FOLDERS, "folders"))
+        self.sound = [folder for folder, is_sound in kinds if is_sound]
+        self.refused = [folder for folder, is_sound in kinds if not is_sound]
+        if self.refused:
+            logger.error("Some archives were not imported; see the report refused_zips")
+
+    def load(self, folders: Sequence[str]) -> list[Row]:
+        """Load these folders from all their sound archives. Returns each `folder` with a `month` and `row_count`."""
+        if not folders:
+            return []
+        due = self._archives.where(paths.folder("path").isin(folders))
+        due = due.join(self._new.dropna(subset="problem").select("path"), "path", "left_anti")
         # A logged archive that can no longer be read must stop the run, or its month would lose rows.
-        members = zips.list_members(tree, due).withColumn("member", F.explode_outer("members")).drop("members")
+        members = zips.list_members(self._tree, due).withColumn("member", F.explode_outer("members")).drop("members")
         # Only one task can inflate a member, so its lines are stored for all tasks to share their parsing.
-        with Scratch(spark) as scratch:
-            _store(scratch.table(zips.read_members(tree, members)), folders, warehouse)
-        entries = sound.select(F.lit(PRESCRIBING).alias("source_id"), F.col("path").alias("imported_file"))
-        append_to_log(log, with_position(entries, [], ["imported_file"]))
-    return sorted(folders)
+        with Scratch(self._warehouse.spark) as scratch:
+            return _store(scratch.table(zips.read_members(self._tree, members)), folders, self._warehouse)
+
+    def record(self, folders: Sequence[str], anchoring: Sequence[str] = ()) -> None:
+        """Log the new archives of loaded folders, and those of the `anchoring` ones also as formatted extracts."""
+        if folders:
+            names = F.array("path", F.when(paths.folder("path").isin(list(anchoring)), paths.formatted("path")))
+            loaded = self._new.where(F.isnull("problem") & paths.folder("path").isin(folders))
+            entries = loaded.select(F.lit(PRESCRIBING).alias("source_id"), F.explode(names).alias("imported_file"))
+            append_to_log(self._log, with_position(entries.dropna(), [], ["imported_file"]))
+
+
+def import_monthly_zips(landing: str, warehouse: Warehouse, log: StoredTable) -> list[str]:
+    """Load the folders of a landing tree that have a sound archive which is not logged yet, and return them."""
+    if not log.read().where((F.col("source_id") == PRESCRIBING) & is_nameless()).isEmpty():
+        logger.error("No archive was imported: the import log has a record without a file name")
+        return []
+    archives = NewArchives(landing, warehouse, log)
+    archives.load(archives.sound)
+    archives.record(archives.sound)
+    return archives.sound
+
+
+def import_zipped_months(landing: str, warehouse: Warehouse, extracts: ImportOutcome) -> ImportOutcome:
+    """Follow an import of `extracts` with the months that came only as archives, and return the outcome of both.
+
+    Months that will be published must be whole. So folders load in ascending order, and a refused archive or
+    extract holds back its folder and all later ones. A month that was loaded from a detailed extract keeps
+    those rows. An archive moves the anchor only forward, and only if its month has rows.
+    """
+    log = log_table(warehouse)
+    records = log.read()
+    archives = NewArchives(landing, warehouse, log, {*loaded_folders(records), *extracts.folders})
+    is_faulty = not records.where((F.col("source_id") == PRESCRIBING) & is_nameless()).isEmpty()
+    refused = min(filter(None, [extracts.refused_folder, *archives.refused]), default=None)
+    due = [] if is_faulty else [folder for folder in archives.sound if refused is None or folder < refused]
+    loaded = archives.load(due)
+    anchor = last_loaded_month(records) if loaded else None
+    archives.record(due, [row.folder for row in loaded if anchor is None or row.month > anchor])
+    counts = dict.fromkeys([*archives.sound, *archives.refused]) | dict.fromkeys(due, 0) | dict(extracts.folders)
+    return ImportOutcome(
+        loaded=tuple(sorted([*extracts.loaded, *(row.month for row in loaded)])),
+        refused_folder=refused,
+        faulty_log=is_faulty,
+        folders=dict(sorted((counts | {row.folder: row.row_count for row in loaded}).items())),
+        bad_lines=extracts.bad_lines if refused == extracts.refused_folder else 0,
+    )
 
 
 def named_totals(warehouse: Warehouse) -> DataFrame:
@@ -108,25 +168,28 @@ def _problem() -> Column:
     return F.when(F.isnull("members"), "unreadable").when(F.sort_array(marks) != one_each, "wrong_members")
 
 
-def _store(lines: DataFrame, folders: Sequence[str], warehouse: Warehouse) -> None:
+def _store(lines: DataFrame, folders: Sequence[str], warehouse: Warehouse) -> list[Row]:
     lines = lines.withColumn("line", without_mark())
     extract, addresses, chemicals = (lines.where(F.col("member").contains(mark)) for mark in MEMBER_MARKS)
-    bad_lines = concurrently(
+    (loaded, invalid), *malformed = concurrently(
         warehouse.spark,
         lambda: _store_extracts(extract, warehouse),
         lambda: _store_addresses(addresses, folders, warehouse),
         lambda: _store_chemicals(chemicals, folders, warehouse),
     )
-    bad_lines = reduce(DataFrame.union, (some.select(*_BAD_LINE) for some in bad_lines))
+    bad_lines = reduce(DataFrame.union, (some.select(*_BAD_LINE) for some in (invalid, *malformed)))
     zip_quarantine(warehouse).replace_partitions(bad_lines.withColumn("folder", paths.folder("path")), folders)
+    return loaded
 
 
-def _store_extracts(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+def _store_extracts(lines: DataFrame, warehouse: Warehouse) -> tuple[list[Row], DataFrame]:
     checked, table = check_lines(lines), prescribing_table(warehouse)
     accepted = checked.where("accepted")
-    if loaded := [row.month for row in collect_bounded(accepted.select("month").distinct(), MAX_FOLDERS, "months")]:
+    counts = accepted.groupBy(paths.folder("path").alias("folder"), "month").agg(row_count())
+    counts = collect_bounded(counts, MAX_FOLDERS, "months")
+    if loaded := [row.month for row in counts]:
         table.replace_months(with_ids(table, accepted, loaded, loaded), loaded)
-    return rejects(checked.where("NOT accepted"), "member")
+    return counts, rejects(checked.where("NOT accepted"), "member")
 
 
 def _store_addresses(lines: DataFrame, folders: Sequence[str], warehouse: Warehouse) -> DataFrame:

@@ -73,11 +73,16 @@ def adopt_tables(data_dir: str, warehouse: Warehouse) -> None:
     concurrently(warehouse.spark, *(partial(adopt, data_dir, warehouse) for adopt in (adopt_prescribing, adopt_log)))
 
 
-def is_pending_extract(log: DataFrame) -> Column:
-    """Tell whether `path` is a detailed extract in a folder for which no formatted file is logged."""
+def loaded_folders(log: DataFrame) -> list[str]:
+    """Return the folders for which the formatted file of a detailed extract is logged."""
     loads = log.where((F.col("source_id") == PRESCRIBING) & IMPORTERS["formatted_extracts"].matches("imported_file"))
     folders = collect_bounded(loads.select(paths.folder("imported_file")).dropna().distinct(), MAX_FOLDERS, "folders")
-    return IMPORTERS["raw_extracts"].matches("path") & ~paths.folder("path").isin([row[0] for row in folders])
+    return [row[0] for row in folders]
+
+
+def is_pending_extract(log: DataFrame) -> Column:
+    """Tell whether `path` is a detailed extract outside the `loaded_folders`."""
+    return IMPORTERS["raw_extracts"].matches("path") & ~paths.folder("path").isin(loaded_folders(log))
 
 
 def check_lines(lines: DataFrame) -> DataFrame:

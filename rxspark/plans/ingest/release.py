@@ -57,13 +57,14 @@ def monthly_release(
     serve: Serve | None = None,
     fields: Mapping[str, str] | None = None,
     headers: Mapping[str, str] | None = None,
+    age_bands: bool = False,
 ) -> DataFrame:
     """Run the monthly update with its warehouse copy and checks, and say whether the month can be released.
 
     Given `jdbc_url`, the application's tables are copied after the imports and before the measures.
     The smoke tests judge the responses saved under `<data_dir>/served` or, without any, the stored
-    table up to the anchor. A stage that fails does not stop the later ones. `fields` and `headers` describe
-    landed dimension files, and a source fails if its log is faulty or a folder of such files is refused.
+    table up to the anchor. A stage that fails does not stop the later ones. `fields`, `headers` and `age_bands`
+    describe landed dimension files, and a source fails if its log is faulty or a folder of such files is refused.
 
     The result, also stored as the report `release`, has a `status` of 'passed', 'failed' or 'skipped'
     for each source ('import'), pending folder ('load'), the 'copy', each check series ('smoke') and
@@ -72,7 +73,7 @@ def monthly_release(
     the number of failures. `anchor` is the month that was loaded last.
     """
     warehouse = Warehouse(spark, output_dir)
-    deliveries, outcome = import_landed(data_dir, warehouse, dimensions, adapted(LAYOUTS, fields, headers))
+    deliveries, outcome = import_landed(data_dir, warehouse, dimensions, adapted(LAYOUTS, fields, headers), age_bands)
     is_in_order = F.expr(f"status != 'log_error' AND (status != 'refused' OR source_id = '{PRESCRIBING}')")
     sources = deliveries.groupBy("source_id").agg(F.every(is_in_order)).collect()
     findings = [Finding("import", source_id, _status(is_sound)) for source_id, is_sound in sorted(sources)]

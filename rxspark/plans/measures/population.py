@@ -86,19 +86,24 @@ def patients_by_band(list_sizes: DataFrame, folder_shift: int = 0) -> DataFrame:
     )
 
 
+def weighted_lists(list_sizes: DataFrame, weightings: Sequence[Weighting]) -> DataFrame:
+    """Reduce each wide list to its `patients`, and its `sizes`: a `weighted_size` for every `scheme`."""
+    sizes = (F.struct(F.lit(one.scheme), F.expr(f"({one.hundredths()}) * 0.01")) for one in weightings)
+    sizes = F.array(*sizes).cast("array<struct<scheme:string,weighted_size:decimal(28,2)>>")
+    return list_sizes.select("practice", "pct", *ARRIVAL, total_patients().alias("patients"), sizes.alias("sizes"))
+
+
 def weighted_sizes(list_sizes: DataFrame, weightings: Sequence[Weighting], folder_shift: int = 0) -> DataFrame:
     """Give each practice's `patients` and `weighted_size` for every month and scheme."""
     if not weightings:
         return empty(list_sizes.sparkSession, WEIGHTED_SIZE_SCHEMA)
-    sizes = F.expr(f"array({', '.join(weighting.hundredths() for weighting in weightings)}) AS sizes")
-    lists = list_sizes.select("practice", "pct", *ARRIVAL, total_patients().alias("patients"), sizes)
-    return (
-        monthly_lists(lists, folder_shift)
-        .selectExpr("*", "posexplode(sizes) AS (scheme, hundredths)")
-        .withColumn("scheme", F.get(F.lit([weighting.scheme for weighting in weightings]), "scheme"))
-        .withColumn("weighted_size", F.expr("CAST(hundredths * 0.01 AS decimal(28,2))"))
-        .select("practice", "month", "scheme", "pct", "patients", "weighted_size")
-    )
+    return monthly_sizes(weighted_lists(list_sizes, weightings), folder_shift)
+
+
+def monthly_sizes(lists: DataFrame, folder_shift: int = 0) -> DataFrame:
+    """Spread `weighted_lists` over the months that they cover, with a row for each scheme."""
+    monthly = monthly_lists(lists, folder_shift).select("*", F.inline("sizes"))
+    return monthly.select("practice", "month", "scheme", "pct", "patients", "weighted_size")
 
 
 def load_weighted_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

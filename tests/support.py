@@ -203,3 +203,9 @@ def _close(found: object, wanted: object) -> bool:
     if isinstance(found, list) and isinstance(wanted, list):
         return len(found) == len(wanted) and all(map(_close, found, wanted))
     return found == wanted
+
+
+def monthly_zip(*lines, addresses="", chemicals="", **more):
+    """Return a monthly archive whose extract has these lines."""
+    members = {"PDPI.csv": "\r\n".join([HEADER, *lines]), "ADDR.CSV": addresses, "CHEM.CSV": f"CODE,NAME,\n{chemicals}"}
+    return zipped({name: text.encode() for name, text in (members | more).items()})

@@ -19,7 +19,19 @@ from rxspark.plans.spending.series import CHECK_SERIES
 from rxspark.plans.spending.summaries import summary_tables
 from rxspark.sources.literals import literal_table
 from rxspark.sources.storage import Warehouse
-from tests.support import ADQ_HEADER, DETAILED, FORMATTED, data_files, extract_line, land, later, rows, write_tables
+from tests.support import (
+    ADQ_HEADER,
+    DETAILED,
+    FORMATTED,
+    data_files,
+    extract_line,
+    land,
+    land_bytes,
+    later,
+    monthly_zip,
+    rows,
+    write_tables,
+)
 
 DECEMBER, JANUARY, FEBRUARY = date(2016, 12, 1), date(2017, 1, 1), date(2017, 2, 1)
 SHARE = {"measure_id": "share", "numerator_prefixes": ["07"], "denominator_prefixes": [""]}
@@ -145,6 +157,51 @@ def test_a_release_rests_on_the_landed_dimension_files_and_logs_their_real_paths
     ]
 
 
+def test_a_release_publishes_zipped_months_once_they_are_whole_over_lists_of_any_bands(spark, tmp_path, warehouse):
+    def release(**options):
+        report = monthly_release(spark, data_dir, warehouse.root, checks=False, **options)
+        return rows(report.where("stage = 'load' OR status = 'failed'"), "name", "status", "figure", "anchor")
+
+    data_dir = write_tables(
+        tmp_path / "in",
+        prescribing=[{"month": date(2016, 6, 1)}],
+        list_sizes=[{"folder": folder, "practice": "A1", "male_0_4": 1} for folder in ("2016_06", "2017_02")],
+        list_weights=[{"age_to": 6, "weight": "2"}],
+        measure_defs=[{"measure_id": "rate", "numerator_prefixes": ["01"], "scheme": "astro_pu"}],
+    )
+    landing, february = Path(data_dir, "landing"), monthly_zip(extract_line("201702"))
+    sizes = "patient_list_size/{}/patient_list_size_new.csv".format
+    land_month(data_dir, "201701", extract_line("201701"))
+    land_bytes(landing, "prescribing/2016_12/1.zip", monthly_zip(extract_line("201612")))
+    land_bytes(landing, "prescribing/2017_01/1.zip", monthly_zip(extract_line("201701", items=99)))
+    land_bytes(landing, "prescribing/2017_02/1.zip", february)
+    land_bytes(landing, "prescribing/2017_03/1.zip", monthly_zip())
+    land(landing, sizes("2017_02"), "A1,00U,10,10", header="PRACTICE_CODE,CCG_CODE,MALE_0-4,MALE_5-9")
+    # The cut archive and the overlapping bands are made up for this test.
+    land_bytes(landing, "prescribing/2017_02/2.zip", february[:-30])
+    land(landing, sizes("2016_12"), "A1,5,5", header="practice,male_0_9,male_9_19")
+    assert release(age_bands=True) == [
+        ("2016_12", "passed", 1, JANUARY),
+        ("2017_01", "passed", 1, JANUARY),
+        ("2017_02", "failed", None, JANUARY),
+        ("2017_03", "skipped", None, JANUARY),
+        ("all", "failed", 2, JANUARY),
+        ("patient_list_size", "failed", None, JANUARY),
+    ]
+
+    land_bytes(landing, "prescribing/2017_02/2.zip", february)
+    land(landing, sizes("2016_12"), "A1,5,5", header="practice,male_0_9,male_10_19")
+    assert release() == [("2017_02", "passed", 2, FEBRUARY), ("2017_03", "passed", 0, FEBRUARY)]
+    assert rows(values_table(warehouse).read().where("numerator > 0"), "month", "numerator", "denominator") == [
+        (date(2016, 6, 1), 1, 2),
+        (DECEMBER, 1, 5 * 2 * 7 / 10),
+        (JANUARY, 1, 10 * 2 + 10 * 2 * 2 / 5),
+        (FEBRUARY, 2, 10 * 2 + 10 * 2 * 2 / 5),
+    ]
+    statistics = spark.read.parquet(warehouse.path("practice_statistics"))
+    assert rows(statistics.where(statistics.month == FEBRUARY), "pct", "patients") == [("00U", 20)]
+
+
 def test_a_sound_release_copies_the_database_and_exits_with_zero(spark, tmp_path, warehouse):
     prescribing = [
         {

@@ -19,12 +19,12 @@ from rxspark.sources import zips
 from rxspark.sources.importers import IMPORTERS
 from rxspark.sources.tables import load
 from tests.support import (
-    HEADER,
     data_files,
     data_folder,
     extract_line,
     land_bytes,
     later,
+    monthly_zip,
     rows,
     stopped_at,
     write_tables,
@@ -32,11 +32,6 @@ from tests.support import (
 )
 
 
-def monthly_zip(*lines, addresses="", chemicals="", **more):
-    members = {"PDPI.csv": "\r\n".join([HEADER, *lines]), "ADDR.CSV": addresses, "CHEM.CSV": f"CODE,NAME,\n{chemicals}"}
-    return zipped({name: text.encode() for name, text in (members | more).items()})
-
-
 def test_archives_add_up_and_only_sound_ones_load(spark, tmp_path, warehouse):
     def run():
         found = monthly_zips.monthly_zip_import(spark, str(tmp_path), warehouse.root)
