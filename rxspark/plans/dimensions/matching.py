@@ -2,8 +2,9 @@
 
 Entries and practices each derive about three dozen *match keys*, such as "this name less one letter, at
 this postcode". An entry is scored against every description of a practice that shares a key with it.
-Where many descriptions hold a key, those at the entry's postcode or address come first, and any are
-passed over only if they cannot reach its best score so far. A crowd thus costs time, but never a link.
+Where many descriptions hold a key, those at the entry's address or within one typing error of its
+postcode come first, and any are passed over only if they cannot reach its best score so far. So only an
+entry without a close fit meets its whole crowd, which costs time but never a link.
 """
 
 from itertools import product
@@ -72,6 +73,16 @@ _ENDS = (
 _CORNERS = ", ".join(f"'{number}|' || " + " || '|' || ".join(ends) for number, ends in enumerate(product(*_ENDS)))
 _CORNER_KEYS = f"transform(array_compact(array({_CORNERS})), key -> xxhash64(key))"
 
+# Where an entry and a holder meet if they have one address, if their postcodes are at most one edit apart,
+# or if one postcode starts the other. Only a whole postcode meets a start, so two starts never meet.
+_PLACES = """array_distinct(array_compact(concat(
+    array('address|' || {own}.address, 'whole {own}|' || {own}.postcode),
+    flatten(transform(
+        sequence(0, coalesce(length({own}.postcode), 0)),
+        at -> array(
+            'postcode|' || left({own}.postcode, at) || substr({own}.postcode, at + 2),
+            'whole {other}|' || nullif(left({own}.postcode, at), {own}.postcode)))))))"""
+
 
 def link_entries(
     entries: DataFrame, org_records: DataFrame, min_score: float = MIN_SCORE, max_holders: int = MAX_HOLDERS
@@ -130,9 +141,8 @@ def _best_offers(asked: DataFrame, known: DataFrame, min_score: float, max_holde
         best = offers.where("fits").select("row_id", F.col("score").alias("best"))
         return asked.join(best, "row_id", "left").fillna({"best": 0.0})
 
-    def by_place(rows: DataFrame, parts: str) -> DataFrame:
-        places = F.expr(f"array_compact(array('postcode|' || {parts}.postcode, 'address|' || {parts}.address))")
-        return rows.withColumn("place", F.explode(places))
+    def by_place(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return rows.withColumn("place", F.explode(F.expr(_PLACES.format(own=own, other=other))))
 
     plain = asked.join(known.where("NOT crowded"), "key")
     best = checkpoint(_winners(scored(plain.select(columns).distinct())))
@@ -140,7 +150,9 @@ def _best_offers(asked: DataFrame, known: DataFrame, min_score: float, max_holde
     crowd = known.where("crowded")
     # Where no part is missing, only the holder that agrees in all can score 1, and its 'all' key is not crowded.
     may_tie = F.expr("best < 1 OR parts.address || parts.postcode IS NULL OR NOT (has.address AND has.postcode)")
-    nearby = _tiled_pairs(by_place(with_best(best), "parts"), by_place(crowd, "known"), may_tie, max_holders, "place")
+    visitors, hosts = by_place(with_best(best), "parts", "known"), by_place(crowd, "known", "parts")
+    is_repeat = F.expr("coalesce(parts.postcode = known.postcode AND place != 'postcode|' || parts.postcode, false)")
+    nearby = _tiled_pairs(visitors, hosts, may_tie, max_holders, "place").where(~is_repeat)
     best = checkpoint(_winners(best.unionByName(scored(nearby.select(columns)))))
 
     elsewhere = _tiled_pairs(with_best(best), crowd, F.col("best") <= _ceiling_elsewhere(), max_holders)
@@ -169,13 +181,16 @@ def _tiled_pairs(asked: DataFrame, crowd: DataFrame, wanted: Column, tile_size:
 
 
 def _ceiling_elsewhere() -> Column:
-    """Bound the score of a holder with another address and another postcode than the entry, as far as it `has` them."""
+    """Bound the score of a holder that shares no place with the entry, by the parts that it `has`."""
+    # By edits, no text comes closer than one with letters added: one to an address, and two to a postcode.
+    closest = {
+        "address": F.expr(f"greatest(length(parts.address) / (length(parts.address) + 1), {_REWORDED}D)"),
+        "postcode": F.expr("coalesce(length(parts.postcode) / (length(parts.postcode) + 2), 0)"),
+    }
     earned = possible = F.lit(WEIGHTS["name"])
-    for part in ("address", "postcode"):
-        length = F.length(F.col("parts")[part])
-        weight = (length.isNotNull() & F.col("has")[part]).cast("int") * WEIGHTS[part]
-        # By edits, no other text comes closer than one with a letter added.
-        earned, possible = earned + weight * F.greatest(length / (length + 1), F.lit(_REWORDED)), possible + weight
+    for part, likeness in closest.items():
+        weight = (F.col("parts")[part].isNotNull() & F.col("has")[part]).cast("int") * WEIGHTS[part]
+        earned, possible = earned + weight * likeness, possible + weight
     # Scores are rounded, which may raise them a little.
     return earned / possible + 1e-6
 

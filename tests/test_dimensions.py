@@ -290,6 +290,27 @@ def test_a_name_that_many_practices_carry_loses_no_link(spark, like_a_cluster):
     assert [row[1:] for row in rows(linked, "row_id", "practice", "status")] == [case[1:] for case in cases]
 
 
+def test_entries_with_a_wrong_postcode_and_address_do_not_meet_all_their_namesakes(spark, monkeypatch):
+    draw, tiled_pairs, scored = random.Random(2), matching._tiled_pairs, []
+
+    def letters(length):
+        return "".join(draw.choices("ABCDEFGHJKLMNPQRSTUVW", k=length))
+
+    def counting_pairs(*arguments):
+        pairs = checkpoint(tiled_pairs(*arguments))
+        scored.append(pairs.count())
+        return pairs
+
+    known = [{"code": f"V{n}", "name": "Village", "address": letters(20), "postcode": letters(6)} for n in range(400)]
+    # The typing errors are made up for the test. They lie where they spoil the keys of both ends.
+    damaged = [{**one, "address": f"X{one['address'][1:-1]}X", "postcode": one["postcode"][:-1]} for one in known]
+    entries = dispensing.current_list(table(spark, "org_records", *({**one, **ENTRY, "code": None} for one in damaged)))
+    monkeypatch.setattr(matching, "_tiled_pairs", counting_pairs)
+    linked = matching.link_entries(entries, table(spark, "org_records", *known))
+    assert rows(linked, "row_id", "practice") == [(n + 1, f"V{n}") for n in range(400)]
+    assert 400 <= sum(scored) <= 3 * 400
+
+
 def test_crowded_keys_give_the_links_that_scoring_every_holder_gives(spark):
     draw = random.Random(0)
     # These lookalikes and misspellings are made up for the test.
