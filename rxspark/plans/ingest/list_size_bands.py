@@ -22,7 +22,7 @@ from rxspark.sources.landing import is_data_line, read_lines
 from rxspark.sources.literals import literal_table
 from rxspark.sources.records import split_records, without_mark
 from rxspark.sources.storage import StoredTable, Warehouse
-from rxspark.sources.tables import load
+from rxspark.sources.tables import load, load_or_empty
 
 # What a header may call the practice and its CCG, and how it names a band: male_5_9, MALE_5-9, male_5 or male_95+.
 PRACTICE_TITLES = ("practice", "practice_code", "gp_practice_code")
@@ -121,7 +121,8 @@ def monthly_band_sizes(warehouse: Warehouse, list_sizes: DataFrame, list_weights
         .join(lists, key)
     )
     others = list_sizes.join(broadcast_if_small(counts.select("folder").distinct()), "folder", "left_anti")
-    return monthly_sizes(weighted_lists(others, load_weightings(list_weights)).unionByName(banded))
+    monthly = monthly_sizes(weighted_lists(others, load_weightings(list_weights)).unionByName(banded))
+    return monthly.withColumn("weighted_size", F.col("weighted_size").cast("decimal(28,3)"))
 
 
 def _place_of(titles: Sequence[str]) -> Column:
@@ -193,3 +194,16 @@ def list_size_bands_import(
     run = ImportRun(f"{data_dir}/landing", warehouse, log, [BANDED])
     run.execute({BANDED: lambda: store_bands(run, list_weights)})
     return band_sizes_table(warehouse).read()
+
+
+def banded_practice_statistics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, weights_dir: str | None = None
+) -> DataFrame:
+    """Rebuild each practice's weighted population per month and scheme from landed lists of any age bands.
+
+    The files go through `list_size_bands_import`. The data folder's `list_sizes`, if any, fill the other folders.
+    """
+    warehouse, list_weights = Warehouse(spark, output_dir), load(spark, weights_dir or data_dir, "list_weights")
+    list_size_bands_import(spark, data_dir, warehouse.root, weights_dir=weights_dir)
+    sizes = monthly_band_sizes(warehouse, load_or_empty(spark, data_dir, "list_sizes"), list_weights)
+    return warehouse.publish("practice_statistics", sizes)
