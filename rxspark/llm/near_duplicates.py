@@ -11,9 +11,10 @@ the members of a tile, skipping those that it has connected already.
    alone. Nodes of its largest component are not compared with each other. Nodes with a surviving
    partner then meet in a tile for their two shards, so no candidate is left out.
 
-A common passage can crowd a bucket with documents that are otherwise unlike. So before step 3, one count
-of shingles takes out of such buckets the nodes that have too many of their own to be linked with any
-other. What can still grow faster than the corpus is a large group that is nearly, but not quite, linked.
+A common passage or a template can crowd a bucket with documents that are not linked. So before step 3,
+the exact `prefix_filter` takes out of such buckets the nodes that can have no partner there, and moves
+those that owe their partners to rare shingles into small buckets. What can still grow faster than the
+corpus is a large group that is nearly linked and whose members have no rare shingles.
 """
 
 from collections.abc import Iterator
@@ -25,8 +26,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxspark.llm.batches import Batches, annotate, as_bytes, map_groups, slices
+from rxspark.llm.batches import annotate, as_bytes, map_groups
 from rxspark.llm.minhash import MinHashTest
+from rxspark.llm.prefix_filter import meeting_places
 from rxspark.llm.words import Words, offsets_of
 from rxspark.operators.components import connected_components
 from rxspark.operators.skew import salted_join
@@ -41,6 +43,9 @@ _ROW = ("position", "text_hash")
 # A node counts as at least this many shingles when shards are sized, and a longer one as more than one node.
 _NODE_SHINGLES = 8192
 
+# Nodes that meet at a shingle get a bucket of their own if they are this few, and else stay in their crowd.
+_FEW_GUESTS = 64
+
 
 def find_near_duplicates(
     docs: DataFrame,
@@ -196,13 +201,16 @@ def _link_shards(candidates: DataFrame, test: MinHashTest, threshold: float) ->
 def _unsettled(
     members: DataFrame, labels: DataFrame, candidates: DataFrame, threshold: float, cell_nodes: int, scratch: Scratch
 ) -> DataFrame:
-    """Return the `_open_buckets`, without the `_loners` of those that are crowded."""
+    """Return the `_open_buckets`, after breaking up those that are crowded."""
     labelled = scratch.table(members.select("bucket", "node").join(labels.drop("signature"), "node"))
     unsettled = _open_buckets(labelled, cell_nodes, scratch)
     if not (crowd := unsettled.where("loose_chunks > 1")).isEmpty():
-        sets = candidates.join(crowd.select("node").distinct(), "node")
-        hopeful = crowd.join(_loners(sets, threshold), "node", "left_anti")
-        thinned = unsettled.where("loose_chunks = 1").unionByName(hopeful).select(labelled.columns)
+        nodes = scratch.table(crowd.select("node", "shard", "label").distinct())
+        places = meeting_places(candidates.join(nodes, "node"), threshold, scratch)
+        is_small = F.col("guests") <= min(_FEW_GUESTS, cell_nodes)
+        moved = places.where(is_small).selectExpr("place AS bucket", "node").join(nodes, "node")
+        staying = crowd.join(places.where(~is_small), "node", "left_semi")
+        thinned = unsettled.where("loose_chunks = 1").unionByName(staying).select(labelled.columns).unionByName(moved)
         unsettled = _open_buckets(scratch.table(thinned), cell_nodes, scratch)
     return unsettled
 
@@ -234,29 +242,6 @@ def _open_buckets(labelled: DataFrame, cell_nodes: int, scratch: Scratch) -> Dat
     return scratch.table(salted_join(labelled, scratch.table(buckets), "bucket", "size"))
 
 
-def _loners(sets: DataFrame, threshold: float) -> DataFrame:
-    """Return the nodes of which less than `threshold` is found in all the other `sets` together."""
-
-    def one_by_one(batches: Batches) -> Batches:
-        for batch in slices(batches, "shingles"):
-            packed = batch["shingles"].to_pylist()
-            sizes = np.array([len(shingles) // 8 for shingles in packed])
-            owners = {"node": batch["node"].to_numpy().repeat(sizes), "size": sizes.repeat(sizes)}
-            yield pa.record_batch({**owners, "shingle": np.frombuffer(b"".join(packed), np.int64)})
-
-    return (
-        sets.select("node", "shingles")
-        .mapInArrow(one_by_one, "node long, size long, shingle long")
-        .groupBy("shingle")
-        .agg(F.count("*").alias("holders"), F.min("node").alias("node"), F.min("size").alias("size"))
-        .where("holders = 1")
-        .groupBy("node", "size")
-        .agg(F.count("*").alias("own"))
-        .where(F.col("size") - F.col("own") < F.floor(threshold * F.col("size")))
-        .select("node")
-    )
-
-
 def _cells(members: DataFrame) -> DataFrame:
     """Pair up the chunks of open buckets in cells. Loose chunks come first, and only they meet all others."""
     is_main, draw = F.col("label") == F.col("main_label"), F.xxhash64("node", "bucket")

@@ -1,4 +1,5 @@
 import random
+from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -7,6 +8,8 @@ import pytest
 from rxspark.llm import near_duplicates
 from rxspark.llm.minhash import MinHashTest, band_miss, posterior_at_least
 from rxspark.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from rxspark.llm.prefix_filter import meeting_places
+from rxspark.runtime import Scratch
 from rxspark.sources.literals import literal_table
 from tests.llm.support import ODD_TEXTS, documents, prose, split, with_clashes
 from tests.support import rows
@@ -72,10 +75,41 @@ def test_odd_ids_and_columns(spark):
     assert left == [(None, "b"), (5, "a"), (6, "c"), (7, None), (8, None)]
 
 
-def test_only_nodes_with_too_many_shingles_of_their_own_are_loners(spark):
-    sets = [np.array([*range(80), *range(1000 * own, 1001 * own)]).tobytes() for own in (0, 20, 22, 500)]
-    table = literal_table(spark, list(enumerate(sets)), "node long, shingles binary")
-    assert rows(near_duplicates._loners(table, 0.8), "node") == [2, 3]
+def places_by_node(spark, sets, labels=None):
+    records = [(n, labels[n] if labels else n, np.array(sorted(own)).tobytes()) for n, own in enumerate(sets)]
+    table, places = literal_table(spark, records, "node long, label long, shingles binary"), defaultdict(set)
+    with Scratch(spark) as scratch:
+        for node, place, _ in meeting_places(table, 0.8, scratch).collect():
+            places[node].add(place)
+    return places
+
+
+def test_only_nodes_with_too_many_shingles_of_their_own_have_no_place(spark):
+    sets = [{*range(80), *range(1000 * own, 1001 * own)} for own in (0, 20, 22, 500)]
+    assert set(places_by_node(spark, sets)) == {0, 1}
+    assert not places_by_node(spark, sets, labels=[7, 7, 8, 9])
+
+
+def test_every_pair_at_the_threshold_has_a_common_place(spark):
+    draw = random.Random(1)
+    sets = [set(draw.sample(range(14), draw.randrange(1, 13))) for _ in range(300)]
+    places, pairs = places_by_node(spark, sets), combinations(range(len(sets)), 2)
+    linked = [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    assert len(linked) > 100 and all(places[a] & places[b] for a, b in linked)
+
+
+def test_pages_of_one_template_are_screened_only_with_their_near_copies(spark, monkeypatch):
+    template, cells, screened = prose("template", 300), near_duplicates._cells, []
+    pages = [template + [f"page{n}word{at}" for at in range(50)] for n in range(150)]
+    texts = [" ".join(words) for words in [*pages, *(page + ["again"] for page in pages[:40]), template[:200]]]
+
+    def noting_cells(members):
+        screened.extend(members.select("node", "size").collect())
+        return cells(members)
+
+    monkeypatch.setattr(near_duplicates, "_cells", noting_cells)
+    assert rows(find_near_duplicates(documents(spark, texts), shard_nodes=2, cell_nodes=2)) == components(texts)
+    assert screened and max(row.size for row in screened) <= 4
 
 
 def test_an_empty_table_has_no_groups(spark):
