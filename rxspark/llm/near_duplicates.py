@@ -32,13 +32,14 @@ from rxspark.llm.prefix_filter import meeting_places
 from rxspark.llm.words import Words, offsets_of
 from rxspark.operators.components import connected_components
 from rxspark.operators.skew import salted_join
-from rxspark.runtime import Scratch
+from rxspark.runtime import Scratch, broadcast_if_small
 
 SHARD_NODES = 128
 CELL_NODES = 1024
 
 # What tells rows apart, even if `doc_id` is null or repeated, and orders them.
 _ROW = ("position", "text_hash")
+_IS_FIRST = "position = first.position AND text_hash = first.text_hash"
 
 # A node counts as at least this many shingles when shards are sized, and a longer one as more than one node.
 _NODE_SHINGLES = 8192
@@ -79,12 +80,18 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Return one row of each group that `find_near_duplicates` finds, with all its columns.
 
-    It is the row with the smallest `doc_id`. Of repeated rows, only one stays.
+    It is the row with the smallest `doc_id`. Of repeated rows, only one stays. The texts are shuffled only
+    if the keys of the rows that go are too many to broadcast.
     """
     groups = _group(docs, shingle_words, threshold, MinHashTest(threshold, miss_probability))
-    keepers = groups.where("position = first.position AND text_hash = first.text_hash").select(*_ROW)
-    rows = docs.select(*_row_key(), F.struct("*").alias("row")).dropDuplicates(list(_ROW))
-    return rows.join(keepers.distinct().hint("merge"), list(_ROW), "left_semi").select("row.*")
+    grouped, is_first = groups.where("group_size > 1 OR n_shingles = 0"), F.expr(_IS_FIRST)
+    repeated = grouped.where(is_first).groupBy(*_ROW).count().where("count > 1").select(*_ROW)
+    gone = grouped.where(~is_first).select(*_ROW).distinct().union(repeated)
+    rows = docs.select(*_row_key(), F.struct("*").alias("row"))
+    kept = rows.join(broadcast_if_small(gone), list(_ROW), "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.union(rows.join(broadcast_if_small(repeated), list(_ROW), "left_semi").dropDuplicates(list(_ROW)))
+    return kept.select("row.*")
 
 
 def _row_key() -> list:
@@ -125,7 +132,9 @@ def _group(
         )
 
         members = scratch.table(_shared_buckets(nodes, test, scratch))
-        sharded = _shards(members, nodes, shard_nodes, scratch).join(texts.drop("doc_id"), list(_ROW)).drop(*_ROW)
+        shards = scratch.table(_shards(members, nodes, shard_nodes, scratch))
+        needed = texts.drop("doc_id").join(broadcast_if_small(shards.select(*_ROW)), list(_ROW), "left_semi")
+        sharded = shards.hint("merge").join(needed, list(_ROW)).drop(*_ROW)
         with_sets = annotate(sharded, "text", "shingles binary", lambda: full_sets, consume=True)
         candidates = scratch.table(with_sets.dropDuplicates(["node"]))
 
