@@ -7,7 +7,8 @@ source its target number of words, those closest to one copy each, in relative e
 
 The tilts minimise the convex dual, whose gradient is the words taken less the targets. Each Newton step
 sums the gradient and the Hessian in one Spark aggregation. Rates depend only on source and size, so it
-runs over the counts of those classes and not over the texts.
+runs over the counts of those classes and not over the texts. Rounding ranks the documents' draws alone,
+and gives each class the last draw that gets an extra copy, so the texts need not be shuffled.
 """
 
 import math
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from rxspark.llm.batches import map_groups
 from rxspark.llm.words import word_count
-from rxspark.runtime import Scratch, collect_bounded, shuffle_partitions
+from rxspark.runtime import Scratch, broadcast_if_small, collect_bounded, shuffle_partitions
 from rxspark.sources.literals import literal_table
 
 # Weights are configuration, so a table with more sources than this is refused.
@@ -57,14 +58,13 @@ def mix_sources(
         raise ValueError("volume must not be negative, and max_copies must be at least 1")
     spark = docs.sparkSession
     size = F.greatest((word_count("text") if size is None else size).cast("long"), F.lit(0))
-    draw = F.xxhash64(F.lit(seed), "doc_id", "text")
+    keys = [_source_key().alias("key"), size.alias("size"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw")]
     # A class can hold a third of all rows, so it is cut into cells by the leading bits of the draw.
-    cell = F.shiftright(draw, 64 - shuffle_partitions(spark).bit_length())
-    keys = [_source_key().alias("key"), size.alias("size"), cell.alias("cell")]
+    cell = F.shiftright("draw", 64 - shuffle_partitions(spark).bit_length())
 
     with Scratch(spark) as scratch:
-        cells = scratch.table(docs.groupBy(*keys).agg(F.count("*").alias("n")))
-        classes = scratch.table(cells.groupBy("key", "size").agg(F.sum("n").alias("n")))
+        draws = scratch.table(docs.groupBy(*keys).agg(F.count("*").alias("n")).withColumn("cell", cell))
+        classes = scratch.table(draws.groupBy("key", "size").agg(F.sum("n").alias("n")))
         totals = classes.groupBy("key").agg(F.expr("sum(n * size) AS size"), F.expr("min(nullif(size, 0)) AS least"))
         sources = sorted(collect_bounded(totals, MAX_SOURCES, "sources"), key=lambda row: (not row.key, row.key))
         if isinstance(weights, Mapping):
@@ -77,16 +77,18 @@ def mix_sources(
 
         facts = [(row.key, row.size, target) for row, target in zip(sources, targets)]
         facts = literal_table(spark, facts, "key string, source_size long, target double")
-        rounded = _round(_rates(classes, duals, max_copies)).join(F.broadcast(facts), "key")
-        before = F.sum("n").over(Window.partitionBy("key", "size").orderBy("cell")) - F.col("n")
-        plan = scratch.keep(cells.join(rounded, ["key", "size"]).withColumn("extra", F.col("extra") - before))
+        rounded = scratch.table(_round(_rates(classes, duals, max_copies)))
+        plan = scratch.keep(rounded.drop("extra").join(_last_draws(draws, rounded), ["key", "size"], "left"))
 
     passed = [f"`{name.replace('`', '``')}`" for name in docs.columns if name.lower() not in _ADDED]
-    rows = docs.select(*keys, draw.alias("draw"), F.struct(*passed).alias("row"))
-    place = F.row_number().over(Window.partitionBy("key", "size", "cell").orderBy("draw"))
-    copies = (F.floor("rate") + (F.col("place") <= F.col("extra")).cast("long")).alias("copies")
-    placed = rows.withColumn("place", place).join(plan.hint("merge"), ["key", "size", "cell"], "left")
-    return placed.select("row.*", "size", "source_size", "target", "rate", copies)
+    rows = docs.select(*keys, F.struct(*passed).alias("row")).join(broadcast_if_small(plan), ["key", "size"], "left")
+    marked = rows.withColumn("is_extra", F.expr("coalesce(draw <= last_draw, false)"))
+    if not plan.dropna(subset="tied_extra").isEmpty():
+        is_tied = F.expr("tied_extra IS NOT NULL AND draw = last_draw")
+        place = F.row_number().over(Window.partitionBy("key", "size").orderBy("draw"))
+        marked = marked.where(~is_tied).union(rows.where(is_tied).withColumn("is_extra", place <= F.col("tied_extra")))
+    copies = F.expr("floor(rate) + bigint(is_extra) AS copies")
+    return marked.join(F.broadcast(facts), "key", "left").select("row.*", *_ADDED[:-1], copies)
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:
@@ -161,6 +163,22 @@ def _solve(classes: DataFrame, duals: Mapping[str, _Dual], max_copies: int) -> N
     raise ArithmeticError(f"the rates did not converge in {MAX_NEWTON_STEPS} steps")
 
 
+def _last_draws(draws: DataFrame, rounded: DataFrame) -> DataFrame:
+    """Find the `last_draw` of each class that gets an extra copy, first its cell and then its place there.
+
+    Repeated rows share a draw. If only some of those with the last one get a copy, `tied_extra` says how many.
+    """
+
+    def holding_the_last(counts: DataFrame, *keys: str) -> DataFrame:
+        before = F.sum("n").over(Window.partitionBy(*keys[:-1]).orderBy(keys[-1])) - F.col("n")
+        return counts.withColumn("extra", F.col("extra") - before).where("extra BETWEEN 1 AND n")
+
+    cell = ["key", "size", "cell"]
+    cells = draws.groupBy(*cell).agg(F.sum("n").alias("n")).join(rounded.where("extra > 0"), ["key", "size"])
+    last = holding_the_last(draws.join(holding_the_last(cells, *cell).select(*cell, "extra"), cell), *cell, "draw")
+    return last.selectExpr("key", "size", "draw AS last_draw", "nullif(extra, n) AS tied_extra")
+
+
 def _round(classes: DataFrame) -> DataFrame:
     """Decide for each class how many documents get an `extra` copy, above the whole part of its rate.
 
