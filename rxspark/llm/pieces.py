@@ -127,12 +127,15 @@ def encode_pieces(docs: DataFrame, model: PieceModel, verify: bool = False) -> D
     """Replace `text` by its `piece_ids`, without a shuffle. `verify` adds `round_trip`: they decode to the text.
 
     A null text gives null ids and an empty text none; texts of any length are encoded whole. Each row
-    is encoded alone, so null or repeated ids, and empty tables, pass through.
+    is encoded alone, so null or repeated ids, and empty tables, pass through. Copies of a text that lie
+    together, as they do after mixing, are encoded once.
     """
 
     def encode(texts: pa.Array) -> list[pa.Array]:
-        ids = model.encode(texts)
-        return [ids, pc.equal(model.decode(ids), texts).fill_null(True)] if verify else [ids]
+        copies = pc.dictionary_encode(texts, null_encoding="encode")
+        ids = model.encode(copies.dictionary)
+        columns = [ids, pc.equal(model.decode(ids), copies.dictionary).fill_null(True)] if verify else [ids]
+        return [column.take(copies.indices) for column in columns]
 
     added = "piece_ids array<int>, round_trip boolean" if verify else "piece_ids array<int>"
     return annotate(docs, "text", added, lambda: encode, consume=True)

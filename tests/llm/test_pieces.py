@@ -81,6 +81,13 @@ def test_every_text_comes_back_exactly(spark, model):
     assert decode_pieces(encode_pieces(documents(spark, []), model), model).collect() == []
 
 
+def test_copies_in_one_batch_get_the_ids_that_each_would_get_alone(spark, model):
+    texts = ["two words", None, "two words", "", "other", None, "", "two words"]
+    encoded = encode_pieces(documents(spark, texts).coalesce(1), model, verify=True)
+    alone = [model.encode(pa.array([text], pa.string())).to_pylist()[0] for text in texts]
+    assert rows(encoded, "doc_id", "piece_ids", "round_trip") == [(n, ids, True) for n, ids in enumerate(alone)]
+
+
 def test_ids_that_no_text_gives_are_decoded_too(spark, model):
     (hello,) = model.encode(pa.array(["Hello"])).to_pylist()
     lists = [[1, *hello, 2], [int(model.byte_ids[0xFF])], [*hello, 0], [*hello, None], [*hello, -4], [*hello, 10**6]]
