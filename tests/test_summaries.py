@@ -1,7 +1,9 @@
 """What the summaries cost to build and to store."""
 
 from decimal import Decimal
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 
@@ -47,3 +49,16 @@ def test_subtotals_of_many_chunks_add_up_with_null_keys_and_amounts(spark, set_c
 def test_a_subtotal_that_does_not_fit_is_an_error(spark):
     with pytest.raises(PythonException, match="out of bounds"):
         subtotals(spark.range(0, 2, 1, 1).selectExpr("0 AS key", f"{2**62} AS n"), [["key"]], ["n"]).collect()
+
+
+def codecs(folder):
+    return {pq.read_metadata(file).row_group(0).column(0).compression for file in Path(folder).rglob("part-*")}
+
+
+def test_summaries_are_stored_compactly(spark, warehouse):
+    stored = summaries.summaries_table(warehouse)
+    stored.replace(summaries.hierarchy_totals(prescriptions(spark, 100)))
+    assert codecs(stored.path) == {"ZSTD"}
+    for file in Path(stored.path).rglob("part-*"):
+        found = pq.read_table(file, columns=["code_level", "org_level", "code", "org"]).to_pylist()
+        assert found == sorted(found, key=lambda row: tuple(row.values()))
