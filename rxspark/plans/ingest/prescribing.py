@@ -32,6 +32,7 @@ CCG_STRIPES = 8
 
 # Parquet writes a Bloom filter only where a column has too many values for a dictionary.
 _PARQUET_OPTIONS = {
+    "compression": "zstd",
     "parquet.block.row.count.limit": "50000",
     "parquet.bloom.filter.enabled#practice": "true",
     "parquet.bloom.filter.expected.ndv#practice": "50000",

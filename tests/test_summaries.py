@@ -8,8 +8,9 @@ import pytest
 from pyspark.errors import PythonException
 
 from rxspark.operators.subtotals import subtotals
+from rxspark.plans.ingest.prescribing import prescribing_table
 from rxspark.plans.spending import summaries
-from tests.support import rows
+from tests.support import rows, table
 
 
 def prescriptions(spark, n):
@@ -62,3 +63,8 @@ def test_summaries_are_stored_compactly(spark, warehouse):
     for file in Path(stored.path).rglob("part-*"):
         found = pq.read_table(file, columns=["code_level", "org_level", "code", "org"]).to_pylist()
         assert found == sorted(found, key=lambda row: tuple(row.values()))
+
+
+def test_the_prescribing_table_is_stored_compactly(spark, warehouse):
+    prescribing_table(warehouse).create(table(spark, "prescribing", {}))
+    assert codecs(prescribing_table(warehouse).path) == {"ZSTD"}
