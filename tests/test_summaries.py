@@ -68,3 +68,10 @@ def test_summaries_are_stored_compactly(spark, warehouse):
 def test_the_prescribing_table_is_stored_compactly(spark, warehouse):
     prescribing_table(warehouse).create(table(spark, "prescribing", {}))
     assert codecs(prescribing_table(warehouse).path) == {"ZSTD"}
+
+
+def test_more_rows_are_rolled_up_by_more_tasks_and_not_by_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(summaries, "ROWS_PER_TASK", 50)
+    cores = spark.sparkContext.defaultParallelism
+    for tasks in (cores, 3 * cores):
+        assert summaries.hierarchy_totals(prescriptions(spark, 50 * tasks)).rdd.getNumPartitions() == tasks
