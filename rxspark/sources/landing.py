@@ -12,7 +12,7 @@ from rxspark.functions.paths import LANDING_ROOT
 from rxspark.runtime import broadcast_if_small, spread
 from rxspark.sources import files, tables
 from rxspark.sources.literals import empty
-from rxspark.sources.trees import Tree
+from rxspark.sources.trees import Tree, with_split
 
 # Only a line feed ends a line, so that a stray carriage return cannot split a record.
 _TEXT_OPTIONS = {"recursiveFileLookup": True, "lineSep": "\n"}
@@ -21,6 +21,10 @@ _LINE = "if(endswith(value, chr(13)), left(value, length(value) - 1), value) AS
 # `monotonically_increasing_id` counts a task's rows in this many low bits.
 _ROW_BITS = 33
 
+# For more files than this, of a smaller mean size, a pass that counts their lines costs less than a task for each.
+_FEW_FILES = 100
+_SMALL_FILE_BYTES = 1024 * 1024
+
 
 def landing_in(spark: SparkSession, data_dir: str) -> str:
     """Return a data folder's landing zone: its `landing` tree if it has one, else its `landed_lines` table."""
@@ -64,7 +68,11 @@ def read_lines(
     if not tree.exists():
         return empty(spark, tables.SCHEMAS["landed_lines"])
     empty_files = tree.reveal(wanted).selectExpr("path", "1L AS line_no", "'' AS line")
-    scanned = tree.scan(_with_a_task_per_split(spark).read.options(**_TEXT_OPTIONS).text, wanted)
+    if not (sizes := tree.locations(wanted)):
+        return empty_files
+    numbered = numbered or (len(sizes) > _FEW_FILES and sum(sizes.values()) < len(sizes) * _SMALL_FILE_BYTES)
+    reader = _with_fixed_splits(spark, share_tasks=numbered).read.options(**_TEXT_OPTIONS)
+    scanned = with_split(reader.text(list(sizes)))
     # A union belongs to the session of its first part, so only the scan keeps the other session's settings.
     scanned = empty(spark, "value string, uri string, split_start bigint").union(scanned)
     if numbered:
@@ -113,11 +121,18 @@ def is_data_line() -> Column:
     return F.expr("line_no > 1 AND line != ''")
 
 
-def _with_a_task_per_split(spark: SparkSession) -> SparkSession:
-    """Return a session like this one whose scans have splits of a fixed size, and never two in one task."""
-    reader = spark.newSession()
+def _with_fixed_splits(spark: SparkSession, share_tasks: bool) -> SparkSession:
+    """Return a session like this one whose scans deal out the same splits even if executors come or go.
+
+    Unless splits may `share_tasks`, there are never two in one task.
+    """
+    reader, cores = spark.newSession(), spark.sparkContext.defaultParallelism
     for key, value in spark.conf.getAll.items() - reader.conf.getAll.items():
         reader.conf.set(key, value)
-    reader.conf.set("spark.sql.files.openCostInBytes", spark.conf.get("spark.sql.files.maxPartitionBytes"))
-    reader.conf.unset("spark.sql.files.maxPartitionNum")
+    reader.conf.set("spark.sql.files.minPartitionNum", cores)
+    # Spark would otherwise start a task for each named file only to look it up.
+    reader.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
+    if not share_tasks:
+        reader.conf.set("spark.sql.files.openCostInBytes", spark.conf.get("spark.sql.files.maxPartitionBytes"))
+        reader.conf.unset("spark.sql.files.maxPartitionNum")
     return reader

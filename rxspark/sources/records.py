@@ -31,7 +31,7 @@ def split_records(lines: DataFrame, max_lines: int = MAX_RECORD_LINES) -> DataFr
     file. Among these are the `width` that a record must have, and whether it may be `multi_line`. A record
     has the number of its first line and all its text as `line`. The `reason` is 'field_count' or 'stray_quote'.
     """
-    # The scan has a task for every file, however small, and all later steps would inherit that.
+    # A scan of many small files has many small tasks, and all later steps would inherit those.
     lines = checkpoint(lines.withColumn("line", without_mark()).hint("rebalance"))
     is_fragment = F.col("multi_line") & (_is_odd() | (F.size(csv_fields("line")) != F.col("width")))
     if not lines.where(F.col("multi_line") & _is_odd()).isEmpty():
