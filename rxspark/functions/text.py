@@ -8,6 +8,10 @@ from rxspark.functions import ColumnOrName, column
 # A comma and the field after it. An opening quote hides commas up to its closing quote.
 _CSV_FIELD = r',((?:"(?:[^"]++|"")*+)?[^,]*+)'
 
+# In a line whose quotes only enclose whole fields, a field's text can be taken as it stands.
+_SIMPLY_QUOTED = r'^(?:"[^"]*+"|[^",]*+)(?:,(?:"[^"]*+"|[^",]*+))*+\z'
+_SIMPLE_FIELD = r',"?+((?<=")[^"]*+|[^,]*+)"?+'
+
 
 def trim_to_null(text: ColumnOrName) -> Column:
     """Drop leading and trailing spaces; null if nothing is left."""
@@ -28,11 +32,17 @@ def csv_fields(line: ColumnOrName) -> Column:
     """Split a CSV line into an array of its unquoted fields.
 
     `from_csv` pads and cuts a line to its schema, whereas validation needs to know how many
-    fields there really are. Most lines have no quotes and take the plain split.
+    fields there really are. Most lines have no quotes and take the plain split, and only those
+    with inner or stray quotes are unquoted field by field.
     """
     line = column(line)
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD))
-    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
+    after_comma = F.concat(F.lit(","), line)
+    simple, quoted = (F.regexp_extract_all(after_comma, F.lit(field)) for field in (_SIMPLE_FIELD, _CSV_FIELD))
+    return (
+        F.when(~line.contains('"'), F.split(line, ","))
+        .when(line.rlike(_SIMPLY_QUOTED), simple)
+        .otherwise(F.transform(quoted, _unquote))
+    )
 
 
 def _unquote(field: Column) -> Column:

@@ -12,7 +12,7 @@ from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from rxspark.functions import paths, text
 from rxspark.functions.rows import each_label, fan_out, looked_up
@@ -136,12 +136,11 @@ def type_records(records: DataFrame, layout: Layout, warehouse: Warehouse, *also
     reason, values = F.when(F.isnotnull("reason"), F.col("reason")), {}
     for name in layout.required:
         reason = reason.when(text.trim_to_null(fields[name]).isNull(), "missing")
-    for name, kind, field in ((column.name, column.dataType, fields[column.name]) for column in columns):
-        if kind == StringType():
-            values[name] = F.nullif(field, F.lit(""))
-        else:
-            values[name] = (F.when(field.rlike(_IN_DIGITS), field) if layout.plain else field).try_cast(kind)
-            reason = reason.when(text.trim_to_null(field).isNotNull() & values[name].isNull(), "bad_type")
+    for column in columns:
+        values[column.name] = _as_type(fields[column.name], column.dataType, layout.plain)
+    for kind in dict.fromkeys(column.dataType for column in columns if column.dataType != StringType()):
+        alike = [fields[column.name] for column in columns if column.dataType == kind]
+        reason = reason.when(_any_unreadable(alike, kind, layout.plain), "bad_type")
     if "row_id" not in places:
         records = with_position(records, [], ["path", "line_no"])
         stored_ids = warehouse.table(f"{layout.table}.parquet", "row_id bigint").read()
@@ -156,6 +155,18 @@ def type_records(records: DataFrame, layout: Layout, warehouse: Warehouse, *also
     return typed.withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
 
 
+def _as_type(field: Column, kind: DataType, plain: bool) -> Column:
+    """Read a field, or give null. A cast that fails costs an exception, so blank fields are kept from it."""
+    if kind == StringType():
+        return F.nullif(field, F.lit(""))
+    return F.when(field.rlike(_IN_DIGITS) if plain else F.trim(field) != "", field).try_cast(kind)
+
+
+def _any_unreadable(fields: Sequence[Column], kind: DataType, plain: bool) -> Column:
+    """Check fields in a loop. Written out for a wide layout, the checks make a method too long for Java to compile."""
+    return F.exists(F.array(*fields), lambda field: (F.trim(field) != "") & _as_type(field, kind, plain).isNull())
+
+
 def count_records(typed: DataFrame) -> DataFrame:
     """Give each `path` of typed records its `row_count`, its `bad_lines`, and the `problem` with its header."""
     return typed.groupBy("path").agg(

@@ -1,9 +1,15 @@
 """What reading landed lines costs for each line and each file. All faulty lines are made up for the tests."""
 
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
+from rxspark.functions import text
+from rxspark.plans.ingest.dimension_files import Layout, type_records
 from rxspark.sources.landing import read_lines
+from rxspark.sources.literals import literal_table
+from rxspark.sources.records import split_lines
 from tests.support import HEADER, land, rows
 
 
@@ -16,6 +22,26 @@ def test_files_are_chosen_before_the_scan_and_not_on_each_line(spark, tmp_path):
     assert rows(read_lines(spark, str(tmp_path), "s", F.col("path").rlike("absent"))) == []
 
 
+def test_simply_quoted_lines_split_as_they_do_field_by_field(spark, monkeypatch):
+    every_line = [("".join(signs),) for size in range(8) for signs in product('a",\n', repeat=size)]
+    lines, quick = literal_table(spark, every_line, "line string"), text.csv_fields("line")
+    monkeypatch.setattr(text, "_SIMPLY_QUOTED", "(?!)")
+    assert rows(lines.where(~quick.eqNullSafe(text.csv_fields("line")))) == []
+
+
+@pytest.mark.parametrize("plain", [False, True])
+def test_blank_numbers_are_null_and_unreadable_ones_are_bad(spark, warehouse, plain):
+    given = [("f", n, line, 4) for n, line in enumerate(["1,A,, ", "2,B, 4,", "3,C,,x", "y,D,1,2"], 1)]
+    records = split_lines(literal_table(spark, given, "path string, line_no bigint, line string, width int"))
+    layout = Layout("org_records", ["code"], ["row_id", "code", "setting", "gp_count"], False, plain)
+    assert rows(type_records(records, layout, warehouse), "code", "setting", "gp_count", "reason") == [
+        ("A", None, None, None),
+        ("B", 4, None, None),
+        ("C", None, None, "bad_type"),
+        ("D", 1, 2, "bad_type"),
+    ]
+
+
 @pytest.mark.parametrize("numbered", [True, False])
 def test_many_small_files_share_tasks_and_keep_their_own_numbers(spark, tmp_path, numbered):
     contents = {f"s/2017_01/{n}.csv": [f"{n} {k}" for k in range(n % 4)] for n in range(320)}
